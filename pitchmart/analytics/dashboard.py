@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +74,26 @@ def goals_calendar_rollup(match_fact: DataFrame) -> DataFrame:
     )
 
 
+def slice_matches(
+    match_fact: DataFrame,
+    team_dim: DataFrame,
+    stadium_dim: DataFrame,
+    teams: Sequence[str] = (),
+    stadiums: Sequence[str] = (),
+) -> DataFrame:
+    """One choice of the slicers as a filter on the fact, to put in front of any report. An empty list passes all."""
+
+    def ids(dimension: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
+        return dimension.where(F.col(f"{kind}_name").isin(*names)).selectExpr(f"{kind}_id AS chosen_id")
+
+    if teams:
+        chosen = ids(team_dim, "team", teams)
+        match_fact = match_fact.where(F.col("home_team_id").isin(chosen) | F.col("away_team_id").isin(chosen))
+    if stadiums:
+        match_fact = match_fact.where(F.col("stadium_id").isin(ids(stadium_dim, "stadium", stadiums)))
+    return match_fact
+
+
 def sliced_match_measures(
     match_fact: DataFrame, team_dim: DataFrame, stadium_dim: DataFrame, dashboard_slices: DataFrame
 ) -> DataFrame:
@@ -115,5 +137,5 @@ def _measures() -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in MATCH_MEASURES.items()]
 
 
-def _sums(names) -> list[Column]:
+def _sums(names: Iterable[str]) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,13 @@ STREAKS = {
 
 
 def season_table_from_results(matches: DataFrame) -> DataFrame:
-    """Each season's table, placed by points, goal difference, goals and name."""
-    records = (
+    """Each season's table over all teams that played in it."""
+    return placed(season_records(matches), within=["season"])
+
+
+def season_records(matches: DataFrame) -> DataFrame:
+    """Each team's matches, outcomes, goals and points per season."""
+    return (
         sides(matches)
         .groupBy(season_of("match_date").alias("season"), "team_name")
         .agg(
@@ -33,8 +40,12 @@ def season_table_from_results(matches: DataFrame) -> DataFrame:
             F.sum(points("scored", "conceded")).alias("pts"),
         )
     )
-    placed = number_within(records, ["season"], [F.desc("pts"), F.desc("gd"), F.desc("gf"), "team_name"], "place")
-    return placed.selectExpr("season", "team_name", "place", *records.columns[2:])
+
+
+def placed(records: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Give season records their ``place`` in each table: by points, goal difference, goals scored and name."""
+    numbered = number_within(records, within, [F.desc("pts"), F.desc("gd"), F.desc("gf"), "team_name"], "place")
+    return numbered.selectExpr(*within, "team_name", "place", "pld", "w", "d", "l", "gf", "ga", "gd", "pts")
 
 
 def team_form_progression(matches: DataFrame, form_days: int = 5) -> DataFrame:

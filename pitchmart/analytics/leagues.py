@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.analytics.form import placed, season_records
 from pitchmart.functions.football import season_of
 from pitchmart.operators.components import connected_components
 from pitchmart.sources.scratch import pin
@@ -35,3 +36,10 @@ def league_groups(matches: DataFrame) -> DataFrame:
         )
     )
     return members.join(groups, ["season", "component"]).drop("component")
+
+
+def league_tables(matches: DataFrame) -> DataFrame:
+    """A table for each of the :func:`league_groups`, so that a team is placed only among those it competed with."""
+    played = pin(matches.selectExpr("match_date", "home_team", "away_team", "home_goals", "away_goals"))
+    records = season_records(played).join(league_groups(played).drop("group_size"), ["season", "team_name"])
+    return placed(records, within=["season", "group_name"])

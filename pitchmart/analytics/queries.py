@@ -142,6 +142,11 @@ def league_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return leagues.league_groups(ArchiveStar(spark, data_dir).matches)
 
 
+def league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of every recovered league and season."""
+    return leagues.league_tables(ArchiveStar(spark, data_dir).matches)
+
+
 def opponent_adjusted_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's attack and defence per season, allowing for the opponents that it met."""
     return ratings.opponent_adjusted_strength(ArchiveStar(spark, data_dir).matches)

@@ -32,6 +32,12 @@ class Run:
         """Note figures for a table."""
         self.counts.setdefault(table_name, {}).update(measures)
 
+    def __str__(self) -> str:
+        return "\n".join(
+            f"{table_name}: " + ", ".join(f"{measure} {value}" for measure, value in measures.items())
+            for table_name, measures in sorted(self.counts.items())
+        )
+
 
 @contextmanager
 def logged_run(warehouse: Warehouse, job: str, run_date: date | None = None) -> Iterator[Run]:
@@ -79,7 +85,7 @@ def _record(warehouse: Warehouse, run: Run, started: float, status: str, message
     try:
         table.append(row, **{run.job: run_no})
     finally:
-        _announce(warehouse, f"{run.job} {status}", message)
+        _announce(warehouse, f"{run.job} {status}", f"{message}\n{run}")
 
 
 def _announce(warehouse: Warehouse, subject: str, message: str) -> None:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.operators.constraints import orphans
+from pitchmart.operators.picks import first_per_key
 from pitchmart.operators.similarity import near_pairs
 from pitchmart.sources.scratch import pin
+from pitchmart.warehouse.matches import MATCH_KEY, loadable_results
 
 
 def name_collation_conflicts(match_results: DataFrame, player_stats: DataFrame, standings: DataFrame) -> DataFrame:
@@ -54,3 +56,25 @@ def unknown_team_suggestions(match_results: DataFrame, team_dim: DataFrame) -> D
         .selectExpr("probe", "best.*")
     )
     return unknown.join(exact.unionByName(nearest), "probe", "left").drop("probe")
+
+
+def recoverable_matches(match_results: DataFrame, team_dim: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """The matches that the fact would gain if each ``unknown_name`` were read as its ``suggested_team``.
+
+    A match that was also reported under the right names is no gain and is left out. Each row shows the first report
+    with the names as sent, so that someone can approve the suggestions that matter.
+    """
+    aliases = suggestions.join(team_dim, F.expr("suggested_team = team_name"))
+    spellings = pin(
+        team_dim.selectExpr("team_name", "team_id", "stadium_id").union(
+            aliases.selectExpr("unknown_name", "team_id", "stadium_id")
+        )
+    )
+    reports = loadable_results(match_results, spellings).selectExpr(
+        *MATCH_KEY, "line_id", "home_team AS sent_home_team", "away_team AS sent_away_team", "home_goals", "away_goals"
+    )
+    loaded = loadable_results(match_results, team_dim).selectExpr(*MATCH_KEY)
+    gained = first_per_key(reports, MATCH_KEY).join(loaded.distinct(), MATCH_KEY, "left_anti")
+    for role in ("home_team", "away_team"):
+        gained = gained.join(team_dim.selectExpr(f"team_id AS {role}_id", f"team_name AS {role}"), f"{role}_id")
+    return gained.selectExpr("date_id AS match_date", "home_team", "away_team", *reports.columns[len(MATCH_KEY) :])

@@ -79,6 +79,13 @@ def unknown_team_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.unknown_team_suggestions(star.match_results, star.team_dim)
 
 
+def recoverable_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped matches that would load if the suggested team names were accepted."""
+    star = ArchiveStar(spark, data_dir)
+    suggestions = names.unknown_team_suggestions(star.match_results, star.team_dim)
+    return names.recoverable_matches(star.match_results, star.team_dim, suggestions)
+
+
 def approx_feed_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different load keys each feed delivers, to see how much is sent again."""
     star = ArchiveStar(spark, data_dir)

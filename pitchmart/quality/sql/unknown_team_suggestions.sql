@@ -1,20 +1 @@
--- DuckDB's levenshtein counts bytes, so the characters of each pair are first mapped to one byte each.
-WITH unknown_names AS (
-    SELECT unknown_name, count(*) AS occurrences, lower(trim(unknown_name, ' ')) AS probe
-    FROM (SELECT unnest([home_team, away_team]) AS unknown_name FROM match_results)
-    ANTI JOIN teams ON team_name = unknown_name
-    WHERE unknown_name IS NOT NULL GROUP BY unknown_name
-),
-pairs AS (
-    SELECT *, array_to_string(list_distinct(string_split(probe || candidate, '')), '') AS letters,
-        array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes
-    FROM unknown_names JOIN (SELECT team_name, lower(trim(team_name, ' ')) AS candidate FROM teams)
-        ON length(candidate) BETWEEN length(probe) - 2 AND length(probe) + 2
-),
-nearest AS (
-    SELECT unknown_name, team_name AS suggested_team,
-        levenshtein(translate(probe, letters, bytes), translate(candidate, letters, bytes))::INT AS distance
-    FROM pairs WHERE distance <= 2
-    QUALIFY row_number() OVER (PARTITION BY unknown_name ORDER BY distance, team_name) = 1
-)
-SELECT unknown_name, occurrences, suggested_team, distance FROM unknown_names LEFT JOIN nearest USING (unknown_name)
+SELECT * FROM team_suggestions

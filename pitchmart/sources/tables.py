@@ -41,6 +41,11 @@ class TableSpec:
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}"
 
+    @property
+    def no_rows_sql(self) -> str:
+        """A statement with the table's columns and no rows."""
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in self.columns.items())} LIMIT 0"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -145,7 +150,6 @@ class Table:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         columns = self.spec.columns
         if not folders:
-            nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            return self.spark.sql(self.spec.no_rows_sql)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).selectExpr(*columns)

@@ -41,17 +41,17 @@ class Warehouse:
         """A table's current rows; none if it was never written. Later writes do not affect the result."""
         return self.table(spec).read()
 
-    def violations(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Each ``rule`` of a table that the given rows break, with the ``row_count`` of the offenders."""
-        broken = {f"primary key ({', '.join(spec.key)})": key_violations(rows, spec.key)}
+    def offenders(self, spec: TableSpec, rows: DataFrame) -> dict[str, DataFrame]:
+        """For each declared rule of a table, the values in the given rows that break it, with their ``row_count``."""
+        found = {f"primary key ({', '.join(spec.key)})": key_violations(rows, spec.key)}
         for column, parent in spec.references.items():
-            broken[f"{column} references {parent}"] = orphans(
+            found[f"{column} references {parent.name}"] = orphans(
                 rows, column, self.read(parent), parent.key[0], nulls_pass=column not in spec.not_null
             )
-        labelled = [found.selectExpr(f"'{rule}' AS rule", "row_count") for rule, found in broken.items()]
-        return reduce(DataFrame.union, labelled).groupBy("rule").agg(F.expr("sum(row_count) AS row_count"))
+        return found
 
     def _enforce(self, spec: TableSpec, rows: DataFrame) -> None:
-        found = sorted(self.violations(spec, rows).collect())
-        if found:
-            raise IntegrityError(f"{spec}: " + "; ".join(f"{count} rows break {rule}" for rule, count in found))
+        labelled = [found.selectExpr(f"'{rule}' AS rule", "row_count") for rule, found in self.offenders(spec, rows).items()]
+        broken = sorted(reduce(DataFrame.union, labelled).groupBy("rule").sum("row_count").collect())
+        if broken:
+            raise IntegrityError(f"{spec}: " + "; ".join(f"{count} rows break {rule}" for rule, count in broken))

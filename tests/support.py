@@ -11,6 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchmart.definitions import with_shared_views
+
 ARCHIVE_TABLES = ("match_results", "player_stats", "standings", "stadiums", "feed_lines", "dashboard_slices")
 ARROW_TYPES = {
     "boolean": pa.bool_(),
@@ -33,6 +35,11 @@ def open_duckdb(archive: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(archive: str | Path, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the shared views."""
+    return open_duckdb(archive).sql(with_shared_views(statement)).fetchall()
+
+
 def arrow_table(columns: Mapping[str, str], rows: Iterable[tuple]) -> pa.Table:
     """Rows as an Arrow table with Spark's type names."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
