@@ -1,17 +1,17 @@
 """Team ratings that allow for the strength of the opponents.
 
-Both are iterative. Matches are first summed per pair of teams, and each step joins those sums to the ratings of the
-step before, which are pinned so that plans stay short and a lost executor costs one step at most.
+Both are iterative. Matches are summed per pair of teams once, and each step joins those sums to the ratings of the
+step before.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.football import season_of
+from pitchmart.operators.iteration import Iteration, iterate_over
+from pitchmart.operators.merge import union_all
 from pitchmart.sources.scratch import pin, pin_measured
 from pitchmart.warehouse.matches import sides
 
@@ -20,6 +20,9 @@ INITIAL_RATING = 1500
 RATING_SCALE = 400
 MONTHLY_STEP = 60
 
+TEAM_SEASON = ["season", "team_name"]
+RATINGS_BYTES = "coalesce(sum(octet_length(team_name) + 48), 0)"
+
 
 def opponent_adjusted_strength(matches: DataFrame, passes: int = 10) -> DataFrame:
     """Attack and defence per team and season as multiples of the season's mean; a lower defence is better.
@@ -33,59 +36,74 @@ def opponent_adjusted_strength(matches: DataFrame, passes: int = 10) -> DataFram
         .agg(F.expr("count(1) AS matches"), F.expr("sum(scored) AS scored"), F.expr("sum(conceded) AS conceded"))
     )
     seasons = pin(meetings.groupBy("season").agg(F.expr("sum(scored) / sum(matches) AS mean")).where("mean > 0"))
-
-    def fit(goals: str, opponents: DataFrame | None) -> DataFrame:
-        if opponents is None:
-            faced = meetings.selectExpr("*", "1d AS strength")
-        else:
-            faced = meetings.join(opponents.selectExpr("season", "team_name AS opponent", "strength"), ["season", "opponent"])
-        totals = faced.groupBy("season", "team_name").agg(
-            F.expr("sum(matches) AS matches"), F.expr(f"sum({goals}) AS goals"), F.expr("sum(matches * strength) AS par")
-        )
-        return pin(
-            totals.join(F.broadcast(seasons), "season").selectExpr(
-                "season", "team_name", "matches", "(goals / mean + 1) / (par + 1) AS strength"
-            )
-        )
-
-    defence = None
-    for _ in range(passes):
-        attack = fit("scored", defence)
-        defence = fit("conceded", attack)
-    return attack.withColumnRenamed("strength", "attack").join(
-        defence.selectExpr("season", "team_name", "strength AS defence"), ["season", "team_name"]
+    scaled = meetings.join(F.broadcast(seasons), "season").selectExpr(
+        *TEAM_SEASON, "opponent", "matches", "scored / mean AS scored", "conceded / mean AS conceded"
+    )
+    teams, size = pin_measured(
+        scaled.groupBy(*TEAM_SEASON).agg(F.expr("sum(matches) AS matches"), F.expr("1d AS strength")),
+        bytes=RATINGS_BYTES,
     )
 
+    attack = defence = teams
+    with iterate_over(scaled, TEAM_SEASON, size["bytes"]) as iteration:
+        for _ in range(passes):
+            attack = _fit_strength(iteration, "scored", defence)
+            defence = _fit_strength(iteration, "conceded", attack)
+    defences = defence.selectExpr(*TEAM_SEASON, "strength AS defence")
+    return attack.withColumnRenamed("strength", "attack").join(defences, TEAM_SEASON)
+
 
 def monthly_team_ratings(matches: DataFrame) -> DataFrame:
     """An Elo rating per team and month played, carried from month to month.
 
     All of a month's matches are judged by the ratings from before it, so their order within the month is irrelevant.
     """
+    # The month is text because Spark inlines date constants in generated code and would compile every step anew.
     meetings, seen = pin_measured(
         sides(matches)
-        .groupBy(F.expr("trunc(match_date, 'month') AS month_start"), "team_name", "opponent")
+        .groupBy(F.expr("string(trunc(match_date, 'month')) AS month"), "team_name", "opponent")
         .agg(F.expr("count(1) AS matches"), F.expr("sum(sign(scored - conceded) + 1) / 2 AS earned"))
-        .sortWithinPartitions("month_start"),
-        months="sort_array(collect_set(unix_date(month_start)))",
+        .sortWithinPartitions("month"),
+        months="CAST(sort_array(CAST(collect_set(month) AS array<date>)) AS array<string>)",
     )
-    ratings = pin(meetings.selectExpr("team_name", f"double({INITIAL_RATING}) AS rating").distinct())
-    history = [meetings.selectExpr("team_name", "month_start", "matches", "0d AS rating").limit(0)]
-    for month in seen["months"]:
-        expected = f"matches / (1 + pow(10, (opponent_rating - rating) / {RATING_SCALE}))"
-        surprises = (
-            meetings.where(f"month_start = date_from_unix_date({month})")
-            .join(ratings.selectExpr("team_name", "rating"), "team_name")
-            .join(ratings.selectExpr("team_name AS opponent", "rating AS opponent_rating"), "opponent")
-            .selectExpr("team_name", "rating", "matches", f"earned - {expected} AS surprise")
-        )
-        ratings = pin(
-            surprises.union(ratings.selectExpr("team_name", "rating", "0L", "0d"))
-            .groupBy("team_name")
-            .agg(
-                F.expr("sum(matches) AS matches"),
-                F.expr(f"max(rating) + {MONTHLY_STEP} * sum(surprise) / greatest(sum(matches), 1) AS rating"),
-            )
+    ratings, size = pin_measured(
+        meetings.selectExpr("team_name", "0L AS matches", f"double({INITIAL_RATING}) AS rating").distinct(),
+        bytes=RATINGS_BYTES,
+    )
+    # Each team also meets itself, without a match, in every month. That carries the ratings of idle teams along.
+    idling = ratings.selectExpr("NULL AS month", "team_name", "team_name AS opponent", "matches", "0d AS earned")
+
+    def report(month: str, after: DataFrame) -> DataFrame:
+        played = after.where("matches > 0")
+        return played.selectExpr("team_name", f"DATE '{month}' AS month_start", "matches", "rating")
+
+    history = []
+    with iterate_over(meetings.union(idling), ["team_name"], size["bytes"], filtered_by="month") as iteration:
+        for month in seen["months"]:
+            ratings = _rate_month(iteration, month, ratings)
+            history.append(report(month, ratings))
+    return union_all(history or [report("epoch", ratings)])
+
+
+def _fit_strength(iteration: Iteration, goals: str, opponents: DataFrame) -> DataFrame:
+    faced = iteration.lookup(opponents.selectExpr("season", "team_name AS opponent", "strength"))
+    return iteration.settle(
+        iteration.edges.join(faced, ["season", "opponent"])
+        .groupBy(*TEAM_SEASON)
+        .agg(F.expr("sum(matches) AS matches"), F.expr(f"(sum({goals}) + 1) / (sum(matches * strength) + 1) strength"))
+    )
+
+
+def _rate_month(iteration: Iteration, month: str, ratings: DataFrame) -> DataFrame:
+    before = iteration.lookup(ratings.drop("matches"))
+    surprise = f"earned - matches / (1 + pow(10, (opponent_rating - rating) / {RATING_SCALE}))"
+    return iteration.settle(
+        iteration.edges.where(f"month = '{month}' OR month IS NULL")
+        .join(before, "team_name")
+        .join(before.toDF("opponent", "opponent_rating"), "opponent")
+        .groupBy("team_name")
+        .agg(
+            F.expr("sum(matches) AS matches"),
+            F.expr(f"max(rating) + {MONTHLY_STEP} * sum({surprise}) / greatest(sum(matches), 1) AS rating"),
         )
-        history.append(ratings.where("matches > 0").selectExpr("team_name", f"date_from_unix_date({month})", "matches", "rating"))
-    return reduce(DataFrame.union, history)
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitchmart.functions.football import SEASON_START_MONTH, season_of
 from pitchmart.functions.ratios import cross_difference
 from pitchmart.operators.ordering import number_rows, number_within
+from pitchmart.sources.scratch import pin
 from pitchmart.warehouse.matches import fact_sides
 
 GRAINS = {"year": "trunc(date_id, 'year')", "month": "trunc(date_id, 'month')", "day": "date_id"}
@@ -50,8 +51,8 @@ def home_away_comparison(match_fact: DataFrame, team_dim: DataFrame) -> DataFram
 
 def team_weak_points(match_fact: DataFrame, team_dim: DataFrame) -> DataFrame:
     """The parts of a team's attack and defence, home and away, that are worse than the average of all matches."""
-    totals = _venue_totals(match_fact)
-    league = match_fact.selectExpr("struct(count(1) AS matches, sum(home_goals) AS home, sum(away_goals) AS away)")
+    totals = pin(_venue_totals(match_fact))
+    league = totals.selectExpr("struct(sum(home_matches) AS matches, sum(home_goals) AS home, sum(away_goals) AS away)")
     measures = totals.withColumn("league", league.scalar()).selectExpr(
         "team_id",
         "league.matches AS league_matches",
@@ -128,7 +129,8 @@ def goal_trend(match_fact: DataFrame, team_dim: DataFrame, grains: Sequence[str]
 
 def season_phase_form(match_fact: DataFrame, team_dim: DataFrame, start_month: int = SEASON_START_MONTH) -> DataFrame:
     """Goals per match in the first, middle and last third of a team's season; earlier thirds take the spare matches."""
-    opponents = team_dim.selectExpr("team_id AS opponent", "team_name AS opponent_name")
+    # Pinned so that Spark can split the join if one team is everybody's opponent.
+    opponents = pin(team_dim.selectExpr("team_id AS opponent", "team_name AS opponent_name"))
     played = (
         fact_sides(match_fact)
         .join(opponents, "opponent")

@@ -1,4 +1,4 @@
-"""Key and column rules as queries, since Parquet enforces none. Rows are counted per value before any shuffle."""
+"""Key and column rules as queries, since Parquet enforces none."""
 
 from __future__ import annotations
 
@@ -19,15 +19,17 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def orphans(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str, nulls_pass: bool = True, **aggregates: str
-) -> DataFrame:
-    """Each ``orphan_value`` that the parent lacks, with its ``row_count`` and any other SQL aggregates."""
-    judged = child.where(f"{column} IS NOT NULL") if nulls_pass else child
-    used = judged.groupBy(F.expr(f"{column} AS orphan_value")).agg(
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str, **aggregates: str) -> DataFrame:
+    """Each non-null ``orphan_value`` that the parent lacks, with its ``row_count`` and any other SQL aggregates."""
+    used = child.groupBy(F.expr(f"{column} AS orphan_value")).agg(
         F.expr("count(1) AS row_count"), *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
     )
-    return used.join(parent.selectExpr(f"{parent_column} AS orphan_value"), "orphan_value", "left_anti")
+    return without_parent(used.where("orphan_value IS NOT NULL"), "orphan_value", parent, parent_column)
+
+
+def without_parent(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """The rows whose value is null or missing from the parent."""
+    return child.join(parent.selectExpr(f"{parent_column} AS {column}"), column, "left_anti")
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str], max_length: int) -> DataFrame:

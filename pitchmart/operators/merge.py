@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same columns, as a balanced tree, so that many of them plan quickly."""
+    frames = list(frames)
+    half = len(frames) // 2
+    return union_all(frames[:half]).union(union_all(frames[half:])) if half else frames[0]
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null; the key columns come from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -20,6 +27,16 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     return join_null_safe(batch, stored.selectExpr(*keys), keys, "left_anti")
 
 
+def unseen_in_history(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`unseen` against a table far larger than the batch, which should have one row per key.
+
+    An anti-join cannot broadcast its left side, so it would shuffle the whole history for any batch. Looking the
+    batch's keys up first lets Spark broadcast a small batch and merely scan the history.
+    """
+    known = join_null_safe(history.selectExpr(*keys), batch.selectExpr(*keys), keys, "left_semi")
+    return unseen(batch, known, keys)
+
+
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the stored rows whose key is in the batch, add its other rows, and delete nothing."""
     return unseen(stored, batch, keys).unionByName(batch.selectExpr(*stored.columns))

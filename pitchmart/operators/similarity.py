@@ -2,8 +2,11 @@
 
 A candidate text is cut into segments. Two edits touch two segments at most and shift the others by known amounts, so
 a text within distance 2 agrees with the candidate on everything outside some pair of segments. Both sides hash that
-remainder for every pair and meet in an equi-join. Texts of ordinary length get one segment per character, so only
-real near-matches meet; for longer ones the segments widen, which bounds the number of hashes per text.
+remainder for every pair and meet in an equi-join.
+
+Few wide segments give few hashes, but let many unlike texts share one, such as all names that end in "Wanderers".
+The texts behind such crowded hashes are not paired up. They are cut again, one segment per character for names of
+ordinary length, after which only real near-matches meet.
 """
 
 from __future__ import annotations
@@ -11,25 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.sources.scratch import pin_measured
+
 MAX_DISTANCE = 2
-MAX_SEGMENTS = 32
+COARSE_SEGMENTS = 6
+FINE_SEGMENTS = 32
+CROWD = 50
 
 
-def near_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+def near_pairs(probes: DataFrame, candidates: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every ``(probe, candidate, distance)`` within distance 2, from frames with distinct texts in those columns."""
-    pairs = _signatures(probes, "probe", reach=1).join(
-        _signatures(candidates, "candidate", reach=0).hint("merge"), "signature"
-    )
-    return (
-        pairs.select("probe", "candidate")
-        .distinct()
-        .withColumn("distance", F.levenshtein("probe", "candidate", MAX_DISTANCE))
-        .where("distance >= 0")
-    )
+    asked, offered = _signatures(probes, "probe", COARSE_SEGMENTS), _signatures(candidates, "candidate", COARSE_SEGMENTS)
+    crowded, seen = pin_measured(offered.groupBy("signature").count().where(f"count > {crowd}"), hashes="count(1)")
+    pairs = _meet(asked, offered.join(crowded, "signature", "left_anti"))
+
+    def refined(signatures: DataFrame, text: str) -> DataFrame:
+        texts = signatures.join(crowded, "signature", "left_semi").select(text).distinct()
+        return _signatures(texts, text, FINE_SEGMENTS)
+
+    if seen["hashes"]:
+        pairs = pairs.union(_meet(refined(asked, "probe"), refined(offered, "candidate")))
+    measured = pairs.withColumn("distance", F.levenshtein("probe", "candidate", MAX_DISTANCE))
+    return measured.where("distance >= 0").distinct()
+
+
+def _meet(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    # Spark's size estimate misses that each text has become many rows, and could choose a broadcast.
+    return asked.join(offered.hint("merge"), "signature").drop("signature")
 
 
-def _signatures(texts: DataFrame, text: str, reach: int) -> DataFrame:
-    """Hash a text without segments ``i < j``, supposing that each is up to ``reach`` longer or shorter than it was."""
+def _signatures(texts: DataFrame, text: str, most_segments: int) -> DataFrame:
+    """Hash a text without its segments ``i < j``. In a probe, each of the two may have grown or shrunk by one."""
 
     def edge(segment: str) -> str:
         return f"int(bigint({segment}) * size div segments)"
@@ -37,15 +52,16 @@ def _signatures(texts: DataFrame, text: str, reach: int) -> DataFrame:
     def between(start: str, end: str, shift: str) -> str:
         return f"substr({text}, {edge(start)} + {shift} + 1, {edge(end)} - {edge(start)})"
 
+    growths = "array(-1, 0, 1)" if text == "probe" else "array(0)"
     kept = [between("0", "i", "0"), between("i + 1", "j", "grown_i"), between("j + 1", "segments", "grown_i + grown_j")]
-    # Each text becomes hundreds of rows, which Spark cannot foresee when it sizes the tasks.
-    spread = texts.select(text).repartition(texts.sparkSession.sparkContext.defaultParallelism, text)
     return (
-        spread.selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS grown_i")
-        .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS grown_j")
+        texts.select(text)
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", f"explode({growths}) AS grown_i")
+        .selectExpr("*", f"explode({growths}) AS grown_j")
         .selectExpr("*", f"length({text}) - grown_i - grown_j AS size")
         .where("size >= 0")
-        .selectExpr("*", f"greatest(2, least(size, {MAX_SEGMENTS})) AS segments")
+        .selectExpr("*", f"greatest(2, least(size, {most_segments})) AS segments")
         .selectExpr("*", "explode(sequence(0, segments - 2)) AS i")
         .selectExpr("*", "explode(sequence(i + 1, segments - 1)) AS j")
         .selectExpr(text, f"xxhash64(size, i, j, {', '.join(kept)}) AS signature")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from pitchmart.operators.merge import union_all
 from pitchmart.plans import steps
 from pitchmart.plans.landing import LoadMode, land
 from pitchmart.plans.run_log import Run, logged_run
@@ -74,4 +75,4 @@ def long_names(warehouse: Warehouse) -> DataFrame:
         )
         for spec, column in NAME_COLUMNS
     ]
-    return reduce(DataFrame.union, members).where(f"length > {model.MAX_NAME_LENGTH}").distinct()
+    return union_all(members).where(f"length > {model.MAX_NAME_LENGTH}").distinct()

@@ -7,7 +7,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from pitchmart.operators.merge import in_partitions, touched_partitions, unseen
+from pitchmart.operators.merge import in_partitions, touched_partitions, unseen_in_history
 from pitchmart.operators.picks import first_per_key, last_per_key
 from pitchmart.sources.feeds import MATCH_RESULTS, Feed
 from pitchmart.warehouse.model import LANDING
@@ -48,7 +48,8 @@ def land(
     if table.spec.partition_by and version.rows:
         column = table.spec.partition_by
         stored = in_partitions(stored, column, touched_partitions(_partitioned(batch, feed), column))
-    return table.append(_partitioned(unseen(first_per_key(batch, feed.key, order_by), stored, feed.key), feed))
+    new_rows = unseen_in_history(first_per_key(batch, feed.key, order_by), stored, feed.key)
+    return table.append(_partitioned(new_rows, feed))
 
 
 def _partitioned(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.conversion import converted, converted_sql
+from pitchmart.operators.merge import union_all
 from pitchmart.session import together
 from pitchmart.sources.csv_lines import text_rows
 from pitchmart.sources.feeds import FEEDS, Feed
@@ -46,7 +47,7 @@ def retype_imported(warehouse: Warehouse) -> DataFrame:
 
     A value that does not convert becomes null. The text tables are kept, so it can still be looked up.
     """
-    return reduce(DataFrame.union, together(warehouse.spark, *[partial(_retype, warehouse, feed) for feed in FEEDS]))
+    return union_all(together(warehouse.spark, *[partial(_retype, warehouse, feed) for feed in FEEDS]))
 
 
 def _retype(warehouse: Warehouse, feed: Feed) -> DataFrame:

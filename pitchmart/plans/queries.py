@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchmart.operators.merge import union_all
 from pitchmart.plans import backfill, csv_load, migration, restatement, steps
 from pitchmart.plans.chain import build_and_report
 from pitchmart.plans.initial_load import initial_load, land_history, load_teams
@@ -87,7 +88,7 @@ def land_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     def landed(mode: LoadMode) -> DataFrame:
         return _landed(spark, data_dir, STANDINGS, mode).selectExpr(f"'{mode}' AS load_mode", *STANDINGS.columns)
 
-    return reduce(DataFrame.union, together(spark, *[partial(landed, mode) for mode in LoadMode]))
+    return union_all(together(spark, *[partial(landed, mode) for mode in LoadMode]))
 
 
 def team_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def position_dim_extend(spark: SparkSession, data_dir: str) -> DataFrame:
         before = table.version().number
         steps.extend_pos_dim(warehouse, warehouse.read(model.LANDING[PLAYER_STATS.name]))
         additions.append(table.read(since=before).selectExpr("*", f"{run_no} AS run_no"))
-    return reduce(DataFrame.union, additions)
+    return union_all(additions)
 
 
 def date_dim_extend(spark: SparkSession, data_dir: str) -> DataFrame:

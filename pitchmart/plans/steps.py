@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from pitchmart.operators.merge import in_partitions, upsert
+from pitchmart.operators.merge import in_partitions, touched_partitions, upsert
 from pitchmart.session import together
-from pitchmart.sources.scratch import pin, pin_measured
+from pitchmart.sources.scratch import pin
 from pitchmart.warehouse import dimensions, matches, players
 from pitchmart.warehouse.model import (
     DATE_DIM,
@@ -90,21 +90,21 @@ class MatchDelta:
 
 def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelta, int]:
     """The matches among some result rows that the fact lacks, and the number of dates added for them."""
-    table = warehouse.table(MATCH_FACT)
+    table, teams = warehouse.table(MATCH_FACT), warehouse.read(TEAM_DIM)
     version = table.version()
 
-    def find_new() -> MatchDelta:
-        screened, seen = pin_measured(
-            matches.screen_results(results, warehouse.read(TEAM_DIM)).selectExpr(*matches.REPORT_COLUMNS, "reason"),
-            years="collect_set(year(date_id))",
-            **{reason: f"count_if(reason = '{reason}')" for reason in matches.REJECT_REASONS},
-        )
-        loaded = in_partitions(table.read(version), "match_year", seen["years"])
-        rows = matches.new_matches(screened.where("reason IS NULL"), loaded, version.highest)
-        return MatchDelta(rows, {reason: seen[reason] for reason in matches.REJECT_REASONS})
-
-    delta, dates_added = together(warehouse.spark, find_new, lambda: extend_date_dim(warehouse, results))
-    return delta, dates_added
+    def find_new() -> DataFrame:
+        years = touched_partitions(results, "year(match_date)") if version.rows else []
+        loaded = in_partitions(table.read(version), "match_year", years)
+        return matches.new_matches(matches.loadable_results(results, teams), loaded, version.highest)
+
+    rows, rejected, dates_added = together(
+        warehouse.spark,
+        find_new,
+        lambda: matches.count_rejects(results, teams),
+        lambda: extend_date_dim(warehouse, results),
+    )
+    return MatchDelta(rows, rejected), dates_added
 
 
 def prepare_landed_matches(warehouse: Warehouse) -> tuple[MatchDelta, int]:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.operators.constraints import key_violations
+from pitchmart.operators.merge import union_all
 from pitchmart.warehouse import model
 from pitchmart.warehouse.matches import MATCH_KEY
 from pitchmart.warehouse.store import Warehouse
@@ -25,7 +24,7 @@ def integrity_report(warehouse: Warehouse) -> DataFrame:
         for table, offenders in rules.items()
         for rule, found in offenders.items()
     ]
-    return reduce(DataFrame.union, counts)
+    return union_all(counts)
 
 
 def _history_rules(player_dim: DataFrame) -> dict[str, DataFrame]:

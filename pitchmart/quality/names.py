@@ -64,6 +64,7 @@ def recoverable_matches(match_results: DataFrame, team_dim: DataFrame, suggestio
     A match that was also reported under the right names is no gain and is left out. Each row shows the first report
     with the names as sent, so that someone can approve the suggestions that matter.
     """
+    team_dim = pin(team_dim)
     aliases = suggestions.join(team_dim, F.expr("suggested_team = team_name"))
     spellings = pin(
         team_dim.selectExpr("team_name", "team_id", "stadium_id").union(

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchmart.operators.merge import union_all
 from pitchmart.quality import deliveries, names, rules, sketches, standings
 from pitchmart.sources.feeds import FEEDS
 from pitchmart.warehouse.model import DELIVERY_COUNTS, REJECTED_MATCHES
@@ -35,7 +34,7 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every staged row of every delivery in the audit table."""
     star, table = ArchiveStar(spark, data_dir), Warehouse.scratch(spark).table(DELIVERY_COUNTS)
-    table.replace(reduce(DataFrame.union, [deliveries.delivery_counts(star.staged(feed), feed) for feed in FEEDS]))
+    table.replace(union_all([deliveries.delivery_counts(star.staged(feed), feed) for feed in FEEDS]))
     return table.read()
 
 
@@ -89,7 +88,7 @@ def recoverable_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different load keys each feed delivers, to see how much is sent again."""
     star = ArchiveStar(spark, data_dir)
-    return reduce(DataFrame.union, [sketches.approx_key_counts(star.staged(feed), feed) for feed in FEEDS])
+    return union_all([sketches.approx_key_counts(star.staged(feed), feed) for feed in FEEDS])
 
 
 def approx_frequent_names(spark: SparkSession, data_dir: str) -> DataFrame:

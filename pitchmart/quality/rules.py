@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from pitchmart.operators.constraints import column_profile, key_violations, orphans
+from pitchmart.operators.merge import union_all
 from pitchmart.operators.picks import first_per_key
 from pitchmart.sources.feeds import MATCH_RESULTS
 from pitchmart.warehouse.matches import NAMED_MATCH_KEY
@@ -28,7 +27,7 @@ def check_primary_keys(match_results: DataFrame, player_stats: DataFrame, standi
         parts = [f"string({key}) AS key_{no}" for no, key in enumerate(keys + ["NULL"] * (width - len(keys)), 1)]
         return key_violations(rows, keys).selectExpr(f"'{name}' AS check_name", *parts, "problem", "row_count")
 
-    return reduce(DataFrame.union, [report(name, rows, keys) for name, (rows, keys) in checks.items()])
+    return union_all([report(name, rows, keys) for name, (rows, keys) in checks.items()])
 
 
 def check_foreign_keys(
@@ -48,7 +47,7 @@ def check_foreign_keys(
         )
         for table, child, column, parent, parent_column in references
     ]
-    return reduce(DataFrame.union, reports)
+    return union_all(reports)
 
 
 def check_column_rules(
@@ -65,4 +64,4 @@ def check_column_rules(
         column_profile(rows, columns, MAX_NAME_LENGTH).selectExpr(f"'{table}' AS table_name", "*")
         for table, rows, columns in checked
     ]
-    return reduce(DataFrame.union, reports)
+    return union_all(reports)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchmart.sources import feeds, files
 from pitchmart.sources.feeds import Feed
 
-# A lone Parquet file of this size is usually one row group, so one task would do all the work up to the first shuffle.
-ONE_ROW_GROUP_BYTES = range(1 << 20, 128 << 20)
+SMALL_FILE_BYTES = 128 << 20
 
 
 class Archive:
@@ -25,10 +24,15 @@ class Archive:
         self.folder = str(folder).rstrip("/")
 
     def staged(self, feed: Feed) -> DataFrame:
-        """Every staged row of a feed."""
-        rows = self._read(feed.name, feed.columns)
-        if (files.file_size(self.spark, self._path(feed.name)) or 0) in ONE_ROW_GROUP_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, "line_id")
+        """Every staged row of a feed.
+
+        A table that is one small file of one or two row groups would be handled by as many tasks. It is spread by the
+        start of its load key instead. That is never more lopsided, and it spares later shuffles on the key.
+        """
+        rows, path = self._read(feed.name, feed.columns), self._path(feed.name)
+        size = files.file_size(self.spark, path)
+        if size and size <= SMALL_FILE_BYTES and files.row_groups(self.spark, path) <= 2:
+            return rows.repartition(feed.key[0])
         return rows
 
     @cached_property

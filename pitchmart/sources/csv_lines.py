@@ -6,12 +6,11 @@ empty field is null. All functions take rows with the columns of :data:`pitchmar
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.conversion import converted, misfit_sql
+from pitchmart.operators.merge import union_all
 from pitchmart.sources.feeds import FEEDS, FILE_KEY, LINE_COLUMNS, Feed
 
 IS_DATA_LINE = "(line_no != 1 AND line_text NOT IN ('', chr(13)))"
@@ -44,7 +43,7 @@ def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """The lines of the known feeds with ``field_count`` and, for bad data lines, ``reason`` and ``column_name``."""
-    return reduce(DataFrame.unionByName, [_judge_feed(lines, feed) for feed in FEEDS])
+    return union_all([_judge_feed(lines, feed) for feed in FEEDS])
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

@@ -77,5 +77,13 @@ def pin_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str,
     return rows.sparkSession.read.schema(rows.schema).parquet(path), values
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint. It is quicker than :func:`pin` for few rows, but leaves their size unknown."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def _new_pin_path(spark: SparkSession) -> str:
     return f"{_pin_folder.get() or scratch_folder(spark, 'pin')}/{uuid4().hex}"

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchmart.operators.merge import upsert
 from pitchmart.plans.landing import land
 from pitchmart.sources.feeds import PLAYER_STATS
-from pitchmart.sources.scratch import pin
+from pitchmart.sources.scratch import pin, pin_measured
 from pitchmart.streaming.inbox import Inbox
 from pitchmart.warehouse import players
 from pitchmart.warehouse.model import LANDING, PLAYER_CHANGES, PLAYER_TOTALS, TEAM_DIM
 from pitchmart.warehouse.store import Warehouse
 
+# Days are noted as their number since 1970.
+BEFORE_ANY_DAY = -(2**31)
+
 
 def follow_player_totals(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep every player's totals and ratios current. Files may arrive in any order."""
@@ -24,7 +28,9 @@ def update_player_totals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Land a batch and replace its players' totals with the sums of their landed rows."""
     land(warehouse, PLAYER_STATS, batch)
     table = warehouse.table(PLAYER_TOTALS)
-    changed = pin(players.player_totals(_landed_rows_of(warehouse, batch)))
+    # Spark moves the semi-join ahead of the sums if the batch is small enough to broadcast.
+    totals = players.player_totals(warehouse.read(LANDING[PLAYER_STATS.name]))
+    changed = pin(totals.join(batch.selectExpr("player AS player_name").distinct(), "player_name", "left_semi"))
     table.replace(upsert(table.read(), changed, ["player_name"]))
 
 
@@ -39,27 +45,23 @@ def report_player_changes(warehouse: Warehouse, batch: DataFrame) -> None:
     The changes are stored together with the last day judged, so a batch that comes again reports nothing twice.
     """
     table = warehouse.table(PLAYER_CHANGES)
-    judged = table.version().notes.get("judged_through")
-    last_day = batch.selectExpr("max(unix_date(load_date))").first()[0]
-    if last_day is not None and (judged is None or last_day > judged):
-        is_new = "true" if judged is None else f"unix_date({{}}) > {judged}"
-        rows = players.profile_inputs(_landed_rows_of(warehouse, batch)).union(players.profile_inputs(batch))
-        daily = players.daily_profiles(players.player_spans(rows)).where(is_new.format("run_date"))
-        states = players.qualifying(daily, warehouse.read(TEAM_DIM))
-
-        earlier = table.read().join(_names(batch).toDF("player_name"), "player_name", "left_semi")
-        earlier = earlier.selectExpr("player_name", "changed_on AS run_date", "team_name", "pos_name")
-        versions = players.named_versions(earlier.union(states.selectExpr(*earlier.columns)))
-        changes = versions.where(is_new.format("valid_from")).withColumnsRenamed(
-            {"valid_from": "changed_on", "curr_team_name": "team_name", "curr_pos_name": "pos_name"}
-        )
-        table.append(changes, judged_through=last_day)
+    judged_through = table.version().notes.get("judged_through", BEFORE_ANY_DAY)
+    named, seen = pin_measured(
+        batch.groupBy(F.expr("player AS player_name")).agg(F.expr("max(unix_date(load_date)) AS day")), day="max(day)"
+    )
+    if seen["day"] is not None and seen["day"] > judged_through:
+        table.append(_new_changes(warehouse, batch, named, judged_through), judged_through=seen["day"])
     land(warehouse, PLAYER_STATS, batch)
 
 
-def _names(batch: DataFrame) -> DataFrame:
-    return batch.selectExpr("player").distinct()
-
+def _new_changes(warehouse: Warehouse, batch: DataFrame, named: DataFrame, judged_through: int) -> DataFrame:
+    landed = warehouse.read(LANDING[PLAYER_STATS.name]).join(named, F.expr("player = player_name"), "left_semi")
+    daily = players.daily_profiles(players.player_spans(landed.drop("first_load_date").unionByName(batch)))
+    states = players.qualifying(daily.where(f"unix_date(run_date) > {judged_through}"), warehouse.read(TEAM_DIM))
 
-def _landed_rows_of(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    return warehouse.read(LANDING[PLAYER_STATS.name]).join(_names(batch), "player", "left_semi")
+    reported = warehouse.read(PLAYER_CHANGES).join(named, "player_name", "left_semi")
+    earlier = reported.selectExpr("player_name", "changed_on AS run_date", "team_name", "pos_name")
+    versions = players.named_versions(earlier.union(states.selectExpr(*earlier.columns)))
+    return versions.where(f"unix_date(valid_from) > {judged_through}").withColumnsRenamed(
+        {"valid_from": "changed_on", "curr_team_name": "team_name", "curr_pos_name": "pos_name"}
+    )

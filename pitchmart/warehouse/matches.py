@@ -37,6 +37,12 @@ def screen_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
     return _with_keys(results, team_dim, "left").withColumn("reason", reason)
 
 
+def count_rejects(results: DataFrame, team_dim: DataFrame) -> dict[str, int]:
+    """How many result rows cannot load, for each reason."""
+    counts = [f"count_if(reason = '{reason}') AS {reason}" for reason in REJECT_REASONS]
+    return screen_results(results, team_dim).selectExpr(*counts).first().asDict()
+
+
 def loadable_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
     """The rows that :func:`screen_results` passes, with the filters applied at the scan."""
     return _with_keys(results.where("match_date IS NOT NULL").where(is_score("score")), team_dim, "inner")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitchmart.operators.constraints import key_violations, orphans
+from pitchmart.operators.constraints import key_violations, without_parent
+from pitchmart.operators.merge import union_all
 from pitchmart.sources.scratch import scratch_folder
 from pitchmart.sources.tables import Table, TableSpec
 
@@ -42,16 +42,17 @@ class Warehouse:
         return self.table(spec).read()
 
     def offenders(self, spec: TableSpec, rows: DataFrame) -> dict[str, DataFrame]:
-        """For each declared rule of a table, the values in the given rows that break it, with their ``row_count``."""
+        """For each declared rule of a table, a frame whose ``row_count`` adds up to the given rows that break it."""
         found = {f"primary key ({', '.join(spec.key)})": key_violations(rows, spec.key)}
         for column, parent in spec.references.items():
-            found[f"{column} references {parent.name}"] = orphans(
-                rows, column, self.read(parent), parent.key[0], nulls_pass=column not in spec.not_null
-            )
+            judged = rows if column in spec.not_null else rows.where(f"{column} IS NOT NULL")
+            missing = without_parent(judged, column, self.read(parent), parent.key[0])
+            found[f"{column} references {parent.name}"] = missing.selectExpr("1L AS row_count")
         return found
 
     def _enforce(self, spec: TableSpec, rows: DataFrame) -> None:
-        labelled = [found.selectExpr(f"'{rule}' AS rule", "row_count") for rule, found in self.offenders(spec, rows).items()]
-        broken = sorted(reduce(DataFrame.union, labelled).groupBy("rule").sum("row_count").collect())
+        offenders = self.offenders(spec, rows)
+        labelled = union_all(found.selectExpr(f"'{rule}' AS rule", "row_count") for rule, found in offenders.items())
+        broken = sorted(labelled.groupBy("rule").sum("row_count").collect())
         if broken:
             raise IntegrityError(f"{spec}: " + "; ".join(f"{count} rows break {rule}" for rule, count in broken))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitchmart.operators.components import connected_components
-from pitchmart.operators.constraints import column_profile, key_violations, orphans
+from pitchmart.operators.constraints import column_profile, key_violations, orphans, without_parent
 from pitchmart.operators.merge import in_partitions, unseen, update_matched, upsert
 from pitchmart.operators.ordering import longest_runs, number_rows, number_within, previous_values
 from pitchmart.operators.picks import first_per_key, last_per_key, top_per_key
@@ -146,7 +146,7 @@ def test_constraints(spark):
     broken = [(None, "", "null_key", 1), (1, "x", "duplicate", 2), (2, None, "null_key", 1)]
     assert rows_of(key_violations(rows, ["a", "b"])) == broken
     assert rows_of(orphans(rows, "a", parent, "id")) == [(1, 2)]
-    assert rows_of(orphans(rows, "a", parent, "id", nulls_pass=False)) == [(None, 1), (1, 2)]
+    assert rows_of(without_parent(rows, "a", parent, "id")) == [(None, ""), (1, "x"), (1, "x")]
     assert rows_of(column_profile(rows, ["a", "b"], max_length=2)) == [("a", 5, 1, 0, None), ("b", 5, 1, 1, 3)]
 
 
@@ -170,7 +170,8 @@ def edit_distance(a, b):
     return costs[-1]
 
 
-def test_near_pairs_are_exactly_those_within_two_edits(spark):
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_near_pairs_are_exactly_those_within_two_edits(spark, crowd):
     random, letters = Random(6), "ab😀"
 
     def edited(text):
@@ -182,6 +183,7 @@ def test_near_pairs_are_exactly_those_within_two_edits(spark):
     short = {"".join(word) for length in range(4) for word in product(letters, repeat=length)}
     longer = ["".join(random.choices(letters, k=length)) for length in (6, 9, 30, 31, 32, 33, 34, 35, 64, 150)]
     candidates, probes = short | set(longer), short | {edited(text) for text in longer for _ in range(25)}
-    found = near_pairs(frame(spark, "probe string", zip(probes)), frame(spark, "candidate string", zip(candidates)))
+    sides = frame(spark, "probe string", zip(probes)), frame(spark, "candidate string", zip(candidates))
+    found = near_pairs(*sides, crowd=crowd)
     distances = [(a, b, edit_distance(a, b)) for a in probes for b in candidates if abs(len(a) - len(b)) <= 2]
     assert rows_of(found) == in_order(pair for pair in distances if pair[2] <= 2)

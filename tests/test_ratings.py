@@ -5,9 +5,16 @@ from collections import defaultdict
 import pytest
 
 from pitchmart.analytics.queries import monthly_team_ratings, opponent_adjusted_strength
+from pitchmart.operators import iteration
 from tests.support import ask, assert_same_rows, rows_of
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr(iteration, "BROADCAST_BYTES", 0)
+
+
 def grouped(rows):
     """Rows by their first value, without it."""
     groups = defaultdict(list)
@@ -16,7 +23,7 @@ def grouped(rows):
     return groups
 
 
-def test_opponent_adjusted_strength(spark, awkward_archive):
+def test_opponent_adjusted_strength(spark, awkward_archive, either_join):
     expected = []
     sides = ask(awkward_archive, "SELECT season, team_name, opponent, scored, conceded FROM sides")
     for season, played in grouped(sides).items():
@@ -36,7 +43,7 @@ def test_opponent_adjusted_strength(spark, awkward_archive):
     assert_same_rows(opponent_adjusted_strength(spark, awkward_archive).collect(), expected)
 
 
-def test_monthly_team_ratings(spark, awkward_archive):
+def test_monthly_team_ratings(spark, awkward_archive, either_join):
     ratings, expected = defaultdict(lambda: 1500.0), []
     sides = ask(awkward_archive, "SELECT month_start, team_name, opponent, sign(scored - conceded) / 2 + 0.5 FROM sides")
     for month, played in sorted(grouped(sides).items()):
