@@ -20,8 +20,8 @@ INITIAL_RATING = 1500
 RATING_SCALE = 400
 MONTHLY_STEP = 60
 
-TEAM_SEASON = ["season", "team_name"]
-RATINGS_BYTES = "coalesce(sum(octet_length(team_name) + 48), 0)"
+# What a rating takes in a broadcast, apart from any name.
+ROW_BYTES = 48
 
 
 def opponent_adjusted_strength(matches: DataFrame, passes: int = 10) -> DataFrame:
@@ -35,22 +35,28 @@ def opponent_adjusted_strength(matches: DataFrame, passes: int = 10) -> DataFram
         .groupBy(season_of("match_date").alias("season"), "team_name", "opponent")
         .agg(F.expr("count(1) AS matches"), F.expr("sum(scored) AS scored"), F.expr("sum(conceded) AS conceded"))
     )
-    seasons = pin(meetings.groupBy("season").agg(F.expr("sum(scored) / sum(matches) AS mean")).where("mean > 0"))
-    scaled = meetings.join(F.broadcast(seasons), "season").selectExpr(
-        *TEAM_SEASON, "opponent", "matches", "scored / mean AS scored", "conceded / mean AS conceded"
+    # The steps join on one number per team and season, which is much cheaper than joining on names.
+    teams, seen = pin_measured(
+        meetings.groupBy("season", "team_name")
+        .agg(F.expr("sum(matches) AS matches"), F.expr("sum(scored) AS scored"))
+        .withColumn("team", F.monotonically_increasing_id()),
+        bytes=f"count(1) * {ROW_BYTES}",
     )
-    teams, size = pin_measured(
-        scaled.groupBy(*TEAM_SEASON).agg(F.expr("sum(matches) AS matches"), F.expr("1d AS strength")),
-        bytes=RATINGS_BYTES,
+    seasons = teams.groupBy("season").agg(F.expr("sum(scored) / sum(matches) AS mean")).where("mean > 0")
+    edges = (
+        meetings.join(F.broadcast(seasons), "season")
+        .join(teams.selectExpr("season", "team_name", "team"), ["season", "team_name"])
+        .join(teams.selectExpr("season", "team_name AS opponent", "team AS other"), ["season", "opponent"])
+        .selectExpr("team", "other", "matches", "scored / mean AS scored", "conceded / mean AS conceded")
     )
 
-    attack = defence = teams
-    with iterate_over(scaled, TEAM_SEASON, size["bytes"]) as iteration:
+    attack = defence = teams.selectExpr("team", "1d AS strength")
+    with iterate_over(edges, "team", seen["bytes"]) as iteration:
         for _ in range(passes):
             attack = _fit_strength(iteration, "scored", defence)
             defence = _fit_strength(iteration, "conceded", attack)
-    defences = defence.selectExpr(*TEAM_SEASON, "strength AS defence")
-    return attack.withColumnRenamed("strength", "attack").join(defences, TEAM_SEASON)
+    rated = teams.join(attack.toDF("team", "attack"), "team").join(defence.toDF("team", "defence"), "team")
+    return rated.selectExpr("season", "team_name", "matches", "attack", "defence")
 
 
 def monthly_team_ratings(matches: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def monthly_team_ratings(matches: DataFrame) -> DataFrame:
     )
     ratings, size = pin_measured(
         meetings.selectExpr("team_name", "0L AS matches", f"double({INITIAL_RATING}) AS rating").distinct(),
-        bytes=RATINGS_BYTES,
+        bytes=f"coalesce(sum(octet_length(team_name) + {ROW_BYTES}), 0)",
     )
     # Each team also meets itself, without a match, in every month. That carries the ratings of idle teams along.
     idling = ratings.selectExpr("NULL AS month", "team_name", "team_name AS opponent", "matches", "0d AS earned")
@@ -78,7 +84,7 @@ def monthly_team_ratings(matches: DataFrame) -> DataFrame:
         return played.selectExpr("team_name", f"DATE '{month}' AS month_start", "matches", "rating")
 
     history = []
-    with iterate_over(meetings.union(idling), ["team_name"], size["bytes"], filtered_by="month") as iteration:
+    with iterate_over(meetings.union(idling), "team_name", size["bytes"], filtered_by="month") as iteration:
         for month in seen["months"]:
             ratings = _rate_month(iteration, month, ratings)
             history.append(report(month, ratings))
@@ -86,11 +92,10 @@ def monthly_team_ratings(matches: DataFrame) -> DataFrame:
 
 
 def _fit_strength(iteration: Iteration, goals: str, opponents: DataFrame) -> DataFrame:
-    faced = iteration.lookup(opponents.selectExpr("season", "team_name AS opponent", "strength"))
     return iteration.settle(
-        iteration.edges.join(faced, ["season", "opponent"])
-        .groupBy(*TEAM_SEASON)
-        .agg(F.expr("sum(matches) AS matches"), F.expr(f"(sum({goals}) + 1) / (sum(matches * strength) + 1) strength"))
+        iteration.edges.join(iteration.lookup(opponents.toDF("other", "strength")), "other")
+        .groupBy("team")
+        .agg(F.expr(f"(sum({goals}) + 1) / (sum(matches * strength) + 1) AS strength"))
     )
 
 

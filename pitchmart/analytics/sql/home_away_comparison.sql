@@ -4,7 +4,8 @@ WITH totals AS (
         coalesce(sum(scored) FILTER (NOT at_home), 0)::BIGINT AS away_goals
     FROM sides WHERE known GROUP BY team_name
 )
-SELECT *, home_goals / nullif(home_matches, 0) AS home_per_match, away_goals / nullif(away_matches, 0) AS away_per_match,
+SELECT *, home_goals / nullif(home_matches, 0) AS home_per_match,
+    away_goals / nullif(away_matches, 0) AS away_per_match,
     CASE sign(home_goals * nullif(away_matches, 0) - away_goals * nullif(home_matches, 0))
         WHEN 1 THEN 'home' WHEN -1 THEN 'away' WHEN 0 THEN 'equal' END AS stronger_venue
 FROM totals

@@ -18,6 +18,7 @@ from pitchmart.analytics.dashboard import refresh_dashboard, slice_matches
 from pitchmart.plans.backfill import rebuild_warehouse
 from pitchmart.plans.csv_load import load_csv_files, load_feed_files
 from pitchmart.plans.initial_load import initial_load, land_history
+from pitchmart.plans.maintenance import compact
 from pitchmart.plans.refresh import daily_refresh
 from pitchmart.plans.restatement import restate_scores
 from pitchmart.quality.integrity import integrity_report
@@ -102,6 +103,11 @@ def _rebuild(arguments: Arguments) -> None:
     print(rebuild_warehouse(warehouse, Archive(warehouse.spark, arguments.archive)))
 
 
+def _compact(arguments: Arguments) -> None:
+    """Merge the files of tables that were appended to many times."""
+    print(compact(_warehouse(arguments)))
+
+
 def _check(arguments: Arguments) -> int:
     """Audit all keys and the player history; the status is 1 if any rule is broken."""
     findings = sorted(integrity_report(_warehouse(arguments)).collect())
@@ -200,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, stored)
     add("restate", _restate, stored, archived)
     add("rebuild", _rebuild, stored, archived)
+    add("compact", _compact, stored)
     add("check", _check, stored)
     add("status", _status, stored).add_argument("--unused", action="store_true", help="list reclaimable folders")
 

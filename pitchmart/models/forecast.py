@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.operators.merge import join_null_safe
+from pitchmart.operators.picks import hash_first
 from pitchmart.sources.feeds import PLAYER_STATS
 from pitchmart.sources.scratch import pin_measured
 
@@ -55,7 +56,7 @@ def backtest(player_stats: DataFrame, cutoff: date) -> DataFrame:
     early = f"FILTER (WHERE load_date <= DATE '{cutoff}')"
     records = (
         player_stats.dropna(subset=list(PLAYER_STATS.key))
-        .groupBy(*PLAYER_STATS.key)
+        .groupBy(*map(F.expr, hash_first(PLAYER_STATS.key)))
         .agg(
             F.expr(f"max_by(struct(pos_name, appearances, goals), line_id) {early} AS early"),
             F.expr("max_by(struct(appearances, goals), line_id) AS final"),

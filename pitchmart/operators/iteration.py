@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -35,9 +35,7 @@ class Iteration:
 
 
 @contextmanager
-def iterate_over(
-    edges: DataFrame, node: Sequence[str], node_bytes: int, filtered_by: str | None = None
-) -> Iterator[Iteration]:
+def iterate_over(edges: DataFrame, node: str, node_bytes: int, filtered_by: str | None = None) -> Iterator[Iteration]:
     """Prepare edges whose steps each end in a sum per ``node``; ``node_bytes`` is the measured size of all nodes.
 
     While the nodes are small enough to broadcast, none can have more edges than one task holds. The edges are then
@@ -45,9 +43,10 @@ def iterate_over(
     the partitions of hub nodes. If each step takes only some edges, ``filtered_by`` names the column it picks them by.
     """
     if node_bytes > BROADCAST_BYTES:
-        yield Iteration(edges, broadcasts=False)
+        stored = pin(edges.hint("rebalance", filtered_by), partition_by=filtered_by) if filtered_by else pin(edges)
+        yield Iteration(stored, broadcasts=False)
         return
-    cached = edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, *node)
+    cached = edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, node)
     cached = (cached.sortWithinPartitions(filtered_by) if filtered_by else cached).persist()
     try:
         yield Iteration(cached, broadcasts=True)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A batch counts as small if its keys, at 8 bytes each, can be broadcast and the table is several times larger.
+SMALL_BATCH_ROWS = 2_000_000
+SMALL_BATCH_SHARE = 1 / 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same columns, as a balanced tree, so that many of them plan quickly."""
@@ -27,16 +31,6 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     return join_null_safe(batch, stored.selectExpr(*keys), keys, "left_anti")
 
 
-def unseen_in_history(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`unseen` against a table far larger than the batch, which should have one row per key.
-
-    An anti-join cannot broadcast its left side, so it would shuffle the whole history for any batch. Looking the
-    batch's keys up first lets Spark broadcast a small batch and merely scan the history.
-    """
-    known = join_null_safe(history.selectExpr(*keys), batch.selectExpr(*keys), keys, "left_semi")
-    return unseen(batch, known, keys)
-
-
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the stored rows whose key is in the batch, add its other rows, and delete nothing."""
     return unseen(stored, batch, keys).unionByName(batch.selectExpr(*stored.columns))
@@ -50,12 +44,27 @@ def update_matched(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     return joined.selectExpr(*[assigned.get(name, name) for name in stored.columns])
 
 
-def in_partitions(stored: DataFrame, column: str, values: Sequence) -> DataFrame:
+def in_partitions(stored: DataFrame, column: str, values: Collection) -> DataFrame:
     """The stored rows in the given partitions, as a literal filter, so that other partitions are not even opened."""
     wanted = F.col(column).isin([value for value in values if value is not None])
     return stored.where(wanted | F.col(column).isNull() if None in values else wanted)
 
 
-def touched_partitions(batch: DataFrame, column: str) -> list:
-    """The values that a batch has in a calendar column such as year or month; there are few, whatever its size."""
-    return [row[0] for row in batch.selectExpr(column).distinct().collect()]
+def rows_per_partition(batch: DataFrame, partition: str) -> dict:
+    """A batch's row count for each value of a calendar expression such as the year; few, whatever the batch's size."""
+    return dict(batch.groupBy(F.expr(partition)).count().collect())
+
+
+def narrow_to_batch(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], stored_rows: int, batch_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Divide stored rows into those that may share a key with a batch and those that certainly do not.
+
+    Merging shuffles the stored rows. For a small batch that is wasteful, so the hashes of its keys are broadcast and
+    most stored rows are set aside during the scan. For any other batch, none are.
+    """
+    if batch_rows > min(SMALL_BATCH_ROWS, stored_rows * SMALL_BATCH_SHARE):
+        return stored, stored.limit(0)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes, same = F.broadcast(batch.selectExpr(f"{key_hash} AS _hash")), F.expr(f"{key_hash} = _hash")
+    return stored.join(hashes, same, "left_semi"), stored.join(hashes, same, "left_anti")

@@ -7,19 +7,22 @@ summary per slice is used to carry results across the cuts. The given order must
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchmart.operators.merge import join_null_safe
+from pitchmart.operators.picks import hash_first
 from pitchmart.sources.scratch import pin, pin_measured
 
 Order = Sequence[Column | str]
 
 # The low 33 bits of monotonically_increasing_id count the rows of a partition.
 ROW_IN_PARTITION = f"monotonically_increasing_id() & {(1 << 33) - 1}"
+# As many rows as fit into the bits of a positive bigint.
+BLOCK_ROWS = 63
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
@@ -35,7 +38,7 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) ->
 
 def number_within(rows: DataFrame, group: Sequence[str], order_by: Order, name: str) -> DataFrame:
     """Number each group's rows from 1 in the column ``name``, and give each row its ``group_size``."""
-    sliced = pin(_sorted_slices(rows, [*group, *order_by]))
+    sliced = pin(_sorted_slices(rows, order_by, group))
     whole_group = Window.partitionBy(*group)
     pieces = (
         sliced.groupBy(*group, "_slice")
@@ -57,13 +60,12 @@ def previous_values(rows: DataFrame, group: Sequence[str], order_by: str, column
 
     They are named ``previous_<column>`` and ``previous_<column>_at``.
     """
-    sliced = pin(_sorted_slices(rows, [*group, order_by]))
+    sliced = pin(_sorted_slices(rows, [order_by], group))
     sources = {f"previous_{column}": column for column in columns}
     sources |= {f"previous_{column}_at": f"nvl2({column}, {order_by}, NULL)" for column in columns}
 
     def last_before(value: str, partition: Sequence[str], order: str) -> str:
-        frame = f"PARTITION BY {', '.join(partition)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"last({value}, true) OVER ({frame})"
+        return f"last({value}, true) {_over_earlier_rows(partition, order)}"
 
     # Only a group that opens a slice can reach back into another, so both broadcasts hold two rows per slice at most.
     openers = sliced.where("_offset = 0 AND _slice > 0").selectExpr(*group)
@@ -82,42 +84,67 @@ def previous_values(rows: DataFrame, group: Sequence[str], order_by: str, column
 
 
 def longest_runs(rows: DataFrame, group: Sequence[str], order_by: Order, conditions: Mapping[str, str]) -> DataFrame:
-    """Per group, its ``group_size`` and the most consecutive rows that meet each named, never null, SQL condition."""
-    keys = ", ".join(group)
-    in_slice = f"OVER (PARTITION BY {keys}, _slice ORDER BY _offset ROWS UNBOUNDED PRECEDING)"
-    earlier_slices = f"OVER (PARTITION BY {keys} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    """Per group, its ``group_size`` and the most consecutive rows that meet each named, never null, SQL condition.
 
-    def each(template: str) -> list[str]:
-        return [template.replace("<run>", name) for name in conditions]
-
-    # A break is a row that fails the condition. A run is the distance back to the latest break.
-    breaks = _sorted_slices(rows, [*group, *order_by]).selectExpr(
-        *group, "_slice", "_offset", *[f"if({sql}, NULL, _offset) AS {name}_break" for name, sql in conditions.items()]
+    Any stretch of rows is summed up by three runs: the one that opens it, the longest, and the one that closes it.
+    Blocks of sorted rows are packed into the bits of a number and summed up; then blocks are joined into slices, and
+    slices into groups.
+    """
+    place = f"int(_offset % {BLOCK_ROWS})"
+    bits = [f"shiftright(bit_or(shiftleft(bigint({sql}), {place})), min({place}))" for sql in conditions.values()]
+    lengths = [
+        f"transform(split(reverse(lpad(bin({name}), group_size, '0')), '0'), run -> length(run)) AS {name}"
+        for name in conditions
+    ]
+    summaries = [
+        f"struct({name}[0] AS opening, array_max({name}) AS longest, element_at({name}, -1) AS closing) AS {name}"
+        for name in conditions
+    ]
+    blocks = (
+        _sorted_slices(rows, order_by, group)
+        .groupBy(*group, "_slice", F.expr(f"_offset div {BLOCK_ROWS} AS _block"))
+        .agg(F.expr("int(count(1)) AS group_size"), *[F.expr(sql).alias(name) for sql, name in zip(bits, conditions)])
+        .selectExpr(*group, "_slice", "_block", "group_size", *lengths)
+        .selectExpr(*group, "_slice", "_block", "group_size", *summaries)
     )
-    lengths = breaks.selectExpr(
-        "*", *each(f"_offset - coalesce(max(<run>_break) {in_slice}, min(_offset) {in_slice} - 1) AS <run>")
+    slices = _join_stretches(blocks, [*group, "_slice"], "_block", conditions)
+    return _join_stretches(slices, group, "_slice", conditions).selectExpr(
+        *group, "group_size", *[f"{name}.longest AS {name}" for name in conditions]
     )
-    summaries = [
-        "count(1) AS _rows",
-        *each("max(<run>) AS <run>_inside"),
-        *each("coalesce(min(<run>_break) - min(_offset), count(1)) AS <run>_opening"),
-        *each("max(<run>_break) - min(_offset) + 1 AS <run>_last_break"),
+
+
+def _join_stretches(stretches: DataFrame, keys: Sequence[str], order_by: str, names: Collection[str]) -> DataFrame:
+    """Sum up each key's consecutive stretches as one. A *break* is the place of a row that fails a condition."""
+    earlier = _over_earlier_rows(keys, order_by)
+    last_break = "if({0}.closing < group_size, _before + group_size - {0}.closing, 0)".format
+    carried = [f"_before - coalesce(max({last_break(name)}) {earlier}, 0) AS {name}_carried" for name in names]
+    joined = [
+        f"""struct(
+            coalesce(min(_before + {name}.opening) FILTER (WHERE {name}.opening < group_size), sum(group_size)) opening,
+            max(greatest({name}.longest, {name}_carried + {name}.opening)) AS longest,
+            sum(group_size) - max({last_break(name)}) AS closing
+        ) AS {name}"""
+        for name in names
     ]
-    pieces = (
-        lengths.groupBy(*group, "_slice")
-        .agg(*map(F.expr, summaries))
-        .selectExpr("*", f"coalesce(sum(_rows) {earlier_slices}, 0) AS _before")
-        .selectExpr("*", *each(f"_before - coalesce(max(_before + <run>_last_break) {earlier_slices}, 0) AS <run>_in"))
+    return (
+        stretches.selectExpr("*", f"coalesce(sum(group_size) {earlier}, 0) AS _before")
+        .selectExpr("*", *carried)
+        .groupBy(*keys)
+        .agg(F.expr("sum(group_size) AS group_size"), *map(F.expr, joined))
     )
-    longest = each("max(greatest(<run>_inside, <run>_in + <run>_opening)) AS <run>")
-    return pieces.groupBy(*group).agg(F.expr("sum(_rows) AS group_size"), *map(F.expr, longest))
 
 
-def _sorted_slices(rows: DataFrame, order_by: Order) -> DataFrame:
+def _over_earlier_rows(keys: Sequence[str], order_by: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order_by} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def _sorted_slices(rows: DataFrame, order_by: Order, group: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``_slice`` and its ``_offset`` in the slice.
 
     The cuts are sampled once per execution and hold when tasks are retried. A result that is read more than once must
     be pinned, or its readers could see different cuts.
     """
+    if group:
+        order_by = [*map(F.expr, hash_first(group)), *order_by]
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     return ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{ROW_IN_PARTITION} AS _offset")

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date"}
 
 
+def hash_first(keys: Sequence[str]) -> list[str]:
+    """The keys behind their own hash, as SQL, for groups and windows that Spark forms by sorting.
+
+    The groups are the same, but many small ones sort faster. Spark sorts on the first eight bytes of the first key and
+    compares whole rows on ties, and names often start alike.
+    """
+    return [f"xxhash64({', '.join(keys)})", *keys]
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("line_id",), **aggregates: str
 ) -> DataFrame:
@@ -44,10 +53,10 @@ def _pick(
     values = [name for name in types if name not in keys]
     order = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
     extras = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    grouped = rows.groupBy(*keys)
     if all(types[name] in FIXED_WIDTH_TYPES for name in values):
         # Separate fixed-width values let Spark aggregate in a hash table instead of sorting.
         picks = [F.expr(f"{function}({name}, {order}) AS {name}") for name in values]
-        return grouped.agg(*picks, *extras).selectExpr(*types, *aggregates)
+        return rows.groupBy(*keys).agg(*picks, *extras).selectExpr(*types, *aggregates)
+    grouped = rows.groupBy(*map(F.expr, hash_first(keys)))
     picked = grouped.agg(F.expr(f"{function}(struct({', '.join(values)}), {order}) AS _row"), *extras)
     return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in types], *aggregates)

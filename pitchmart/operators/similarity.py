@@ -20,11 +20,14 @@ MAX_DISTANCE = 2
 COARSE_SEGMENTS = 6
 FINE_SEGMENTS = 32
 CROWD = 50
+# By how many characters an edit may have changed the length of a left-out segment.
+GROWTHS = {"probe": "array(-1, 0, 1)", "candidate": "array(0)"}
 
 
 def near_pairs(probes: DataFrame, candidates: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every ``(probe, candidate, distance)`` within distance 2, from frames with distinct texts in those columns."""
-    asked, offered = _signatures(probes, "probe", COARSE_SEGMENTS), _signatures(candidates, "candidate", COARSE_SEGMENTS)
+    asked = _signatures(probes, "probe", COARSE_SEGMENTS)
+    offered = _signatures(candidates, "candidate", COARSE_SEGMENTS)
     crowded, seen = pin_measured(offered.groupBy("signature").count().where(f"count > {crowd}"), hashes="count(1)")
     pairs = _meet(asked, offered.join(crowded, "signature", "left_anti"))
 
@@ -44,7 +47,7 @@ def _meet(asked: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _signatures(texts: DataFrame, text: str, most_segments: int) -> DataFrame:
-    """Hash a text without its segments ``i < j``. In a probe, each of the two may have grown or shrunk by one."""
+    """Hash each text without its segments ``i < j``, cut as they would be in a candidate of length ``size``."""
 
     def edge(segment: str) -> str:
         return f"int(bigint({segment}) * size div segments)"
@@ -52,13 +55,12 @@ def _signatures(texts: DataFrame, text: str, most_segments: int) -> DataFrame:
     def between(start: str, end: str, shift: str) -> str:
         return f"substr({text}, {edge(start)} + {shift} + 1, {edge(end)} - {edge(start)})"
 
-    growths = "array(-1, 0, 1)" if text == "probe" else "array(0)"
     kept = [between("0", "i", "0"), between("i + 1", "j", "grown_i"), between("j + 1", "segments", "grown_i + grown_j")]
     return (
         texts.select(text)
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode({growths}) AS grown_i")
-        .selectExpr("*", f"explode({growths}) AS grown_j")
+        .selectExpr("*", f"explode({GROWTHS[text]}) AS grown_i")
+        .selectExpr("*", f"explode({GROWTHS[text]}) AS grown_j")
         .selectExpr("*", f"length({text}) - grown_i - grown_j AS size")
         .where("size >= 0")
         .selectExpr("*", f"greatest(2, least(size, {most_segments})) AS segments")

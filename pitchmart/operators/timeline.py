@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from pitchmart.operators.picks import last_per_key
+from pitchmart.operators.picks import hash_first, last_per_key
 
 
 def validity_spans(log: DataFrame, keys: Sequence[str], day: str = "load_date", order_by: str = "line_id") -> DataFrame:
@@ -15,10 +15,14 @@ def validity_spans(log: DataFrame, keys: Sequence[str], day: str = "load_date",
     A row that arrives after a newer one never holds. Each key is reduced to one row per day first, so the calendar
     bounds the windows.
     """
-    by_day = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {day})"
-    daily = last_per_key(log, [*keys, day], [order_by]).selectExpr("*", f"max({order_by}) {by_day} AS _newest")
-    return daily.where(f"{order_by} = _newest").selectExpr(
-        *[name for name in log.columns if name != day], f"{day} AS valid_from", f"lead({day}) {by_day} AS valid_to"
+    by_day = f"OVER (PARTITION BY _key_hash, {', '.join(keys)} ORDER BY {day})"
+    values = [name for name in log.columns if name != day]
+    return (
+        last_per_key(log, [*keys, day], [order_by])
+        .selectExpr("*", f"{hash_first(keys)[0]} AS _key_hash")
+        .selectExpr("*", f"max({order_by}) {by_day} AS _newest")
+        .where(f"{order_by} = _newest")
+        .selectExpr(*values, f"{day} AS valid_from", f"lead({day}) {by_day} AS valid_to")
     )
 
 

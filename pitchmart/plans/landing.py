@@ -7,9 +7,10 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from pitchmart.operators.merge import in_partitions, touched_partitions, unseen_in_history
+from pitchmart.operators.merge import in_partitions, narrow_to_batch, rows_per_partition, unseen
 from pitchmart.operators.picks import first_per_key, last_per_key
 from pitchmart.sources.feeds import MATCH_RESULTS, Feed
+from pitchmart.sources.tables import Table
 from pitchmart.warehouse.model import LANDING
 from pitchmart.warehouse.store import Warehouse
 
@@ -34,23 +35,27 @@ def land(
     old row that comes late or again never replaces a newer one.
     """
     table = warehouse.table(LANDING[feed.name])
-    version = table.version()
-    stored = table.read(version)
-    batch = batch.selectExpr(*feed.columns, "load_date AS first_load_date")
-    if mode is None:
-        mode = LoadMode.UPSERT if feed.values else LoadMode.INSERT_ONLY
+    derived = ["year(match_date) AS match_year"] if feed is MATCH_RESULTS else []
+    batch = batch.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in feed.columns.items()])
+    batch = batch.selectExpr("*", "load_date AS first_load_date", *derived)
+    upserts = LoadMode(mode) is LoadMode.UPSERT if mode else bool(feed.values)
+    return (_upsert if upserts else _insert)(table, batch, feed.key, order_by)
 
-    if LoadMode(mode) is LoadMode.UPSERT:
-        everything = stored.selectExpr(*batch.columns).union(batch)
-        merged = last_per_key(everything, feed.key, order_by, first_load_date="min(first_load_date)")
-        return table.replace(_partitioned(merged, feed))
 
-    if table.spec.partition_by and version.rows:
-        column = table.spec.partition_by
-        stored = in_partitions(stored, column, touched_partitions(_partitioned(batch, feed), column))
-    new_rows = unseen_in_history(first_per_key(batch, feed.key, order_by), stored, feed.key)
-    return table.append(_partitioned(new_rows, feed))
+def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> int:
+    version, partition_by = table.version(), table.spec.partition_by
+    stored = table.read(version)
+    if version.rows:
+        sizes = rows_per_partition(batch, partition_by or "NULL")
+        stored = in_partitions(stored, partition_by, sizes) if partition_by else stored
+        stored, _ = narrow_to_batch(stored, batch, key, version.rows, sum(sizes.values()))
+    return table.append(unseen(first_per_key(batch, key, order_by), stored, key))
 
 
-def _partitioned(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.selectExpr("*", "year(match_date) AS match_year") if feed is MATCH_RESULTS else rows
+def _upsert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> int:
+    version = table.version()
+    contested = untouched = table.read(version)
+    if version.rows:
+        contested, untouched = narrow_to_batch(contested, batch, key, version.rows, batch.count())
+    newest = last_per_key(contested.union(batch), key, order_by, first_load_date="min(first_load_date)")
+    return table.replace(untouched.unionByName(newest))

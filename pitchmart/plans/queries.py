@@ -23,7 +23,7 @@ from pitchmart.plans.run_log import logged_run, run_counts
 from pitchmart.session import together
 from pitchmart.sources import csv_files, csv_lines, replay
 from pitchmart.sources.archive import Archive
-from pitchmart.sources.feeds import FEEDS, FILE_KEY, MATCH_RESULTS, PLAYER_STATS, STANDINGS, Feed
+from pitchmart.sources.feeds import FILE_KEY, MATCH_RESULTS, PLAYER_STATS, STANDINGS, Feed
 from pitchmart.sources.scratch import scratch_folder
 from pitchmart.warehouse import dimensions, model, players
 from pitchmart.warehouse.star import ArchiveStar, StoredStar
@@ -259,7 +259,8 @@ def _landed_runs(warehouse: Warehouse, archive: Archive, *feeds: Feed, with_team
     set_up = [partial(load_teams, warehouse, archive)] if with_teams else []
     deliveries = [(feed, dict(replay.by_run_date(archive.staged(feed), RUN_DATES))) for feed in feeds]
     for run_date in RUN_DATES:
-        together(warehouse.spark, *set_up, *[partial(land, warehouse, feed, rows[run_date]) for feed, rows in deliveries])
+        landings = [partial(land, warehouse, feed, rows[run_date]) for feed, rows in deliveries]
+        together(warehouse.spark, *set_up, *landings)
         set_up = []
         yield run_date
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from pitchmart.operators.merge import in_partitions, touched_partitions, upsert
+from pitchmart.operators.merge import in_partitions, narrow_to_batch, rows_per_partition, upsert
 from pitchmart.session import together
 from pitchmart.sources.scratch import pin
 from pitchmart.warehouse import dimensions, matches, players
@@ -94,9 +94,12 @@ def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelt
     version = table.version()
 
     def find_new() -> DataFrame:
-        years = touched_partitions(results, "year(match_date)") if version.rows else []
-        loaded = in_partitions(table.read(version), "match_year", years)
-        return matches.new_matches(matches.loadable_results(results, teams), loaded, version.highest)
+        loadable, loaded = matches.loadable_results(results, teams), table.read(version)
+        if version.rows:
+            years = rows_per_partition(results, "year(match_date)")
+            loaded = in_partitions(loaded, "match_year", years)
+            loaded, _ = narrow_to_batch(loaded, loadable, matches.MATCH_KEY, version.rows, sum(years.values()))
+        return matches.new_matches(loadable, loaded, version.highest)
 
     rows, rejected, dates_added = together(
         warehouse.spark,

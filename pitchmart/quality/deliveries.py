@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.operators.ordering import previous_values
-from pitchmart.operators.picks import first_per_key, last_per_key
+from pitchmart.operators.picks import first_per_key, hash_first, last_per_key
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS, Feed
 from pitchmart.sources.scratch import pin
 from pitchmart.warehouse.matches import MATCH_KEY, loadable_results, screen_results
@@ -18,7 +18,7 @@ def delivery_counts(staged: DataFrame, feed: Feed) -> DataFrame:
     """Per delivery day, how many staged rows inserted a key, updated it, left it unchanged or repeated it that day."""
     daily = last_per_key(staged, [*feed.key, "load_date"], staged_rows="count(1)")
     values = f"struct({', '.join(feed.values)})" if feed.values else "0"
-    before = f"lag({values}) OVER (PARTITION BY {', '.join(feed.key)} ORDER BY load_date)"
+    before = f"lag({values}) OVER (PARTITION BY {', '.join(hash_first(feed.key))} ORDER BY load_date)"
     return (
         daily.selectExpr("load_date", "staged_rows", f"{values} AS now", f"{before} AS before")
         .groupBy("load_date")

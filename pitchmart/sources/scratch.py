@@ -40,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_pins(spark: SparkSession) -> Iterator[None]:
-    """Put the pins of a block in a folder of their own and remove it afterwards, so long-running jobs leave no trail."""
+    """Put the pins of a block in a folder of their own and remove it afterwards, so that a job leaves no trail."""
     folder = f"{shared_root(spark).rstrip('/')}/pitchmart-pins-{uuid4().hex}"
     token = _pin_folder.set(folder)
     try:

@@ -19,14 +19,16 @@ from pitchmart.sources import files
 from pitchmart.sources.feeds import ddl
 from pitchmart.sources.scratch import write_measured
 
+Audit = Callable[[DataFrame, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """The declaration of a table.
 
     ``key`` is the primary key. ``references`` maps a column to the table whose first key column holds its values;
-    such a column may be null unless it is listed in ``not_null``.
-    ``sequence`` names a column whose greatest value is remembered, so new ids continue without a scan.
+    such a column may be null unless it is listed in ``not_null``. ``sequence`` names a column whose greatest value is
+    remembered, so that new ids continue without a scan.
     """
 
     namespace: str
@@ -58,13 +60,19 @@ class Version:
     highest: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def writes(self) -> set[str]:
+        """The top folders that the rows are in; ``folders`` names their partitions too."""
+        return {folder.split("/")[0] for folder in self.folders}
+
 
 class Table:
-    """A stored table. ``audit`` sees the rows of each write before they are published and refuses them by raising."""
+    """A stored table.
 
-    def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, audit: Callable[[DataFrame], None] | None = None
-    ):
+    ``audit`` can refuse a write by raising. It gets the new rows and the old rows whose keys they could repeat.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, audit: Audit | None = None):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.namespace}/{spec.name}"
@@ -81,7 +89,7 @@ class Table:
         return Version(**json.loads(files.read_text(self.spark, f"{folder}/{number:09d}.json")))
 
     def read(self, version: Version | None = None, since: int = 0) -> DataFrame:
-        """The rows of a version, by default the latest; with ``since``, only those written after that version."""
+        """The rows of a version, by default the latest; with ``since``, those written or rewritten after that one."""
         older = set(self.version(since).folders)
         return self._read([folder for folder in (version or self.version()).folders if folder not in older])
 
@@ -109,7 +117,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does not need, for a retention policy to reclaim."""
-        used = {folder.split("/")[0] for folder in self.version().folders}
+        used = self.version().writes
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
 
@@ -123,13 +131,15 @@ class Table:
             f"{self.path}/{folder}",
             spec.partition_by,
             row_count="count(1)",
+            lowest=f"min({spec.sequence or 0})",
             highest=f"max({spec.sequence or 0})",
         )
         new = self._leaves(folder) if written["row_count"] else []
+        kept = keep(before.folders, new)
         if new and self._audit:
-            self._audit(self._read(new))
+            keys_are_new = spec.sequence in spec.key and (written["lowest"] or 0) > before.highest
+            self._audit(self._read(new), self._read([] if keys_are_new else kept))
 
-        kept = keep(before.folders, new)
         row_count = written["row_count"]
         if kept:
             row_count += before.rows if len(kept) == len(before.folders) else self._read(kept).count()

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchmart.operators.merge import in_partitions
+from pitchmart.operators.merge import in_partitions, narrow_to_batch
 from pitchmart.plans.landing import land
 from pitchmart.plans.refresh import refresh_matches
 from pitchmart.sources.feeds import MATCH_RESULTS
 from pitchmart.sources.scratch import pin_measured
+from pitchmart.sources.tables import Table
 from pitchmart.streaming.inbox import Inbox
 from pitchmart.warehouse.matches import NAMED_MATCH_KEY, named_matches, sides
 from pitchmart.warehouse.model import COUNTED_MATCHES, MONTHLY_GOALS
 from pitchmart.warehouse.store import Warehouse
 
+MONTHLY_MEASURES = {"matches": "count(1)", "goals_for": "sum(scored)", "goals_against": "sum(conceded)"}
+
 
 def follow_matches(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Load each new file into landing, the date dimension and the match fact. The teams must be loaded already."""
@@ -39,24 +42,35 @@ def update_monthly_goals(warehouse: Warehouse, batch: DataFrame) -> None:
     The totals carry a bookmark into the remembered matches, so each match is added exactly once even after a stop
     between the two writes.
     """
-    counted, totals = warehouse.table(COUNTED_MATCHES), warehouse.table(MONTHLY_GOALS)
+    counted = warehouse.table(COUNTED_MATCHES)
+    _remember_new_matches(counted, batch)
+    _add_to_totals(warehouse.table(MONTHLY_GOALS), counted)
+
+
+def _remember_new_matches(counted: Table, batch: DataFrame) -> None:
+    version = counted.version()
     reported, seen = pin_measured(
-        named_matches(batch).selectExpr("*", "year(match_date) AS match_year"), years="collect_set(match_year)"
+        named_matches(batch).selectExpr("*", f"{version.number + 1} AS batch_no", "year(match_date) AS match_year"),
+        matches="count(1)",
+        years="collect_set(match_year)",
     )
-    known = in_partitions(counted.read(), "match_year", seen["years"])
+    known = in_partitions(counted.read(version), "match_year", seen["years"])
+    known, _ = narrow_to_batch(known, reported, NAMED_MATCH_KEY, version.rows, seen["matches"])
     counted.append(reported.join(known, NAMED_MATCH_KEY, "left_anti"))
 
-    latest = counted.version()
+
+def _add_to_totals(totals: Table, counted: Table) -> None:
+    latest, added_through = counted.version(), totals.version().notes.get("added_through", 0)
     additions, seen = pin_measured(
-        sides(counted.read(latest, since=totals.version().notes.get("counted_version", 0)))
+        sides(counted.read(latest, since=added_through).where(f"batch_no > {added_through}"))
         .groupBy("team_name", F.expr("trunc(match_date, 'month') AS month_start"))
-        .agg(F.expr("count(1) AS matches"), F.expr("sum(scored) AS goals_for"), F.expr("sum(conceded) goals_against")),
+        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in MONTHLY_MEASURES.items()]),
         months="collect_set(string(month_start))",
     )
     revised = (
         in_partitions(totals.read(), "month_start", seen["months"])
         .unionByName(additions)
         .groupBy("team_name", "month_start")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("matches", "goals_for", "goals_against")])
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in MONTHLY_MEASURES])
     )
-    totals.replace_partitions(revised.hint("rebalance", "month_start"), counted_version=latest.number)
+    totals.replace_partitions(revised.hint("rebalance", "month_start"), added_through=latest.number)

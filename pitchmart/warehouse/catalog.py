@@ -41,7 +41,7 @@ def _select_all(table: Table) -> str:
 
     def branch(partition: str) -> str:
         constant = f"nullif('{partition.partition('=')[2]}', '{NULL_PARTITION}')"
-        listed = [f"CAST({constant} AS {kind}) AS {name}" if name == partition_by else name for name, kind in columns.items()]
+        listed = [f"{columns[name]}({constant}) AS {name}" if name == partition_by else name for name in columns]
         return f"SELECT {', '.join(listed)} FROM parquet.`{table.path}/{{{','.join(writes[partition])}}}/{partition}`"
 
     return " UNION ALL ".join(map(branch, writes))

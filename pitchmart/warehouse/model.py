@@ -139,6 +139,7 @@ COUNTED_MATCHES = TableSpec(
         "away_team": "string",
         "home_goals": "int",
         "away_goals": "int",
+        "batch_no": "int",
         "match_year": "int",
     },
     partition_by="match_year",

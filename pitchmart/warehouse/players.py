@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.ratios import safe_ratio
-from pitchmart.operators.picks import last_per_key
+from pitchmart.operators.picks import hash_first, last_per_key
 from pitchmart.operators.scd import VersionedDimension, compare_snapshots, versions_from_states
 from pitchmart.operators.timeline import on_days, validity_spans
 from pitchmart.sources.feeds import PLAYER_STATS
@@ -121,7 +121,8 @@ def _candidates(landed: DataFrame) -> DataFrame:
 
 def _pool(candidates: DataFrame, *keys: str) -> DataFrame:
     sums = [F.expr(f"sum({name}) AS {name}") for name in TOTALS]
-    return candidates.groupBy(*keys).agg(F.expr("min(top) AS top"), *sums)
+    pooled = candidates.groupBy(*map(F.expr, hash_first(keys))).agg(F.expr("min(top) AS top"), *sums)
+    return pooled.selectExpr(*keys, "top", *TOTALS)
 
 
 def _unpack(pooled: DataFrame) -> DataFrame:

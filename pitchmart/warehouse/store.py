@@ -41,17 +41,21 @@ class Warehouse:
         """A table's current rows; none if it was never written. Later writes do not affect the result."""
         return self.table(spec).read()
 
-    def offenders(self, spec: TableSpec, rows: DataFrame) -> dict[str, DataFrame]:
-        """For each declared rule of a table, a frame whose ``row_count`` adds up to the given rows that break it."""
-        found = {f"primary key ({', '.join(spec.key)})": key_violations(rows, spec.key)}
+    def offenders(self, spec: TableSpec, rows: DataFrame, rivals: DataFrame | None = None) -> dict[str, DataFrame]:
+        """For each declared rule of a table, a frame whose ``row_count`` adds up to the given rows that break it.
+
+        ``rivals`` are rows that were checked before; they only matter if one of their keys is used again.
+        """
+        keyed = rows if rivals is None else rows.union(rivals)
+        found = {f"primary key ({', '.join(spec.key)})": key_violations(keyed, spec.key)}
         for column, parent in spec.references.items():
             judged = rows if column in spec.not_null else rows.where(f"{column} IS NOT NULL")
             missing = without_parent(judged, column, self.read(parent), parent.key[0])
             found[f"{column} references {parent.name}"] = missing.selectExpr("1L AS row_count")
         return found
 
-    def _enforce(self, spec: TableSpec, rows: DataFrame) -> None:
-        offenders = self.offenders(spec, rows)
+    def _enforce(self, spec: TableSpec, rows: DataFrame, rivals: DataFrame) -> None:
+        offenders = self.offenders(spec, rows, rivals)
         labelled = union_all(found.selectExpr(f"'{rule}' AS rule", "row_count") for rule, found in offenders.items())
         broken = sorted(labelled.groupBy("rule").sum("row_count").collect())
         if broken:

@@ -107,7 +107,8 @@ def _feed_lines(random: Random, makers: dict) -> list[tuple]:
     def damaged(fields):
         place = random.randrange(len(fields))
         spoilt = [*fields[:place], random.choice(BAD_FIELDS), *fields[place + 1 :]]
-        return random.choice([spoilt, spoilt, [random.choice(BAD_FIELDS), *spoilt[1:]], fields[1:], [*fields, ""], [" "]])
+        spoilt_twice = [random.choice(BAD_FIELDS), *spoilt[1:]]
+        return random.choice([spoilt, spoilt, spoilt_twice, fields[1:], [*fields, ""], [" "]])
 
     files = [(date(2026, 5, 1), "weather", "north", ["sky", "blue"]), (date(2026, 6, 9), "standings", "quiet", ["pos"])]
     for day in (date(2026, 5, 11), date(2026, 5, 18)):

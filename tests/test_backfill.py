@@ -51,7 +51,8 @@ def test_the_nightly_job_finds_nothing_left_to_do(rebuilt):
 
 @pytest.mark.parametrize("name", ["home_away_goals", "dashboard_cube", "head_to_head", "transfer_flows"])
 def test_reports_agree_between_the_warehouse_and_the_archive(spark, archive, rebuilt, name):
-    assert rows_of(run_report(name, StoredStar(rebuilt))) == rows_of(run_report(name, ArchiveStar(spark, archive.folder)))
+    stored, derived = StoredStar(rebuilt), ArchiveStar(spark, archive.folder)
+    assert rows_of(run_report(name, stored)) == rows_of(run_report(name, derived))
 
 
 def test_command_line_runs_a_query_on_an_archive(spark, archive, tmp_path, capsys):

@@ -8,7 +8,7 @@ from pitchmart.plans import csv_load
 from pitchmart.plans.csv_load import load_csv_files
 from pitchmart.plans.landing import LoadMode, land
 from pitchmart.sources import csv_files
-from pitchmart.sources.feeds import LINE_COLUMNS, MATCH_RESULTS, PLAYER_STATS
+from pitchmart.sources.feeds import LINE_COLUMNS, MATCH_RESULTS, PLAYER_STATS, STANDINGS
 from pitchmart.warehouse.model import FILE_OUTCOMES, LANDING, QUARANTINED_LINES, STAGING
 from tests.scenario import DAYS, RESULTS, send, send_day
 from tests.support import frame, rows_of, settings
@@ -29,7 +29,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
 
 def test_written_files_read_back_in_the_order_of_arrival(spark, tmp_path):
     files = [(DAYS[1], "zed", 25), (DAYS[0], "amy", 12), (DAYS[1], "amy", 3)]
-    lines = [(day, "standings", sender, no, f' "{sender}" {no}\r,') for day, sender, n in files for no in range(1, n + 1)]
+    lines = [(day, "standings", who, no, f' "{who}" {no}\r,') for day, who, n in files for no in range(1, n + 1)]
     archived = frame(spark, LINE_COLUMNS, [(line_id, *line) for line_id, line in enumerate(lines, -20)])
     csv_files.write_files(archived.repartition(3), str(tmp_path), lines_per_part=10)
 
@@ -104,11 +104,23 @@ def test_a_key_with_a_null_part_lands_once_and_replays_change_nothing(spark, war
         row = (line_id, DAYS[0], "Eastmoor", None, "Bo Lind", "Defender", played, 0, 0, 0, 0.0, 0.0)
         return frame(spark, PLAYER_STATS.columns, [row, row])
 
-    added = [land(warehouse, PLAYER_STATS, batch, mode) for batch in (delivery(1, 3), delivery(2, None), delivery(1, 3))]
-    assert added == [1, 0, 0]
+    batches = (delivery(1, 3), delivery(2, None), delivery(1, 3))
+    assert [land(warehouse, PLAYER_STATS, batch, mode) for batch in batches] == [1, 0, 0]
     assert rows_of(warehouse.read(LANDING["player_stats"]), "appearances") == [(appearances,)]
 
 
+@pytest.mark.parametrize(("mode", "updated"), [(LoadMode.INSERT_ONLY, []), (LoadMode.UPSERT, [None, "7"])])
+def test_a_small_delivery_into_a_large_table(spark, warehouse, mode, updated):
+    def standings(points, lines):
+        rows = [(line_id, DAYS[0], 1, team, *[0] * 7, points) for line_id, team in lines]
+        return frame(spark, STANDINGS.columns, rows)
+
+    land(warehouse, STANDINGS, standings(0, [(0, None), *[(number, str(number)) for number in range(1, 100)]]), mode)
+    assert land(warehouse, STANDINGS, standings(3, [(-1, "5"), (200, None), (201, "7"), (202, "new")]), mode) == 1
+    landed = warehouse.read(LANDING["standings"])
+    assert landed.count() == 101 and rows_of(landed.where("pts = 3"), "team") == list(zip([*updated, "new"]))
+
+
 def test_results_without_a_date_or_with_a_wild_one_land_once(spark, warehouse):
     dates = [None, date(1, 1, 1), date(9999, 12, 31)]
     batch = frame(spark, MATCH_RESULTS.columns, [(no, DAYS[0], day, None, None, "") for no, day in enumerate(dates)])

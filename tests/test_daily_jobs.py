@@ -69,7 +69,8 @@ def last_run(warehouse):
 
 
 def test_dimensions(loaded):
-    assert rows_of(loaded.read(model.POS_DIM)) == [(1, "Defender"), (2, "Forward"), (3, "Goalkeeper"), (4, "Midfielder")]
+    positions = [(1, "Defender"), (2, "Forward"), (3, "Goalkeeper"), (4, "Midfielder")]
+    assert rows_of(loaded.read(model.POS_DIM)) == positions
     assert rows_of(loaded.read(model.DATE_DIM), "year", "month", "day") == [(2030, 8, 14), (2030, 12, 26), (2031, 1, 2)]
     assert rows_of(loaded.read(model.PLAYER_DIM)) == [
         (1, 1, "Ada Roe", 11, None, 1, None, 2, DAYS[0], DAYS[1], False),

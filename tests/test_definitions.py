@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pitchmart.definitions import sql_definition
@@ -24,9 +26,17 @@ def check(spark, name, archive):
     assert_matches_sql(QUERIES[name](spark, archive), open_duckdb(archive), sql_definition(QUERIES[name]))
 
 
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_archive):
+    """The finished checks of the selected queries. One tiny query leaves most cores idle, so several run at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if "awkward_checks" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, awkward_archive) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_archive, name):
-    check(spark, name, awkward_archive)
+def test_on_awkward_rows(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)

@@ -32,7 +32,8 @@ def test_every_later_match_gets_proper_chances_that_ignore_later_scores(spark, a
         return line_id, load_date, day, home, score.replace("1", "7") if score and is_later else score, away
 
     altered = write_archive(tmp_path, match_results=[rescored(*row) for row in awkward_tables(1)["match_results"]])
-    assert_same_rows(rows_of(queries.match_outcome_model(spark, altered).drop("outcome")), [r[:3] + r[4:] for r in rows])
+    chances = queries.match_outcome_model(spark, altered).drop("outcome")
+    assert_same_rows(chances.collect(), [row[:3] + row[4:] for row in rows])
 
 
 def test_goal_forecasts_beat_the_best_constant_rate(spark, medium_archive):

@@ -35,7 +35,7 @@ def skewed_rows(seed, values):
     """Rows of (group, order, value) in which one group has over half of the rows and another is null."""
     random = Random(seed)
     groups = ["hot"] * 8 + [None, None, "a", "m", "z"]
-    return [(random.choice(groups), order, random.choice(values)) for order in random.sample(range(-500, 500), 300)]
+    return [(random.choice(groups), order, random.choice(values)) for order in random.sample(range(-900, 900), 999)]
 
 
 def by_group(rows):

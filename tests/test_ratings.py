@@ -45,7 +45,8 @@ def test_opponent_adjusted_strength(spark, awkward_archive, either_join):
 
 def test_monthly_team_ratings(spark, awkward_archive, either_join):
     ratings, expected = defaultdict(lambda: 1500.0), []
-    sides = ask(awkward_archive, "SELECT month_start, team_name, opponent, sign(scored - conceded) / 2 + 0.5 FROM sides")
+    outcome = "sign(scored - conceded) / 2 + 0.5"
+    sides = ask(awkward_archive, f"SELECT month_start, team_name, opponent, {outcome} FROM sides")
     for month, played in sorted(grouped(sides).items()):
         before = ratings.copy()
         for team, own in grouped(played).items():

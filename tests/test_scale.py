@@ -3,12 +3,11 @@
 import pytest
 
 from pitchmart.analytics import queries as analytics
-from pitchmart.operators.merge import in_partitions, unseen_in_history
+from pitchmart.operators.merge import in_partitions, narrow_to_batch
 from pitchmart.operators.ordering import number_within
-from pitchmart.sources.scratch import pin
 from pitchmart.warehouse.matches import loadable_results, screen_results
 from pitchmart.warehouse.model import COUNTED_MATCHES
-from tests.support import settings
+from tests.support import rows_of, settings
 
 # Sizes at which a few thousand rows count as too many to broadcast or to leave in one task.
 AS_IF_HUGE = {
@@ -53,17 +52,21 @@ def test_a_hot_group_is_ordered_in_many_even_slices(spark, results_with_a_hot_te
     assert max(row["count"] for row in slices.collect()) < 2000
 
 
-def test_a_small_batch_does_not_shuffle_a_large_history(spark):
-    history, batch = pin(spark.range(200_000)), pin(spark.range(199_995, 200_005, numPartitions=1))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
-        new_rows = unseen_in_history(batch, history, ["id"])
-        lookup = [line for line in final_plan(new_rows).splitlines() if "LeftSemi" in line]
-    assert new_rows.count() == 5 and "BroadcastHashJoin" in lookup[0]
+def test_only_a_small_batch_is_broadcast_to_spare_the_history_a_shuffle(spark):
+    history = spark.range(1000, numPartitions=1).selectExpr("nullif(id, 0) AS id")
+    batch = history.where("id IS NULL OR id < 3")
+    contested, untouched = narrow_to_batch(history, batch, ["id"], stored_rows=1000, batch_rows=3)
+    assert rows_of(contested) == [(None,), (1,), (2,)] and untouched.count() == 997
+    assert "hashpartitioning" not in final_plan(untouched)
+
+    contested, untouched = narrow_to_batch(history, batch, ["id"], stored_rows=10**12, batch_rows=10**7)
+    assert (contested.count(), untouched.count()) == (1000, 0) and "Broadcast" not in final_plan(contested)
 
 
 def test_only_the_wanted_years_of_a_table_are_read(spark, warehouse, results_with_a_hot_team):
     table = warehouse.table(COUNTED_MATCHES)
-    table.append(results_with_a_hot_team.selectExpr("*", "1 home_goals", "0 away_goals", "year(match_date) match_year"))
+    added = ["1 AS home_goals", "0 AS away_goals", "1 AS batch_no", "year(match_date) AS match_year"]
+    table.append(results_with_a_hot_team.selectExpr("*", *added))
     plan = final_plan(in_partitions(table.read(), "match_year", [2031]))
     assert "2031" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
 

@@ -46,7 +46,8 @@ def test_quantiles_are_real_rates_at_nearly_the_right_rank(spark, archive):
         )
     )
     found = rows_of(approx_scoring_quantiles(spark, archive))
-    assert [row[:3] for row in found] == in_order((name, p, len(own)) for name, own in rates.items() for p in PERCENTILES)
+    expected = [(name, percentile, len(own)) for name, own in rates.items() for percentile in PERCENTILES]
+    assert [row[:3] for row in found] == in_order(expected)
     for name, percentile, count, rate in found:
         first, last, slack = bisect_left(rates[name], rate) + 1, bisect_right(rates[name], rate), count / 1000 + 1
         assert first <= last and first - slack <= count * percentile / 100 <= last + slack

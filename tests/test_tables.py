@@ -85,8 +85,14 @@ def test_rows_that_break_a_rule_are_never_published(spark, warehouse, parents, r
     assert children.version().number == 0
 
 
+def test_an_append_cannot_repeat_a_stored_key(spark, parents):
+    with pytest.raises(IntegrityError, match="primary key"):
+        parents.append(frame(spark, PARENTS.columns, [(3, 30), (4, 30)]))
+    assert parents.append(frame(spark, PARENTS.columns, [(0, 30), (4, 30)])) == 2
+
+
 def test_a_second_writer_is_noticed(spark, warehouse, parents):
-    def write_meanwhile(_):
+    def write_meanwhile(*_):
         parents.append(frame(spark, PARENTS.columns, [(4, 10)]))
 
     slow_writer = Table(spark, warehouse.root, PARENTS, audit=write_meanwhile)
