@@ -61,7 +61,8 @@ def narrow_to_batch(
     """Divide stored rows into those that may share a key with a batch and those that certainly do not.
 
     Merging shuffles the stored rows. For a small batch that is wasteful, so the hashes of its keys are broadcast and
-    most stored rows are set aside during the scan. For any other batch, none are.
+    most stored rows are set aside during the scan. For any other batch, none are. Key types must be the same on both
+    sides.
     """
     if batch_rows > min(SMALL_BATCH_ROWS, stored_rows * SMALL_BATCH_SHARE):
         return stored, stored.limit(0)

@@ -24,6 +24,14 @@ from pitchmart.warehouse.model import (
 from pitchmart.warehouse.store import Warehouse
 
 
+def bookmark_for(warehouse: Warehouse, feed_name: str) -> dict[str, int]:
+    """The present state of what a fact is derived from. Stored with the fact, it tells later runs what is new."""
+    return {
+        "landing_version": warehouse.table(LANDING[feed_name]).version().number,
+        "teams": warehouse.table(TEAM_DIM).version().rows,
+    }
+
+
 def extend_stadium_dim(warehouse: Warehouse, stadiums: DataFrame) -> int:
     """Add the stadiums whose id is new."""
     table = warehouse.table(STADIUM_DIM)
@@ -62,21 +70,32 @@ def take_player_snapshot(warehouse: Warehouse) -> tuple[DataFrame, int]:
     return snapshot.join(warehouse.read(POS_DIM), "pos_name"), positions_added
 
 
+def history_reaches(warehouse: Warehouse) -> date:
+    """The date of the player dimension's latest refresh."""
+    as_of = warehouse.table(PLAYER_DIM).version().notes.get("as_of")
+    return date.fromisoformat(as_of) if as_of else date.min
+
+
+def check_run_date(warehouse: Warehouse, run_date: date) -> None:
+    """Refuse a date on which versions would end before they began."""
+    if run_date < (reached := history_reaches(warehouse)):
+        raise ValueError(f"The player history already reaches {reached}, which is after {run_date}")
+
+
 def refresh_player_dim(warehouse: Warehouse, snapshot: DataFrame, run_date: date) -> int:
     """Add newcomers, version team and position changes, and overwrite jersey numbers."""
+    check_run_date(warehouse, run_date)
     table = warehouse.table(PLAYER_DIM)
     version = table.version()
-    if run_date.isoformat() < version.notes.get("as_of", ""):
-        raise ValueError(f"The player history already reaches {version.notes['as_of']}, which is after {run_date}")
     refreshed = players.PLAYER_HISTORY.apply(table.read(version), snapshot, run_date, version.highest)
     return table.replace(refreshed, as_of=run_date.isoformat())
 
 
-def merge_player_fact(warehouse: Warehouse, snapshot: DataFrame) -> int:
+def merge_player_fact(warehouse: Warehouse, snapshot: DataFrame, **bookmark: int) -> int:
     """Replace or insert each player's totals under their current team and position; earlier rows stay."""
     table = warehouse.table(PLAYER_FACT)
     fresh = players.player_fact_rows(snapshot, warehouse.read(PLAYER_DIM))
-    return table.replace(upsert(table.read(), fresh, PLAYER_FACT.key))
+    return table.replace(upsert(table.read(), fresh, PLAYER_FACT.key), **bookmark)
 
 
 @dataclass
@@ -116,21 +135,13 @@ def prepare_landed_matches(warehouse: Warehouse) -> tuple[MatchDelta, int]:
     All of landing is read again only after teams were added, since their matches were rejected until then.
     """
     landing = warehouse.table(LANDING["match_results"])
-    bookmark, done = match_bookmark(warehouse), warehouse.table(MATCH_FACT).version().notes
+    bookmark, done = bookmark_for(warehouse, "match_results"), warehouse.table(MATCH_FACT).version().notes
     since = done["landing_version"] if done.get("teams") == bookmark["teams"] else 0
     delta, dates_added = prepare_matches(warehouse, landing.read(landing.version(bookmark["landing_version"]), since))
     delta.bookmark = bookmark
     return delta, dates_added
 
 
-def match_bookmark(warehouse: Warehouse) -> dict[str, int]:
-    """The state of the tables that the match fact is derived from."""
-    return {
-        "landing_version": warehouse.table(LANDING["match_results"]).version().number,
-        "teams": warehouse.table(TEAM_DIM).version().rows,
-    }
-
-
 def append_matches(warehouse: Warehouse, delta: MatchDelta) -> int:
     """Publish prepared matches and their bookmark in one step."""
     return warehouse.table(MATCH_FACT).append(delta.rows, **delta.bookmark)

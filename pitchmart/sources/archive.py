@@ -7,11 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchmart.sources import feeds, files
+from pitchmart.sources import feeds
 from pitchmart.sources.feeds import Feed
 
-SMALL_FILE_BYTES = 128 << 20
-
 
 class Archive:
     """Reads ``<folder>/<table>.parquet`` with declared schemas.
@@ -24,16 +22,8 @@ class Archive:
         self.folder = str(folder).rstrip("/")
 
     def staged(self, feed: Feed) -> DataFrame:
-        """Every staged row of a feed.
-
-        A table that is one small file of one or two row groups would be handled by as many tasks. It is spread by the
-        start of its load key instead. That is never more lopsided, and it spares later shuffles on the key.
-        """
-        rows, path = self._read(feed.name, feed.columns), self._path(feed.name)
-        size = files.file_size(self.spark, path)
-        if size and size <= SMALL_FILE_BYTES and files.row_groups(self.spark, path) <= 2:
-            return rows.repartition(feed.key[0])
-        return rows
+        """Every staged row of a feed."""
+        return self._read(feed.name, feed.columns)
 
     @cached_property
     def match_results(self) -> DataFrame:
@@ -65,8 +55,5 @@ class Archive:
         """Saved choices of the dashboard's team and stadium slicers."""
         return self._read("dashboard_slices", feeds.SLICE_COLUMNS)
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
     def _read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(feeds.ddl(columns)).parquet(self._path(table))
+        return self.spark.read.schema(feeds.ddl(columns)).parquet(f"{self.folder}/{table}.parquet")

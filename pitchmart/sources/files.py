@@ -21,22 +21,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in a file, or None if the path is not a single file."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else None
-
-
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The row groups of a Parquet file, which is how many tasks can share its scan."""
-    system, location = locate(spark, path)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(system.getConf(), location)
-    try:
-        return len(reader.getRowGroups())
-    finally:
-        reader.close()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)

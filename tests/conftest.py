@@ -15,8 +15,9 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that tries a failed task once more, as a cluster would."""
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

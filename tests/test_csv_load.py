@@ -39,7 +39,7 @@ def test_written_files_read_back_in_the_order_of_arrival(spark, tmp_path):
 
 
 def test_a_misplaced_file_is_an_error_rather_than_ignored(spark, tmp_path):
-    (tmp_path / "stray.csv").write_text("header\n")
+    send(tmp_path, DAYS[0], "match_result", RESULTS, name="stray.csv")
     with pytest.raises(Exception, match="outside the inbox layout.*stray.csv"):
         csv_files.read_files(spark, str(tmp_path)).collect()
 

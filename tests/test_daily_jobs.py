@@ -174,7 +174,7 @@ def test_a_run_stopped_at_any_write_ends_like_an_unbroken_one(spark, loaded, tmp
     unbroken = Warehouse(spark, shutil.copytree(loaded.root, tmp_path / "unbroken"))
     daily_refresh(unbroken, LATER)
 
-    def lose_the_cluster(*_):
+    def lose_the_cluster(*_, **__):
         raise OSError("the cluster was lost")
 
     for step in ("refresh_player_dim", "merge_player_fact"):
@@ -197,6 +197,12 @@ def test_a_requested_stop_is_announced_and_leaves_the_facts_alone(loaded):
     assert (loaded.read(model.PLAYER_DIM).count(), loaded.read(model.PLAYER_FACT).count()) == (7, 6)
 
 
+def test_players_are_not_rewritten_when_nothing_has_landed(loaded):
+    before = [loaded.table(spec).version() for spec in (model.PLAYER_DIM, model.PLAYER_FACT)]
+    daily_refresh(loaded, LATER)
+    assert [loaded.table(spec).version() for spec in (model.PLAYER_DIM, model.PLAYER_FACT)] == before
+
+
 def test_a_run_dated_before_the_history_is_refused(loaded):
     with pytest.raises(ValueError, match="already reaches 2031-01-03"):
         daily_refresh(loaded, DAYS[1])

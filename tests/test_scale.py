@@ -1,12 +1,13 @@
-"""The properties of the plans that matter on a cluster: pruning, partial aggregation and the handling of hot keys."""
+"""The properties of the plans that matter on a cluster: pruning, hot keys and retried tasks."""
 
 import pytest
+from pyspark import TaskContext
 
 from pitchmart.analytics import queries as analytics
 from pitchmart.operators.merge import in_partitions, narrow_to_batch
-from pitchmart.operators.ordering import number_within
+from pitchmart.operators.ordering import number_rows, number_within
 from pitchmart.warehouse.matches import loadable_results, screen_results
-from pitchmart.warehouse.model import COUNTED_MATCHES
+from pitchmart.warehouse.model import COUNTED_MATCHES, POS_DIM
 from tests.support import rows_of, settings
 
 # Sizes at which a few thousand rows count as too many to broadcast or to leave in one task.
@@ -52,6 +53,21 @@ def test_a_hot_group_is_ordered_in_many_even_slices(spark, results_with_a_hot_te
     assert max(row["count"] for row in slices.collect()) < 2000
 
 
+def test_ids_and_counts_survive_tasks_that_die_halfway(spark, warehouse, many_partitions):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    def unreliable(rows):
+        return rows.mapInArrow(die_at_first_attempt, rows.schema)
+
+    names = spark.range(500, numPartitions=3).selectExpr("lpad(id, 3, '0') AS pos_name")
+    table = warehouse.table(POS_DIM)
+    assert table.append(unreliable(number_rows(unreliable(names), ["pos_name"], "pos_id"))) == 500
+    assert rows_of(table.read()) == [(number + 1, f"{number:03}") for number in range(500)]
+
+
 def test_only_a_small_batch_is_broadcast_to_spare_the_history_a_shuffle(spark):
     history = spark.range(1000, numPartitions=1).selectExpr("nullif(id, 0) AS id")
     batch = history.where("id IS NULL OR id < 3")
