@@ -35,8 +35,8 @@ from pitchmart.warehouse.star import StoredStar
 from pitchmart.warehouse.store import Warehouse
 
 Arguments = argparse.Namespace
-# A result that has one of these columns is shown in its order.
-RANK_COLUMNS = ("place", "row_no")
+# A result is shown in the order of whichever of these columns it has.
+DISPLAY_ORDER = ("season", "group_name", "pos_name", "place", "row_no")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -88,7 +88,7 @@ def _dashboard(arguments: Arguments) -> None:
     warehouse = _warehouse(arguments)
     star = StoredStar(warehouse)
     refresh_dashboard(warehouse, star.match_fact, star.team_dim, star.stadium_dim)
-    print(*publish_views(warehouse), sep="\n")
+    print(*_publish(warehouse), sep="\n")
 
 
 def _restate(arguments: Arguments) -> None:
@@ -141,7 +141,7 @@ def _report(arguments: Arguments) -> None:
 def _sql(arguments: Arguments) -> None:
     """Run a SQL statement over views such as landing.standings and warehouse.match_fact."""
     warehouse = _warehouse(arguments)
-    publish_views(warehouse)
+    _publish(warehouse)
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
@@ -160,6 +160,12 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(get_session(), arguments.warehouse, arguments.notify and partial(_notify, arguments.notify))
 
 
+def _publish(warehouse: Warehouse) -> list[str]:
+    # Otherwise Spark logs a stack trace per view, from looking for a stream's metadata under a path pattern.
+    warehouse.spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
+    return publish_views(warehouse)
+
+
 def _notify(command: str, subject: str, message: str) -> None:
     words = [word.replace("{subject}", subject) for word in shlex.split(command)]
     subprocess.run(words, input=message, text=True, check=True, timeout=60)
@@ -169,8 +175,8 @@ def _deliver(result: DataFrame, arguments: Arguments) -> None:
     if arguments.out:
         result.write.parquet(arguments.out)
     else:
-        ranks = [name for name in RANK_COLUMNS if name in result.columns]
-        (result.orderBy(*ranks) if ranks else result).show(arguments.rows, truncate=False)
+        order = [name for name in DISPLAY_ORDER if name in result.columns]
+        (result.orderBy(*order) if order else result).show(arguments.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -22,11 +22,12 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class Run:
-    """What one run of a job has counted so far, as ``counts[table_name][measure]``."""
+    """What one run of a job has counted, as ``counts[table_name][measure]``, and what someone should look into."""
 
     job: str
     run_date: date
     counts: dict[str, dict[str, int]] = field(default_factory=dict)
+    warnings: list[str] = field(default_factory=list)
 
     def count(self, table_name: str, **measures: int) -> None:
         """Note figures for a table."""
@@ -52,7 +53,7 @@ def logged_run(warehouse: Warehouse, job: str, run_date: date | None = None) ->
         except Exception:
             log.exception("The failure of %s could not be recorded", job)
         raise
-    _record(warehouse, run, started, "succeeded", f"{job} completed successfully.")
+    _record(warehouse, run, started, "succeeded", " ".join([f"{job} completed successfully.", *run.warnings]))
 
 
 def run_counts(warehouse: Warehouse, job: str) -> DataFrame:

@@ -13,6 +13,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same to any other application."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     system, location = locate(spark, folder)

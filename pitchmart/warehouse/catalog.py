@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pitchmart.sources import files
 from pitchmart.sources.tables import Table
 from pitchmart.warehouse.model import ALL_TABLES
 from pitchmart.warehouse.store import Warehouse
@@ -17,6 +18,7 @@ def publish_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
     A view shows the version that was current when it was published, so publish again after a load. Readers then move
     on from one complete load to the next.
     """
+    warehouse = Warehouse(warehouse.spark, files.absolute(warehouse.spark, warehouse.root))
     published = []
     for spec in ALL_TABLES:
         table, database = warehouse.table(spec), f"{prefix}{spec.namespace}"

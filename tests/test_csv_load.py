@@ -9,7 +9,7 @@ from pitchmart.plans.csv_load import load_csv_files
 from pitchmart.plans.landing import LoadMode, land
 from pitchmart.sources import csv_files
 from pitchmart.sources.feeds import LINE_COLUMNS, MATCH_RESULTS, PLAYER_STATS, STANDINGS
-from pitchmart.warehouse.model import FILE_OUTCOMES, LANDING, QUARANTINED_LINES, STAGING
+from pitchmart.warehouse.model import FILE_OUTCOMES, LANDING, QUARANTINED_LINES, RUN_LOG, STAGING
 from tests.scenario import DAYS, RESULTS, send, send_day
 from tests.support import frame, rows_of, settings
 
@@ -60,6 +60,7 @@ def test_a_damaged_file_is_refused_whole_and_loads_once_mended(warehouse, tmp_pa
         ("careful", "Load completed successfully: 1 lines."),
         ("careless", "Error occurred: line 3 has a bad match_date."),
     ]
+    assert all("from careless. Error occurred: line 3" in run.message for run in warehouse.read(RUN_LOG).collect())
 
     send(inbox, DAYS[0], "match_results", RESULTS[:2], sender="careless")
     counts = load_csv_files(warehouse, str(inbox), DAYS[0]).counts["match_results"]
