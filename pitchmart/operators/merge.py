@@ -50,9 +50,16 @@ def in_partitions(stored: DataFrame, column: str, values: Collection) -> DataFra
     return stored.where(wanted | F.col(column).isNull() if None in values else wanted)
 
 
-def rows_per_partition(batch: DataFrame, partition: str) -> dict:
-    """A batch's row count for each value of a calendar expression such as the year; few, whatever the batch's size."""
-    return dict(batch.groupBy(F.expr(partition)).count().collect())
+def rows_per_day(batch: DataFrame, day: str) -> dict[str | None, int]:
+    """A batch's row count for each of its dates, as ``yyyy-MM-dd``. The calendar bounds the size of the result."""
+    return dict(batch.groupBy(day).count().selectExpr(f"string({day})", "count").collect())
+
+
+def on_dates(stored: DataFrame, day: str, year: str, dates: Collection[str | None]) -> DataFrame:
+    """The stored rows on the given dates, from a table that is partitioned by the year of its ``day`` column."""
+    years = {each and int(each.rsplit("-", 2)[0]) for each in dates}
+    listed = ", ".join(f"DATE '{each}'" for each in dates if each) or "NULL"
+    return in_partitions(stored, year, years).where(f"{day} IN ({listed}) OR {day} IS NULL")
 
 
 def narrow_to_batch(

@@ -7,7 +7,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from pitchmart.operators.merge import in_partitions, narrow_to_batch, rows_per_partition, unseen
+from pitchmart.operators.merge import narrow_to_batch, on_dates, rows_per_day, unseen
 from pitchmart.operators.picks import first_per_key, last_per_key
 from pitchmart.sources.feeds import MATCH_RESULTS, Feed
 from pitchmart.sources.tables import Table
@@ -45,10 +45,10 @@ def land(
 def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> int:
     version, partition_by = table.version(), table.spec.partition_by
     stored = table.read(version)
-    if version.rows:
-        sizes = rows_per_partition(batch, partition_by or "NULL")
-        stored = in_partitions(stored, partition_by, sizes) if partition_by else stored
-        stored, _ = narrow_to_batch(stored, batch, key, version.rows, sum(sizes.values()))
+    if version.rows and partition_by:
+        days = rows_per_day(batch, "match_date")
+        stored = on_dates(stored, "match_date", partition_by, days)
+        stored, _ = narrow_to_batch(stored, batch, key, version.rows, sum(days.values()))
     return table.append(unseen(first_per_key(batch, key, order_by), stored, key))
 
 

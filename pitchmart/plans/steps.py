@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from pitchmart.operators.merge import in_partitions, narrow_to_batch, rows_per_partition, upsert
+from pitchmart.operators.merge import narrow_to_batch, on_dates, rows_per_day, upsert
 from pitchmart.session import together
 from pitchmart.sources.scratch import pin
 from pitchmart.warehouse import dimensions, matches, players
@@ -115,9 +115,9 @@ def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelt
     def find_new() -> DataFrame:
         loadable, loaded = matches.loadable_results(results, teams), table.read(version)
         if version.rows:
-            years = rows_per_partition(results, "year(match_date)")
-            loaded = in_partitions(loaded, "match_year", years)
-            loaded, _ = narrow_to_batch(loaded, loadable, matches.MATCH_KEY, version.rows, sum(years.values()))
+            days = rows_per_day(results, "match_date")
+            loaded = on_dates(loaded, "date_id", "match_year", days)
+            loaded, _ = narrow_to_batch(loaded, loadable, matches.MATCH_KEY, version.rows, sum(days.values()))
         return matches.new_matches(loadable, loaded, version.highest)
 
     rows, rejected, dates_added = together(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchmart.operators.merge import in_partitions, narrow_to_batch
+from pitchmart.operators.merge import in_partitions, narrow_to_batch, on_dates
 from pitchmart.plans.landing import land
 from pitchmart.plans.refresh import refresh_matches
 from pitchmart.sources.feeds import MATCH_RESULTS
@@ -52,9 +52,9 @@ def _remember_new_matches(counted: Table, batch: DataFrame) -> None:
     reported, seen = pin_measured(
         named_matches(batch).selectExpr("*", f"{version.number + 1} AS batch_no", "year(match_date) AS match_year"),
         matches="count(1)",
-        years="collect_set(match_year)",
+        days="collect_set(string(match_date))",
     )
-    known = in_partitions(counted.read(version), "match_year", seen["years"])
+    known = on_dates(counted.read(version), "match_date", "match_year", seen["days"])
     known, _ = narrow_to_batch(known, reported, NAMED_MATCH_KEY, version.rows, seen["matches"])
     counted.append(reported.join(known, NAMED_MATCH_KEY, "left_anti"))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from pitchmart.analytics import queries as analytics
-from pitchmart.operators.merge import in_partitions, narrow_to_batch
+from pitchmart.operators.merge import narrow_to_batch, on_dates
 from pitchmart.operators.ordering import number_rows, number_within
 from pitchmart.warehouse.matches import loadable_results, screen_results
 from pitchmart.warehouse.model import COUNTED_MATCHES, POS_DIM
@@ -79,12 +79,15 @@ def test_only_a_small_batch_is_broadcast_to_spare_the_history_a_shuffle(spark):
     assert (contested.count(), untouched.count()) == (1000, 0) and "Broadcast" not in final_plan(contested)
 
 
-def test_only_the_wanted_years_of_a_table_are_read(spark, warehouse, results_with_a_hot_team):
+def test_only_the_wanted_years_and_days_of_a_table_are_read(spark, warehouse, results_with_a_hot_team):
     table = warehouse.table(COUNTED_MATCHES)
     added = ["1 AS home_goals", "0 AS away_goals", "1 AS batch_no", "year(match_date) AS match_year"]
     table.append(results_with_a_hot_team.selectExpr("*", *added))
-    plan = final_plan(in_partitions(table.read(), "match_year", [2031]))
+    wanted = on_dates(table.read(), "match_date", "match_year", ["2031-03-04"])
+    plan = final_plan(wanted)
     assert "2031" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+    assert "2031-03-04" in plan.partition("PushedFilters: [")[2].partition("]")[0]
+    assert wanted.count() == 30
 
 
 def test_the_leaderboard_prunes_columns_and_ranks_before_it_shuffles(spark, small_archive):
