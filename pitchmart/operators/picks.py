@@ -52,11 +52,11 @@ def _pick(
     types = {name: data_type for name, data_type in rows.dtypes if name not in aggregates}
     values = [name for name in types if name not in keys]
     order = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
-    extras = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    if all(types[name] in FIXED_WIDTH_TYPES for name in values):
-        # Separate fixed-width values let Spark aggregate in a hash table instead of sorting.
-        picks = [F.expr(f"{function}({name}, {order}) AS {name}") for name in values]
-        return rows.groupBy(*keys).agg(*picks, *extras).selectExpr(*types, *aggregates)
-    grouped = rows.groupBy(*map(F.expr, hash_first(keys)))
-    picked = grouped.agg(F.expr(f"{function}(struct({', '.join(values)}), {order}) AS _row"), *extras)
-    return picked.selectExpr(*[name if name in keys else f"_row.{name}" for name in types], *aggregates)
+    # One aggregate per column lets Spark prune unused ones, and use a hash table if the rest have a fixed width.
+    picks = {name: f"{function}({name}, {order})" for name in values} | aggregates
+    sorts = any(types[name] not in FIXED_WIDTH_TYPES for name in values)
+    return (
+        rows.groupBy(*map(F.expr, hash_first(keys) if sorts else keys))
+        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in picks.items()])
+        .selectExpr(*types, *aggregates)
+    )

@@ -41,9 +41,9 @@ def stream_monthly_goals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's totals and ratios after all statistics have streamed in."""
-    warehouse = Warehouse.scratch(spark)
-    _replay(warehouse, replay.by_arrival(Archive(spark, data_dir).player_stats), players.follow_player_totals)
+    """Every player's totals and ratios after all statistics have streamed in, the older ones last."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    _replay(warehouse, reversed(replay.by_arrival(archive.player_stats)), players.follow_player_totals)
     return warehouse.read(model.PLAYER_TOTALS).selectExpr(
         "player_name", "appearances", "goals", "penalties", "goals_per_appearance", "penalties_ratio"
     )
@@ -58,10 +58,10 @@ def stream_player_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_standings_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The league table after all waiting standings lines have streamed in."""
+    """The league table after all waiting standings lines have streamed in, the older ones last."""
     warehouse = Warehouse.scratch(spark)
     lines = Archive(spark, data_dir).feed_lines.where(f"feed = '{STANDINGS.name}'")
-    _replay(warehouse, replay.by_arrival(lines), raw_feeds.follow_standings_lines)
+    _replay(warehouse, reversed(replay.by_arrival(lines)), raw_feeds.follow_standings_lines)
     return warehouse.read(model.LANDING[STANDINGS.name]).selectExpr("team", "load_date", *STANDINGS.values)
 
 

@@ -7,7 +7,7 @@ row has a known team and a position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.ratios import safe_ratio
@@ -35,11 +35,6 @@ def landed_players(player_stats: DataFrame) -> DataFrame:
     return last_per_key(player_stats, PLAYER_STATS.key)
 
 
-def profile_inputs(player_stats: DataFrame) -> DataFrame:
-    """Only the columns that profiles need, so that the others stay out of scans and shuffles."""
-    return player_stats.selectExpr("line_id", "load_date", *PLAYER_STATS.key, "pos_name", *TOTALS)
-
-
 def profiles(landed: DataFrame) -> DataFrame:
     """One row per player with the team, position and jersey of their top row, and their totals."""
     return _unpack(_pool(_candidates(landed), "player_name"))
@@ -47,7 +42,8 @@ def profiles(landed: DataFrame) -> DataFrame:
 
 def player_spans(player_stats: DataFrame) -> DataFrame:
     """Every row that was landed at the end of some delivery day, with the days between which it held."""
-    return validity_spans(profile_inputs(player_stats), PLAYER_STATS.key)
+    needed = player_stats.selectExpr("line_id", "load_date", *PLAYER_STATS.key, "pos_name", *TOTALS)
+    return validity_spans(needed, PLAYER_STATS.key)
 
 
 def daily_profiles(spans: DataFrame) -> DataFrame:
@@ -58,7 +54,7 @@ def daily_profiles(spans: DataFrame) -> DataFrame:
     """
     pooled = _pool(_candidates(spans), "player_name", "valid_from", "valid_to")
     change_days = F.expr("collect_set(valid_from) OVER (PARTITION BY player_name)")
-    return _unpack(_pool(on_days(pooled, change_days, "run_date"), "player_name", "run_date"))
+    return _unpack(on_days(pooled, change_days, "run_date").groupBy("player_name", "run_date").agg(*_pooling()))
 
 
 def qualifying(player_profiles: DataFrame, team_dim: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def qualifying(player_profiles: DataFrame, team_dim: DataFrame) -> DataFrame:
 
 def player_snapshot(player_stats: DataFrame, team_dim: DataFrame) -> DataFrame:
     """The qualifying players as they stand after the given feed rows."""
-    return qualifying(profiles(landed_players(profile_inputs(player_stats))), team_dim)
+    return qualifying(profiles(landed_players(player_stats)), team_dim)
 
 
 def named_versions(states: DataFrame) -> DataFrame:
@@ -120,9 +116,11 @@ def _candidates(landed: DataFrame) -> DataFrame:
 
 
 def _pool(candidates: DataFrame, *keys: str) -> DataFrame:
-    sums = [F.expr(f"sum({name}) AS {name}") for name in TOTALS]
-    pooled = candidates.groupBy(*map(F.expr, hash_first(keys))).agg(F.expr("min(top) AS top"), *sums)
-    return pooled.selectExpr(*keys, "top", *TOTALS)
+    return candidates.groupBy(*map(F.expr, hash_first(keys))).agg(*_pooling()).selectExpr(*keys, "top", *TOTALS)
+
+
+def _pooling() -> list[Column]:
+    return [F.expr("min(top) AS top"), *[F.expr(f"sum({name}) AS {name}") for name in TOTALS]]
 
 
 def _unpack(pooled: DataFrame) -> DataFrame:
