@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 from decimal import Decimal
+from inspect import signature
 
 import pytest
 
@@ -14,13 +15,14 @@ from pitchmart.plans.landing import land
 from pitchmart.plans.refresh import RunStopped, daily_refresh, refresh_matches
 from pitchmart.plans.restatement import restate_scores, restated_matches
 from pitchmart.quality.integrity import integrity_report
-from pitchmart.registry import run_report
+from pitchmart.registry import REPORTS, run_report
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS, STADIUM_COLUMNS, STANDINGS
 from pitchmart.sources.tables import Table
 from pitchmart.warehouse import model
 from pitchmart.warehouse.star import StoredStar
 from pitchmart.warehouse.store import IntegrityError, Warehouse
-from tests.scenario import DAYS, STADIUMS, send_day
+from tests.archives import write_archive
+from tests.scenario import DAYS, STADIUMS, send, send_day
 from tests.support import frame, rows_of
 
 LATER = date(2031, 2, 1)
@@ -258,6 +260,21 @@ def test_command_line_on_a_warehouse(loaded, capsys, command, shown):
     assert shown.replace(" ", "") in capsys.readouterr().out.replace(" ", "")
 
 
+def test_command_line_follows_restates_and_compacts(loaded, tmp_path):
+    send(tmp_path / "inbox", LATER, "match_results", ["31-Jan-2031,Westfell,1:0,Southwick"])
+    correction = (9000, LATER, date(2031, 1, 31), "Westfell", "1:1", "Southwick")
+    archive = write_archive(tmp_path / "archive", match_results=[correction])
+    for command in (["follow", "--inbox", str(tmp_path / "inbox")], ["restate", "--archive", archive], ["compact"]):
+        assert main([*command, "--warehouse", loaded.root]) == 0
+    assert rows_of(loaded.read(model.MATCH_FACT), "match_id", "score")[-1] == (5, "1:1")
+
+
+def test_every_report_has_its_inputs_in_a_stored_warehouse():
+    for report in REPORTS.values():
+        required = [each.name for each in signature(report).parameters.values() if each.default is each.empty]
+        assert all(hasattr(StoredStar, name) for name in required), report.__name__
+
+
 def test_command_line_sends_failures_to_the_notify_command(loaded, tmp_path):
     options = ["--warehouse", loaded.root, "--inbox", str(tmp_path / "nowhere")]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

@@ -1,6 +1,7 @@
 """Stored tables and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -110,6 +111,12 @@ def test_pins_go_to_the_shared_folder_and_short_lived_ones_are_removed(spark):
     assert lasting.count() == 3
 
 
+def test_a_cluster_is_never_given_a_local_scratch_folder():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session)
+
+
 def test_steps_run_together_all_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
