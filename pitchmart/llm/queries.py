@@ -7,11 +7,23 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchmart.llm import decontamination, packing, quality, secret_scan, token_counts
+from pitchmart.llm import (
+    decontamination,
+    language_model,
+    near_duplicates,
+    packing,
+    passages,
+    personal_data,
+    quality,
+    secret_scan,
+    token_counts,
+)
 from pitchmart.llm.corpus import read_table
 from pitchmart.llm.expressions import span_list
 
 CONTEXT_TOKENS = 1024
+# A tenth of the documents is kept from the language model, so that their scores show how well it generalises.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 10 = 0, true)"
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +54,34 @@ def packing_report(spark: SparkSession, folder: str) -> DataFrame:
     return with_checksums(sequences).drop("token_ids")
 
 
+def perplexity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its score under a trigram model of the corpus. A row without an id is held out too."""
+    documents = read_table(spark, folder, "documents")
+    model = language_model.train_language_model(documents.where(f"NOT {HELD_OUT}"))
+    return language_model.score_documents(documents, model).selectExpr(
+        *("doc_id", f"{HELD_OUT} AS held_out", "n_tokens", "n_known", f"{model.train_tokens}L AS train_tokens"),
+        *("unigram_score AS base_score", "score", "perplexity"),
+    )
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares, exactly or nearly, with an earlier one."""
+    return passages.find_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the personal data found by each pattern, and all spans with those that the tagger adds."""
+    documents = read_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.train_tagger(documents))
+    return _span_report(found, personal_data.PATTERN_KINDS)
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near duplicates by four-word shingles, and whether it is the one to keep."""
+    similarity = near_duplicates.Similarity(shingle_words=4)
+    return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"), similarity)
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its measures of junk and repetition, its chance of being good, and whether it is kept."""
     documents = read_table(spark, folder, "documents")

@@ -7,7 +7,7 @@ whole scan is one column expression: it needs no shuffle and no Python, and it w
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +16,20 @@ from pitchmart.llm.corpus import with_text
 from pitchmart.llm.expressions import let, replace_spans, running
 
 # Known forms of credentials: an assignment to a telling name, a cloud access key id and a long hexadecimal string.
-ASSIGNED_NAME = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+# The JVM looks a spelled-out class up in one table, which is several times as fast as testing its ranges.
+ASSIGNED_NAME = r"""(?=[pstaPSTA])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 ASSIGNED_VALUE = r"[A-Za-z0-9+/_.=-]"
 PATTERNS = {
     "assign": f"{ASSIGNED_NAME}{ASSIGNED_VALUE}+",
     "access": r"AKIA[A-Z0-9]{16,}",
-    "hex": r"[0-9a-f]{24,}",
+    "hex": r"[0123456789abcdef]{24,}",
 }
 SHORTEST_VALUE = 6
 
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 SHORTEST_TOKEN = 20
-TOKEN = rf"[A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}}={{0,2}}"
+TOKEN = rf"[{ascii_letters}{digits}+/_-]{{{SHORTEST_TOKEN},}}={{0,2}}"
 # The alphabets of common encodings, smallest first, each as its classes of characters.
 ENCODINGS = {
     "hex": (digits, "abcdef"),
