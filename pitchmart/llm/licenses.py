@@ -21,7 +21,7 @@ UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_BYTES = 8 << 20
 # Words that mark a sentence as part of a notice, and the names of licence files.
 CUES = "(?=[lcrpwfuLCRPWFU])(?i:licen[sc]|copyright|rights reserved|redistribut|released under|permission|warrant|"
-CUES += "public domain|free software|under the terms)"
+CUES += "public domain|free software|the terms of)"
 LICENSE_FILE = r"(?i)^((un)?licen[sc]e|copying)([-_.](?!(py|js|ts|go|rs|c|h|java)$)[^/]*)?$"
 # Who holds the copyright, and the words below, say nothing about which licence it is.
 HOLDER = r"copyright\s+(\(c\)\s*|©\s*)?[0-9]{4}[^\n]{0,100}?(?=\.\s|\n|$|all rights|licen|released)"
@@ -73,7 +73,10 @@ def scan_licenses(
 
 
 def notices(text: Column) -> Column:
-    """The passages of a text that may state a licence, wherever they stand: sentences with a cue, and runs of those."""
+    """The passages of a text that may state a licence, wherever they stand.
+
+    These are the sentences or lines with a cue, alone and with their neighbours, and the runs that they form.
+    """
 
     def passages(sentences: Column, cued: Column) -> Column:
         def in_notice(sentence: Column, at: Column) -> Column:
@@ -82,7 +85,10 @@ def notices(text: Column) -> Column:
             return F.when(between_cues, sentence).otherwise("")
 
         runs = F.split(F.btrim(F.array_join(F.transform(sentences, in_notice), "\n"), F.lit("\n")), "\n\n+")
-        return F.array_union(runs, F.filter(sentences, lambda _, at: F.get(cued, at)))
+        places = F.filter(F.sequence(F.lit(1), F.size(sentences)), lambda at: F.element_at(cued, at))
+        alone = F.transform(places, lambda at: F.element_at(sentences, at))
+        widened = F.transform(places, lambda at: F.concat_ws("\n", *[F.get(sentences, at - back) for back in (2, 1, 0)]))
+        return F.array_distinct(F.concat(runs, alone, widened))
 
     def with_cues(sentences: Column) -> Column:
         return let(F.transform(sentences, lambda it: it.rlike(CUES)), lambda cued: passages(sentences, cued))

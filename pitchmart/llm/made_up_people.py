@@ -38,7 +38,7 @@ DECOYS = """The city of {place} grew. | We flew to {place} in {year}. | made in
     Updated on {date} at {time}. | The New York Times reported it. | the United Nations and the European Union |
     Terms And Conditions Apply | Chapter {day}: The Long Winter | the General Public License, version {day} |
     checksum {hex} | key = "{hex}" | code {code} | Visit www.{site}.com for more. | The score was {day}-{day}. |
-    {stutter}"""
+    {stutter} | {stutter} {place} {place}"""
 
 # Formats, in which # stands for a digit and ? for a capital.
 PHONES = ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ### #######", "0## #### ####")
@@ -58,27 +58,32 @@ def _example(background: str, random: Random) -> Example:
     def some(templates: str, most: int, least: int = 0) -> list[str]:
         return random.choices(re.split(r"\s*\|\s+", templates), k=random.randint(least, most))
 
-    sentences = some(DECOYS, 4, 1) + [mention.format("{place}") for mention in some(MENTIONS, 3)]
-    if random.random() < 0.7:
-        (introduction,) = some(INTRODUCTIONS, 1, 1)
+    sentences, known_words = [], re.findall(r"[^\W\d_]{5,}", background)
+    for introduction in some(INTRODUCTIONS, 3, 1):
         known_as = "{given}" if "{given}" in introduction else "{family}"
-        sentences += [introduction, *some(DETAILS, 3, 1), *[mention.format(known_as) for mention in some(MENTIONS, 3)]]
+        mentions = [mention.format(slot) for slot in (known_as, "{place}") for mention in some(MENTIONS, 2)]
+        values = _slot_values(random, known_words)
+        sentences += [(each, values) for each in [introduction, *some(DETAILS, 2), *some(DECOYS, 2, 1), *mentions]]
     random.shuffle(sentences)
 
-    breaks = [0] + [gap.end() for gap in re.finditer(random.choice([r"[.!?]\s+", r"\s+"]), background)]
+    breaks = [0] + [gap.end() for gap in re.finditer(random.choice([r"[.!?]\s+", r"\s+", r"\s+"]), background)]
     places = sorted(random.choices(breaks, k=len(sentences)))
-    values, text, spans = _slot_values(random), background[: places[0]], []
-    for sentence, start, end in zip(sentences, places, [*places[1:], None]):
+    text, spans = background[: places[0]], []
+    for (sentence, values), start, end in zip(sentences, places, [*places[1:], None]):
         for literal, slot, _, _ in Formatter().parse(sentence):
             text += literal + values.get(slot, "")
             if slot in SLOT_KINDS:
                 spans.append((SLOT_KINDS[slot], len(text) - len(values[slot]), len(text)))
-        text += random.choice("  \n") + background[start:end]
+        text += random.choice("    \n") + background[start:end]
     return text, spans
 
 
-def _slot_values(random: Random) -> dict[str, str]:
+def _slot_values(random: Random, known_words: Sequence[str]) -> dict[str, str]:
+    """Half of the names are ordinary words of the background, so that being unusual is no sign of a name."""
+
     def word() -> str:
+        if known_words and random.random() < 0.5:
+            return random.choice(known_words).lower()
         syllables = [random.choice("bdfghjklmnprstvwz") + random.choice("aeiou") for _ in range(random.randint(2, 3))]
         return "".join(syllables) + random.choice(["", "n", "r", "s", "th", "l"])
 
@@ -98,7 +103,7 @@ def _slot_values(random: Random) -> dict[str, str]:
         "ip": ".".join(str(random.randrange(256)) for _ in range(4)),
         "place": word().title(),
         "site": word(),
-        "stutter": " ".join([word().title() + random.choice(["", "", ",", "."])] * random.randint(3, 12)),
+        "stutter": " ".join([word().title() + random.choice(["", "", ",", "."])] * random.randint(3, 25)),
         "year": filled("19##", "20##"),
         "day": filled("#", "1#", "2#"),
         "date": filled("20##-0#-1#", "1#.0#.20##"),

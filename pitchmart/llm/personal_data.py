@@ -30,7 +30,7 @@ NUMBER_PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 PATTERN_KINDS = ("email", *NUMBER_PATTERNS)
-CONFIDENCE = 0.8
+CONFIDENCE = 0.9
 BATCH_BYTES = 1 << 17
 
 

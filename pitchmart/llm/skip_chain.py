@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 
 from pitchmart.llm.arrays import GOLDEN, mix, salted
 from pitchmart.llm.texts import ALPHANUMERIC, Texts, byte_class
@@ -19,17 +20,20 @@ from pitchmart.llm.texts import ALPHANUMERIC, Texts, byte_class
 Span = tuple[str, int, int]
 Example = tuple[str, Sequence[Span]]
 
-UPPER, LOWER, DIGIT = byte_class(rb"[A-Z]"), byte_class(rb"[a-z]"), byte_class(rb"[0-9]")
+UPPER, LOWER, DIGIT = byte_class(rb"[A-Z]"), byte_class(rb"[a-z\x80-\xFF]"), byte_class(rb"[0-9]")
 TWO_BYTE_CAPITALS = np.array([chr(code).isupper() for code in range(0x800)])
 # Words are similar if they agree, but for case, in so many bytes.
 STEM_BYTES = 6
-FEATURE_BITS = 18
 ITERATIONS = 8
-EPOCHS = 6
+EPOCHS = 4
 STEP_EXAMPLES = 12
-LEARNING_RATE = 0.25
+LEARNING_RATE = 0.5
+# In training every wrong label gets this head start, so that the right one must win clearly (Gimpel and Smith, 2010).
+MARGIN = 4.0
+# A feature is learned if it occurs so often inside spans or in all. Rarer ones would only memorise the examples.
+SEEN_IN_SPANS, SEEN_IN_ALL = 15, 1000
 # Bounds on log potentials, which keep products of messages within the range of a float.
-EDGE_LIMIT, NODE_LIMIT = 4.0, 25.0
+EDGE_LIMITS, NODE_LIMIT = (-12.0, 3.0), 25.0
 
 
 class TokenGraph:
@@ -45,31 +49,32 @@ class TokenGraph:
         lead, second = data[starts].astype(np.int32), data[starts + 1]
         capital = texts.marks(UPPER)[starts] | (lead >> 5 == 6) & TWO_BYTE_CAPITALS[(lead & 31) << 6 | second & 63]
         lower, digit = (np.logical_or.reduceat(texts.marks(table), starts) for table in (LOWER, DIGIT))
-        size = np.minimum(lengths, np.where(digit, 20, 3))
-        shape = mix((8 * size + 4 * capital + 2 * lower + digit).astype(np.uint64))
+        word = lowered.hashes(starts, ends)
+        left, right = self._left(word), self._right(word)
+        size, stutters = np.minimum(lengths, np.where(digit, 20, 3)), ~digit & ((word == left) | (word == right))
+        shape = mix((16 * size + 8 * stutters + 4 * capital + 2 * lower + digit).astype(np.uint64))
+        left_shape, right_shape = self._left(shape), self._right(shape)
 
-        word, ending = lowered.hashes(starts, ends), lowered.hashes(np.maximum(starts, ends - 3), ends)
         gap_starts, gap_ends = np.roll(ends, 1), np.roll(starts, -1)
         gap_starts[self.firsts] = texts.offsets[:-1][words.counts > 0] - 1
         gap_ends[self.lasts] = texts.offsets[1:][words.counts > 0]
         before = texts.hashes(np.maximum(gap_starts, starts - 2), starts)
         after = texts.hashes(ends, np.minimum(gap_ends, ends + 2))
-        left, right, left_shape, right_shape = self._left(word), self._right(word), self._left(shape), self._right(shape)
         templates = [
-            (word,),
+            (np.zeros_like(shape),),
             (shape,),
-            (shape, ending),
+            (shape, word),
+            (shape, left),
             (shape, before, after),
-            (shape, ((word == left) | (word == right)).astype(np.uint64)),
             (shape, left, before),
-            (shape, left, self._left(left)),
-            (shape, left_shape, self._left(left)),
-            (shape, right),
-            (shape, right_shape, self._right(right)),
+            (shape, left, self._left(left), before),
+            (shape, left_shape, self._left(left), before),
+            (shape, right, after),
+            (shape, right_shape, self._right(right), after),
             (shape, left_shape, before),
             (shape, right_shape, after),
         ]
-        self.features = np.stack([_buckets(number, parts) for number, parts in enumerate(templates)])
+        self.features = np.stack([_feature_keys(number, parts) for number, parts in enumerate(templates)])
 
         mentions = np.flatnonzero(np.where(digit, lengths >= 5, capital & (lengths >= 3)))
         stem_ends = np.where(digit, ends, np.minimum(ends, starts + STEM_BYTES))[mentions]
@@ -98,10 +103,12 @@ class TokenGraph:
 class SkipChainTagger:
     """Log potentials for each feature and label, and for the label pairs of neighbours and of skip edges.
 
-    Label 0 is ordinary text, and label ``i`` is ``kinds[i - 1]``. The model takes 1 MiB per label.
+    Label 0 is ordinary text, and label ``i`` is ``kinds[i - 1]``. ``weights`` has a row for each of ``features``, and
+    a last row of zeros for all others. The examples bound the size of the model.
     """
 
     kinds: tuple[str, ...]
+    features: pd.Index
     weights: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
@@ -109,15 +116,21 @@ class SkipChainTagger:
     @classmethod
     def fit(cls, examples: Sequence[Example], kinds: Sequence[str]) -> SkipChainTagger:
         """Raise the conditional likelihood of texts with known spans, by AdaGrad."""
+        steps = [_labelled(step, kinds) for step in batched(examples, STEP_EXAMPLES)]
+        features = np.union1d(
+            _frequent([graph.features[:, truth[0] == 0] for graph, truth in steps], SEEN_IN_SPANS),
+            _frequent([graph.features for graph, _ in steps], SEEN_IN_ALL),
+        )
         size = len(kinds) + 1
-        tagger = cls(tuple(kinds), *[np.zeros((rows, size), np.float32) for rows in (1 << FEATURE_BITS, size, size)])
-        tables = tagger.weights, tagger.chain, tagger.skip
-        squares = [np.full_like(table, 0.5) for table in tables]
-        steps = [tagger._labelled(step) for step in batched(examples, STEP_EXAMPLES)]
+        tables = [np.zeros((rows, size), np.float32) for rows in (len(features) + 1, size, size)]
+        tagger, squares = cls(tuple(kinds), pd.Index(features), *tables), [np.full_like(it, 0.5) for it in tables]
+        # An infinite sum holds a weight at zero. If agreement along a skip edge earned anything, being repeated would
+        # be enough to make a word a name.
+        squares[0][-1] = squares[2][np.diag_indices(size)] = np.inf
         for graph, truth in steps * EPOCHS:
-            for table, seen, (rows, slope) in zip(tables, squares, tagger._gradients(graph, truth)):
-                seen[rows] += slope**2
-                table[rows] += LEARNING_RATE * slope / np.sqrt(seen[rows])
+            for table, seen, slope in zip(tables, squares, tagger._gradients(graph, truth)):
+                seen += slope**2
+                table += LEARNING_RATE * slope / np.sqrt(seen)
         return tagger
 
     def marginals(self, graph: TokenGraph) -> np.ndarray:
@@ -125,13 +138,13 @@ class SkipChainTagger:
         nodes, forward, backward, *_ = self._propagate(graph)
         return _normalised(nodes * forward * backward)
 
-    def _propagate(self, graph: TokenGraph) -> tuple[np.ndarray, ...]:
+    def _propagate(self, graph: TokenGraph, handicaps: np.ndarray | int = 0) -> tuple[np.ndarray, ...]:
         """Pass messages along all edges at once, again and again.
 
         Returns the node potentials times their skip messages, the chain messages from the left and from the right, and
         for both ends of each skip edge the belief without that edge.
         """
-        scores = sum(self.weights.take(buckets, axis=0) for buckets in graph.features).T.copy()
+        scores = sum(self.weights.take(rows, axis=0) for rows in self._rows(graph)).T.copy() - handicaps
         own = np.exp(np.maximum(scores - scores.max(axis=0), -NODE_LIMIT))
         chain, skip = _potentials(self.chain), _potentials(self.skip)
         nodes, forward, backward = own.copy(), np.ones_like(own), np.ones_like(own)
@@ -152,44 +165,53 @@ class SkipChainTagger:
                 nodes[:, end] *= message
         return nodes, forward, backward, earlier, later
 
-    def _gradients(self, graph: TokenGraph, truth: np.ndarray) -> list[tuple[np.ndarray | slice, np.ndarray]]:
-        """For each table of potentials, the rows in use, and how much more often they were seen than expected."""
-        nodes, forward, backward, earlier, later = self._propagate(graph)
+    def _gradients(self, graph: TokenGraph, truth: np.ndarray) -> list[np.ndarray]:
+        """For each entry of the three tables, how much more often it was seen than the model expects."""
+        nodes, forward, backward, earlier, later = self._propagate(graph, MARGIN * truth)
         errors = truth - _normalised(nodes * forward * backward)
-        rows, places = np.unique(graph.features.ravel(), return_inverse=True)
-        by_feature = np.column_stack([np.bincount(places, np.tile(row, len(graph.features))) for row in errors])
+        rows = self._rows(graph).ravel() % len(self.weights)
+        by_feature = [np.bincount(rows, np.tile(label, len(graph.features)), len(self.weights)) for label in errors]
 
         def by_edge(table: np.ndarray, a: np.ndarray, b: np.ndarray, belief_a: np.ndarray, belief_b: np.ndarray):
             potentials = _potentials(table)
             totals = (belief_a * (potentials @ belief_b)).sum(axis=0)
-            return slice(None), truth[:, a] @ truth[:, b].T - potentials * ((belief_a / totals) @ belief_b.T)
+            return truth[:, a] @ truth[:, b].T - potentials * ((belief_a / totals) @ belief_b.T)
 
         left = np.delete(np.arange(truth.shape[1]), graph.lasts)
         return [
-            (rows, by_feature),
+            np.column_stack(by_feature),
             by_edge(self.chain, left, left + 1, (nodes * forward)[:, left], (nodes * backward)[:, left + 1]),
             by_edge(self.skip, graph.earlier, graph.later, earlier, later),
         ]
 
-    def _labelled(self, examples: Sequence[Example]) -> tuple[TokenGraph, np.ndarray]:
-        graph = TokenGraph([text.encode() for text, _ in examples])
-        starts, ends = graph.places()
-        labels = np.zeros(len(starts), np.int64)
-        for number, (_, spans) in enumerate(examples):
-            for kind, start, end in spans:
-                labels[(graph.words.owners == number) & (starts < end) & (ends > start)] = self.kinds.index(kind) + 1
-        return graph, np.eye(len(self.chain), dtype=np.float32)[:, labels]
+    def _rows(self, graph: TokenGraph) -> np.ndarray:
+        return self.features.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
 
 
-def _buckets(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
+def _labelled(examples: Sequence[Example], kinds: Sequence[str]) -> tuple[TokenGraph, np.ndarray]:
+    graph = TokenGraph([text.encode() for text, _ in examples])
+    starts, ends = graph.places()
+    labels = np.zeros(len(starts), np.int64)
+    for number, (_, spans) in enumerate(examples):
+        for kind, start, end in spans:
+            labels[(graph.words.owners == number) & (starts < end) & (ends > start)] = kinds.index(kind) + 1
+    return graph, np.eye(len(kinds) + 1, dtype=np.float32)[:, labels]
+
+
+def _frequent(features: Sequence[np.ndarray], least: int) -> np.ndarray:
+    keys, counts = np.unique(np.concatenate(features, axis=None), return_counts=True)
+    return keys[counts >= least]
+
+
+def _feature_keys(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
     combined = np.uint64(template << 40)
     for part in parts:
         combined = (combined + part) * GOLDEN
-    return (combined >> 64 - FEATURE_BITS).astype(np.int32)
+    return combined
 
 
 def _potentials(table: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(table, -EDGE_LIMIT, EDGE_LIMIT))
+    return np.exp(np.clip(table, *EDGE_LIMITS))
 
 
 def _normalised(values: np.ndarray) -> np.ndarray:
