@@ -62,6 +62,7 @@ def _example(background: str, random: Random) -> Example:
     for introduction in some(INTRODUCTIONS, 3, 1):
         known_as = "{given}" if "{given}" in introduction else "{family}"
         mentions = [mention.format(slot) for slot in (known_as, "{place}") for mention in some(MENTIONS, 2)]
+        mentions += [mention.format("{thing}") for mention in some(MENTIONS, 1, 1)]
         values = _slot_values(random, known_words)
         sentences += [(each, values) for each in [introduction, *some(DETAILS, 2), *some(DECOYS, 2, 1), *mentions]]
     random.shuffle(sentences)
@@ -102,6 +103,7 @@ def _slot_values(random: Random, known_words: Sequence[str]) -> dict[str, str]:
         "id": filled(*IDS),
         "ip": ".".join(str(random.randrange(256)) for _ in range(4)),
         "place": word().title(),
+        "thing": word().title(),
         "site": word(),
         "stutter": " ".join([word().title() + random.choice(["", "", ",", "."])] * random.randint(3, 25)),
         "year": filled("19##", "20##"),
