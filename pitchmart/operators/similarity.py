@@ -5,8 +5,8 @@ a text within distance 2 agrees with the candidate on everything outside some pa
 remainder for every pair and meet in an equi-join.
 
 Few wide segments give few hashes, but let many unlike texts share one, such as all names that end in "Wanderers".
-The texts behind such crowded hashes are not paired up. They are cut again, one segment per character for names of
-ordinary length, after which only real near-matches meet.
+The texts behind such a crowded hash are not paired up. Their two left-out segments are cut finer, again and again,
+until the crowd has dispersed or single characters are left, in which case its texts really are alike.
 """
 
 from __future__ import annotations
@@ -14,57 +14,96 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.sources.scratch import pin_measured
+from pitchmart.operators.merge import union_all
+from pitchmart.sources.scratch import pin, pin_measured
 
 MAX_DISTANCE = 2
-COARSE_SEGMENTS = 6
-FINE_SEGMENTS = 32
-CROWD = 50
-# By how many characters an edit may have changed the length of a left-out segment.
-GROWTHS = {"probe": "array(-1, 0, 1)", "candidate": "array(0)"}
+FIRST_SEGMENTS = 6
+FINER = 3
+# A hash is crowded if its texts would form more than this many pairs each.
+CROWD = 25
+# About as many cuts as one task turns into signatures, at under 200 rows for each.
+CUTS_PER_TASK = 20_000
+CUT = ("text", "is_probe", "size", "segments", "i", "j")
 
 
 def near_pairs(probes: DataFrame, candidates: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Every ``(probe, candidate, distance)`` within distance 2, from frames with distinct texts in those columns."""
-    asked = _signatures(probes, "probe", COARSE_SEGMENTS)
-    offered = _signatures(candidates, "candidate", COARSE_SEGMENTS)
-    crowded, seen = pin_measured(offered.groupBy("signature").count().where(f"count > {crowd}"), hashes="count(1)")
-    pairs = _meet(asked, offered.join(crowded, "signature", "left_anti"))
+    pairs = possible_pairs(probes, candidates, crowd).distinct()
+    distance = f"array(levenshtein(probe, candidate, {MAX_DISTANCE}))"
+    # Written as a filter, the distance would be pushed below the distinct and worked out for every repeat.
+    return pairs.selectExpr("*", f"explode(array_remove({distance}, -1)) AS distance")
 
-    def refined(signatures: DataFrame, text: str) -> DataFrame:
-        texts = signatures.join(crowded, "signature", "left_semi").select(text).distinct()
-        return _signatures(texts, text, FINE_SEGMENTS)
-
-    if seen["hashes"]:
-        pairs = pairs.union(_meet(refined(asked, "probe"), refined(offered, "candidate")))
-    measured = pairs.withColumn("distance", F.levenshtein("probe", "candidate", MAX_DISTANCE))
-    return measured.where("distance >= 0").distinct()
 
+def possible_pairs(probes: DataFrame, candidates: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """The pairs that share a hash, with repeats. All pairs within distance 2 are among them."""
+    texts, seen = pin_measured(
+        probes.selectExpr("probe AS text", "true AS is_probe").union(candidates.selectExpr("candidate", "false")),
+        cuts="count(1)",
+    )
+    cuts, pairs = _first_cuts(_spread(texts, seen["cuts"])), []
+    while True:
+        signatures = _signatures(cuts)
+        shared, seen = pin_measured(
+            signatures.groupBy("signature")
+            .agg(F.expr("count(1) AS texts"), F.expr("count_if(is_probe) AS probes"), F.expr("any(segments < size) wide"))
+            .where("probes BETWEEN 1 AND texts - 1")
+            .selectExpr("signature", "texts", f"wide AND double(probes) * (texts - probes) > {crowd} * texts AS crowded"),
+            cuts="sum(if(crowded, texts, 0))",
+        )
+        met = pin(signatures.join(shared.drop("texts"), "signature"))
+        sides = (("is_probe", "probe"), ("NOT is_probe", "candidate"))
+        asked, offered = (met.where(f"NOT crowded AND {side}").selectExpr("signature", f"text {name}") for side, name in sides)
+        pairs.append(asked.join(offered.hint("merge"), "signature").drop("signature"))
+        if not seen["cuts"]:
+            return union_all(pairs)
+        cuts = _finer_cuts(_spread(met.where("crowded").select(*CUT), seen["cuts"]))
+
+
+def _spread(cuts: DataFrame, count: int) -> DataFrame:
+    """Spark sizes tasks by their input and cannot know how many rows each cut will become."""
+    return cuts.repartition(max(cuts.sparkSession.sparkContext.defaultParallelism, count // CUTS_PER_TASK), "text")
+
+
+def _first_cuts(texts: DataFrame) -> DataFrame:
+    """Every way to leave out segments ``i < j`` of a text, cut as they would be in a candidate of length ``size``."""
+    slack = f"if(is_probe, {MAX_DISTANCE}, 0)"
+    return (
+        texts.selectExpr("*", f"explode(sequence(greatest(length(text) - {slack}, 0), length(text) + {slack})) AS size")
+        .selectExpr("*", f"bigint(greatest(2, least(size, {FIRST_SEGMENTS}))) AS segments")
+        .selectExpr("*", "explode(sequence(0L, segments - 2)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, segments - 1)) AS j")
+    )
 
-def _meet(asked: DataFrame, offered: DataFrame) -> DataFrame:
-    # Spark's size estimate misses that each text has become many rows, and could choose a broadcast.
-    return asked.join(offered.hint("merge"), "signature").drop("signature")
 
+def _finer_cuts(cuts: DataFrame) -> DataFrame:
+    """Divide the two left-out segments, and leave out any two of the parts that are not empty."""
+    parts = f"flatten(transform(array(i, j), whole -> sequence({FINER} * whole, {FINER} * whole + {FINER - 1})))"
+    return (
+        cuts.selectExpr("text", "is_probe", "size", f"{FINER} * segments AS segments", f"{parts} AS parts")
+        .withColumn("parts", F.expr(f"filter(parts, part -> {_edge('part')} < {_edge('part + 1')})"))
+        .selectExpr("*", "explode(parts) AS i")
+        .selectExpr("*", "explode(filter(parts, part -> part > i)) AS j")
+        .select(*CUT)
+        .distinct()
+    )
 
-def _signatures(texts: DataFrame, text: str, most_segments: int) -> DataFrame:
-    """Hash each text without its segments ``i < j``, cut as they would be in a candidate of length ``size``."""
 
-    def edge(segment: str) -> str:
-        return f"int(bigint({segment}) * size div segments)"
+def _signatures(cuts: DataFrame) -> DataFrame:
+    """Hash what each cut keeps, for every way in which two edits can have changed the lengths of a probe's segments."""
 
     def between(start: str, end: str, shift: str) -> str:
-        return f"substr({text}, {edge(start)} + {shift} + 1, {edge(end)} - {edge(start)})"
+        return f"substr(text, {_edge(start)} + {shift} + 1, {_edge(end)} - {_edge(start)})"
 
-    kept = [between("0", "i", "0"), between("i + 1", "j", "grown_i"), between("j + 1", "segments", "grown_i + grown_j")]
+    grown = "(length(text) - size)"
+    kept = [between("0", "i", "0"), between("i + 1", "j", "grown_i"), between("j + 1", "segments", grown)]
     return (
-        texts.select(text)
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode({GROWTHS[text]}) AS grown_i")
-        .selectExpr("*", f"explode({GROWTHS[text]}) AS grown_j")
-        .selectExpr("*", f"length({text}) - grown_i - grown_j AS size")
-        .where("size >= 0")
-        .selectExpr("*", f"greatest(2, least(size, {most_segments})) AS segments")
-        .selectExpr("*", "explode(sequence(0, segments - 2)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, segments - 1)) AS j")
-        .selectExpr(text, f"xxhash64(size, i, j, {', '.join(kept)}) AS signature")
+        cuts.selectExpr("*", f"explode(if(is_probe, sequence(-{MAX_DISTANCE}, {MAX_DISTANCE}), array(0))) AS grown_i")
+        .where(f"abs(grown_i) + abs({grown} - grown_i) <= {MAX_DISTANCE}")
+        .where(f"j > i + 1 OR grown_i = {grown}")
+        .selectExpr(*CUT, f"xxhash64(size, i, j, {', '.join(kept)}) AS signature")
     )
+
+
+def _edge(segment: str) -> str:
+    return f"int(({segment}) * size div segments)"

@@ -49,12 +49,21 @@ def player_spans(player_stats: DataFrame) -> DataFrame:
 def daily_profiles(spans: DataFrame) -> DataFrame:
     """The :func:`profiles` of each ``run_date`` on which one of a player's landed rows changed.
 
-    Rows that hold over the same days are pooled first. A placeholder name with millions of clubs and shirts thus
-    shrinks to one row per pair of delivery days before anything is done player by player.
+    Rows that hold over the same days are pooled first, so a placeholder name with millions of clubs and shirts shrinks
+    to one row per pair of delivery days. Spans with one start are then made to follow each other, each pooled with
+    those that outlast it. A day thus meets one span per start, and there is never more than a row per pair of days.
     """
-    pooled = _pool(_candidates(spans), "player_name", "valid_from", "valid_to")
-    change_days = F.expr("collect_set(valid_from) OVER (PARTITION BY player_name)")
-    return _unpack(on_days(pooled, change_days, "run_date").groupBy("player_name", "run_date").agg(*_pooling()))
+    same_start = "PARTITION BY player_name, valid_from ORDER BY valid_to DESC NULLS FIRST"
+    consecutive = _pool(_candidates(spans), "player_name", "valid_from", "valid_to").repartition("player_name").selectExpr(
+        "player_name",
+        "collect_set(valid_from) OVER (PARTITION BY player_name) AS change_days",
+        f"coalesce(lead(valid_to) OVER ({same_start}), valid_from) AS valid_from",
+        "valid_to",
+        f"min(top) OVER ({same_start} ROWS UNBOUNDED PRECEDING) AS top",
+        *[f"sum({name}) OVER ({same_start} ROWS UNBOUNDED PRECEDING) AS {name}" for name in TOTALS],
+    )
+    daily = on_days(consecutive, F.col("change_days"), "run_date")
+    return _unpack(daily.groupBy("player_name", "run_date").agg(*_pooling()))
 
 
 def qualifying(player_profiles: DataFrame, team_dim: DataFrame) -> DataFrame:
