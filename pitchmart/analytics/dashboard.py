@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.analytics.players import scoring_order
+from pitchmart.operators.picks import top_per_key
 from pitchmart.sources.scratch import pin
 from pitchmart.warehouse.matches import fact_sides
 from pitchmart.warehouse.model import DASHBOARD_CUBE
@@ -94,6 +96,43 @@ def slice_matches(
     return match_fact
 
 
+def slice_players(
+    players: DataFrame,
+    team_dim: DataFrame,
+    stadium_dim: DataFrame,
+    teams: Sequence[str] = (),
+    stadiums: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`slice_matches`, for the players of the chosen teams whose ground is a chosen stadium."""
+    chosen = team_dim.join(stadium_dim, "stadium_id")
+    for column, names in (("team_name", teams), ("stadium_name", stadiums)):
+        chosen = chosen.where(F.col(column).isin(*names)) if names else chosen
+    return players.join(chosen, "team_name", "left_semi")
+
+
+def sliced_player_leaderboard(
+    players: DataFrame, team_dim: DataFrame, stadium_dim: DataFrame, dashboard_slices: DataFrame, k: int = 3
+) -> DataFrame:
+    """The ``k`` best players of each position in every saved slice, which chooses them by their team and its ground.
+
+    Only the best of a team can be among the best of a slice, so no others are repeated for the slices.
+    """
+    slices = _with_kinds(dashboard_slices)
+    grounds = _chosen(slices, team_dim.join(stadium_dim, "stadium_id"), "stadium", "team_id")
+    selections = _chosen(slices, team_dim, "team").union(grounds).groupBy("slice_id", "team_id", "by_team", "by_stadium")
+    selected = selections.count().where("count = int(by_team) + int(by_stadium)").select("slice_id", "team_id")
+
+    columns = ["pos_name", "player_name", "team_name", "goals", "goals_per_appearance", "penalties", "penalties_ratio"]
+    leaders = pin(top_per_key(players.select(*columns), ["team_name", "pos_name"], scoring_order(), k, "place"))
+    restricted = leaders.join(selected.join(team_dim, "team_id"), "team_name")
+    unrestricted = slices.where("NOT (by_team OR by_stadium)").agg(F.collect_list("slice_id")).scalar()
+    overall = top_per_key(leaders, ["pos_name"], scoring_order(), k, "place").withColumn("slice_ids", unrestricted)
+    entries = restricted.select("slice_id", *columns).union(overall.selectExpr("explode(slice_ids)", *columns))
+    return top_per_key(entries, ["slice_id", "pos_name"], scoring_order(), k, "place").select(
+        "slice_id", "pos_name", "place", "player_name", "team_name", "goals", "goals_per_appearance"
+    )
+
+
 def sliced_match_measures(
     match_fact: DataFrame, team_dim: DataFrame, stadium_dim: DataFrame, dashboard_slices: DataFrame
 ) -> DataFrame:
@@ -102,9 +141,7 @@ def sliced_match_measures(
     A null or empty list does not restrict. Slices meet the matches through equi-joins on the chosen ids, in three
     kinds: by team, by stadium alone, and unrestricted.
     """
-    slices = dashboard_slices.selectExpr(
-        "*", "coalesce(size(team_names), 0) > 0 AS by_team", "coalesce(size(stadium_names), 0) > 0 AS by_stadium"
-    )
+    slices = _with_kinds(dashboard_slices)
     teams, stadiums = _chosen(slices, team_dim, "team"), _chosen(slices, stadium_dim, "stadium")
     fixtures = pin(match_fact.groupBy("home_team_id", "away_team_id", "stadium_id").agg(*_measures()))
 
@@ -128,9 +165,15 @@ def sliced_match_measures(
     return everything.groupBy("slice_id").agg(*_sums(MATCH_MEASURES)).fillna(0)
 
 
-def _chosen(slices: DataFrame, dimension: DataFrame, kind: str) -> DataFrame:
+def _with_kinds(dashboard_slices: DataFrame) -> DataFrame:
+    return dashboard_slices.selectExpr(
+        "*", "coalesce(size(team_names), 0) > 0 AS by_team", "coalesce(size(stadium_names), 0) > 0 AS by_stadium"
+    )
+
+
+def _chosen(slices: DataFrame, dimension: DataFrame, kind: str, wanted: str | None = None) -> DataFrame:
     names = slices.selectExpr("*", f"explode(array_distinct({kind}_names)) AS {kind}_name")
-    return names.join(dimension, f"{kind}_name").selectExpr("slice_id", "by_team", "by_stadium", f"{kind}_id")
+    return names.join(dimension, f"{kind}_name").selectExpr("slice_id", "by_team", "by_stadium", wanted or f"{kind}_id")
 
 
 def _measures() -> list[Column]:

@@ -14,12 +14,12 @@ from pitchmart.sources.scratch import pin
 def best_attackers(players: DataFrame) -> DataFrame:
     """All players placed by goals and goals per appearance; of otherwise equal ones, penalty takers come lower."""
     ranked = players.selectExpr("player_name", "goals", "goals_per_appearance", "penalties", "penalties_ratio")
-    return number_rows(ranked, _scoring_order(), "place").drop("penalties", "penalties_ratio")
+    return number_rows(ranked, scoring_order(), "place").drop("penalties", "penalties_ratio")
 
 
 def best_by_position(players: DataFrame, k: int = 3) -> DataFrame:
     """The leaderboard: the ``k`` best players of each position, in the order of :func:`best_attackers`."""
-    return top_per_key(players, ["pos_name"], _scoring_order(), k, "place").selectExpr(
+    return top_per_key(players, ["pos_name"], scoring_order(), k, "place").selectExpr(
         "pos_name", "place", "player_name", "team_name", "goals", "goals_per_appearance"
     )
 
@@ -50,7 +50,7 @@ def sale_candidates(players: DataFrame, min_appearances: int = 10) -> DataFrame:
     )
 
 
-def _scoring_order() -> list[Column]:
+def scoring_order() -> list[Column]:
     """Best first; null counts as the smallest value."""
     descending, ascending = ("goals", "goals_per_appearance"), ("penalties", "penalties_ratio", "player_name")
     return [*map(F.desc, descending), *map(F.asc, ascending)]

@@ -117,6 +117,12 @@ def sliced_match_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.sliced_match_measures(star.match_fact, star.team_dim, star.stadium_dim, star.dashboard_slices)
 
 
+def sliced_player_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best players of each position for every saved choice of the dashboard's slicers."""
+    star = ArchiveStar(spark, data_dir)
+    return dashboard.sliced_player_leaderboard(star.players, star.team_dim, star.stadium_dim, star.dashboard_slices)
+
+
 def season_table_from_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season's table, also for seasons that the standings feed does not cover."""
     return form.season_table_from_results(ArchiveStar(spark, data_dir).matches)

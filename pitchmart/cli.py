@@ -14,29 +14,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pitchmart.analytics.dashboard import refresh_dashboard, slice_matches
+from pitchmart.analytics.dashboard import refresh_dashboard, slice_matches, slice_players
 from pitchmart.plans.backfill import rebuild_warehouse
 from pitchmart.plans.csv_load import load_csv_files, load_feed_files
-from pitchmart.plans.initial_load import initial_load, land_history
+from pitchmart.plans.initial_load import initial_load, keep_history, land_history
+from pitchmart.plans.landing import LoadMode
 from pitchmart.plans.maintenance import compact
 from pitchmart.plans.refresh import daily_refresh
 from pitchmart.plans.restatement import restate_scores
+from pitchmart.plans.teams import admit_teams, apply_aliases
 from pitchmart.quality.integrity import integrity_report
 from pitchmart.registry import QUERIES, REPORTS, run_report
 from pitchmart.session import get_session
 from pitchmart.sources.archive import Archive
-from pitchmart.sources.csv_files import read_stadium_list
-from pitchmart.sources.feeds import FEEDS
+from pitchmart.sources.csv_files import read_list
+from pitchmart.sources.feeds import ALIAS_COLUMNS, FEEDS
 from pitchmart.streaming.inbox import Inbox
 from pitchmart.streaming.raw_feeds import follow_csv_inbox
 from pitchmart.warehouse.catalog import publish_views
-from pitchmart.warehouse.model import ALL_TABLES
-from pitchmart.warehouse.star import StoredStar
+from pitchmart.warehouse.model import ALL_TABLES, DASHBOARD_SLICES
+from pitchmart.warehouse.star import StoredArchive, StoredStar
 from pitchmart.warehouse.store import Warehouse
 
 Arguments = argparse.Namespace
 # A result is shown in the order of whichever of these columns it has.
-DISPLAY_ORDER = ("season", "group_name", "pos_name", "place", "row_no")
+DISPLAY_ORDER = ("slice_id", "season", "group_name", "pos_name", "place", "row_no")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -51,9 +53,9 @@ def _csv_load(arguments: Arguments) -> None:
     if bool(paths) == bool(arguments.inbox):
         raise SystemExit("Give either --inbox or the path of at least one feed's file")
     if paths:
-        print(load_feed_files(_warehouse(arguments), paths, arguments.date))
+        print(load_feed_files(_warehouse(arguments), paths, arguments.date, arguments.mode))
     else:
-        print(load_csv_files(_warehouse(arguments), arguments.inbox, arguments.date))
+        print(load_csv_files(_warehouse(arguments), arguments.inbox, arguments.date, mode=arguments.mode))
 
 
 def _initial_load(arguments: Arguments) -> None:
@@ -61,10 +63,11 @@ def _initial_load(arguments: Arguments) -> None:
     warehouse = _warehouse(arguments)
     if arguments.archive:
         archive = Archive(warehouse.spark, arguments.archive)
+        keep_history(warehouse, archive)
         land_history(warehouse, archive)
         stadiums = archive.stadiums
     else:
-        stadiums = read_stadium_list(warehouse.spark, arguments.stadiums)
+        stadiums = read_list(warehouse.spark, arguments.stadiums)
     print(initial_load(warehouse, stadiums, arguments.date))
 
 
@@ -78,29 +81,45 @@ def _refresh(arguments: Arguments) -> None:
         signal.signal(signal.SIGTERM, previous)
 
 
+def _admit_teams(arguments: Arguments) -> None:
+    """Add the clubs that have appeared since the one-time load; the next refresh loads their matches and players."""
+    print(admit_teams(_warehouse(arguments), arguments.date))
+
+
+def _aliases(arguments: Arguments) -> None:
+    """Store approved team aliases for all later loads, and load the matches and players that they recover."""
+    warehouse = _warehouse(arguments)
+    print(apply_aliases(warehouse, read_list(warehouse.spark, arguments.file, ALIAS_COLUMNS), arguments.date))
+
+
 def _follow(arguments: Arguments) -> None:
     """Load and refresh whatever is new in the inbox, once or continually."""
     follow_csv_inbox(_warehouse(arguments), Inbox(arguments.inbox, arguments.every)).awaitTermination()
 
 
 def _dashboard(arguments: Arguments) -> None:
-    """Replace the dashboard's cube and publish all tables as catalog views."""
+    """Replace the dashboard's cube and publish all tables as catalog views, which later jobs keep current."""
     warehouse = _warehouse(arguments)
+    if arguments.slices:
+        warehouse.table(DASHBOARD_SLICES).replace(warehouse.spark.read.parquet(arguments.slices))
     star = StoredStar(warehouse)
     refresh_dashboard(warehouse, star.match_fact, star.team_dim, star.stadium_dim)
-    print(*_publish(warehouse), sep="\n")
+    print(*publish_views(warehouse), sep="\n")
 
 
 def _restate(arguments: Arguments) -> None:
-    """Apply the archive's score corrections to the match fact."""
+    """Give each loaded match the score of its latest report."""
     warehouse = _warehouse(arguments)
-    print(restate_scores(warehouse, Archive(warehouse.spark, arguments.archive).match_results))
+    print(restate_scores(warehouse, _archive(warehouse, arguments).match_results))
 
 
 def _rebuild(arguments: Arguments) -> None:
-    """Rebuild a warehouse from an archive as if it had been refreshed after every delivery."""
+    """Rebuild the star schema as if it had been refreshed after every delivery."""
     warehouse = _warehouse(arguments)
-    print(rebuild_warehouse(warehouse, Archive(warehouse.spark, arguments.archive)))
+    archive = _archive(warehouse, arguments)
+    if arguments.archive:
+        keep_history(warehouse, archive)
+    print(rebuild_warehouse(warehouse, archive))
 
 
 def _compact(arguments: Arguments) -> None:
@@ -131,17 +150,19 @@ def _report(arguments: Arguments) -> None:
     """Run a report on the warehouse."""
     star, options = StoredStar(_warehouse(arguments)), {}
     if arguments.team or arguments.stadium:
-        if "match_fact" not in inspect.signature(REPORTS[arguments.name]).parameters:
-            raise SystemExit(f"{arguments.name} does not read the match fact, so it cannot be sliced")
-        choice = arguments.team, arguments.stadium
-        options["match_fact"] = slice_matches(star.match_fact, star.team_dim, star.stadium_dim, *choice)
+        inputs, choice = inspect.signature(REPORTS[arguments.name]).parameters, (arguments.team, arguments.stadium)
+        for name, narrow in (("match_fact", slice_matches), ("players", slice_players)):
+            if name in inputs:
+                options[name] = narrow(getattr(star, name), star.team_dim, star.stadium_dim, *choice)
+        if not options:
+            raise SystemExit(f"{arguments.name} reads neither fact, so it cannot be sliced")
     _deliver(run_report(arguments.name, star, **options), arguments)
 
 
 def _sql(arguments: Arguments) -> None:
     """Run a SQL statement over views such as landing.standings and warehouse.match_fact."""
     warehouse = _warehouse(arguments)
-    _publish(warehouse)
+    publish_views(warehouse, keep_current=False)
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
@@ -160,10 +181,8 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(get_session(), arguments.warehouse, arguments.notify and partial(_notify, arguments.notify))
 
 
-def _publish(warehouse: Warehouse) -> list[str]:
-    # Otherwise Spark logs a stack trace per view, from looking for a stream's metadata under a path pattern.
-    warehouse.spark.conf.set("spark.sql.streaming.fileStreamSink.ignoreMetadata", "true")
-    return publish_views(warehouse)
+def _archive(warehouse: Warehouse, arguments: Arguments) -> Archive:
+    return Archive(warehouse.spark, arguments.archive) if arguments.archive else StoredArchive(warehouse)
 
 
 def _notify(command: str, subject: str, message: str) -> None:
@@ -184,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     stored.add_argument("--notify", help="a command that gets each job's outcome as input; {subject} is filled in")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD, by default today")
-    archived.add_argument("--archive", required=True, help="a folder of archived Parquet tables")
+    archived.add_argument("--archive", help="a folder of archived Parquet tables, in place of the warehouse's own lines")
     shown.add_argument("--out", help="write the whole result to this new Parquet folder instead of showing it")
     shown.add_argument("--rows", type=int, default=40, help="how many rows to show")
 
@@ -198,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_load = add("csv-load", _csv_load, stored, dated)
     csv_load.add_argument("--inbox", help="a folder laid out as load_date=DAY/feed=FEED/sender=SENDER/FILE")
+    csv_load.add_argument("--mode", choices=list(LoadMode), default=LoadMode.UPSERT, help="whether known keys are updated")
     for feed in FEEDS:
         csv_load.add_argument(f"--{feed.name.replace('_', '-')}", metavar="FILE", help=f"a {feed.name} file")
 
@@ -206,10 +226,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--archive", help="land this archive first and take its stadium list")
 
     add("refresh", _refresh, stored, dated)
+    add("admit-teams", _admit_teams, stored, dated)
+    add("aliases", _aliases, stored, dated).add_argument("file", help=f"a CSV file of {', '.join(ALIAS_COLUMNS)}")
     follow = add("follow", _follow, stored)
     follow.add_argument("--inbox", required=True, help="a folder laid out as for csv-load")
     follow.add_argument("--every", metavar="INTERVAL", help='keep running and look this often, such as "5 minutes"')
-    add("dashboard", _dashboard, stored)
+    add("dashboard", _dashboard, stored).add_argument("--slices", help="store the saved slices in this Parquet table")
     add("restate", _restate, stored, archived)
     add("rebuild", _rebuild, stored, archived)
     add("compact", _compact, stored)
@@ -218,9 +240,11 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report, stored, shown)
     report.add_argument("name", choices=REPORTS, metavar="NAME")
-    report.add_argument("--team", action="append", default=[], help="only this team's matches; may be repeated")
-    report.add_argument("--stadium", action="append", default=[], help="only matches played here; may be repeated")
+    report.add_argument("--team", action="append", default=[], help="only this team's rows; may be repeated")
+    report.add_argument("--stadium", action="append", default=[], help="only this ground's rows; may be repeated")
     add("sql", _sql, stored, shown).add_argument("statement")
-    add("query", _query, archived, shown).add_argument("name", choices=QUERIES, metavar="NAME")
+    query = add("query", _query, shown)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--archive", required=True, help="a folder of archived Parquet tables")
     add("list", _list)
     return parser

@@ -13,7 +13,7 @@ from importlib.resources import files
 
 def sql_definition(query: Callable) -> str | None:
     """One self-contained statement for what a query function returns, or None if SQL cannot state it."""
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = files(query.__module__.rpartition(".")[0] or query.__module__) / "sql" / f"{query.__name__}.sql"
     return with_shared_views(source.read_text(encoding="utf-8")) if source.is_file() else None
 
 

@@ -87,12 +87,20 @@ class VersionedDimension:
     def revise(self, dimension: DataFrame, snapshot: DataFrame, as_of: date) -> DataFrame:
         """The known members' versions after a snapshot.
 
-        One join does it all: a changed current row comes out twice, once closed and once as the next version.
+        One join does it all: a changed current row comes out twice, once closed and once as the next version. A day
+        has one version at most, so a second change on it amends that version, or withdraws it if it is a change back.
         """
         incoming = snapshot.selectExpr(self.key, f"struct({', '.join(self.tracked + self.overwritten)}) AS _new")
-        same = " AND ".join(f"curr_{name} <=> _new.{name}" for name in self.tracked)
-        changed = f"is_current AND _new IS NOT NULL AND NOT ({same})"
-        actions = F.expr(f"explode(if({changed}, array('close', 'open'), array('keep')))")
+        same, as_before = (" AND ".join(f"{side}_{it} <=> _new.{it}" for it in self.tracked) for side in ("curr", "prev"))
+        actions = F.expr(
+            f"""explode(CASE
+                WHEN _new IS NULL THEN array('keep')
+                WHEN {same} THEN array(if(valid_to = DATE '{as_of}', 'reopen', 'keep'))
+                WHEN NOT is_current THEN array('keep')
+                WHEN valid_from != DATE '{as_of}' THEN array('close', 'open')
+                WHEN version = 1 OR NOT ({as_before}) THEN array('amend')
+            END)"""
+        )
         return (
             dimension.join(incoming, self.key, "left")
             .withColumn("_action", actions)
@@ -102,10 +110,10 @@ class VersionedDimension:
                 self.key,
                 *[f"if(_new IS NULL, {name}, _new.{name}) AS {name}" for name in self.overwritten],
                 *[f"if(_action = 'open', curr_{name}, prev_{name}) AS prev_{name}" for name in self.tracked],
-                *[f"if(_action = 'open', _new.{name}, curr_{name}) AS curr_{name}" for name in self.tracked],
+                *[f"if(_action IN ('open', 'amend'), _new.{it}, curr_{it}) AS curr_{it}" for it in self.tracked],
                 f"if(_action = 'open', DATE '{as_of}', valid_from) AS valid_from",
-                f"if(_action = 'close', DATE '{as_of}', valid_to) AS valid_to",
-                "is_current AND _action != 'close' AS is_current",
+                f"CASE _action WHEN 'close' THEN DATE '{as_of}' WHEN 'reopen' THEN NULL ELSE valid_to END AS valid_to",
+                "is_current AND _action != 'close' OR _action = 'reopen' AS is_current",
             )
         )
 

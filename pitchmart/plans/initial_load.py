@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 
 from pitchmart.operators.merge import union_all
 from pitchmart.plans import steps
-from pitchmart.plans.landing import LoadMode, land
+from pitchmart.plans.landing import keep_lines, land
 from pitchmart.plans.run_log import Run, logged_run
 from pitchmart.session import together
 from pitchmart.sources.archive import Archive
-from pitchmart.sources.feeds import FEEDS, STANDINGS, Feed
+from pitchmart.sources.feeds import FEEDS, Feed
 from pitchmart.warehouse import model
 from pitchmart.warehouse.store import Warehouse
 
@@ -28,15 +28,14 @@ NAME_COLUMNS = (
 def initial_load(warehouse: Warehouse, stadiums: DataFrame, load_date: date) -> Run:
     """Fill the dimensions from the landing tables and the stadium list; the facts are left to the daily refresh.
 
-    A later call renumbers nothing. It only adds what is new, which is also how further clubs are admitted.
+    A later call renumbers nothing. It only adds what is new, such as further stadiums and their clubs.
     """
     with logged_run(warehouse, "initial_load", load_date) as run:
 
         def load_teams_and_players() -> None:
-            standings = warehouse.read(model.LANDING["standings"])
             run.count("stadium_dim", rows_added=steps.extend_stadium_dim(warehouse, stadiums))
-            run.count("team_dim", rows_added=steps.extend_team_dim(warehouse, standings))
-            snapshot, positions_added = steps.take_player_snapshot(warehouse)
+            run.count("team_dim", rows_added=steps.extend_team_dim(warehouse, steps.first_standings(warehouse)))
+            snapshot, positions_added = steps.take_player_snapshot(warehouse, model.PLAYER_DIM)
             run.count("pos_dim", rows_added=positions_added)
             run.count("player_dim", rows_added=steps.refresh_player_dim(warehouse, snapshot, load_date))
 
@@ -52,12 +51,16 @@ def initial_load(warehouse: Warehouse, stadiums: DataFrame, load_date: date) ->
 
 
 def land_history(warehouse: Warehouse, archive: Archive, feeds: tuple[Feed, ...] = FEEDS) -> None:
-    """Land an archive for the initial load. Standings keep each team's first row, which decides its id."""
-    modes = {STANDINGS.name: LoadMode.INSERT_ONLY}
-    landings = [partial(land, warehouse, feed, archive.staged(feed), modes.get(feed.name)) for feed in feeds]
+    """Land all rows of an archive."""
+    landings = [partial(land, warehouse, feed, archive.staged(feed), order_by=archive.newness) for feed in feeds]
     together(warehouse.spark, *landings)
 
 
+def keep_history(warehouse: Warehouse, archive: Archive) -> None:
+    """Copy an archive's lines into the warehouse's own, so that it can be restated and rebuilt without the folder."""
+    together(warehouse.spark, *[partial(keep_lines, warehouse, feed, archive.staged(feed)) for feed in FEEDS])
+
+
 def load_teams(warehouse: Warehouse, archive: Archive) -> None:
     """Load just the stadium and team dimensions, which every other load looks names up in, from an archive."""
     steps.extend_stadium_dim(warehouse, archive.stadiums)

@@ -7,11 +7,11 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from pitchmart.operators.merge import narrow_to_batch, on_dates, rows_per_day, unseen
+from pitchmart.operators.merge import in_partitions, narrow_to_batch, on_dates, rows_per_day, unseen
 from pitchmart.operators.picks import first_per_key, last_per_key
-from pitchmart.sources.feeds import MATCH_RESULTS, Feed
-from pitchmart.sources.tables import Table
-from pitchmart.warehouse.model import LANDING
+from pitchmart.sources.feeds import ORIGIN_COLUMNS, Feed
+from pitchmart.sources.tables import Slots, Table, slots_sql
+from pitchmart.warehouse.model import ARCHIVE, LANDING
 from pitchmart.warehouse.store import Warehouse
 
 
@@ -26,20 +26,48 @@ def land(
     warehouse: Warehouse,
     feed: Feed,
     batch: DataFrame,
-    mode: LoadMode | None = None,
+    mode: LoadMode = LoadMode.UPSERT,
     order_by: Sequence[str] = ("line_id",),
 ) -> int:
     """Apply staged rows to a feed's landing table and return the number of new keys.
 
-    By default a feed is upserted if it has values outside its key. ``order_by`` says which of two rows is newer, so an
-    old row that comes late or again never replaces a newer one.
+    ``order_by`` says which of two rows is newer, so an old row that comes late or again never replaces a newer one.
+    A feed without values outside its key has nothing to update, and keeps the first line of each key.
     """
     table = warehouse.table(LANDING[feed.name])
-    derived = ["year(match_date) AS match_year"] if feed is MATCH_RESULTS else []
+    # The further columns of the landing tables: their value in a new row, and how they carry over in an update.
+    carried = {
+        "first_load_date": ("load_date", "min(first_load_date)"),
+        "first_pos": ("pos", "min_by(first_pos, first_line_id)"),
+        "first_line_id": ("line_id", "min(first_line_id)"),
+        "landed_in": (table.version().number + 1, f"max_by(landed_in, struct({', '.join(order_by)}, -landed_in))"),
+        "match_year": ("year(match_date)", None),
+    }
+    further = [name for name in table.spec.columns if name in carried]
     batch = batch.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in feed.columns.items()])
-    batch = batch.selectExpr("*", "load_date AS first_load_date", *derived)
-    upserts = LoadMode(mode) is LoadMode.UPSERT if mode else bool(feed.values)
-    return (_upsert if upserts else _insert)(table, batch, feed.key, order_by)
+    batch = batch.selectExpr("*", *[f"{carried[name][0]} AS {name}" for name in further])
+    if not feed.values:
+        return _insert(table, batch, feed.key, ["line_id"])
+    if LoadMode(mode) is LoadMode.INSERT_ONLY:
+        return _insert(table, batch, feed.key, order_by)
+    return _upsert(table, batch, feed.key, order_by, {name: carried[name][1] for name in further})
+
+
+def keep_lines(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> int:
+    """Add staged rows to the warehouse's archive, each line once, and return how many were new.
+
+    Landing forgets repeats and older values; restating and rebuilding need them. A line from a file gets a new id
+    whenever it is loaded, so it is known by its origin and content. Any other line is known by its id.
+    """
+    table = warehouse.table(ARCHIVE[feed.name])
+    identity = [name for name in table.spec.columns if name != "line_id"]
+    if "sender" not in batch.columns:
+        batch = batch.select(*feed.columns).distinct().selectExpr("*", *[f"NULL AS {name}" for name in ORIGIN_COLUMNS])
+        identity = ["line_id"]
+    days, last_day = rows_per_day(batch, "load_date"), table.version().notes.get("last_day", "")
+    if known_days := [day for day in days if day <= last_day]:
+        batch = unseen(batch, in_partitions(table.read(), "load_date", known_days), identity)
+    return table.append(batch, last_day=max([last_day, *days]))
 
 
 def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> int:
@@ -49,13 +77,22 @@ def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequen
         days = rows_per_day(batch, "match_date")
         stored = on_dates(stored, "match_date", partition_by, days)
         stored, _ = narrow_to_batch(stored, batch, key, version.rows, sum(days.values()))
+    elif version.rows:
+        batch_rows, slots = _measure(table, batch)
+        stored, _ = narrow_to_batch(table.read(version, slots=slots), batch, key, version.rows, batch_rows)
     return table.append(unseen(first_per_key(batch, key, order_by), stored, key))
 
 
-def _upsert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> int:
-    version = table.version()
-    contested = untouched = table.read(version)
-    if version.rows:
-        contested, untouched = narrow_to_batch(contested, batch, key, version.rows, batch.count())
-    newest = last_per_key(contested.union(batch), key, order_by, first_load_date="min(first_load_date)")
-    return table.replace(untouched.unionByName(newest))
+def _upsert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str], carry: dict[str, str]) -> int:
+    stored_rows = table.version().rows
+    batch_rows, slots = _measure(table, batch) if stored_rows else (1, None)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        contested, untouched = narrow_to_batch(stored, batch, key, stored_rows, batch_rows)
+        return untouched.unionByName(last_per_key(contested.unionByName(batch), key, order_by, **carry))
+
+    return table.rewrite(slots, merge) if batch_rows else 0
+
+
+def _measure(table: Table, batch: DataFrame) -> tuple[int, Slots]:
+    return tuple(batch.selectExpr("count(1)", slots_sql(table.spec.bucket_by) if table.spec.bucket_by else "NULL").first())

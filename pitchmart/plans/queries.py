@@ -14,29 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchmart.operators.merge import union_all
-from pitchmart.plans import backfill, csv_load, migration, restatement, steps
+from pitchmart.plans import backfill, csv_load, migration, restatement, steps, teams
 from pitchmart.plans.chain import build_and_report
 from pitchmart.plans.initial_load import initial_load, land_history, load_teams
-from pitchmart.plans.landing import LoadMode, land
-from pitchmart.plans.refresh import RunStopped, daily_refresh
+from pitchmart.plans.landing import LoadMode, keep_lines, land
+from pitchmart.plans.refresh import RunStopped, daily_refresh, refresh_matches
 from pitchmart.plans.run_log import logged_run, run_counts
 from pitchmart.session import together
 from pitchmart.sources import csv_files, csv_lines, replay
 from pitchmart.sources.archive import Archive
-from pitchmart.sources.feeds import FILE_KEY, MATCH_RESULTS, PLAYER_STATS, STANDINGS, Feed
+from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS, STANDINGS, Feed
 from pitchmart.sources.scratch import scratch_folder
-from pitchmart.warehouse import dimensions, model, players
+from pitchmart.warehouse import dimensions, matches, model, players
 from pitchmart.warehouse.star import ArchiveStar, StoredStar
 from pitchmart.warehouse.store import Warehouse
 
 # The quarter ends at which the trial loads refresh the warehouse.
 RUN_DATES = (date(2025, 10, 31), date(2026, 1, 31), date(2026, 4, 30))
+# The trial of admissions makes its one-time load after the first league tables.
+ADMISSION_DATES = (date(2025, 9, 30), *RUN_DATES[1:])
 
 
 def daily_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting files day by day on top of the landed history, and report each day's outcome per feed."""
     archive, warehouse, inbox = Archive(spark, data_dir), Warehouse.scratch(spark), scratch_folder(spark, "inbox")
-    together(spark, lambda: land_history(warehouse, archive), lambda: csv_files.write_files(archive.feed_lines, inbox))
+    deliver = partial(csv_files.write_bundles, archive.feed_lines, inbox)
+    together(spark, deliver, lambda: land_history(warehouse, archive))
     for day in csv_files.waiting_days(spark, inbox):
         csv_load.load_csv_files(warehouse, inbox, day)
 
@@ -48,16 +51,16 @@ def daily_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every waiting line that cannot be read, and say why."""
     warehouse = Warehouse.scratch(spark)
-    csv_load.quarantine_bad_lines(warehouse, Archive(spark, data_dir).feed_lines)
-    quarantined = warehouse.read(model.QUARANTINED_LINES)
-    return quarantined.selectExpr("line_id", *FILE_KEY, "line_no", "field_count", "reason", "column_name")
+    csv_load.quarantine_bad_lines(warehouse, csv_lines.judge_lines(Archive(spark, data_dir).feed_lines))
+    return warehouse.read(model.QUARANTINED_LINES).drop("file_name", "line_text")
 
 
 def file_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record for each waiting file whether it loads, and if not, where it breaks."""
     warehouse = Warehouse.scratch(spark)
-    csv_load.record_file_outcomes(warehouse, csv_lines.file_outcomes(Archive(spark, data_dir).feed_lines))
-    return warehouse.read(model.FILE_OUTCOMES)
+    judged = csv_lines.judge_lines(Archive(spark, data_dir).feed_lines)
+    csv_load.record_file_outcomes(warehouse, csv_lines.file_outcomes(judged))
+    return warehouse.read(model.FILE_OUTCOMES).drop("file_name")
 
 
 def retype_imported_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,7 @@ def land_player_stats_insert_only(spark: SparkSession, data_dir: str) -> DataFra
 
 def land_player_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player landing table with updates: each key's newest totals, and when the key first came."""
-    return _landed(spark, data_dir, PLAYER_STATS, LoadMode.UPSERT)
+    return _landed(spark, data_dir, PLAYER_STATS, LoadMode.UPSERT).drop("landed_in")
 
 
 def land_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +141,85 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), members)
 
 
+def warehouse_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a warehouse from the waiting files alone, once in each landing mode, and list its players."""
+    archive, inbox = Archive(spark, data_dir), scratch_folder(spark, "inbox")
+    csv_files.write_bundles(archive.feed_lines, inbox)
+    days = csv_files.waiting_days(spark, inbox)
+
+    def set_up(mode: LoadMode) -> DataFrame:
+        warehouse, last_day = Warehouse.scratch(spark), max(days, default=date.today())
+        for day in days:
+            csv_load.load_csv_files(warehouse, inbox, day, mode=mode)
+        initial_load(warehouse, archive.stadiums, last_day)
+        daily_refresh(warehouse, last_day)
+        named = warehouse.read(model.PLAYER_FACT).join(warehouse.read(model.PLAYER_DIM), "player_id")
+        return named.join(warehouse.read(model.POS_DIM), "pos_id").selectExpr(
+            f"'{mode}' AS load_mode", "player_name", "player_id", "team_id", "pos_name", "appearances", "goals"
+        )
+
+    return union_all(together(spark, *[partial(set_up, mode) for mode in LoadMode]))
+
+
+def team_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit late clubs in two runs after the one-time load, and count each team's matches and those that had waited."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    team_dim, admitted, seen_through = warehouse.table(model.TEAM_DIM), [], "NULL"
+    teams.store_aliases(warehouse, archive.team_aliases)
+    results = dict(replay.by_run_date(archive.match_results, ADMISSION_DATES))
+    for run_no, (run_date, standings) in enumerate(replay.by_run_date(archive.standings, ADMISSION_DATES), 1):
+        stores = [partial(store, warehouse, STANDINGS, standings) for store in (land, keep_lines)]
+        together(spark, *stores, partial(land, warehouse, MATCH_RESULTS, results[run_date]))
+        before = team_dim.version().number
+        if run_no == 1:
+            initial_load(warehouse, archive.stadiums, run_date)
+        else:
+            teams.admit_teams(warehouse, run_date)
+        refresh_matches(warehouse, run_date)
+        admitted.append(team_dim.read(since=before).selectExpr("*", f"{run_no} AS run_no", f"date({seen_through}) seen"))
+        seen_through = f"'{run_date}'"
+
+    reports = matches.loadable_results(warehouse.read(model.LANDING[MATCH_RESULTS.name]), team_dim.read())
+    first_seen = reports.groupBy(*matches.MATCH_KEY).agg(F.expr("min(load_date) AS first_seen"))
+    played = (
+        matches.fact_sides(warehouse.read(model.MATCH_FACT).join(first_seen, matches.MATCH_KEY))
+        .groupBy("team_id", "first_seen")
+        .agg(*map(F.expr, ["count_if(at_home) home", "count_if(NOT at_home) away", "count_if(opponent = team_id) own"]))
+    )
+    return (
+        union_all(admitted)
+        .join(played, "team_id", "left")
+        .groupBy("team_id", "team_name", "stadium_id", "run_no")
+        .agg(
+            F.expr("sum(home) AS home_matches"),
+            F.expr("sum(away) AS away_matches"),
+            F.expr("sum(home + away - own div 2) FILTER (WHERE first_seen <= seen) AS waiting_matches"),
+        )
+        .fillna(0, ["home_matches", "away_matches", "waiting_matches"])
+    )
+
+
+def team_alias_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, apply the approved aliases, and count each team's matches and players with those recovered."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    history = partial(land_history, warehouse, archive, (MATCH_RESULTS, PLAYER_STATS))
+    together(spark, history, partial(load_teams, warehouse, archive))
+    daily_refresh(warehouse, RUN_DATES[-1])
+    last_match, last_player = (warehouse.table(it).version().highest for it in (model.MATCH_FACT, model.PLAYER_DIM))
+    teams.apply_aliases(warehouse, archive.team_aliases, RUN_DATES[-1])
+
+    hosted = warehouse.read(model.MATCH_FACT).groupBy(F.expr("home_team_id AS team_id")).agg(
+        F.expr("count(1) AS home_matches"),
+        F.expr("sum(home_goals) AS home_goals"),
+        F.expr(f"count_if(match_id > {last_match}) AS added_home_matches"),
+    )
+    squads = warehouse.read(model.PLAYER_FACT).groupBy("team_id").agg(
+        F.expr("count(1) AS players"), F.expr(f"count_if(player_id > {last_player}) AS added_players")
+    )
+    counted = warehouse.read(model.TEAM_DIM).join(hosted, "team_id", "left").join(squads, "team_id", "left").fillna(0)
+    return counted.select("team_name", "home_matches", "home_goals", "players", "added_home_matches", "added_players")
+
+
 def player_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the last run: who is new since the run before it, and who changed team, position or both."""
     star = ArchiveStar(spark, data_dir)
@@ -208,7 +290,7 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain, from the archive and the waiting match files to each team's goals."""
     archive, inbox = Archive(spark, data_dir), scratch_folder(spark, "inbox")
-    csv_files.write_files(archive.feed_lines.where(f"feed = '{MATCH_RESULTS.name}'"), inbox)
+    csv_files.write_bundles(archive.feed_lines.where(f"feed = '{MATCH_RESULTS.name}'"), inbox)
     return build_and_report(Warehouse.scratch(spark), archive, inbox, date.today())
 
 
@@ -268,10 +350,10 @@ def _landed_runs(warehouse: Warehouse, archive: Archive, *feeds: Feed, with_team
 def _refreshed_players(spark: SparkSession, data_dir: str, with_fact: bool = False) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     for run_date in _landed_runs(warehouse, Archive(spark, data_dir), PLAYER_STATS):
-        snapshot, _ = steps.take_player_snapshot(warehouse)
+        snapshot, _ = steps.take_player_snapshot(warehouse, model.PLAYER_FACT if with_fact else model.PLAYER_DIM)
         steps.refresh_player_dim(warehouse, snapshot, run_date)
         if with_fact:
-            steps.merge_player_fact(warehouse, snapshot)
+            steps.merge_player_fact(warehouse, snapshot, run_date)
     return warehouse
 
 

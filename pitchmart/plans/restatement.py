@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame
 from pitchmart.functions.football import outcome
 from pitchmart.operators.merge import in_partitions, unseen, update_matched
 from pitchmart.plans.run_log import Run, logged_run
+from pitchmart.plans.steps import known_names
 from pitchmart.sources.scratch import pin_measured
-from pitchmart.warehouse.matches import loadable_results, score_corrections
-from pitchmart.warehouse.model import MATCH_FACT, SCORE_RESTATEMENTS, TEAM_DIM
+from pitchmart.warehouse.matches import NAMED_MATCH_KEY, loadable_results, score_corrections, with_team_names
+from pitchmart.warehouse.model import ARCHIVE, MATCH_FACT, SCORE_RESTATEMENTS, TEAM_DIM
 from pitchmart.warehouse.store import Warehouse
 
 
-def restate_scores(warehouse: Warehouse, results: DataFrame) -> Run:
+def restate_scores(warehouse: Warehouse, results: DataFrame | None = None) -> Run:
     """Give each loaded match the score of its latest report. Ids stay, and only years with a change are rewritten.
 
-    ``results`` must be the staged rows: landing keeps a score only once, so it cannot show a correction taken back.
+    ``results`` are staged rows, by default those in the warehouse's archive. Landing would not do: it keeps a score only
+    once, so it cannot show a correction taken back.
     """
+    results = warehouse.read(ARCHIVE["match_results"]) if results is None else results
     fact, trail = warehouse.table(MATCH_FACT), warehouse.table(SCORE_RESTATEMENTS)
     with logged_run(warehouse, "restate_scores") as run:
         loaded = fact.read()
         corrections, seen = pin_measured(
-            score_corrections(loadable_results(results, warehouse.read(TEAM_DIM)), loaded),
+            score_corrections(loadable_results(results, known_names(warehouse)), loaded),
             matches="count(1)",
             years="collect_set(match_year)",
         )
@@ -39,9 +42,7 @@ def restate_scores(warehouse: Warehouse, results: DataFrame) -> Run:
 
 def restated_matches(warehouse: Warehouse) -> DataFrame:
     """Every restatement so far, with team names and whether it changed who won."""
-    restated, teams = warehouse.read(SCORE_RESTATEMENTS), warehouse.read(TEAM_DIM)
-    for role in ("home_team", "away_team"):
-        restated = restated.join(teams.selectExpr(f"team_id AS {role}_id", f"team_name AS {role}"), f"{role}_id")
+    restated = with_team_names(warehouse.read(SCORE_RESTATEMENTS), warehouse.read(TEAM_DIM))
     old, new = ("old_home_goals", "old_away_goals"), ("new_home_goals", "new_away_goals")
-    named = restated.selectExpr("date_id AS match_date", "home_team", "away_team", *old, *new, "corrected_on")
+    named = restated.selectExpr(*NAMED_MATCH_KEY, *old, *new, "corrected_on")
     return named.withColumn("outcome_changed", outcome(*old) != outcome(*new))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from pitchmart.sources.csv_lines import ERROR_PREFIX
 from pitchmart.sources.scratch import short_lived_pins
+from pitchmart.warehouse.catalog import refresh_views
 from pitchmart.warehouse.model import RUN_LOG
 from pitchmart.warehouse.store import Warehouse
 
@@ -42,7 +43,10 @@ class Run:
 
 @contextmanager
 def logged_run(warehouse: Warehouse, job: str, run_date: date | None = None) -> Iterator[Run]:
-    """Record and announce the outcome of the enclosed work. An error is recorded and then raised again."""
+    """Record and announce the outcome of the enclosed work. An error is recorded and then raised again.
+
+    After a success, the warehouse's published views move on to what was written.
+    """
     run, started = Run(job, run_date or date.today()), time.monotonic()
     try:
         with short_lived_pins(warehouse.spark):
@@ -54,6 +58,7 @@ def logged_run(warehouse: Warehouse, job: str, run_date: date | None = None) ->
             log.exception("The failure of %s could not be recorded", job)
         raise
     _record(warehouse, run, started, "succeeded", " ".join([f"{job} completed successfully.", *run.warnings]))
+    refresh_views(warehouse)
 
 
 def run_counts(warehouse: Warehouse, job: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from pitchmart.operators.merge import narrow_to_batch, on_dates, rows_per_day, upsert
 from pitchmart.session import together
-from pitchmart.sources.scratch import pin
+from pitchmart.sources.scratch import pin, pin_measured
+from pitchmart.sources.tables import SLOTS, Slots, TableSpec, slots_sql
 from pitchmart.warehouse import dimensions, matches, players
 from pitchmart.warehouse.model import (
     DATE_DIM,
@@ -19,6 +20,7 @@ from pitchmart.warehouse.model import (
     PLAYER_FACT,
     POS_DIM,
     STADIUM_DIM,
+    TEAM_ALIASES,
     TEAM_DIM,
 )
 from pitchmart.warehouse.store import Warehouse
@@ -29,9 +31,28 @@ def bookmark_for(warehouse: Warehouse, feed_name: str) -> dict[str, int]:
     return {
         "landing_version": warehouse.table(LANDING[feed_name]).version().number,
         "teams": warehouse.table(TEAM_DIM).version().rows,
+        "aliases": warehouse.table(TEAM_ALIASES).version().rows,
     }
 
 
+def landing_seen(warehouse: Warehouse, reader: TableSpec, bookmark: dict[str, int]) -> int:
+    """The landing version that a table has caught up with; 0 once names were added that it had rejected."""
+    done = warehouse.table(reader).version().notes
+    same_names = all(done.get(name, 0) == bookmark[name] for name in ("teams", "aliases"))
+    return done.get("landing_version", 0) if same_names else 0
+
+
+def known_names(warehouse: Warehouse) -> DataFrame:
+    """What the loads look teams up in: the team dimension and any approved aliases."""
+    teams, aliases = warehouse.read(TEAM_DIM), warehouse.table(TEAM_ALIASES)
+    return pin(dimensions.team_lookup(teams, aliases.read())) if aliases.version().rows else teams
+
+
+def first_standings(warehouse: Warehouse) -> DataFrame:
+    """Each landed team with the position and line of its first row, however often it was updated since."""
+    return warehouse.read(LANDING["standings"]).selectExpr("team", "first_pos AS pos", "first_line_id AS line_id")
+
+
 def extend_stadium_dim(warehouse: Warehouse, stadiums: DataFrame) -> int:
     """Add the stadiums whose id is new."""
     table = warehouse.table(STADIUM_DIM)
@@ -59,15 +80,34 @@ def extend_pos_dim(warehouse: Warehouse, landed_players: DataFrame) -> int:
     return table.append(dimensions.new_positions(landed_players, table.read(version), version.highest))
 
 
-def take_player_snapshot(warehouse: Warehouse) -> tuple[DataFrame, int]:
-    """The qualifying landed players with team and position ids, and the number of positions added for them."""
-    landed = warehouse.read(LANDING["player_stats"])
-    snapshot, positions_added = together(
+@dataclass
+class PlayerSnapshot:
+    """Qualifying players with team and position ids, the slots of their names, and the bookmark to store with them."""
+
+    rows: DataFrame
+    slots: Slots
+    bookmark: dict[str, int]
+
+
+def take_player_snapshot(warehouse: Warehouse, reader: TableSpec = PLAYER_FACT) -> tuple[PlayerSnapshot, int]:
+    """The players with a row landed since the bookmark of ``reader``, and the number of positions added for them."""
+    landing, bookmark = warehouse.table(LANDING["player_stats"]), bookmark_for(warehouse, "player_stats")
+    version = landing.version(bookmark["landing_version"])
+    if since := landing_seen(warehouse, reader, bookmark):
+        changed = landing.read(version, since).where(f"landed_in > {since}")
+        buckets = landing.read(version, slots=landing.slots_written(version, since))
+        landed = buckets.join(changed.select("player").distinct(), "player", "left_semi")
+    else:
+        changed = landed = landing.read(version)
+    (snapshot, seen), positions_added = together(
         warehouse.spark,
-        lambda: pin(players.qualifying(players.profiles(landed), warehouse.read(TEAM_DIM))),
-        lambda: extend_pos_dim(warehouse, landed),
+        lambda: pin_measured(
+            players.qualifying(players.profiles(landed), known_names(warehouse)), slots=slots_sql("player_name")
+        ),
+        lambda: extend_pos_dim(warehouse, changed),
     )
-    return snapshot.join(warehouse.read(POS_DIM), "pos_name"), positions_added
+    slots = seen["slots"] if len(seen["slots"]) < SLOTS // 2 else None
+    return PlayerSnapshot(snapshot.join(warehouse.read(POS_DIM), "pos_name"), slots, bookmark), positions_added
 
 
 def history_reaches(warehouse: Warehouse) -> date:
@@ -82,20 +122,37 @@ def check_run_date(warehouse: Warehouse, run_date: date) -> None:
         raise ValueError(f"The player history already reaches {reached}, which is after {run_date}")
 
 
-def refresh_player_dim(warehouse: Warehouse, snapshot: DataFrame, run_date: date) -> int:
+def refresh_player_dim(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date: date) -> int:
     """Add newcomers, version team and position changes, and overwrite jersey numbers."""
     check_run_date(warehouse, run_date)
     table = warehouse.table(PLAYER_DIM)
+
+    def apply(stored: DataFrame) -> DataFrame:
+        return players.PLAYER_HISTORY.apply(stored, snapshot.rows, run_date, table.version().highest)
+
+    return table.rewrite(snapshot.slots, apply, as_of=run_date.isoformat(), **snapshot.bookmark)
+
+
+def merge_player_fact(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date: date) -> int:
+    """Replace or insert each player's totals under their current team and position; earlier rows stay.
+
+    A second merge on one day starts from its players' rows of that morning, so half a delivery leaves no trace.
+    """
+    table, slots = warehouse.table(PLAYER_FACT), None
     version = table.version()
-    refreshed = players.PLAYER_HISTORY.apply(table.read(version), snapshot, run_date, version.highest)
-    return table.replace(refreshed, as_of=run_date.isoformat())
+    morning = version.notes["morning"] if version.notes.get("as_of") == run_date.isoformat() else version.number
+    fresh = players.player_fact_rows(snapshot.rows, warehouse.table(PLAYER_DIM).read(slots=snapshot.slots))
+    if snapshot.slots is not None:
+        fresh, seen = pin_measured(fresh, slots=slots_sql("player_id"))
+        slots = seen["slots"]
 
+    def merge(stored: DataFrame) -> DataFrame:
+        if morning != version.number:
+            earlier = table.read(table.version(morning), slots=slots).join(fresh, "player_id", "left_semi")
+            stored = stored.join(fresh, "player_id", "left_anti").unionByName(earlier)
+        return upsert(stored, fresh, PLAYER_FACT.key)
 
-def merge_player_fact(warehouse: Warehouse, snapshot: DataFrame, **bookmark: int) -> int:
-    """Replace or insert each player's totals under their current team and position; earlier rows stay."""
-    table = warehouse.table(PLAYER_FACT)
-    fresh = players.player_fact_rows(snapshot, warehouse.read(PLAYER_DIM))
-    return table.replace(upsert(table.read(), fresh, PLAYER_FACT.key), **bookmark)
+    return table.rewrite(slots, merge, as_of=run_date.isoformat(), morning=morning, **snapshot.bookmark)
 
 
 @dataclass
@@ -109,7 +166,7 @@ class MatchDelta:
 
 def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelta, int]:
     """The matches among some result rows that the fact lacks, and the number of dates added for them."""
-    table, teams = warehouse.table(MATCH_FACT), warehouse.read(TEAM_DIM)
+    table, teams = warehouse.table(MATCH_FACT), known_names(warehouse)
     version = table.version()
 
     def find_new() -> DataFrame:
@@ -132,11 +189,11 @@ def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelt
 def prepare_landed_matches(warehouse: Warehouse) -> tuple[MatchDelta, int]:
     """:func:`prepare_matches` for the rows landed since the fact's bookmark, so a run costs what the day brought.
 
-    All of landing is read again only after teams were added, since their matches were rejected until then.
+    All of landing is read again only after names were added, since their matches were rejected until then.
     """
     landing = warehouse.table(LANDING["match_results"])
-    bookmark, done = bookmark_for(warehouse, "match_results"), warehouse.table(MATCH_FACT).version().notes
-    since = done["landing_version"] if done.get("teams") == bookmark["teams"] else 0
+    bookmark = bookmark_for(warehouse, "match_results")
+    since = landing_seen(warehouse, MATCH_FACT, bookmark)
     delta, dates_added = prepare_matches(warehouse, landing.read(landing.version(bookmark["landing_version"]), since))
     delta.bookmark = bookmark
     return delta, dates_added

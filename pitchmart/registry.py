@@ -44,6 +44,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         squads.squad_scoring_and_cards,
         dashboard.dashboard_cube,
         dashboard.goals_calendar_rollup,
+        dashboard.sliced_match_measures,
+        dashboard.sliced_player_leaderboard,
         form.season_table_from_results,
         form.team_form_progression,
         form.result_streaks,

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise Spark logs a stack trace per view, from looking for a stream's metadata under a path pattern.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -15,8 +15,11 @@ class Archive:
     """Reads ``<folder>/<table>.parquet`` with declared schemas.
 
     In the three feed tables ``line_id`` and ``load_date`` are never null, and rows with equal ``line_id`` are copies.
+    ``newness`` names the columns that say which of two reports of the same totals is newer.
     """
 
+    newness: tuple[str, ...] = ("line_id",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -55,5 +58,10 @@ class Archive:
         """Saved choices of the dashboard's team and stadium slicers."""
         return self._read("dashboard_slices", feeds.SLICE_COLUMNS)
 
+    @cached_property
+    def team_aliases(self) -> DataFrame:
+        """The approved other spellings of team names; of several approvals for one spelling, the last counts."""
+        return self._read("team_aliases", feeds.ALIAS_COLUMNS)
+
     def _read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(feeds.ddl(columns)).parquet(f"{self.folder}/{table}.parquet")

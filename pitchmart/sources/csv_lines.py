@@ -10,25 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.conversion import converted, misfit_sql
-from pitchmart.operators.merge import union_all
-from pitchmart.sources.feeds import FEEDS, FILE_KEY, LINE_COLUMNS, Feed
+from pitchmart.sources.feeds import FEEDS, FILE_KEY, Feed
 
-IS_DATA_LINE = "(line_no != 1 AND line_text NOT IN ('', chr(13)))"
+IS_BLANK = "line_text IN ('', chr(13))"
+KNOWN_FEED = f"feed IN ({', '.join(repr(feed.name) for feed in FEEDS)})"
+FINDINGS = ("blank", "field_count", "column_name", "reason")
 ERROR_PREFIX = "Error occurred: "
 
 
-def split_fields(lines: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's lines with their ``field_count`` and one text column per field."""
-    text = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
-    # A generator keeps the optimizer from copying the split into every filter on a field.
-    split = lines.where(f"feed = '{feed.name}'").selectExpr("*", f"explode(array(split({text}, ',', -1))) AS fields")
-    texts = [f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(feed.fields)]
-    return split.selectExpr(*LINE_COLUMNS, "size(fields) AS field_count", *texts)
-
-
-def text_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+def text_rows(lines: DataFrame, feed: Feed, *kept: str) -> DataFrame:
     """The data lines that have their feed's number of fields, as staged rows whose fields are still text."""
-    return split_fields(lines, feed).where(f"{IS_DATA_LINE} AND field_count = {len(feed.fields)}").select(*feed.columns)
+    split = _with_fields(lines.where(f"feed = '{feed.name}' AND line_no != 1 AND NOT {IS_BLANK}"))
+    texts = [f"{_field(place)} AS {name}" for place, name in enumerate(feed.fields)]
+    return split.where(f"size(fields) = {len(feed.fields)}").selectExpr("line_id", "load_date", *texts, *kept)
 
 
 def retype(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -38,26 +32,40 @@ def retype(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The good lines of a feed as staged rows. Bad lines are left out and do not affect their neighbours."""
-    return retype(text_rows(lines, feed).where(f"{_leftmost_misfit(feed)} IS NULL"), feed)
+    misfits = [misfit_sql(name, data_type) for name, data_type in feed.fields.items() if data_type != "string"]
+    return retype(text_rows(lines, feed).where(f"NOT ({' OR '.join(misfits)})"), feed)
+
+
+def diagnose(lines: DataFrame) -> DataFrame:
+    """Add the ``FINDINGS`` to lines of any feeds in one pass: ``reason`` says why one could not be a data line."""
+
+    def leftmost_misfit(feed: Feed) -> str:
+        typed = [(place, name, kind) for place, (name, kind) in enumerate(feed.fields.items()) if kind != "string"]
+        return " ".join(f"WHEN {misfit_sql(_field(place), kind)} THEN '{name}'" for place, name, kind in typed)
+
+    complete = "size(fields) = CASE feed " + " ".join(f"WHEN '{it.name}' THEN {len(it.fields)}" for it in FEEDS) + " END"
+    misfit = "CASE feed " + " ".join(f"WHEN '{it.name}' THEN CASE {leftmost_misfit(it)} END" for it in FEEDS) + " END"
+    checked = _with_fields(lines).selectExpr("*", f"{IS_BLANK} AS blank", f"if({complete}, {misfit}, NULL) column_name")
+    reason = f"CASE WHEN NOT (blank OR {complete}) THEN 'field_count' WHEN column_name IS NOT NULL THEN 'bad_value' END"
+    return checked.selectExpr(*lines.columns, "blank", "size(fields) AS field_count", "column_name", f"{reason} reason")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the known feeds with ``field_count`` and, for bad data lines, ``reason`` and ``column_name``."""
-    return union_all([_judge_feed(lines, feed) for feed in FEEDS])
+    """The archived lines of the known feeds, diagnosed."""
+    return diagnose(lines.where(KNOWN_FEED).selectExpr("*", "'' AS file_name"))
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be read, with their text unchanged and the reason."""
-    return judge_lines(lines).where("reason IS NOT NULL")
+def bad_lines(judged: DataFrame) -> DataFrame:
+    """The diagnosed lines that cannot be read, with their text unchanged and the reason."""
+    return judged.where("reason IS NOT NULL AND line_no != 1")
 
 
-def file_outcomes(lines: DataFrame) -> DataFrame:
-    """One row per file: whether it loads, and if not, where it first breaks."""
+def file_outcomes(judged: DataFrame) -> DataFrame:
+    """From diagnosed lines, one row per file: whether it loads, and if not, where it first breaks."""
     fault = "if(reason = 'field_count', concat('has ', field_count, ' fields'), concat('has a bad ', column_name))"
     counted = (
-        judge_lines(lines)
-        .groupBy(*FILE_KEY, F.expr(f"{fault} AS fault"))
-        .agg(F.expr(f"count_if({IS_DATA_LINE}) AS lines"), F.expr("min(line_no) AS line_no"))
+        judged.groupBy(*FILE_KEY, F.expr(f"if(line_no = 1, NULL, {fault}) AS fault"))
+        .agg(F.expr("count_if(line_no != 1 AND NOT blank) AS lines"), F.expr("min(line_no) AS line_no"))
         .groupBy(*FILE_KEY)
         .agg(
             F.expr("sum(lines) AS data_lines"),
@@ -76,20 +84,11 @@ def file_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judge_feed(lines: DataFrame, feed: Feed) -> DataFrame:
-    complete = f"field_count = {len(feed.fields)}"
-    judged = split_fields(lines, feed).selectExpr(
-        *LINE_COLUMNS,
-        "field_count",
-        f"CASE WHEN {IS_DATA_LINE} AND {complete} THEN {_leftmost_misfit(feed)} END AS column_name",
-    )
-    return judged.selectExpr(
-        "*",
-        f"CASE WHEN {IS_DATA_LINE} AND NOT {complete} THEN 'field_count' "
-        "WHEN column_name IS NOT NULL THEN 'bad_value' END AS reason",
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    text = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+    # A generator keeps the optimizer from copying the split into every filter on a field.
+    return lines.selectExpr("*", f"explode(array(split({text}, ',', -1))) AS fields")
 
 
-def _leftmost_misfit(feed: Feed) -> str:
-    typed = [(name, data_type) for name, data_type in feed.fields.items() if data_type != "string"]
-    return "CASE " + " ".join(f"WHEN {misfit_sql(name, data_type)} THEN '{name}'" for name, data_type in typed) + " END"
+def _field(place: int) -> str:
+    return f"nullif(get(fields, {place}), '')"

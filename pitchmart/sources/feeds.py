@@ -61,8 +61,10 @@ STANDINGS = Feed(
 
 FEEDS = (MATCH_RESULTS, PLAYER_STATS, STANDINGS)
 
-# A delivered file is identified by these columns of its lines.
-FILE_KEY = ("load_date", "feed", "sender")
+# A delivered file is identified by these columns of its lines. Archived lines have an empty file name.
+FILE_KEY = ("load_date", "feed", "sender", "file_name")
+# Where in the day's files of its feed a staged row stood.
+ORIGIN_COLUMNS = {"sender": "string", "file_name": "string", "line_no": "int"}
 LINE_COLUMNS = {
     "line_id": "bigint",
     "load_date": "date",
@@ -73,3 +75,4 @@ LINE_COLUMNS = {
 }
 STADIUM_COLUMNS = {"stadium_id": "bigint", "stadium_name": "string"}
 SLICE_COLUMNS = {"slice_id": "bigint", "team_names": "array<string>", "stadium_names": "array<string>"}
+ALIAS_COLUMNS = {"alias_id": "bigint", "approved_on": "date", "sent_name": "string", "team_name": "string"}

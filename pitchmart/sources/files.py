@@ -19,6 +19,20 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must be free, in one step."""
+    (system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"{new_path} was created by another writer")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     system, location = locate(spark, folder)
@@ -39,12 +53,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
-    system, draft = locate(spark, f"{folder}/_{uuid4().hex}.draft")
-    _, location = locate(spark, f"{folder}/{name}")
-    stream = system.create(draft, False)
+    draft = f"{folder}/_{uuid4().hex}.draft"
+    system, location = locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{folder}/{name} was created by another writer")
+    move(spark, draft, f"{folder}/{name}")

@@ -8,7 +8,7 @@ leaves the table as it was. One writer per table is assumed, and nothing is ever
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -20,6 +20,16 @@ from pitchmart.sources.feeds import ddl
 from pitchmart.sources.scratch import write_measured
 
 Audit = Callable[[DataFrame, DataFrame], None]
+# A value hashes to one of SLOTS slots, and a bucketed table shares the slots out among its buckets. None means all.
+Slots = Collection[int] | None
+SLOTS = 4096
+FEWEST_BUCKETS = 8
+ROWS_PER_BUCKET = 250_000
+
+
+def slots_sql(column: str) -> str:
+    """A SQL aggregate for the slots of a column's values."""
+    return f"collect_set(pmod(xxhash64({column}), {SLOTS}))"
 
 
 @dataclass(frozen=True)
@@ -28,7 +38,8 @@ class TableSpec:
 
     ``key`` is the primary key. ``references`` maps a column to the table whose first key column holds its values;
     such a column may be null unless it is listed in ``not_null``. ``sequence`` names a column whose greatest value is
-    remembered, so that new ids continue without a scan.
+    remembered, so that new ids continue without a scan. A table with ``bucket_by`` is divided by a hash of that column,
+    so that a change to few values rewrites few files; rows of one primary key must agree in it.
     """
 
     namespace: str
@@ -39,6 +50,7 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     partition_by: str | None = None
     sequence: str | None = None
+    bucket_by: str | None = None
 
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}"
@@ -59,12 +71,25 @@ class Version:
     rows: int = 0
     highest: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
+    buckets: int = 0
 
     @property
     def writes(self) -> set[str]:
         """The top folders that the rows are in; ``folders`` names their partitions too."""
         return {folder.split("/")[0] for folder in self.folders}
 
+    @property
+    def partitions(self) -> set[str]:
+        """The values of the partitions, or the numbers of the buckets, that have rows."""
+        return set(map(_partition, self.folders))
+
+    def folders_of(self, slots: Slots) -> Sequence[str]:
+        """The folders of the buckets that hold some slots."""
+        if slots is None or not self.buckets:
+            return self.folders
+        wanted = {str(slot % self.buckets) for slot in slots}
+        return [folder for folder in self.folders if _partition(folder) in wanted]
+
 
 class Table:
     """A stored table.
@@ -77,21 +102,30 @@ class Table:
         self.spec = spec
         self.path = f"{root}/{spec.namespace}/{spec.name}"
         self._audit = audit
+        self._latest = Version()
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the latest. Version 0 is the table before it was created."""
-        folder = f"{self.path}/_versions"
+        known = self._latest
         if number is None:
-            names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-            number = int(names[-1].removesuffix(".json")) if names else 0
-        if number == 0:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{folder}/{number:09d}.json")))
-
-    def read(self, version: Version | None = None, since: int = 0) -> DataFrame:
-        """The rows of a version, by default the latest; with ``since``, those written or rewritten after that one."""
+            self._latest = latest = self.version(self._last_number(known.number))
+            return latest
+        if number in (0, known.number):
+            return known if number else Version()
+        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{number:09d}.json")))
+
+    def read(self, version: Version | None = None, since: int = 0, slots: Slots = None) -> DataFrame:
+        """The rows of a version, by default the latest.
+
+        With ``since``, only those written or rewritten after that version; with ``slots``, only their buckets.
+        """
         older = set(self.version(since).folders)
-        return self._read([folder for folder in (version or self.version()).folders if folder not in older])
+        return self._read([folder for folder in (version or self.version()).folders_of(slots) if folder not in older])
+
+    def slots_written(self, version: Version, since: int) -> Slots:
+        """One slot of each bucket that was written to after the version ``since``."""
+        written = set(version.folders) - set(self.version(since).folders)
+        return {int(_partition(folder)) for folder in written} if version.buckets else None
 
     def create(self) -> None:
         """Publish the table empty, unless it exists."""
@@ -99,21 +133,31 @@ class Table:
             self._publish(Version(1, ddl(self.spec.columns)))
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
-        """Add rows. Like the other writes, it returns by how many rows the table grew."""
-        return self._write(rows, notes, keep=lambda old, new: old)
+        """Add rows. Like the other writes, it returns by how many rows the table grew, and publishes only a change."""
+        return self._write(rows, notes, dropped=lambda new: [])
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Swap the whole content for the given rows, which may be computed from the table itself."""
-        return self._write(rows, notes, keep=lambda old, new: [])
+        return self._write(rows, notes, dropped=None)
+
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = (), **notes: Any) -> int:
+        """Swap the partitions that occur in the given rows or are ``emptied``, and leave the others untouched."""
+
+        def dropped(new: Sequence[str]) -> list[str]:
+            swapped = {*map(_partition, new), *emptied}
+            return [folder for folder in self.version().folders if _partition(folder) in swapped]
 
-    def replace_partitions(self, rows: DataFrame, **notes: Any) -> int:
-        """Swap the partitions that occur in the given rows and leave the others untouched."""
+        return self._write(rows, notes, dropped)
 
-        def untouched(old: Sequence[str], new: Sequence[str]) -> list[str]:
-            written = {folder.split("/")[1] for folder in new}
-            return [folder for folder in old if folder.split("/")[1] not in written]
+    def rewrite(self, slots: Slots, change: Callable[[DataFrame], DataFrame], **notes: Any) -> int:
+        """Swap the buckets of some slots for a function of their rows, which may add rows only in those slots.
 
-        return self._write(rows, notes, keep=untouched)
+        Whenever the table has outgrown its buckets, it is rewritten whole into more of them.
+        """
+        version = self.version()
+        if slots is None or version.buckets < _buckets_for(version.rows):
+            return self.replace(change(self.read(version)), **notes)
+        return self._write(change(self.read(version, slots=slots)), notes, lambda new: version.folders_of(slots))
 
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does not need, for a retention policy to reclaim."""
@@ -122,44 +166,70 @@ class Table:
         return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in used]
 
     def _write(
-        self, rows: DataFrame, notes: Mapping[str, Any], keep: Callable[[Sequence[str], Sequence[str]], Sequence[str]]
+        self, rows: DataFrame, notes: Mapping[str, Any], dropped: Callable[[Sequence[str]], Sequence[str]] | None
     ) -> int:
+        """Write, audit and publish rows in place of the ``dropped`` folders, or of all."""
         spec, before = self.spec, self.version()
-        folder = f"write=v{before.number + 1}-{uuid4().hex[:12]}"
-        written = write_measured(
-            rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in spec.columns.items()]),
-            f"{self.path}/{folder}",
-            spec.partition_by,
-            row_count="count(1)",
-            lowest=f"min({spec.sequence or 0})",
-            highest=f"max({spec.sequence or 0})",
-        )
-        new = self._leaves(folder) if written["row_count"] else []
-        kept = keep(before.folders, new)
+        rows = rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in spec.columns.items()])
+        buckets = _buckets_for(before.rows) if spec.bucket_by and not (dropped and before.rows) else before.buckets
+        if buckets:
+            rows = rows.selectExpr("*", f"pmod(xxhash64({spec.bucket_by}), {buckets}) bucket").hint("rebalance", "bucket")
+        folder, divided_by = f"write=v{before.number + 1}-{uuid4().hex[:12]}", "bucket" if buckets else spec.partition_by
+        extremes = {"lowest": f"min({spec.sequence or 0})", "highest": f"max({spec.sequence or 0})"}
+        written = write_measured(rows, f"{self.path}/{folder}", divided_by, row_count="count(1)", **extremes)
+
+        new = (self._leaves(folder) if divided_by else [folder]) if written["row_count"] else []
+        gone = set(dropped(new) if dropped else before.folders)
+        kept = [folder for folder in before.folders if folder not in gone]
+        notes = {**before.notes, **notes}
+        if before.number and not new and not gone and notes == before.notes:
+            return 0
         if new and self._audit:
             keys_are_new = spec.sequence in spec.key and (written["lowest"] or 0) > before.highest
-            self._audit(self._read(new), self._read([] if keys_are_new else kept))
+            rivals = set(before.folders_of([int(_partition(each)) for each in new] if buckets else None)) - gone
+            self._audit(self._read(new), self._read([] if keys_are_new else sorted(rivals)))
 
-        row_count = written["row_count"]
-        if kept:
-            row_count += before.rows if len(kept) == len(before.folders) else self._read(kept).count()
+        kept_rows = before.rows - (self._read(sorted(gone)).count() if gone else 0) if kept else 0
         highest = max(before.highest if kept else 0, written["highest"] or 0)
-        notes = {**before.notes, **notes}
-        self._publish(Version(before.number + 1, ddl(spec.columns), [*kept, *new], row_count, highest, notes))
+        row_count = kept_rows + written["row_count"]
+        self._publish(Version(before.number + 1, ddl(spec.columns), [*kept, *new], row_count, highest, notes, buckets))
         return row_count - before.rows
 
+    def _last_number(self, known: int) -> int:
+        """Versions are numbered without gaps, so the last is found by doubling and halving steps, without a listing."""
+
+        def published(number: int) -> bool:
+            return files.exists(self.spark, f"{self.path}/_versions/{number:09d}.json")
+
+        step = 1
+        while published(known + step):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * published(known + step)
+        return known
+
     def _publish(self, version: Version) -> None:
         text = json.dumps(asdict(version), indent=1)
         files.create_text(self.spark, f"{self.path}/_versions", f"{version.number:09d}.json", text)
+        self._latest = version
 
     def _leaves(self, folder: str) -> list[str]:
-        if not self.spec.partition_by:
-            return [folder]
         return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}") if "=" in name]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         columns = self.spec.columns
         if not folders:
             return self.spark.sql(self.spec.no_rows_sql)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        reader = self.spark.read.schema(ddl(columns))
+        if self.spec.partition_by:
+            reader = reader.option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).selectExpr(*columns)
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _buckets_for(rows: int) -> int:
+    """A power of two, so that a slot lies in one bucket whatever their number."""
+    return min(max(1 << (rows // ROWS_PER_BUCKET).bit_length(), FEWEST_BUCKETS), SLOTS)

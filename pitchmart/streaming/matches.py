@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchmart.operators.merge import in_partitions, narrow_to_batch, on_dates
-from pitchmart.plans.landing import land
+from pitchmart.plans.landing import keep_lines, land
 from pitchmart.plans.refresh import refresh_matches
+from pitchmart.session import together
 from pitchmart.sources.feeds import MATCH_RESULTS
 from pitchmart.sources.scratch import pin_measured
 from pitchmart.sources.tables import Table
@@ -26,9 +27,13 @@ def follow_matches(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def ingest_matches(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Land a batch and carry everything that has landed since the fact's bookmark into the fact."""
-    land(warehouse, MATCH_RESULTS, batch)
-    refresh_matches(warehouse)
+    """Archive and land a batch, and carry everything that has landed since the fact's bookmark into the fact."""
+
+    def load() -> None:
+        land(warehouse, MATCH_RESULTS, batch)
+        refresh_matches(warehouse)
+
+    together(warehouse.spark, load, lambda: keep_lines(warehouse, MATCH_RESULTS, batch))
 
 
 def follow_monthly_goals(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:

@@ -1,4 +1,7 @@
-"""Streams of staged player statistics. Only the players named in a batch are recomputed."""
+"""Streams of staged player statistics. Only the players named in a batch are recomputed.
+
+Files may arrive in any order and be cut into batches in any way; the stored result is the same.
+"""
 
 from __future__ import annotations
 
@@ -6,62 +9,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchmart.operators.merge import upsert
-from pitchmart.plans.landing import land
+from pitchmart.operators.merge import union_all, upsert
+from pitchmart.plans.landing import keep_lines, land
+from pitchmart.session import together
 from pitchmart.sources.feeds import PLAYER_STATS
-from pitchmart.sources.scratch import pin, pin_measured
+from pitchmart.sources.scratch import pin_measured
+from pitchmart.sources.tables import slots_sql
 from pitchmart.streaming.inbox import Inbox
 from pitchmart.warehouse import players
-from pitchmart.warehouse.model import LANDING, PLAYER_CHANGES, PLAYER_TOTALS, TEAM_DIM
+from pitchmart.warehouse.model import ARCHIVE, LANDING, PLAYER_CHANGES, PLAYER_TOTALS, TEAM_DIM
 from pitchmart.warehouse.store import Warehouse
 
-# Days are noted as their number since 1970.
-BEFORE_ANY_DAY = -(2**31)
-
 
 def follow_player_totals(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep every player's totals and ratios current. Files may arrive in any order."""
+    """Keep every player's totals and ratios current."""
     return inbox.follow_parquet(warehouse, "player_totals", PLAYER_STATS.columns, update_player_totals)
 
 
 def update_player_totals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Land a batch and replace its players' totals with the sums of their landed rows."""
-    land(warehouse, PLAYER_STATS, batch)
-    table = warehouse.table(PLAYER_TOTALS)
-    # Spark moves the semi-join ahead of the sums if the batch is small enough to broadcast.
-    totals = players.player_totals(warehouse.read(LANDING[PLAYER_STATS.name]))
-    changed = pin(totals.join(batch.selectExpr("player AS player_name").distinct(), "player_name", "left_semi"))
-    table.replace(upsert(table.read(), changed, ["player_name"]))
+    (named, seen), _ = together(warehouse.spark, lambda: _named(batch), lambda: _store(warehouse, batch))
+    landed = _rows_of(named, warehouse.table(LANDING[PLAYER_STATS.name]).read(slots=seen["slots"]))
+    totals = players.player_totals(landed)
+    warehouse.table(PLAYER_TOTALS).rewrite(seen["slots"], lambda stored: upsert(stored, totals, ["player_name"]))
 
 
 def follow_player_changes(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Report newcomers, transfers and position changes. Batches must hold whole delivery days, in order."""
+    """Report newcomers, transfers and position changes, each dated by the delivery day that showed it."""
     return inbox.follow_parquet(warehouse, "player_changes", PLAYER_STATS.columns, report_player_changes)
 
 
 def report_player_changes(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Judge each day of a batch on the rows through it, append the changes, then land the batch.
+    """Judge each day of a batch on the rows through it, store the changes, then archive and land the batch.
 
-    The changes are stored together with the last day judged, so a batch that comes again reports nothing twice.
+    Changes of new days are appended. If a day that was judged before gets more rows, the batch's players are judged
+    again from that day on, and their changes are replaced. So a batch that comes again reports nothing twice.
     """
     table = warehouse.table(PLAYER_CHANGES)
-    judged_through = table.version().notes.get("judged_through", BEFORE_ANY_DAY)
-    named, seen = pin_measured(
-        batch.groupBy(F.expr("player AS player_name")).agg(F.expr("max(unix_date(load_date)) AS day")), day="max(day)"
+    version = table.version()
+    judged_through = version.notes.get("last_day", "")
+    named, seen = _named(batch)
+    if first_day := seen["first_day"]:
+        earlier = [warehouse.table(LANDING[PLAYER_STATS.name]).read(slots=seen["slots"])]
+        if first_day < judged_through:
+            # Landing has only the newest rows, so it cannot show a player as they stood on a past day.
+            earlier.append(warehouse.read(ARCHIVE[PLAYER_STATS.name]))
+        known = union_all(rows.select(*PLAYER_STATS.columns) for rows in [batch, *[_rows_of(named, it) for it in earlier]])
+        changes = _changes_from(first_day, known, table.read(version).join(named, "player_name", "left_semi"), warehouse)
+        last_day = max(seen["last_day"], judged_through)
+        if first_day > judged_through:
+            table.append(changes, last_day=last_day)
+        else:
+            others = table.read(version).where(f"changed_on >= '{first_day}'").join(named, "player_name", "left_anti")
+            days = [day for day in version.partitions if day >= first_day]
+            table.replace_partitions(others.unionByName(changes), emptied=days, last_day=last_day)
+    _store(warehouse, batch)
+
+
+def _changes_from(first_day: str, rows: DataFrame, reported: DataFrame, warehouse: Warehouse) -> DataFrame:
+    daily = players.daily_profiles(players.player_spans(rows))
+    states = players.qualifying(daily.where(f"run_date >= '{first_day}'"), warehouse.read(TEAM_DIM))
+    settled = reported.where(f"changed_on < '{first_day}'")
+    earlier = settled.selectExpr("player_name", "changed_on AS run_date", "team_name", "pos_name")
+    versions = players.named_versions(earlier.union(states.selectExpr(*earlier.columns)))
+    renamed = {"valid_from": "changed_on", "curr_team_name": "team_name", "curr_pos_name": "pos_name"}
+    changes = versions.where(f"valid_from >= '{first_day}'").withColumnsRenamed(renamed)
+    return changes.select(*PLAYER_CHANGES.columns).hint("rebalance", "changed_on")
+
+
+def _named(batch: DataFrame) -> tuple[DataFrame, dict]:
+    """The players of a batch, their slots in the bucketed tables, and the batch's first and last day."""
+    days = [F.expr("min(load_date) AS first_day"), F.expr("max(load_date) AS last_day")]
+    return pin_measured(
+        batch.where("player IS NOT NULL").groupBy(F.expr("player AS player_name")).agg(*days),
+        slots=slots_sql("player_name"),
+        first_day="string(min(first_day))",
+        last_day="string(max(last_day))",
     )
-    if seen["day"] is not None and seen["day"] > judged_through:
-        table.append(_new_changes(warehouse, batch, named, judged_through), judged_through=seen["day"])
-    land(warehouse, PLAYER_STATS, batch)
 
 
-def _new_changes(warehouse: Warehouse, batch: DataFrame, named: DataFrame, judged_through: int) -> DataFrame:
-    landed = warehouse.read(LANDING[PLAYER_STATS.name]).join(named, F.expr("player = player_name"), "left_semi")
-    daily = players.daily_profiles(players.player_spans(landed.drop("first_load_date").unionByName(batch)))
-    states = players.qualifying(daily.where(f"unix_date(run_date) > {judged_through}"), warehouse.read(TEAM_DIM))
+def _rows_of(named: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(named, F.expr("player = player_name"), "left_semi")
 
-    reported = warehouse.read(PLAYER_CHANGES).join(named, "player_name", "left_semi")
-    earlier = reported.selectExpr("player_name", "changed_on AS run_date", "team_name", "pos_name")
-    versions = players.named_versions(earlier.union(states.selectExpr(*earlier.columns)))
-    return versions.where(f"unix_date(valid_from) > {judged_through}").withColumnsRenamed(
-        {"valid_from": "changed_on", "curr_team_name": "team_name", "curr_pos_name": "pos_name"}
+
+def _store(warehouse: Warehouse, batch: DataFrame) -> None:
+    together(
+        warehouse.spark, lambda: keep_lines(warehouse, PLAYER_STATS, batch), lambda: land(warehouse, PLAYER_STATS, batch)
     )

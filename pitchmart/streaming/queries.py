@@ -7,23 +7,35 @@ checkpoint for the next. What it stored in the end is returned.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import date
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchmart.operators.merge import union_all
 from pitchmart.plans.backfill import rebuild_warehouse
 from pitchmart.plans.initial_load import load_teams
+from pitchmart.plans.landing import keep_lines, land
+from pitchmart.plans.refresh import daily_refresh
+from pitchmart.plans.restatement import restate_scores
+from pitchmart.session import together
 from pitchmart.sources import csv_files, replay
 from pitchmart.sources.archive import Archive
-from pitchmart.sources.feeds import STANDINGS
-from pitchmart.sources.scratch import scratch_folder
+from pitchmart.sources.feeds import MATCH_RESULTS, STANDINGS
+from pitchmart.sources.scratch import pin, scratch_folder
 from pitchmart.streaming import matches, players, raw_feeds
 from pitchmart.streaming.inbox import Inbox
 from pitchmart.warehouse import model
+from pitchmart.warehouse.catalog import publish_views
 from pitchmart.warehouse.matches import MATCH_KEY
 from pitchmart.warehouse.star import StoredStar
 from pitchmart.warehouse.store import Warehouse
 
+# The two nightly runs before the dashboard trial starts to follow files.
+RUN_DATES = (date(2026, 1, 31), date(2026, 4, 30))
+
 
 def stream_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match fact after all results have streamed in, late ones included."""
@@ -69,10 +81,37 @@ def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from the history, stream the waiting CSV files of all feeds in, and sum it up per team."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
     rebuild_warehouse(warehouse, archive)
-    _replay(warehouse, replay.by_whole_days(archive.feed_lines), raw_feeds.follow_csv_inbox, csv_files.write_files)
+    _replay(warehouse, replay.by_whole_days(archive.feed_lines), raw_feeds.follow_csv_inbox, csv_files.write_bundles)
     return StoredStar(warehouse).team_summary
 
 
+def live_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one published SQL view shows of each team after two nightly runs, streamed files and a restatement."""
+    archive, warehouse, prefix = Archive(spark, data_dir), Warehouse.scratch(spark), f"trial_{uuid4().hex}_"
+    stages = []
+
+    def look() -> None:
+        stages.append(pin(spark.sql(f"SELECT {len(stages) + 1} AS stage, * FROM {prefix}marts.team_results")))
+
+    load_teams(warehouse, archive)
+    try:
+        for run_date, rows in replay.by_run_date(archive.match_results, RUN_DATES):
+            together(spark, *[partial(store, warehouse, MATCH_RESULTS, rows) for store in (land, keep_lines)])
+            daily_refresh(warehouse, run_date)
+            if not stages:
+                publish_views(warehouse, prefix)
+            look()
+        lines = archive.feed_lines.where(f"feed = '{MATCH_RESULTS.name}'")
+        _replay(warehouse, [lines], raw_feeds.follow_csv_inbox, csv_files.write_bundles)
+        look()
+        restate_scores(warehouse)
+        look()
+    finally:
+        for database in {view.partition(".")[0] for view in warehouse.viewed}:
+            spark.sql(f"DROP DATABASE {database} CASCADE")
+    return union_all(stages)
+
+
 def _write_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").parquet(folder)
 

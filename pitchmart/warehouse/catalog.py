@@ -2,48 +2,75 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pitchmart.sources import files
 from pitchmart.sources.tables import Table
-from pitchmart.warehouse.model import ALL_TABLES
+from pitchmart.warehouse.model import ALL_TABLES, MATCH_FACT, TEAM_DIM
 from pitchmart.warehouse.store import Warehouse
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Each team's record over both venues, as a view of the views, so that it always agrees with them.
+TEAM_RESULTS = """
+    SELECT team_name, coalesce(matches, 0) AS matches, coalesce(wins, 0) AS wins,
+        coalesce(goals_for, 0) AS goals_for, coalesce(goals_against, 0) AS goals_against
+    FROM `{0}warehouse`.team_dim LEFT JOIN (
+        SELECT team_id, count(1) AS matches, count_if(scored > conceded) AS wins,
+            sum(scored) AS goals_for, sum(conceded) AS goals_against
+        FROM `{0}warehouse`.match_fact
+        LATERAL VIEW stack(2, home_team_id, home_goals, away_goals, away_team_id, away_goals, home_goals)
+            AS team_id, scored, conceded
+        GROUP BY team_id
+    ) USING (team_id)"""
 
 
-def publish_views(warehouse: Warehouse, prefix: str = "") -> list[str]:
+def publish_views(warehouse: Warehouse, prefix: str = "", keep_current: bool = True) -> list[str]:
     """Point a view such as ``<prefix>warehouse.match_fact`` at each existing table, and return the views' names.
 
-    A view shows the version that was current when it was published, so publish again after a load. Readers then move
-    on from one complete load to the next.
+    With ``keep_current`` the warehouse remembers the prefix, and every job moves the views on once it has succeeded.
+    Readers thus go from one complete load to the next.
     """
-    warehouse = Warehouse(warehouse.spark, files.absolute(warehouse.spark, warehouse.root))
-    published = []
-    for spec in ALL_TABLES:
-        table, database = warehouse.table(spec), f"{prefix}{spec.namespace}"
-        if table.version().number:
+    marker = f"{prefix}.prefix"
+    if keep_current and marker not in files.list_names(warehouse.spark, _markers(warehouse)):
+        files.create_text(warehouse.spark, _markers(warehouse), marker, "")
+    warehouse.viewed.clear()
+    _point_views(warehouse, prefix)
+    return list(warehouse.viewed)
+
+
+def refresh_views(warehouse: Warehouse) -> None:
+    """Move the published views of the tables that have changed on to their latest versions."""
+    for marker in files.list_names(warehouse.spark, _markers(warehouse)):
+        if marker.endswith(".prefix"):
+            _point_views(warehouse, marker.removesuffix(".prefix"))
+
+
+def _markers(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/_catalog/_published"
+
+
+def _point_views(warehouse: Warehouse, prefix: str) -> None:
+    spark, root = warehouse.spark, files.absolute(warehouse.spark, warehouse.root)
+
+    def point(namespace: str, name: str, statement: str) -> None:
+        database = f"{prefix}{namespace}"
+        if warehouse.viewed.get(f"{database}.{name}") != statement:
             # The database gets a folder of its own, so that dropping it can never take table files along.
-            location = f"{warehouse.root}/_catalog/{database}".replace("'", r"\'")
-            warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{spec.name} AS {_select_all(table)}")
-            published.append(f"{database}.{spec.name}")
-    return published
-
-
-def _select_all(table: Table) -> str:
-    """One branch per partition with its value as a constant, so that a filter on it removes the other branches."""
-    columns, partition_by = table.spec.columns, table.spec.partition_by
-    writes = defaultdict(list)
-    for folder in table.version().folders:
-        write, _, partition = folder.partition("/")
-        writes[partition].append(write)
-    if not writes:
-        return table.spec.no_rows_sql
+            location = f"{root}/_catalog/{database}".replace("'", r"\'")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {statement}")
+            warehouse.viewed[f"{database}.{name}"] = statement
+
+    for spec in ALL_TABLES:
+        table = warehouse.table(spec)
+        if table.version().number or spec in (TEAM_DIM, MATCH_FACT):
+            point(spec.namespace, spec.name, _select_all(table, f"{root}/{spec.namespace}/{spec.name}"))
+    point("marts", "team_results", TEAM_RESULTS.format(prefix))
 
-    def branch(partition: str) -> str:
-        constant = f"nullif('{partition.partition('=')[2]}', '{NULL_PARTITION}')"
-        listed = [f"{columns[name]}({constant}) AS {name}" if name == partition_by else name for name in columns]
-        return f"SELECT {', '.join(listed)} FROM parquet.`{table.path}/{{{','.join(writes[partition])}}}/{partition}`"
 
-    return " UNION ALL ".join(map(branch, writes))
+def _select_all(table: Table, path: str) -> str:
+    """A partition's value is taken from the path of each file, so that a filter on it skips the other files."""
+    columns, partition_by, folders = table.spec.columns, table.spec.partition_by, table.version().folders
+    if not folders:
+        return table.spec.no_rows_sql
+    value = f"nullif(regexp_extract(_metadata.file_path, '=([^/]*)/[^/]*$', 1), '{NULL_PARTITION}')"
+    listed = [f"{kind}({value}) AS {name}" if name == partition_by else name for name, kind in columns.items()]
+    return f"SELECT {', '.join(listed)} FROM parquet.`{path}/{{{','.join(folders)}}}`"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchmart.operators.merge import unseen
 from pitchmart.operators.ordering import number_rows
-from pitchmart.operators.picks import first_per_key
+from pitchmart.operators.picks import first_per_key, last_per_key
 
 
 def known_teams(standings: DataFrame, stadiums: DataFrame) -> DataFrame:
@@ -20,6 +20,27 @@ def known_teams(standings: DataFrame, stadiums: DataFrame) -> DataFrame:
     return teams.join(stadiums, "stadium_id", "left_semi").selectExpr(*teams.columns)
 
 
+def further_teams(standings: DataFrame, team_dim: DataFrame, stadium_dim: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Dimension rows for the teams that cannot have their first position as their id, except known misspellings.
+
+    The first of a team's positions that has a stadium finds its ground. Ids continue, in name order, above all team
+    and stadium ids.
+    """
+    placed = standings.where("team IS NOT NULL").selectExpr("team AS team_name", "pos AS stadium_id", "line_id")
+    entries = first_per_key(placed, ["team_name", "stadium_id"]).join(stadium_dim, "stadium_id", "left_semi")
+    taken = team_dim.select("team_name").union(aliases.select("sent_name")).distinct()
+    waiting = first_per_key(entries, ["team_name"]).join(taken, "team_name", "left_anti")
+    (highest,) = stadium_dim.select("stadium_id").union(team_dim.select("team_id")).groupBy().max().first()
+    return number_rows(waiting, ["team_name"], "team_id", after=highest or 0)
+
+
+def team_lookup(team_dim: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The team dimension, with a further row for each unknown name whose last approval means a known team."""
+    approved = last_per_key(aliases.where("sent_name IS NOT NULL").drop("approved_on"), ["sent_name"], ["alias_id"])
+    spellings = approved.join(team_dim, "team_name").selectExpr("team_id", "sent_name AS team_name", "stadium_id")
+    return team_dim.unionByName(spellings.join(team_dim, "team_name", "left_anti"))
+
+
 def team_outcomes(standings: DataFrame, team_dim: DataFrame, stadium_dim: DataFrame) -> DataFrame:
     """Every team of the standings with its id and stadium, or the reason why the dimension lacks it."""
     entries = _first_entries(standings)

@@ -76,6 +76,13 @@ def score_corrections(loadable: DataFrame, match_fact: DataFrame) -> DataFrame:
     return loaded.join(latest, MATCH_KEY).where("old_home_goals != new_home_goals OR old_away_goals != new_away_goals")
 
 
+def with_team_names(keyed: DataFrame, team_dim: DataFrame) -> DataFrame:
+    """Add the ``NAMED_MATCH_KEY`` to rows that have the ``MATCH_KEY``."""
+    for role in ("home_team", "away_team"):
+        keyed = keyed.join(team_dim.selectExpr(f"team_id AS {role}_id", f"team_name AS {role}"), f"{role}_id")
+    return keyed.selectExpr("*", "date_id AS match_date")
+
+
 def sides(matches: DataFrame, home: str = "home_team", away: str = "away_team", team: str = "team_name") -> DataFrame:
     """Two rows per match, one from each team's view: the team, ``opponent``, ``at_home``, ``scored``, ``conceded``."""
     return matches.selectExpr("*", "explode(array(true, false)) AS at_home").selectExpr(

@@ -1,13 +1,25 @@
 """Every stored table, by namespace.
 
-``staging`` holds the latest delivery, ``landing`` one row per load key ever seen, ``warehouse`` the star schema,
-``marts`` tables kept ready for the dashboard, and ``audit`` what the loads did and refused.
+``staging`` holds the latest delivery, ``archive`` every accepted line, ``landing`` one row per load key ever seen,
+``warehouse`` the star schema, ``marts`` tables kept ready for the dashboard, and ``audit`` what the loads did and
+refused.
 """
 
 from __future__ import annotations
 
 from pitchmart.functions.ratios import RATIO_TYPE
-from pitchmart.sources.feeds import FEEDS, LINE_COLUMNS, MATCH_RESULTS, STADIUM_COLUMNS, Feed
+from pitchmart.sources.feeds import (
+    ALIAS_COLUMNS,
+    FEEDS,
+    LINE_COLUMNS,
+    MATCH_RESULTS,
+    ORIGIN_COLUMNS,
+    PLAYER_STATS,
+    SLICE_COLUMNS,
+    STADIUM_COLUMNS,
+    STANDINGS,
+    Feed,
+)
 from pitchmart.sources.tables import TableSpec
 
 # Names longer than this load unchanged but are reported, because downstream tools cut them off.
@@ -18,16 +30,20 @@ def _bigints(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "bigint")
 
 
-def _landing(feed: Feed) -> TableSpec:
-    columns = {**feed.columns, "first_load_date": "date"}
-    if feed is MATCH_RESULTS:
-        columns["match_year"] = "int"
-        return TableSpec("landing", feed.name, columns, partition_by="match_year", sequence="line_id")
-    return TableSpec("landing", feed.name, columns, sequence="line_id")
+def _landing(feed: Feed, further: dict[str, str], **layout: str) -> TableSpec:
+    columns = {**feed.columns, "first_load_date": "date", **further}
+    return TableSpec("landing", feed.name, columns, sequence="line_id", **layout)
 
 
-STAGING = {feed.name: TableSpec("staging", feed.name, feed.columns) for feed in FEEDS}
-LANDING = {feed.name: _landing(feed) for feed in FEEDS}
+STAGING = {feed.name: TableSpec("staging", feed.name, {**feed.columns, **ORIGIN_COLUMNS}) for feed in FEEDS}
+ARCHIVE = {name: TableSpec("archive", name, spec.columns, sequence="line_id") for name, spec in STAGING.items()}
+LANDING = {
+    MATCH_RESULTS.name: _landing(MATCH_RESULTS, {"match_year": "int"}, partition_by="match_year"),
+    # The table version in which a row last changed tells a refresh which players to look at.
+    PLAYER_STATS.name: _landing(PLAYER_STATS, {"landed_in": "int"}, bucket_by="player"),
+    # A team's first position decides its id, so it outlasts all updates.
+    STANDINGS.name: _landing(STANDINGS, _bigints("first_pos", "first_line_id")),
+}
 
 STADIUM_DIM = TableSpec("warehouse", "stadium_dim", STADIUM_COLUMNS, key=("stadium_id",))
 
@@ -39,6 +55,8 @@ TEAM_DIM = TableSpec(
     references={"stadium_id": STADIUM_DIM},
 )
 
+TEAM_ALIASES = TableSpec("warehouse", "team_aliases", ALIAS_COLUMNS, key=("alias_id",))
+
 POS_DIM = TableSpec(
     "warehouse", "pos_dim", {"pos_id": "bigint", "pos_name": "string"}, key=("pos_id",), sequence="pos_id"
 )
@@ -66,6 +84,7 @@ PLAYER_DIM = TableSpec(
     key=("player_id", "version"),
     references={"curr_team_id": TEAM_DIM, "curr_pos_id": POS_DIM},
     sequence="player_id",
+    bucket_by="player_name",
 )
 
 PLAYER_MEASURES = {
@@ -82,6 +101,7 @@ PLAYER_FACT = TableSpec(
     {**_bigints("player_id", "team_id", "pos_id"), **PLAYER_MEASURES},
     key=("player_id", "team_id", "pos_id"),
     references={"player_id": PLAYER_DIM, "team_id": TEAM_DIM, "pos_id": POS_DIM},
+    bucket_by="player_id",
 )
 
 MATCH_FACT = TableSpec(
@@ -118,7 +138,11 @@ DASHBOARD_CUBE = TableSpec(
     },
 )
 
-PLAYER_TOTALS = TableSpec("marts", "player_totals", {"player_name": "string", **PLAYER_MEASURES})
+DASHBOARD_SLICES = TableSpec("marts", "dashboard_slices", SLICE_COLUMNS, key=("slice_id",))
+
+PLAYER_TOTALS = TableSpec(
+    "marts", "player_totals", {"player_name": "string", **PLAYER_MEASURES}, bucket_by="player_name"
+)
 
 PLAYER_CHANGES = TableSpec(
     "marts",
@@ -128,6 +152,7 @@ PLAYER_CHANGES = TableSpec(
         "changed_on": "date",
         **dict.fromkeys(("team_name", "pos_name", "prev_team_name", "prev_pos_name"), "string"),
     },
+    partition_by="changed_on",
 )
 
 COUNTED_MATCHES = TableSpec(
@@ -174,6 +199,7 @@ FILE_OUTCOMES = TableSpec(
         "load_date": "date",
         "feed": "string",
         "sender": "string",
+        "file_name": "string",
         **_bigints("data_lines", "bad_lines"),
         "first_bad_line": "int",
         "status": "string",
@@ -182,7 +208,9 @@ FILE_OUTCOMES = TableSpec(
 )
 
 QUARANTINED_LINES = TableSpec(
-    "audit", "quarantined_lines", {**LINE_COLUMNS, "field_count": "int", "reason": "string", "column_name": "string"}
+    "audit",
+    "quarantined_lines",
+    {**LINE_COLUMNS, "file_name": "string", "field_count": "int", "reason": "string", "column_name": "string"},
 )
 
 REJECTED_MATCHES = TableSpec("audit", "rejected_matches", {**MATCH_RESULTS.columns, "reason": "string"})
@@ -209,6 +237,6 @@ SCORE_RESTATEMENTS = TableSpec(
     },
 )
 
-MARTS = (DASHBOARD_CUBE, PLAYER_TOTALS, PLAYER_CHANGES, COUNTED_MATCHES, MONTHLY_GOALS)
+MARTS = (DASHBOARD_CUBE, DASHBOARD_SLICES, PLAYER_TOTALS, PLAYER_CHANGES, COUNTED_MATCHES, MONTHLY_GOALS)
 AUDIT = (RUN_LOG, FILE_OUTCOMES, QUARANTINED_LINES, REJECTED_MATCHES, DELIVERY_COUNTS, LONG_NAMES, SCORE_RESTATEMENTS)
-ALL_TABLES = (*STAGING.values(), *LANDING.values(), *STAR_SCHEMA, *MARTS, *AUDIT)
+ALL_TABLES = (*STAGING.values(), *ARCHIVE.values(), *LANDING.values(), *STAR_SCHEMA, TEAM_ALIASES, *MARTS, *AUDIT)

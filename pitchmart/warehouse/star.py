@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.operators.merge import update_matched
 from pitchmart.operators.picks import first_per_key
 from pitchmart.sources.archive import Archive
 from pitchmart.warehouse import dimensions, matches, model, players
@@ -55,11 +57,28 @@ class ArchiveStar(Archive):
         return players.named_versions(players.qualifying(daily, self.team_dim))
 
 
+class StoredArchive(Archive):
+    """The lines that a warehouse has kept itself, and its lists, as an archive.
+
+    A mended file is loaded after later ones, so here the delivery day says first which totals are newer.
+    """
+
+    newness = ("load_date", "line_id")
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._warehouse = warehouse
+
+    def _read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+        lists = {"stadiums": model.STADIUM_DIM} | {it.name: it for it in (model.TEAM_ALIASES, model.DASHBOARD_SLICES)}
+        return self._warehouse.read((model.ARCHIVE | lists)[table]).select(*columns)
+
+
 class StoredStar:
     """The same inputs as :class:`ArchiveStar`, read from a warehouse."""
 
     def __init__(self, warehouse: Warehouse):
-        self._read = warehouse.read
+        self._read, self._table = warehouse.read, warehouse.table
 
     @cached_property
     def stadium_dim(self) -> DataFrame:
@@ -78,8 +97,25 @@ class StoredStar:
 
     @cached_property
     def matches(self) -> DataFrame:
-        """One row per match between any two names."""
-        return matches.named_matches(self._read(model.LANDING["match_results"]))
+        """One row per match between any two names. Aliases are resolved, and a loaded match has the fact's score."""
+        results, loaded = self._read(model.LANDING["match_results"]), self.match_fact
+        if self._table(model.TEAM_ALIASES).version().rows:
+            lookup = dimensions.team_lookup(self.team_dim, self._read(model.TEAM_ALIASES))
+            meant = lookup.selectExpr("team_id", "team_name AS sent").join(self.team_dim, "team_id")
+            for role in ("home_team", "away_team"):
+                named = results.join(meant.where("sent != team_name"), F.col(role) == F.col("sent"), "left")
+                results = named.withColumn(role, F.coalesce("team_name", role)).select(*results.columns)
+        elif self._table(model.SCORE_RESTATEMENTS).version().rows:
+            loaded = loaded.join(self._read(model.SCORE_RESTATEMENTS), matches.MATCH_KEY, "left_semi")
+        else:
+            return matches.named_matches(results)
+        scores = matches.with_team_names(loaded, self.team_dim).select(*matches.NAMED_MATCH_KEY, "home_goals", "away_goals")
+        return update_matched(matches.named_matches(results), scores, matches.NAMED_MATCH_KEY)
+
+    @cached_property
+    def dashboard_slices(self) -> DataFrame:
+        """Saved choices of the dashboard's team and stadium slicers."""
+        return self._read(model.DASHBOARD_SLICES)
 
     @cached_property
     def landed_players(self) -> DataFrame:

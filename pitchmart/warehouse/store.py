@@ -20,13 +20,16 @@ class IntegrityError(Exception):
 class Warehouse:
     """The tables below ``root``, one folder per namespace.
 
-    ``notify`` is called with a subject and a message after every job, for mail, chat or paging.
+    ``notify`` is called with a subject and a message after every job, for mail, chat or paging. ``viewed`` holds the
+    statement behind each catalog view that this object has published.
     """
 
     def __init__(self, spark: SparkSession, root: str, notify: Callable[[str, str], None] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.notify = notify
+        self.viewed: dict[str, str] = {}
+        self._tables: dict[int, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -34,8 +37,9 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> Table:
-        """A table to read or write."""
-        return Table(self.spark, self.root, spec, audit=partial(self._enforce, spec) if spec.key else None)
+        """A table to read or write. It is kept, since it remembers its latest version."""
+        table = Table(self.spark, self.root, spec, audit=partial(self._enforce, spec) if spec.key else None)
+        return self._tables.setdefault(id(spec), table)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's current rows; none if it was never written. Later writes do not affect the result."""
@@ -44,14 +48,15 @@ class Warehouse:
     def offenders(self, spec: TableSpec, rows: DataFrame, rivals: DataFrame | None = None) -> dict[str, DataFrame]:
         """For each declared rule of a table, a frame whose ``row_count`` adds up to the given rows that break it.
 
-        ``rivals`` are rows that were checked before; they only matter if one of their keys is used again.
+        ``rivals`` are rows that were checked before; they only matter if one of their keys is used again. Values are
+        counted before they are looked up, so a hot one costs a single row in the shuffle.
         """
         keyed = rows if rivals is None else rows.union(rivals)
         found = {f"primary key ({', '.join(spec.key)})": key_violations(keyed, spec.key)}
         for column, parent in spec.references.items():
             judged = rows if column in spec.not_null else rows.where(f"{column} IS NOT NULL")
-            missing = without_parent(judged, column, self.read(parent), parent.key[0])
-            found[f"{column} references {parent.name}"] = missing.selectExpr("1L AS row_count")
+            missing = without_parent(judged.groupBy(column).count(), column, self.read(parent), parent.key[0])
+            found[f"{column} references {parent.name}"] = missing.selectExpr("count AS row_count")
         return found
 
     def _enforce(self, spec: TableSpec, rows: DataFrame, rivals: DataFrame) -> None:

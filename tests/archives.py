@@ -16,11 +16,14 @@ TABLE_COLUMNS = {
     "stadiums": feeds.STADIUM_COLUMNS,
     "feed_lines": feeds.LINE_COLUMNS,
     "dashboard_slices": feeds.SLICE_COLUMNS,
+    "team_aliases": feeds.ALIAS_COLUMNS,
 }
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 CLUBS = ["Alder", "Birch", "Cedar", "alder", "Élan", "Ｚ", "😀 United", "", "O'Neill \\ Sons", "Long " * 12 + "Town"]
 STRANGERS = ["Alder ", " BIRCH", "Cdar", "Ceder FC", "Élan", "Long " * 11 + "Lung Towns", "Nowhere Wanderers", None]
+ALIASES = [("Alder ", "Birch"), ("Alder ", "Alder"), (" BIRCH", "Birch"), ("Cdar", "Cedar"), ("Cdar", None)]
+ALIASES += [("Ceder FC", "Alder "), ("Birch", "Alder"), (None, "Alder")]
 PLAYERS = [f"Player {letter}" for letter in "ABCDEFGHIJKLMNOPQRST"] + ["player a ", "", "Ñu", "x" * 300, None]
 POSITIONS = ["Forward", "Defender", "Midfielder", "Goalkeeper"] * 3 + ["forward ", "", None]
 ODD_SCORES = [None, "", "P-P", "2-1", " 1:0", "1:0\n", "２:１", "1000:0", "1:2:3", "007:01", "999:999", "1:10"]
@@ -39,7 +42,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """A small archive with everything that the feeds are allowed to do.
 
     It has nulls, copies, hot names, ties, extreme numbers, rows after the last run date, and line ids whose order has
-    nothing to do with the delivery days.
+    nothing to do with the delivery days. The lines of its files interleave, and some hold a line feed.
     """
     random = Random(seed)
     load_days = [date(2025, 8, 1), date(2025, 10, 31), date(2025, 11, 1), date(2025, 12, 31), date(2026, 1, 31)]
@@ -95,6 +98,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (7, [], [None]),
             (8, CLUBS, []),
         ],
+        "team_aliases": [(7 * number - 20, load_days[0], *names) for number, names in enumerate(ALIASES)],
     }
 
 
@@ -102,7 +106,7 @@ def _feed_lines(random: Random, makers: dict) -> list[tuple]:
     def as_text(value):
         if isinstance(value, date):
             return random.choice([str.upper, str.lower, str])(value.strftime("%d-%b-%Y"))
-        return "" if value is None or str(value) in ("nan", "inf") else str(value).replace("\n", "\r ")
+        return "" if value is None or str(value) in ("nan", "inf") else str(value).replace("P-P", "%0A\r\n%25")
 
     def damaged(fields):
         place = random.randrange(len(fields))
@@ -113,7 +117,7 @@ def _feed_lines(random: Random, makers: dict) -> list[tuple]:
     files = [(date(2026, 5, 1), "weather", "north", ["sky", "blue"]), (date(2026, 6, 9), "standings", "quiet", ["pos"])]
     for day in (date(2026, 5, 11), date(2026, 5, 18)):
         for feed, make_row in makers.items():
-            for sender in ("north", "", "süd/west 100% " + "x" * 300):
+            for sender in ("north", "", "süd/west,\n100%2C " + "x" * 300):
                 ending, is_damaged = random.choice(["", "\r"]), random.random() < 0.4
                 texts = ["﻿any,header"]
                 for _ in range(25):
@@ -123,4 +127,5 @@ def _feed_lines(random: Random, makers: dict) -> list[tuple]:
                 files.append((day, feed, sender, [text + ending for text in texts]))
     random.shuffle(files)
     lines = [(*file, line_no, text) for *file, texts in files for line_no, text in enumerate(texts, 1)]
+    random.shuffle(lines)
     return [(7 * number - 500, *line) for number, line in enumerate(lines)]

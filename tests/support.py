@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchmart.definitions import with_shared_views
 
-ARCHIVE_TABLES = ("match_results", "player_stats", "standings", "stadiums", "feed_lines", "dashboard_slices")
+ARCHIVE_TABLES = "match_results player_stats standings stadiums feed_lines dashboard_slices team_aliases".split()
 ARROW_TYPES = {
     "boolean": pa.bool_(),
     "int": pa.int32(),

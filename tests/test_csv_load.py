@@ -7,10 +7,12 @@ import pytest
 from pitchmart.plans import csv_load
 from pitchmart.plans.csv_load import load_csv_files
 from pitchmart.plans.landing import LoadMode, land
-from pitchmart.sources import csv_files
+from pitchmart.plans.queries import csv_to_report_run
+from pitchmart.sources import csv_files, csv_lines
 from pitchmart.sources.feeds import LINE_COLUMNS, MATCH_RESULTS, PLAYER_STATS, STANDINGS
-from pitchmart.warehouse.model import FILE_OUTCOMES, LANDING, QUARANTINED_LINES, RUN_LOG, STAGING
-from tests.scenario import DAYS, RESULTS, send, send_day
+from pitchmart.warehouse.model import ARCHIVE, FILE_OUTCOMES, LANDING, QUARANTINED_LINES, RUN_LOG, STAGING
+from tests.archives import write_archive
+from tests.scenario import DAYS, RESULTS, STADIUMS, send, send_day
 from tests.support import frame, rows_of, settings
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 0}
@@ -27,15 +29,41 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert set(rows_of(lines, "load_date", "feed", "sender")) == {(DAYS[0], "standings", "a+b 100%")}
 
 
-def test_written_files_read_back_in_the_order_of_arrival(spark, tmp_path):
-    files = [(DAYS[1], "zed", 25), (DAYS[0], "amy", 12), (DAYS[1], "amy", 3)]
-    lines = [(day, "standings", who, no, f' "{who}" {no}\r,') for day, who, n in files for no in range(1, n + 1)]
-    archived = frame(spark, LINE_COLUMNS, [(line_id, *line) for line_id, line in enumerate(lines, -20)])
-    csv_files.write_files(archived.repartition(3), str(tmp_path), lines_per_part=10)
+@pytest.mark.parametrize("gap", [3, 2**59])
+def test_bundles_read_back_with_their_senders_texts_and_order(spark, tmp_path, gap):
+    senders = ["North League", "", "é,%2C/\n" + "x" * 300]
+    lines = [(DAYS[no % 2], "standings", who, no, f' "{who}" %0A\n{no}\r,') for no in range(8, 0, -1) for who in senders]
+    archived = frame(spark, LINE_COLUMNS, [(place * gap, *line) for place, line in enumerate(lines, -12)])
+    csv_files.write_bundles(archived.repartition(3), str(tmp_path))
 
-    read = csv_files.read_files(spark, str(tmp_path)).where("line_no > 1").orderBy("line_id").collect()
-    assert len(list(tmp_path.rglob("part-*"))) == 6
-    assert [(row.load_date, row.line_text) for row in read] == [(line[0], line[4]) for line in lines if line[3] > 1]
+    read = csv_files.read_files(spark, str(tmp_path), after=50).select(*LINE_COLUMNS).orderBy("line_id").collect()
+    assert [row[1:] for row in read] == lines and 50 < read[0].line_id < read[-1].line_id < 500
+
+
+def test_of_two_interleaved_files_the_earlier_line_counts(spark, tmp_path):
+    lines = [("amy", 1, "header"), ("zed", 1, "header"), ("zed", 2, "14-Aug-2030,A,1:0,B"), ("amy", 2, "14-Aug-2030,A,5:5,B")]
+    lines.append(("amy", 3, "15-Aug-2030,A,called\noff,B"))
+    archive = write_archive(
+        tmp_path,
+        stadiums=STADIUMS,
+        standings=[(pos, DAYS[0], pos, team, *[0] * 8) for pos, team in enumerate("AB", 1)],
+        feed_lines=[(line_id, DAYS[0], "match_results", *line) for line_id, line in enumerate(lines, 1)],
+    )
+    assert rows_of(csv_to_report_run(spark, archive)) == [("A", 1, 0, 1), ("B", 0, 0, 0)]
+
+
+def test_a_feed_is_staged_without_reading_the_lines_of_the_others(spark, tmp_path):
+    send_day(tmp_path, 0)
+    staged = csv_lines.text_rows(csv_files.read_files(spark, str(tmp_path)), STANDINGS)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "= standings" in plan.partition("PartitionFilters: [")[2].partition("]")[0] and "RLIKE" not in plan
+
+
+def test_only_the_files_of_chosen_feeds_are_recorded(warehouse, tmp_path):
+    send_day(tmp_path / "inbox", 0)
+    load_csv_files(warehouse, str(tmp_path / "inbox"), DAYS[0], feeds=[MATCH_RESULTS])
+    assert rows_of(warehouse.read(FILE_OUTCOMES), "feed", "status") == [("match_results", "succeeded")]
 
 
 def test_a_misplaced_file_is_an_error_rather_than_ignored(spark, tmp_path):
@@ -65,6 +93,8 @@ def test_a_damaged_file_is_refused_whole_and_loads_once_mended(warehouse, tmp_pa
     send(inbox, DAYS[0], "match_results", RESULTS[:2], sender="careless")
     counts = load_csv_files(warehouse, str(inbox), DAYS[0]).counts["match_results"]
     assert counts == {"files": 2, "files_refused": 0, "staged_rows": 3, "inserted_rows": 1, "landed_rows": 2}
+    archived = warehouse.read(ARCHIVE["match_results"])
+    assert rows_of(archived, "sender", "line_no") == [("careful", 2), ("careless", 2), ("careless", 3)]
 
 
 def test_newer_days_and_later_lines_win_even_if_an_old_day_is_run_again(warehouse, tmp_path):
@@ -90,6 +120,7 @@ def test_a_rerun_completes_a_load_that_stopped_between_feeds(warehouse, tmp_path
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(csv_load, "land", land_all_but_players)
         load_csv_files(warehouse, str(tmp_path / "inbox"), DAYS[0])
+    assert rows_of(warehouse.read(FILE_OUTCOMES), "feed") == [("match_results",), ("standings",)]
 
     counts = load_csv_files(warehouse, str(tmp_path / "inbox"), DAYS[0]).counts
     assert {feed: (each["inserted_rows"], each["landed_rows"]) for feed, each in counts.items()} == {

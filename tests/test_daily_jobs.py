@@ -9,23 +9,25 @@ import pytest
 
 from pitchmart.cli import main
 from pitchmart.plans import steps
+from pitchmart.plans.backfill import rebuild_warehouse
 from pitchmart.plans.csv_load import load_csv_files
 from pitchmart.plans.initial_load import initial_load
 from pitchmart.plans.landing import land
 from pitchmart.plans.refresh import RunStopped, daily_refresh, refresh_matches
 from pitchmart.plans.restatement import restate_scores, restated_matches
+from pitchmart.plans.teams import admit_teams
 from pitchmart.quality.integrity import integrity_report
 from pitchmart.registry import REPORTS, run_report
-from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS, STADIUM_COLUMNS, STANDINGS
+from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS, SLICE_COLUMNS, STADIUM_COLUMNS, STANDINGS
 from pitchmart.sources.tables import Table
 from pitchmart.warehouse import model
-from pitchmart.warehouse.star import StoredStar
+from pitchmart.warehouse.star import StoredArchive, StoredStar
 from pitchmart.warehouse.store import IntegrityError, Warehouse
-from tests.archives import write_archive
 from tests.scenario import DAYS, STADIUMS, send, send_day
 from tests.support import frame, rows_of
 
 LATER = date(2031, 2, 1)
+SCORES = ["2:0", "1:1", "0:3", "4:1"]
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +164,67 @@ def test_a_club_admitted_later_gets_its_earlier_matches_and_renumbers_nobody(spa
     assert refresh_matches(loaded).counts["match_fact"]["rows_added"] == 1
 
 
+def test_team_ids_come_from_the_first_league_table_on_every_path(spark, warehouse, tmp_path):
+    def load_table(day, *teams):
+        send(tmp_path / "inbox", day, "standings", [f"{pos},{team},,,,,,,," for pos, team in enumerate(teams, 1)])
+        load_csv_files(warehouse, str(tmp_path / "inbox"), day)
+
+    load_table(DAYS[0], "A", "B")
+    load_table(DAYS[1], "B", "A")
+    initial_load(warehouse, frame(spark, STADIUM_COLUMNS, STADIUMS), DAYS[1])
+    load_table(DAYS[2], "Usurpers", "A", "C")
+    load_table(LATER, "C", "B", "A")
+    assert [admit_teams(warehouse).counts["team_dim"]["rows_added"] for _ in range(2)] == [2, 0]
+    rebuilt = Warehouse(spark, tmp_path / "rebuilt")
+    rebuild_warehouse(rebuilt, StoredArchive(warehouse))
+
+    teams = [(1, "A", 1), (2, "B", 2), (3, "C", 3)]
+    assert rows_of(rebuilt.read(model.TEAM_DIM)) == teams
+    assert rows_of(warehouse.read(model.TEAM_DIM)) == [*teams, (5, "Usurpers", 1)]
+    assert rows_of(warehouse.read(model.LANDING["standings"]), "team", "pos")[:3] == [("A", 3), ("B", 2), ("C", 1)]
+
+
+def test_aliases_recover_waiting_rows_once_and_apply_to_later_loads(loaded, tmp_path):
+    deliver(loaded, MATCH_RESULTS, (LATER, "Nortgate", "1:0", "Southwick"), (date(2030, 8, 14), "Nortgate", "9:9", "Eastmoor"))
+    daily_refresh(loaded, LATER)
+    (tmp_path / "aliases.csv").write_text("header,of,four,fields\n1,2031-02-01,Nortgate,Northgate\n")
+    for _ in range(2):
+        assert main(["aliases", str(tmp_path / "aliases.csv"), "--warehouse", loaded.root, "--date", str(LATER)]) == 0
+        assert [score for _, score in rows_of(loaded.read(model.MATCH_FACT), "match_id", "score")] == [*SCORES, "1:0"]
+    assert StoredStar(loaded).matches.where("home_team = 'Northgate' AND home_goals < 9").count() == 3
+
+    deliver(loaded, PLAYER_STATS, ("Nortgate", 3, "Al Eze", "Forward", 1, 0, 1, 1, None, None))
+    daily_refresh(loaded, LATER)
+    assert rows_of(StoredStar(loaded).players.where("player_name = 'Al Eze'"), "team_name") == [("Northgate",)]
+
+
+def test_one_changed_player_is_the_only_one_recomputed_and_other_buckets_stay(loaded):
+    def newcomer(number, goals):
+        return "Westfell", number, f"Player {number}", "Forward", 5, 0, goals, 0, 0.0, 0.0
+
+    deliver(loaded, PLAYER_STATS, *[newcomer(number, 0) for number in range(100)])
+    daily_refresh(loaded, LATER)
+    tables = [loaded.table(spec) for spec in (model.LANDING["player_stats"], model.PLAYER_DIM, model.PLAYER_FACT)]
+    before = [set(table.read().inputFiles()) for table in tables]
+
+    land(loaded, PLAYER_STATS, frame(loaded.spark, PLAYER_STATS.columns, [(5000, LATER, *newcomer(7, 4))]))
+    assert rows_of(steps.take_player_snapshot(loaded)[0].rows, "player_name") == [("Player 7",)]
+    daily_refresh(loaded, date(2031, 2, 2))
+    assert [(len(old), len(old - set(table.read().inputFiles()))) for table, old in zip(tables, before)] == [(8, 1)] * 3
+    assert rows_of(StoredStar(loaded).players, "count(1)", "max(goals)") == [(104, 4)]
+
+
+@pytest.mark.parametrize("last_team", ["Westfell", "Eastmoor"])
+def test_a_day_refreshed_twice_ends_like_one_refreshed_once(spark, loaded, tmp_path, last_team):
+    rows = [(team, 30, "Bo Lind", "Defender", 40 + more, 0, 1, 0, 0.0, 0.0) for more, team in enumerate(["Southwick", last_team])]
+    once = Warehouse(spark, shutil.copytree(loaded.root, tmp_path / "once"))
+    for target, batches in ((once, [rows]), (loaded, zip(rows))):
+        for batch in batches:
+            deliver(target, PLAYER_STATS, *batch)
+            daily_refresh(target, LATER)
+    assert contents(loaded) == contents(once)
+
+
 def test_a_new_shirt_overwrites_the_jersey_without_a_new_version(loaded):
     deliver(loaded, PLAYER_STATS, ("Eastmoor", 99, "Ada Roe", "Midfielder", 6, 0, 0, 0, 0.0, 0.0))
     assert daily_refresh(loaded, LATER).counts["player_dim"] == {"rows_added": 0}
@@ -245,6 +308,7 @@ def test_restating_changes_only_scores_that_stay_corrected(loaded):
         (["check"], "player_dim: one current version per name: ok"),
         (["dashboard"], "marts.dashboard_cube"),
         (["report", "stadium_goals", "--team", "Westfell", "--stadium", "North Park"], "|1|NorthPark|5|\n+"),
+        (["report", "best_attackers", "--team", "Westfell"], "+\n|Di Wu|0|0.0000|1|\n+"),
         (
             [
                 "sql",
@@ -260,13 +324,31 @@ def test_command_line_on_a_warehouse(loaded, capsys, command, shown):
     assert shown.replace(" ", "") in capsys.readouterr().out.replace(" ", "")
 
 
-def test_command_line_follows_restates_and_compacts(loaded, tmp_path):
-    send(tmp_path / "inbox", LATER, "match_results", ["31-Jan-2031,Westfell,1:0,Southwick"])
-    correction = (9000, LATER, date(2031, 1, 31), "Westfell", "1:1", "Southwick")
-    archive = write_archive(tmp_path / "archive", match_results=[correction])
-    for command in (["follow", "--inbox", str(tmp_path / "inbox")], ["restate", "--archive", archive], ["compact"]):
-        assert main([*command, "--warehouse", loaded.root]) == 0
-    assert rows_of(loaded.read(model.MATCH_FACT), "match_id", "score")[-1] == (5, "1:1")
+def test_a_correction_sent_by_csv_reaches_every_report_and_the_published_views(spark, loaded, tmp_path):
+    def run(*command):
+        assert main([*map(str, command), "--warehouse", loaded.root]) == 0
+
+    frame(spark, SLICE_COLUMNS, [(1, ["Eastmoor"], ["North Park"])]).write.parquet(str(tmp_path / "slices"))
+    run("dashboard", "--slices", tmp_path / "slices")
+    send(tmp_path / "inbox", LATER, "match_results", ["31-Jan-2031,Westfell,1:0,Southwick", "14-Aug-2030,Northgate,0:3,Eastmoor"])
+    run("follow", "--inbox", tmp_path / "inbox")
+    assert rows_of(spark.table("warehouse.match_fact"), "match_id", "score") == list(enumerate([*SCORES, "1:0"], 1))
+    run("restate")
+    run("compact")
+
+    star = StoredStar(loaded)
+    assert rows_of(spark.table("marts.team_results"))[0] == ("Eastmoor", 2, 1, 3, 3)
+    assert rows_of(run_report("home_away_goals", star))[0] == ("Eastmoor", 0, 3)
+    assert rows_of(run_report("sliced_match_measures", star)) == [(1, 1, 0, 3, 0, 0, 1)]
+    assert rows_of(run_report("head_to_head", star))[0][:6] == ("Eastmoor", "Northgate", 2, 1, 0, 1)
+
+
+def test_a_warehouse_is_rebuilt_from_its_own_lines(loaded):
+    before = contents(loaded)
+    for spec in (model.PLAYER_FACT, model.PLAYER_DIM, model.MATCH_FACT):
+        loaded.table(spec).replace(loaded.read(spec).limit(0))
+    assert main(["rebuild", "--warehouse", loaded.root]) == 0
+    assert contents(loaded) == before
 
 
 def test_every_report_has_its_inputs_in_a_stored_warehouse():

@@ -1,14 +1,19 @@
 """The properties of the plans that matter on a cluster: pruning, hot keys and retried tasks."""
 
+from random import Random
+from string import ascii_letters
+
 import pytest
 from pyspark import TaskContext
 
 from pitchmart.analytics import queries as analytics
 from pitchmart.operators.merge import narrow_to_batch, on_dates
 from pitchmart.operators.ordering import number_rows, number_within
+from pitchmart.operators.similarity import possible_pairs
+from pitchmart.warehouse import players
 from pitchmart.warehouse.matches import loadable_results, screen_results
-from pitchmart.warehouse.model import COUNTED_MATCHES, POS_DIM
-from tests.support import rows_of, settings
+from pitchmart.warehouse.model import COUNTED_MATCHES, POS_DIM, TEAM_DIM
+from tests.support import frame, rows_of, settings
 
 # Sizes at which a few thousand rows count as too many to broadcast or to leave in one task.
 AS_IF_HUGE = {
@@ -100,3 +105,29 @@ def test_the_leaderboard_prunes_columns_and_ranks_before_it_shuffles(spark, smal
 def test_overall_figures_and_small_lists_meet_rows_without_a_cross_join(spark, small_archive, query):
     plan = final_plan(query(spark, small_archive))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_long_names_with_a_shared_prefix_do_not_meet_all_against_all(spark):
+    random = Random(3)
+    names = ["Association " * 26 + "".join(random.choices(ascii_letters, k=8)) for _ in range(800)]
+    probes = frame(spark, "probe string", zip([*names[:400], names[-1][1:-1]]))
+    pairs = possible_pairs(probes, frame(spark, "candidate string", zip(names[400:])))
+    assert pairs.count() < 10 * len(names) and (names[-1][1:-1], names[-1]) in rows_of(pairs)
+
+
+def test_a_year_of_one_name_never_takes_more_than_a_row_per_pair_of_days(spark, monkeypatch):
+    spans = spark.range(365).selectExpr("int(id) AS first", "explode(sequence(int(id) + 1, 365)) AS last").selectExpr(
+        *("'Trialist' AS player", "string(last) AS team", "first AS jersey_no", "'Forward' AS pos_name"),
+        *("last - first AS appearances", "1 AS goals", "0 AS penalties"),
+        *("date_from_unix_date(first) AS valid_from", "date_from_unix_date(nullif(last, 365)) AS valid_to"),
+    )
+    repeated, on_days = [], players.on_days
+    monkeypatch.setattr(players, "on_days", lambda *arguments: repeated.append(on_days(*arguments)) or repeated[0])
+    profiles = rows_of(players.daily_profiles(spans), "unix_date(run_date)", "goals", "team_name")
+    assert profiles == [(day, (day + 1) * (365 - day), "365") for day in range(365)]
+    assert repeated[0].count() == 365 * 366 // 2
+
+
+def test_keys_are_counted_before_they_are_looked_up(spark, warehouse):
+    teams = spark.range(1000).selectExpr("id AS team_id", "'any' AS team_name", "id % 2 AS stadium_id")
+    assert rows_of(warehouse.offenders(TEAM_DIM, teams)["stadium_id references stadium_dim"]) == [(500,), (500,)]

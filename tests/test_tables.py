@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from pitchmart.session import together
+from pitchmart.sources import files, tables
 from pitchmart.sources.scratch import pin, shared_root, short_lived_pins
-from pitchmart.sources.tables import Table, TableSpec
+from pitchmart.sources.tables import Table, TableSpec, slots_sql
 from pitchmart.warehouse.store import IntegrityError
 from tests.support import frame, rows_of
 
@@ -38,17 +39,47 @@ def test_a_table_that_was_never_written_is_empty_with_its_declared_types(warehou
     assert rows_of(warehouse.read(PARENTS)) == []
 
 
-def test_appends_keep_count_and_can_be_read_incrementally(spark, parents):
+def test_appends_keep_count_and_only_a_change_makes_a_version(spark, parents):
     before = parents.read()
     assert parents.append(frame(spark, PARENTS.columns, [(9, 10)]), bookmark=5) == 1
     assert parents.append(frame(spark, PARENTS.columns, [])) == 0
 
     version = parents.version()
-    assert (version.number, version.rows, version.highest, version.notes) == (3, 4, 9, {"bookmark": 5})
+    assert (version.number, version.rows, version.highest, version.notes) == (2, 4, 9, {"bookmark": 5})
     assert rows_of(parents.read(since=1)) == [(9, 10)]
     assert rows_of(before) == rows_of(parents.read(parents.version(1))) == [(1, 10), (2, 20), (3, None)]
 
 
+def test_the_latest_of_many_versions_is_found_without_walking_them(spark, warehouse, monkeypatch):
+    table = warehouse.table(PARENTS)
+    Path(table.path, "_versions").mkdir(parents=True)
+    for number in range(1, 10_001):
+        Path(table.path, "_versions", f"{number:09d}.json").write_text(f'{{"number": {number}}}')
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(files, "list_names")
+
+    assert table.version().number == 10_000 and len(probes) < 30
+    probes.clear()
+    assert table.version().number == 10_000 and len(probes) == 1
+
+
+def test_buckets_are_rewritten_singly_and_multiply_as_the_table_grows(spark, warehouse, monkeypatch):
+    table = warehouse.table(TableSpec("test", "bucketed", {"id": "bigint"}, key=("id",), bucket_by="id"))
+    table.append(spark.range(200))
+    (slots,) = spark.range(7, 8).selectExpr(slots_sql("id")).first()
+    before = set(table.version().folders)
+    assert table.rewrite(slots, lambda stored: stored.where("id != 7")) == -1
+    assert len(before - set(table.version().folders)) == 1
+
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 10)
+    assert table.rewrite(slots, lambda stored: stored.union(spark.range(7, 8))) == 1
+    assert table.version().buckets == 32 and rows_of(table.read()) == list(zip(range(200)))
+    assert (7,) in rows_of(table.read(slots=slots)) and table.read(slots=slots).count() < 20
+    with pytest.raises(IntegrityError, match="primary key"):
+        table.append(spark.range(7, 8))
+
+
 def test_a_table_can_be_replaced_by_a_function_of_itself(parents):
     assert parents.replace(parents.read().where("id < 3")) == -1
     assert rows_of(parents.read()) == [(1, 10), (2, 20)]
