@@ -5,15 +5,17 @@ two in a bucket may be linked. Only the groups matter, so such a pair is settled
 sets or by finding both in one group already:
 
 1. Each bucket's members are compared with one pivot. For a crowd of near copies that settles nearly all pairs.
-2. If many pairs are still open, members that provably cannot be linked leave, and new pivots are tried.
-3. The pairs that remain between different groups are compared directly. No bucket is capped or skipped.
+2. If a bucket is still crowded, members that provably cannot be linked leave, and new pivots are tried.
+3. Whoever is still outside a bucket's largest group is compared with all its members. No bucket is capped or skipped.
+
+Pairs never become rows. Texts meet in *tiles* of bounded size, where one matrix product gives all their overlaps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.llm.arrays import offsets_of
+from pitchmart.llm.components import label_components, spanning_stars
 from pitchmart.llm.corpus import broadcast_if_few
-from pitchmart.llm.sketching import band_hashes, fast_sketches, shingle_sets
-from pitchmart.llm.tasks import Columns, map_texts, text_bytes, text_function
-from pitchmart.operators.components import connected_components
+from pitchmart.llm.sketching import band_hashes, fast_sketches, overlaps, shingle_sets
+from pitchmart.llm.tasks import Columns, map_batches, map_texts, text_bytes, text_function
 from pitchmart.sources.scratch import pin, pin_measured
 
-# Open pairs are compared directly once there are no more than this many for each member of an open bucket.
-DIRECT_PAIRS = 4
+# A side of a tile holds about this many shingles, where a text counts as no less than SHINGLES_PER_TEXT.
+TILE_SHINGLES = 1 << 17
+SHINGLES_PER_TEXT = 256
+# Thinning out the buckets costs about as much as sending each member to this many tiles.
+TILES_PER_MEMBER = 8
+MEMBER = ("bucket", "node", "label", "weight", "n_shingles")
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,8 @@ def keep_one_per_group(documents: DataFrame, similarity: Similarity = Similarity
     same = F.expr("doc_id <=> its_id AND digest = its_digest")
     staying = rows.join(special, same, "left_anti")
     if seen["repeated"]:
-        staying = staying.union(rows.join(special.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "digest"]))
+        repeated = rows.join(special.where("kept"), same, "left_semi")
+        staying = staying.union(repeated.dropDuplicates(["doc_id", "digest"]))
     return staying.select("document.*")
 
 
@@ -80,105 +87,125 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labels = _link(documents, nodes, similarity)
-    grouped = nodes.select("node", "first_id").join(labels, "node")
-    names = grouped.groupBy("label").agg(F.min("first_id").alias("group_id"))
-    named = nodes.join(labels.join(names, "label"), "node", "left")
+    labelled = _label_candidates(documents, nodes, similarity)
+    groups = pin(labelled.groupBy("label").agg(F.min("first_id").alias("group_id")))
+    named = nodes.join(labelled.join(groups, "label").select("digest", "group_id"), "digest", "left")
+
     component = "if(n_shingles > 0, coalesce(group_id, first_id), doc_id)"
-    return rows.join(named.select("digest", "first_id", "group_id"), "digest", "left").selectExpr(
+    return rows.join(pin(named.select("digest", "first_id", "group_id")), "digest", "left").selectExpr(
         "doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept", "digest"
     )
 
 
-def _link(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A ``label`` for each ``node`` that shares a bucket; labels are equal exactly within a group."""
+def _label_candidates(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share any bucket, with a ``label`` that is equal exactly within a group."""
     entries = nodes.selectExpr("node", "explode(buckets) AS bucket")
-    members = pin(entries.join(pin(entries.groupBy("bucket").count().where("count > 1")), "bucket"))
-    # The text that the others were made from is in most of their buckets, which makes it the best pivot.
-    weights = members.groupBy("node").agg(F.sum("count").alias("weight"))
-    candidates, seen = pin_measured(nodes.select("node", "digest", "n_shingles").join(weights, "node"), size="count(1)")
+    # The text that the others were made from is in most of their buckets. That weight makes it the best pivot.
+    candidates, seen = pin_measured(
+        entries.join(pin(entries.groupBy("bucket").count().where("count > 1")), "bucket")
+        .groupBy("node")
+        .agg(F.expr("sum(count) AS weight"), F.expr("collect_list(bucket) AS buckets"))
+        .join(nodes.drop("buckets"), "node")
+        .selectExpr("*", "node AS label"),
+        size="count(1)",
+    )
     texts = pin(
         documents.select(_digest().alias("digest"), text_bytes().alias("text"))
         .join(broadcast_if_few(candidates.select("digest", "node"), seen["size"]), "digest")
         .select("node", "text")
         .dropDuplicates(["node"])
     )
-
-    members = members.join(candidates, "node").select("bucket", "node", "weight", "n_shingles")
-    labels, pairs_before = candidates.selectExpr("node", "node AS label"), float("inf")
-    while True:
-        members = pin(members)
-        pivots = pin(members.groupBy("bucket").agg(F.expr("max(struct(weight, node)) AS pivot")))
-        spokes = pin(members.join(pivots, "bucket").where("node != pivot.node"))
-        pairs = spokes.selectExpr("node AS a", "pivot.node AS b", "pivot.weight")
-        labels = _merge(labels, _verify(pairs, texts, similarity))
-        members, n_members, n_pairs = _open_buckets(spokes.drop("pivot").join(labels, "node"))
-        if n_pairs > DIRECT_PAIRS * n_members:
-            members, n_members, n_pairs = _open_buckets(_within_reach(members, texts, similarity))
-        if n_pairs <= DIRECT_PAIRS * n_members or 2 * n_pairs > pairs_before:
-            return _merge(labels, _verify(_open_pairs(members), texts, similarity)) if n_pairs else labels
-        members, pairs_before = members.drop("label"), n_pairs
-
-
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs ``(a, b, weight)`` whose full shingle sets are similar enough."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            both = pa.concat_arrays([batch["text"], batch["other"]]).dictionary_encode()
-            sets = shingle_sets(both.dictionary.to_pylist(), similarity.shingle_words)
-            linked = []
-            for a, b in both.indices.to_numpy().reshape(2, -1).T:
-                shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                linked.append(100 * shared >= similarity.percent * (len(sets[a]) + len(sets[b]) - shared))
-            yield {name: batch[name].filter(linked) for name in ("a", "b", "weight")}
-
-    with_texts = (
-        pairs.distinct()
-        .join(texts.selectExpr("node AS a", "text"), "a")
-        .join(texts.selectExpr("node AS b", "text AS other"), "b")
+    passes = _settle(candidates.withColumn("bucket", F.explode("buckets")), texts, similarity)
+    return pin(reduce(_follow, passes, candidates.select("digest", "first_id", "label")))
+
+
+def _settle(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
+    """Settle all pairs within buckets. Each pass yields the new ``component`` of the labels that it has linked."""
+    members, n_members, load = _open_buckets(members)
+    while load:
+        moves = _link(members.selectExpr(*MEMBER, "pivot AS crowd", "node = pivot AS probe"), texts, similarity)
+        yield moves
+        load_before = load
+        members, n_members, load = _open_buckets(_follow(members.where("node != pivot"), moves))
+        if load > TILES_PER_MEMBER * n_members:
+            members, n_members, load = _open_buckets(pin(_within_reach(members, texts, similarity)))
+        if load and (load <= TILES_PER_MEMBER * n_members or 2 * load > load_before):
+            yield _link(members.selectExpr("*", "label != largest AS probe"), texts, similarity)
+            return
+
+
+def _open_buckets(members: DataFrame) -> tuple[DataFrame, int, int]:
+    """The members of buckets that hold several groups, their number, and how many tiles they would be sent to in all.
+
+    Each gets its bucket's ``pivot``, the label of its ``largest`` group, the size of its ``smallest`` set, and a
+    ``crowd`` that is equal for buckets with the same members.
+    """
+    groups = members.groupBy("bucket", "label").agg(
+        F.expr("count(1) AS size"),
+        F.expr("max(struct(weight, node)) AS best"),
+        F.expr("min(n_shingles) AS least"),
+        F.expr(f"sum({_tile_share()}) AS tiles"),
+        F.expr("bit_xor(xxhash64(node)) AS roll"),
     )
-    return map_texts(with_texts, confirm, "a long, b long, weight long")
+    buckets = groups.groupBy("bucket").agg(
+        F.expr("count(1) AS groups"),
+        F.expr("sum(size) AS members"),
+        F.expr("max(best).node AS pivot"),
+        F.expr("max(struct(size, label)).label AS largest"),
+        F.expr("min(least) AS smallest"),
+        F.expr("bit_xor(roll) AS crowd"),
+        F.expr("sum(size) * ceil(sum(tiles) - max(struct(size, label, tiles)).tiles) AS load"),
+    )
+    still_open, seen = pin_measured(buckets.where("groups > 1"), members="sum(members)", load="sum(load)")
+    return pin(members.select(*MEMBER).join(still_open, "bucket")), seen["members"] or 0, seen["load"] or 0
 
 
-def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """New labels, after joining the groups at the ends of each link.
+def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the full set of each ``probe`` with those of all its ``crowd``, and join the labels of similar ones.
 
-    Each group first takes the label of its heaviest pivot. That folds a star in one step, and leaves few links for the
-    general search for components.
+    A crowd's probes are dealt into the rows of a grid of tiles, and all its members into the columns.
     """
-    links, seen = pin_measured(_relabel(links, labels), links="count(1)")
-    if not seen["links"]:
-        return labels
-    offers = links.selectExpr("explode(array(a, b)) AS node", "struct(weight, b) AS offer")
-    moves = pin(offers.groupBy("node").agg(F.expr("max(offer).b AS label")))
-    labels = _follow(labels, moves)
-    links, seen = pin_measured(_relabel(links, moves).select("a", "b").distinct(), links="count(1)")
-    if seen["links"]:
-        labels = _follow(labels, connected_components(links).withColumnRenamed("component", "label"))
-    return pin(labels)
-
-
-def _relabel(links: DataFrame, labels: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        links = links.join(labels.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", end)
-    return links.where("a != b")
-
-
-def _follow(labels: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = labels.join(moves.selectExpr("node AS label", "label AS new_label"), "label", "left")
-    return moved.selectExpr("node", "coalesce(new_label, label) AS label")
-
-
-def _open_buckets(members: DataFrame) -> tuple[DataFrame, int, float]:
-    """The members of buckets that still hold several groups, their number, and the pairs between those groups."""
-    members = pin(members)
-    sizes = members.groupBy("bucket", "label").count()
-    buckets = sizes.groupBy("bucket").agg(
-        F.expr("sum(count) AS members"), F.expr("(pow(sum(count), 2) - sum(pow(count, 2))) / 2 AS pairs")
+    sizes = members.groupBy("crowd", "node", "label", "n_shingles").agg(F.max("probe").alias("probe"))
+    grids = sizes.groupBy("crowd").agg(
+        F.expr(f"ceil(sum({_tile_share()}) FILTER (WHERE probe)) AS height"),
+        F.expr(f"ceil(sum({_tile_share()})) AS width"),
+    )
+    column = "transform(sequence(0L, height - 1), row -> row * width + pmod(xxhash64(node), width))"
+    row = "transform(sequence(0L, width - 1), column -> pmod(xxhash64(node, 1), height) * width + column)"
+    tiles = (
+        sizes.join(pin(grids), "crowd")
+        .join(texts, "node")
+        .selectExpr("*", f"explode(if(probe, array_union({column}, {row}), {column})) AS tile")
+        .repartition("crowd", "tile")
+        .groupBy("crowd", "tile")
+        .agg(F.expr("collect_list(struct(label, probe, text)) AS members"))
     )
-    still_open, seen = pin_measured(buckets.where("pairs > 0"), members="sum(members)", pairs="sum(pairs)")
-    return members.join(still_open, "bucket", "left_semi"), seen["members"] or 0, seen["pairs"] or 0
+    links = map_batches(tiles.select("members"), partial(_confirm, similarity=similarity), "a long, b long")
+    links, seen = pin_measured(links, size="count(1)")
+    return label_components(links, seen["size"])
+
+
+def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
+    """For each tile, just enough links to connect the labels that its similar pairs connect."""
+    for batch in batches:
+        stars = []
+        for tile in batch["members"]:
+            labels, probe, texts = tile.values.flatten()
+            labels, probes = labels.to_numpy(), np.flatnonzero(probe)
+            sets = shingle_sets(texts.to_pylist(), similarity.shingle_words)
+            sizes, shared = np.array([len(each) for each in sets]), overlaps(sets, probes)
+            a, b = np.nonzero(100 * shared >= similarity.percent * (sizes[probes, None] + sizes - shared))
+            stars.append(spanning_stars(np.stack([labels[probes[a]], labels[b]])))
+        yield {end: np.concatenate([star[end] for star in stars]) for end in "ab"}
+
+
+def _tile_share() -> str:
+    return f"least(greatest(n_shingles, {SHINGLES_PER_TEXT}) / {TILE_SHINGLES}, 1)"
+
+
+def _follow(labelled: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = labelled.join(moves.withColumnRenamed("node", "label"), "label", "left")
+    return moved.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,28 +225,19 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     shingles = pin(map_texts(labelled, list_shingles, "node long, label long, shingle long"))
     private = shingles.groupBy("shingle").agg(F.expr("min(label) = max(label) AS private")).where("private")
     losses = shingles.join(pin(private), "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("n_private"))
-    smallest = pin(members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")))
     overlap, percent = "(n_shingles - coalesce(n_private, 0))", similarity.percent
     return (
-        members.join(smallest, "bucket")
-        .join(losses, "node", "left")
+        members.join(losses, "node", "left")
         .where(f"100 * {overlap} >= {percent} * n_shingles")
         .where(f"{100 + percent} * {overlap} >= {percent} * (n_shingles + smallest)")
-        .select(*members.columns)
     )
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:
     """The pairs between different groups of a bucket. Its largest group is never joined with itself."""
-    sizes = members.groupBy("bucket", "label").count()
-    largest = pin(sizes.groupBy("bucket").agg(F.expr("max(struct(count, label)).label AS largest")))
-    outsiders = members.join(largest, "bucket").where("label != largest")
-    return (
-        pin(outsiders.selectExpr("bucket", "largest", "node AS a", "label AS own"))
-        .join(pin(members), "bucket")
-        .where("label = largest OR label < own")
-        .selectExpr("a", "node AS b", "weight")
-    )
+    outsiders = members.where("label != largest").selectExpr("bucket", "node AS outsider", "label AS own")
+    pairs = outsiders.join(members, "bucket").where("label = largest OR label < own")
+    return pairs.select("outsider", "own", "node", "label")
 
 
 def _sketch(texts: list[bytes], similarity: Similarity) -> Columns:

@@ -2,19 +2,20 @@
 
 The sketch follows Dahlgaard, Knudsen and Thorup, "Fast similarity sketching" (FOCS 2017). Two sets agree in each
 coordinate with a chance equal to their Jaccard similarity, and the number of agreements obeys the same Chernoff bounds
-as with independent MinHash functions. But ``n`` elements and ``t`` coordinates cost ``n + t log t`` hashes, not ``n t``.
+as with independent MinHash functions. But ``n`` elements and ``t`` coordinates cost only ``n + t log t`` hashes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from pitchmart.llm.arrays import mix, offsets_of, ranges, run_offsets, salted, segment_sums
+from pitchmart.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets, salted, segment_sums
 from pitchmart.llm.texts import Texts
 
 EMPTY = np.iinfo(np.uint64).max
 # A bin's value holds the pass above this many bits of hash, so an earlier pass always wins.
 HASH_BITS = 48
+COLUMNS_PER_STEP = 4096
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -33,6 +34,21 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return [shingles[run_offsets(shingles)[:-1]] for shingles in sets]
 
 
+def overlaps(sets: list[np.ndarray], probes: np.ndarray) -> np.ndarray:
+    """The exact size of the intersection of each probed set with each other set, as a product of 0/1 matrices."""
+    elements, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(each) for each in sets])
+    order = np.argsort(elements)
+    holders = np.diff(run_offsets(elements[order]))
+    owners, offsets = owners[order][np.repeat(holders > 1, holders)], offsets_of(holders[holders > 1])
+    shared = np.zeros((len(probes), len(sets)), np.int64)
+    for first in range(0, len(offsets) - 1, COLUMNS_PER_STEP):
+        step = offsets[first : first + COLUMNS_PER_STEP + 1]
+        matrix = np.zeros((len(sets), len(step) - 1), np.float32)
+        matrix[owners[step[0] : step[-1]], owners_of(step)] = 1
+        shared += (matrix[probes] @ matrix.T).astype(np.int64)
+    return shared
+
+
 def fast_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     """A row of ``size`` coordinates per set. Only those of an empty set stay ``EMPTY``.
 

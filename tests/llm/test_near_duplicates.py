@@ -5,12 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pitchmart.llm import near_duplicates
+from pitchmart.llm import components, near_duplicates
 from pitchmart.llm.near_duplicates import Similarity, group_near_duplicates, keep_one_per_group
 from pitchmart.llm.queries import near_duplicate_report
 from pitchmart.llm.sketching import EMPTY, fast_sketches
 from tests.llm.support import ODD_ROWS, corpus, edited, kept_rows, prose, read_rows, words_of, write_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def all_pairs(rows, width):
@@ -52,24 +52,28 @@ def test_groups_equal_those_of_all_pairs(spark, tmp_path, small_archive):
     assert_same_rows(near_duplicate_report(spark, write_folder(tmp_path, rows)).collect(), all_pairs(rows, 4))
 
 
-def test_crowds_cost_few_comparisons_and_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("tiles_per_member", [1, 1000])
+def test_crowds_lose_no_link_whether_thinned_out_or_tiled(spark, monkeypatch, tiles_per_member):
     copies = [(at, edited(prose(1, 200), 200, at % 200, f"c{at}")) for at in range(300)]
     templated = [(1000 + at, f"{prose(2, 150)} {prose(1000 + at, 30)}") for at in range(300)]
     hidden = [(2000 + at, f"{templated[at][1]} more") for at in range(5)]
-    compared, verify = [], near_duplicates._verify
+    borderline = [(3000 + at, edited(prose(3, 140), 61, 18 + at % 61, f"b{at}")) for at in range(0, 400, 9)]
+    probes, link = [], near_duplicates._link
 
-    def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
-        return verify(pairs, *others)
+    def counting(members, *others):
+        probes.append(members.where("probe").select("node").distinct().count())
+        return link(members, *others)
 
-    monkeypatch.setattr(near_duplicates, "_verify", counting)
-    rows = copies + templated + hidden
+    monkeypatch.setattr(near_duplicates, "_link", counting)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 10_000)
+    monkeypatch.setattr(near_duplicates, "TILES_PER_MEMBER", tiles_per_member)
+    rows = copies + templated + hidden + borderline
     assert_same_rows(group_near_duplicates(corpus(spark, rows)).collect(), all_pairs(rows, 5))
-    assert sum(compared) < 15 * len(rows)
+    assert (probes[-1] < len(templated) / 2) == (tiles_per_member == 1)
 
 
 def test_links_that_no_pivot_is_part_of_are_found(spark, monkeypatch):
-    def one_bucket(texts, similarity, sketch=near_duplicates._sketch):
+    def one_bucket(texts, similarity):
         return {"n_shingles": [100] * len(texts), "buckets": [[0]] * len(texts)}
 
     monkeypatch.setattr(near_duplicates, "_sketch", one_bucket)
@@ -77,6 +81,14 @@ def test_links_that_no_pivot_is_part_of_are_found(spark, monkeypatch):
     assert_same_rows(group_near_duplicates(corpus(spark, rows), Similarity()).collect(), all_pairs(rows, 5))
 
 
+@pytest.mark.parametrize("links_per_task", [25, 1000])
+def test_components_are_the_same_in_one_share_or_many(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    links = [(at * 17 % 40, (at + 1) * 17 % 40) for at in range(39)] + [(120, at) for at in range(100, 120)]
+    labels = components.label_components(frame(spark, "a bigint, b bigint", links), len(links))
+    assert rows_of(labels.groupBy("component").agg({"node": "sum"}), "`sum(node)`") == [(780,), (2310,)]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, prose(1, 200)), (2, edited(prose(1, 200), 150)), (2, edited(prose(1, 200), 150)), (4, prose(1, 200))]
     assert_same_rows(kept_rows(keep_one_per_group(corpus(spark, rows + ODD_ROWS))), [rows[1], *set(ODD_ROWS)])
