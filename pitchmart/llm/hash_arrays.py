@@ -1,13 +1,14 @@
 """Tables of counts, stored as sorted hash arrays in a shared folder and memory-mapped by the workers that read them.
 
-A table is cut into shards by key, and a shard is one Arrow file, written by one task. Its keys are sorted. The top 16
-bits of a key choose a range in a directory, and the next 32 are stored; in a shard of a million keys, an absent key is
-mistaken for a present one about 4 times in a billion. A key's counts are stored as a number in a small codebook.
+A table is a folder of shards, and a shard is one Arrow file, written by one task. Its keys are sorted. The top bits of
+a key choose a range of about 20 keys in a directory, and the next 32 bits are stored, so at any size an absent key is
+mistaken for a present one about 5 times in a billion. A key's counts are stored as a number in a codebook.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -20,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from pitchmart.llm.arrays import GOLDEN, lower_bounds, mix, offsets_of, run_offsets
 
-SLOT_BITS = 16
+KEYS_PER_SLOT = 32
 # Under the usual limit of 65,530 mappings for a process.
 MAPPED_SHARDS = 1 << 15
 
@@ -35,7 +36,7 @@ def narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
-def write_shard(folder: str, table: str, shard: int, keys: np.ndarray, counts: list[np.ndarray]) -> None:
+def write_shard(folder: str, shard: int, keys: np.ndarray, counts: list[np.ndarray]) -> None:
     """Store sorted, distinct keys with columns of counts. The file appears whole, so a task may be run twice."""
     signatures = np.zeros(len(keys), np.uint64)
     for column in counts:
@@ -44,18 +45,21 @@ def write_shard(folder: str, table: str, shard: int, keys: np.ndarray, counts: l
     codes, distinct = pd.factorize(signatures)
     examples = np.empty(len(distinct), np.int64)
     examples[codes] = np.arange(len(keys))
+    bits = max((len(keys) // KEYS_PER_SLOT).bit_length(), 1)
+    slots, fingerprints = _split(keys, bits)
     parts = {
-        "directory": narrow(offsets_of(np.bincount(_slots(keys), minlength=1 << SLOT_BITS))),
-        "fingerprints": _fingerprints(keys),
+        "directory": narrow(offsets_of(np.bincount(slots, minlength=1 << bits))),
+        "fingerprints": fingerprints,
         "codes": narrow(codes),
-        "codebook": np.concatenate([column[examples].astype(np.float64) for column in counts]),
+        "codebook": np.concatenate([column[examples] for column in counts]),
     }
     batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(it)], it) for name, it in parts.items()})
     system, path = fs.FileSystem.from_uri(_mounted(folder) or folder)
+    system.create_dir(path)
     draft = f"{path}/_{uuid4().hex}.draft"
     with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)
-    system.move(draft, f"{path}/{table}-{shard}.arrow")
+    system.move(draft, f"{path}/{shard}.arrow")
 
 
 def make_mappable(spark: SparkSession, folder: str) -> None:
@@ -64,23 +68,21 @@ def make_mappable(spark: SparkSession, folder: str) -> None:
         spark.sparkContext.addFile(folder, recursive=True)
 
 
-def look_up(folder: str, table: str, shards: int, keys: np.ndarray, width: int) -> np.ndarray:
+def look_up(folder: str, shards: int, keys: np.ndarray, width: int) -> np.ndarray:
     """The ``width`` columns of counts of each key; zeros for a key that the table lacks."""
     numbers = shard_of(keys, shards)
     order = np.argsort(numbers, kind="stable")
-    ordered = keys[order]
-    slots, wanted, cuts = _slots(ordered), _fingerprints(ordered), run_offsets(numbers[order])
-    codebooks, used, rows = [np.zeros((width, 1))], 1, np.zeros(len(keys), np.int64)
-    for start, end in zip(cuts, cuts[1:]):
-        directory, fingerprints, codes, codebook = _map_shard(folder, f"{table}-{numbers[order[start]]}.arrow")
+    ordered, counts = keys[order], np.zeros((len(keys), width))
+    for start, end in pairwise(run_offsets(numbers[order])):
+        directory, fingerprints, codes, codebook = _map_shard(folder, f"{numbers[order[start]]}.arrow")
         if len(fingerprints):
-            low, high = (directory[slots[start:end] + side].astype(np.int64) for side in (0, 1))
-            places = lower_bounds(fingerprints.take, low, high, wanted[start:end])
-            found = (places < high) & (fingerprints.take(places, mode="clip") == wanted[start:end])
-            rows[order[start:end]] = found * (np.int64(used) + codes.take(places, mode="clip"))
-            codebooks.append(codebook.reshape(width, -1))
-            used += len(codebook) // width
-    return np.concatenate(codebooks, axis=1).take(rows, axis=1)
+            slots, wanted = _split(ordered[start:end], len(directory).bit_length() - 1)
+            low, high = directory[slots].astype(np.int64), directory[slots + 1].astype(np.int64)
+            places = lower_bounds(fingerprints.take, low, high, wanted)
+            found = (places < high) & (fingerprints.take(places, mode="clip") == wanted)
+            entries = codebook.reshape(width, -1).take(codes.take(places, mode="clip"), axis=1)
+            counts[order[start:end]] = (entries * found).T
+    return counts.T
 
 
 @lru_cache(maxsize=MAPPED_SHARDS)
@@ -93,9 +95,5 @@ def _mounted(folder: str) -> str | None:
     return "/" + folder.removeprefix("file:").lstrip("/") if urlparse(folder).scheme in ("", "file") else None
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys >> 64 - SLOT_BITS).view(np.int64)
-
-
-def _fingerprints(keys: np.ndarray) -> np.ndarray:
-    return (keys >> 32 - SLOT_BITS).astype(np.uint32)
+def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    return (keys >> 64 - bits).view(np.int64), (keys >> 32 - bits).astype(np.uint32)

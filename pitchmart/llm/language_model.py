@@ -11,22 +11,23 @@ chosen by whole n-grams and all figures are sums, so a frequent word or context
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchmart.llm import hash_arrays
 from pitchmart.llm.arrays import offsets_of, ranges, segment_sums
-from pitchmart.llm.ngrams import ESCAPE, NGrams, ngram_keys
+from pitchmart.llm.ngrams import NGrams, ngram_keys
 from pitchmart.llm.tasks import Columns, map_batches, map_groups, map_texts, text_function
 from pitchmart.llm.texts import Texts
+from pitchmart.operators.ordering import number_rows
 from pitchmart.sources import files
 from pitchmart.sources.scratch import pin_measured, scratch_folder
 
@@ -45,17 +46,27 @@ BATCH_BYTES = 6 << 20
 class KneserNeyModel:
     """What it takes to read the hash arrays in ``folder``. Its size does not depend on the corpus.
 
-    ``discounts`` has three for each order. ``unigrams`` are the four context figures of the empty context, and
-    ``common`` holds the hashes of the words that go by short codes.
+    ``tag`` tells the tables of different models apart. ``discounts`` has three for each order, and ``unigrams`` are the
+    four context figures of the empty context.
     """
 
     folder: str
+    tag: str
     shards: int
     train_tokens: int
     vocabulary_size: int
-    discounts: list[list[float]]
-    unigrams: list[int]
-    common: list[int]
+    discounts: Sequence[list[float]] = ()
+    unigrams: Sequence[int] = ()
+
+    def table(self, order: int) -> str:
+        """The folder of one order's n-grams. Order 0 is the vocabulary, with the count and the rank of each word."""
+        return f"{self.folder}/order{order}-{self.tag}"
+
+    def look_up_words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each word, and its rank from 1. The start mark has 0, and all unknown words come last."""
+        counts, ranks = hash_arrays.look_up(self.table(0), self.shards, ngram_keys([hashes]), 2)
+        ranks[(counts == 0) & (hashes != START)] = self.vocabulary_size + 1
+        return counts, hash_arrays.narrow(ranks.astype(np.uint64))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
@@ -78,38 +89,35 @@ def train_language_model(
     folder = files.absolute(spark, folder or scratch_folder(spark, "model"))
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
 
     tallies = map_texts(texts, _tally_words, "word long, count long", BATCH_BYTES)
     vocabulary, seen = pin_measured(
         tallies.groupBy("word").agg(F.sum("count").alias("count")), size="count(1)", tokens="coalesce(sum(count), 0)"
     )
-    common = vocabulary.orderBy(F.desc("count"), "word").limit(ESCAPE).toArrow()["word"].to_numpy().view(np.uint64)
     shards = max(seen["tokens"] // shard_tokens + 1, spark.sparkContext.defaultParallelism)
+    model = KneserNeyModel(folder, uuid4().hex, shards, seen["tokens"], seen["size"])
     # A row without a block for every shard: each gets its file, so that a missing one is an error and not a zero.
     roll_call = spark.range(shards).selectExpr("int(id) AS shard")
 
-    def store(rows: DataFrame, table: str, size: int, width: int) -> DataFrame:
-        merge = partial(_store_shard, folder=folder, table=table, order=size, width=width, shards=shards)
+    def store(rows: DataFrame, size: int, width: int) -> DataFrame:
+        merge = partial(_store_shard, folder=model.table(size), order=max(size, 1), width=width, shards=shards)
         all_shards = rows.unionByName(roll_call, allowMissingColumns=True)
         return map_groups(all_shards, "shard", merge, "shard int, block binary, order int, figures array<long>")
 
-    word_blocks = map_batches(vocabulary, partial(_word_blocks, shards=shards), "shard int, block binary")
-    store(word_blocks, "words", 1, 1).write.format("noop").mode("append").save()
+    ranked = number_rows(vocabulary, [F.desc("count"), "word"], "rank")
+    word_blocks = map_batches(ranked, partial(_word_blocks, shards=shards), "shard int, block binary")
+    store(word_blocks, 0, 2).write.format("noop").mode("append").save()
+    hash_arrays.make_mappable(spark, model.table(0))
 
-    count = partial(_ngram_blocks, order=order, common=spark.sparkContext.broadcast(common), shards=shards)
-    rows = map_texts(texts, count, "shard int, block binary", BATCH_BYTES)
+    rows = map_texts(texts, partial(_ngram_blocks, order=order, model=model), "shard int, block binary", BATCH_BYTES)
     for size in range(order, 0, -1):
-        rows = store(rows, f"order{size}", size, 1 if size == order else CONTEXT_WIDTH)
+        rows = store(rows, size, 1 if size == order else CONTEXT_WIDTH)
     sums = rows.groupBy("order").agg(F.array(*[F.sum(F.col("figures")[at]) for at in range(6)]))
     figures = dict(sums.collect())
 
     total, once, twice, *more = figures[1]
     discounts = [estimate_discounts(*figures[size][1:5]) for size in range(1, order + 1)]
-    model = KneserNeyModel(
-        folder, shards, seen["tokens"], seen["size"], discounts, [total, once, twice, sum(more)], common.tolist()
-    )
+    model = replace(model, discounts=discounts, unigrams=[total, once, twice, sum(more)])
     files.create_text(spark, folder, MANIFEST, json.dumps(asdict(model)))
     return model
 
@@ -122,8 +130,9 @@ def score_documents(documents: DataFrame, model: KneserNeyModel, pseudo_count: f
     one token. Rows are scored on their own, so null and repeated ids pass through.
     """
     spark = documents.sparkSession
-    hash_arrays.make_mappable(spark, model.folder)
-    score = partial(_score, shared=spark.sparkContext.broadcast(model), pseudo_count=pseudo_count)
+    for order in range(len(model.discounts) + 1):
+        hash_arrays.make_mappable(spark, model.table(order))
+    score = partial(_score, model=model, pseudo_count=pseudo_count)
     scores = text_function(spark, score, "n_tokens long, n_known long, unigram_score double, score double", 4 << 20)
     scored = documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
@@ -151,11 +160,6 @@ class _Tokens:
         stream[self.places] = np.insert(words.hashes, words.offsets[1:], END)
         self.numbers, self.distinct = pd.factorize(stream)
 
-    def codes(self, common: np.ndarray) -> np.ndarray:
-        """What stands for each distinct word in n-grams: its rank if it is common, or else its hash."""
-        ranks = pd.Index(common).get_indexer(self.distinct)
-        return np.where(ranks < 0, self.distinct, ranks.astype(np.uint64))
-
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
@@ -165,25 +169,26 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _word_blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
     for batch in batches:
-        yield NGrams([batch["word"].to_numpy().view(np.uint64)], [batch["count"].to_numpy()]).blocks(shards)
+        word, count, rank = (batch[name].to_numpy() for name in ("word", "count", "rank"))
+        yield NGrams([word.view(np.uint64)], [count, rank]).blocks(shards)
 
 
-def _ngram_blocks(batches: Iterator[pa.RecordBatch], order: int, common: Broadcast, shards: int) -> Iterator[Columns]:
+def _ngram_blocks(batches: Iterator[pa.RecordBatch], order: int, model: KneserNeyModel) -> Iterator[Columns]:
     for batch in batches:
         tokens = _Tokens(batch["text"].to_pylist(), order)
-        stream = tokens.codes(common.value)[tokens.numbers]
+        stream = model.look_up_words(tokens.distinct)[1][tokens.numbers]
         words = [stream[tokens.places - back] for back in reversed(range(order))]
-        yield NGrams(words, [np.ones(len(tokens.places), np.uint8)]).blocks(shards)
+        yield NGrams(words, [np.ones(len(tokens.places), np.uint8)]).blocks(model.shards)
 
 
-def _store_shard(group: pa.Table, folder: str, table: str, order: int, width: int, shards: int) -> Columns:
+def _store_shard(group: pa.Table, folder: str, order: int, width: int, shards: int) -> Columns:
     """Merge and store one shard. Return the blocks of the next order, and the figures of this and all higher ones.
 
     The figures are the sum of the counts, and how many of them are 1, 2, 3, 4 and more.
     """
     rows = group.to_pylist()
     keys, ngrams = NGrams.from_blocks([row["block"] for row in rows if row["block"]], order, width).merged()
-    hash_arrays.write_shard(folder, table, rows[0]["shard"], keys, ngrams.counts)
+    hash_arrays.write_shard(folder, rows[0]["shard"], keys, ngrams.counts)
     counts = ngrams.counts[0]
     figures = [int(counts.sum()), *np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=6)[1:].tolist()]
     passed = [{"shard": rows[0]["shard"], "order": order, "figures": figures}]
@@ -205,28 +210,26 @@ def _next_order(ngrams: NGrams) -> NGrams:
     )
 
 
-def _score(texts: list[bytes], shared: Broadcast, pseudo_count: float) -> Columns:
-    model: KneserNeyModel = shared.value
+def _score(texts: list[bytes], model: KneserNeyModel, pseudo_count: float) -> Columns:
     order, slots = len(model.discounts), model.vocabulary_size + 1
     tokens = _Tokens(texts, order)
-    codes, words = tokens.codes(np.array(model.common, np.uint64)), tokens.numbers[tokens.places]
+    (counts, ranks), words = model.look_up_words(tokens.distinct), tokens.numbers[tokens.places]
 
     def figures_of(columns: list[np.ndarray]) -> np.ndarray:
         width = 1 if len(columns) == order else CONTEXT_WIDTH
-        return hash_arrays.look_up(model.folder, f"order{len(columns)}", model.shards, ngram_keys(columns), width)
+        return hash_arrays.look_up(model.table(len(columns)), model.shards, ngram_keys(columns), width)
 
     # ``figures`` has an order's n-grams by their first token, and ``contexts`` what they leave to the next order.
-    figures = figures_of([codes])
+    figures = figures_of([ranks])
     empty_context = _reserve(np.array(model.unigrams, float)[:, None], model.discounts[0])
     probability = _interpolate(figures[0], empty_context, model.discounts[0], 1 / slots)[words]
-    stream = codes[tokens.numbers]
+    stream = ranks[tokens.numbers]
     for size, discounts in enumerate(model.discounts[1:], 2):
         firsts = tokens.places - size + 1
         contexts = _reserve(figures[1:], discounts).take(tokens.numbers[firsts] if size == 2 else firsts, axis=1)
         figures = figures_of([stream[at : len(stream) - size + 1 + at] for at in range(size)])
         probability = _interpolate(figures[0][firsts], contexts, discounts, probability)
 
-    (counts,) = hash_arrays.look_up(model.folder, "words", model.shards, ngram_keys([tokens.distinct]), 1)
     baseline = np.log10((counts + pseudo_count) / (model.train_tokens + pseudo_count * slots))
     return {
         "n_tokens": np.diff(tokens.offsets),

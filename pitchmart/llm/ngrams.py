@@ -2,12 +2,14 @@
 
 Most n-grams of a corpus occur once, so adding them up before the shuffle saves little, and a row each would make the
 shuffle several times the size of the text. A task therefore sends each shard one row: its n-grams, column by column.
+Words go by their rank in the vocabulary, so most of their bytes are zero.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,12 @@ import pyarrow as pa
 from pitchmart.llm.arrays import GOLDEN, mix, run_offsets
 from pitchmart.llm.hash_arrays import narrow, shard_of
 
-# A word is a 64-bit hash, or for a common word a code under this value. Blocks hold the hashes apart from the codes.
-ESCAPE = 0xFFFF
 ZSTD = pa.Codec("zstd", 1)
 
 
 def ngram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
     """A hash of each n-gram, from a column for each of its words."""
-    keys = mix(words[0] + GOLDEN)
+    keys = mix(words[0].astype(np.uint64) + GOLDEN)
     for column in words[1:]:
         keys = mix(keys + column)
     return keys
@@ -48,40 +48,36 @@ class NGrams:
         """The columns ``shard`` and ``block``, with a row for each shard that has any of the n-grams."""
         keys, ngrams = self.merged()
         numbers = shard_of(keys, shards)
-        codes = [np.minimum(column, ESCAPE).astype("<u2") for column in ngrams.words]
-        order = np.lexsort([codes[0], numbers])
+        order = np.argsort(ngrams.words[0])
+        order = order[np.argsort(numbers[order], kind="stable")]
         cuts = run_offsets(numbers[order])
-        words, codes = np.stack([it[order] for it in ngrams.words]), np.stack([it[order] for it in codes])
-        counts = np.stack([column[order] for column in ngrams.counts])
-        parts = [slice(start, end) for start, end in zip(cuts, cuts[1:])]
+        words, counts = (np.stack([column[order] for column in side]) for side in (ngrams.words, ngrams.counts))
         return {
             "shard": numbers[order[cuts[:-1]]].tolist(),
-            "block": [_pack(words[:, part], codes[:, part], narrow(counts[:, part])) for part in parts],
+            "block": [_pack(words[:, start:end], narrow(counts[:, start:end])) for start, end in pairwise(cuts)],
         }
 
     @classmethod
     def from_blocks(cls, blocks: Sequence[bytes], order: int, width: int) -> NGrams:
         """The n-grams of some blocks, which have ``order`` words and ``width`` counts each."""
-        parts = [(np.empty((order, 0), np.uint64), np.empty((width, 0), np.uint8))]
+        parts = [(np.empty((order, 0), np.uint8), np.empty((width, 0), np.uint8))]
         parts += [_unpack(block, order, width) for block in blocks]
         return cls(*[list(np.concatenate(side, axis=1)) for side in zip(*parts)])
 
 
-def _pack(words: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> bytes:
-    """A header, the hashes, and the compressed codes and counts. The first word is sorted and stored as differences."""
-    hashes = words[codes == ESCAPE]
-    first, rest = np.diff(codes[0], prepend=np.uint16(0)), codes[1:]
-    planes = [first & 0xFF, first >> 8, rest & 0xFF, rest >> 8]
-    frames = [plane.astype(np.uint8).tobytes() for plane in planes] + [counts.tobytes()]
-    header = np.array([len(first), len(hashes), counts.itemsize, 0], "<u4")
-    return b"".join([header, hashes, *[ZSTD.compress(frame, asbytes=True) for frame in frames]])
+def _pack(words: np.ndarray, counts: np.ndarray) -> bytes:
+    """A header, each byte of each word compressed on its own, and the counts. The sorted first word is differenced."""
+    (order, size), words = words.shape, words.copy()
+    words[0, 1:] = np.diff(words[0])
+    planes = words.view(np.uint8).reshape(order, size, -1).transpose(0, 2, 1).reshape(-1, size)
+    frames = [ZSTD.compress(frame.tobytes(), asbytes=True) for frame in (*planes, counts)]
+    return b"".join([np.array([size, words.itemsize, counts.itemsize], "<u4"), *frames])
 
 
 def _unpack(block: bytes, order: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    size, n_hashes, count_bytes, _ = np.frombuffer(block, "<u4", 4).tolist()
-    body = ZSTD.decompress(block[16 + 8 * n_hashes :], size * (2 * order + width * count_bytes), asbytes=True)
-    planes = np.frombuffer(body, np.uint8, 2 * order * size).reshape(-1, size).astype(np.uint64)
-    first = np.cumsum(planes[0] | planes[1] << 8)
-    words = np.vstack([first, planes[2 : order + 1] | planes[order + 1 :] << 8])
-    words[words == ESCAPE] = np.frombuffer(block, "<u8", n_hashes, 16)
-    return words, np.frombuffer(body, f"<u{count_bytes}", offset=2 * order * size).reshape(width, size)
+    size, word_bytes, count_bytes = np.frombuffer(block, "<u4", 3).tolist()
+    body = ZSTD.decompress(block[12:], size * (order * word_bytes + width * count_bytes), asbytes=True)
+    planes = np.frombuffer(body, np.uint8, size * order * word_bytes).reshape(order, word_bytes, size)
+    words = planes.transpose(0, 2, 1).copy().view(f"<u{word_bytes}").reshape(order, size)
+    words[0] = np.cumsum(words[0])
+    return words, np.frombuffer(body, f"<u{count_bytes}", offset=planes.size).reshape(width, size)

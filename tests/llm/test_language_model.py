@@ -91,6 +91,6 @@ def test_large_counts_and_hashes_survive_blocks_and_shards(tmp_path):
     rows = sorted(zip(*[column.tolist() for column in merged.words + merged.counts]))
     assert rows == [(5, 2**64 - 1, 2**41 + 14), (65534, 300, 140_000), (2**63, 0, 400)]
     for _ in range(2):
-        hash_arrays.write_shard(str(tmp_path), "pairs", 0, keys, merged.counts)
-    found = hash_arrays.look_up(str(tmp_path), "pairs", 1, np.append(keys, np.uint64(1)), 1)
+        hash_arrays.write_shard(str(tmp_path), 0, keys, merged.counts)
+    found = hash_arrays.look_up(str(tmp_path), 1, np.append(keys, np.uint64(1)), 1)
     assert found.tolist() == [[*merged.counts[0], 0]]
