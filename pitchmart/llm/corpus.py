@@ -32,14 +32,14 @@ def one_text_per_id(documents: DataFrame) -> DataFrame:
     return named.join(shared, "doc_id", "left_anti").unionByName(chosen)
 
 
-def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """Documents with a new ``text``. Where it differs from the old one, ``n_chars``, if there, is counted again."""
-    if "n_chars" not in documents.columns:
-        return documents.withColumn("text", text)
-    new = "_" + max(documents.columns, key=len).replace(".", "_").replace("`", "_")
-    length = F.length(new).cast(documents.schema["n_chars"].dataType)
-    n_chars = F.when(F.col(new).eqNullSafe(F.col("text")), F.col("n_chars")).otherwise(length)
-    return documents.withColumn(new, text).withColumns({"text": F.col(new), "n_chars": n_chars}).drop(new)
+def with_text(rows: DataFrame, text: Column, columns: Column | str = "*") -> DataFrame:
+    """The ``columns`` of some rows with a new ``text``. Where it differs, ``n_chars``, if there, is counted again."""
+    paired = rows.select(F.struct(columns).alias("old"), text.alias("text"))
+    fields, new = paired.schema["old"].dataType, F.col("old").withField("text", F.col("text"))
+    if "n_chars" in fields.names:
+        n_chars = F.expr("if(text <=> old.text, old.n_chars, length(text))")
+        new = new.withField("n_chars", n_chars.cast(fields["n_chars"].dataType))
+    return paired.select(new.alias("new")).select("new.*")
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:

@@ -61,7 +61,8 @@ def scan_licenses(
     stated = pin(passages.join(pin(best), "passage").groupBy("row").agg(F.min("own").alias("own")))
 
     unmatched = f"struct(true AS last_resort, double(NULL) AS distance, '{UNRECOGNISED}' AS license)"
-    judged = rows.join(stated, "row", "left").withColumn("own", F.expr(f"nvl(own, if(is_license_file, {unmatched}, NULL))"))
+    own = F.expr(f"coalesce(own, if(is_license_file, {unmatched}, NULL))")
+    judged = rows.join(stated, "row", "left").withColumn("own", own)
     above = pin(_nearest_license_files(rows, judged.where("is_license_file")))
     return judged.join(above, F.expr("repository <=> its_repository AND directory = its_directory"), "left").selectExpr(
         *("doc_id", "repository", "path"),
@@ -81,13 +82,13 @@ def notices(text: Column) -> Column:
     def passages(sentences: Column, cued: Column) -> Column:
         def in_notice(sentence: Column, at: Column) -> Column:
             before = F.slice(cued, F.greatest(at + 1 - NOTICE_GAP, F.lit(1)), F.least(at, F.lit(NOTICE_GAP)) + 1)
-            between_cues = F.array_contains(before, True) & F.array_contains(F.slice(cued, at + 1, NOTICE_GAP + 1), True)
-            return F.when(between_cues, sentence).otherwise("")
+            after = F.slice(cued, at + 1, NOTICE_GAP + 1)
+            return F.when(F.array_contains(before, True) & F.array_contains(after, True), sentence).otherwise("")
 
         runs = F.split(F.btrim(F.array_join(F.transform(sentences, in_notice), "\n"), F.lit("\n")), "\n\n+")
         places = F.filter(F.sequence(F.lit(1), F.size(sentences)), lambda at: F.element_at(cued, at))
         alone = F.transform(places, lambda at: F.element_at(sentences, at))
-        widened = F.transform(places, lambda at: F.concat_ws("\n", *[F.get(sentences, at - back) for back in (2, 1, 0)]))
+        widened = F.transform(places, lambda at: F.concat_ws("\n", *[F.get(sentences, at - by) for by in (2, 1, 0)]))
         return F.array_distinct(F.concat(runs, alone, widened))
 
     def with_cues(sentences: Column) -> Column:
@@ -130,7 +131,8 @@ def template_similarities(passages: DataFrame, templates: Sequence[tuple[str, st
 
 def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
     plain = F.regexp_replace(F.lower("text"), rf"{HOLDER}|v(?=[0-9])|(?<=[0-9])\.0\b", " ")
-    found = F.regexp_extract_all(F.replace(plain, F.lit("licence"), F.lit("license")), F.lit(r"\p{L}+|[0-9]+(\.[0-9]+)?"), 0)
+    plain = F.replace(plain, F.lit("licence"), F.lit("license"))
+    found = F.regexp_extract_all(plain, F.lit(r"\p{L}+|[0-9]+(\.[0-9]+)?"), 0)
     words = F.filter(found, lambda word: ~word.isin(*FILLERS))
 
     def with_pairs(each: Column) -> Column:
@@ -141,13 +143,10 @@ def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _nearest_license_files(rows: DataFrame, license_files: DataFrame) -> DataFrame:
-    """Join each directory's ancestors, itself included, to the directories with a licence file, and take the deepest."""
+    """Join each directory's ancestors, itself included, to those with a licence file, and take the deepest."""
     offers = license_files.selectExpr("repository AS home", "directory AS ancestor", "struct(own, path) AS offer")
-    ancestors = (
-        rows.select("repository", "directory")
-        .distinct()
-        .selectExpr("*", "explode(transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))) AS start")
-    )
+    starts = "transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))"
+    ancestors = rows.select("repository", "directory").distinct().selectExpr("*", f"explode({starts}) AS start")
     return (
         ancestors.join(
             pin(offers.groupBy("home", "ancestor").agg(F.min("offer").alias("offer"))),

@@ -15,8 +15,12 @@ from pitchmart.llm.skip_chain import Example
 
 KINDS = ("name", "address", "contact", "account")
 # The kind of each slot that holds personal data.
-SLOT_KINDS = {"full": "name", "given": "name", "family": "name", "street": "address", "card": "account", "id": "account"}
-SLOT_KINDS |= {"email": "contact", "phone": "contact", "ip": "contact"}
+SLOT_KINDS = {
+    **dict.fromkeys(("full", "given", "family"), "name"),
+    "street": "address",
+    **dict.fromkeys(("email", "phone", "ip"), "contact"),
+    **dict.fromkeys(("card", "id"), "account"),
+}
 
 # Sentences that show a word to be a name, in English, German, French and Spanish.
 INTRODUCTIONS = """Mr. {family} | Mrs. {family} | Ms. {full} | Dr. {family} | Dr. {full} | Prof. {family} | Mr {full} |
@@ -89,7 +93,8 @@ def _slot_values(random: Random, known_words: Sequence[str]) -> dict[str, str]:
         return "".join(syllables) + random.choice(["", "n", "r", "s", "th", "l"])
 
     def filled(*formats: str) -> str:
-        return re.sub("[#?]", lambda it: random.choice(digits if it[0] == "#" else ascii_uppercase), random.choice(formats))
+        pools = {"#": digits, "?": ascii_uppercase}
+        return re.sub("[#?]", lambda mark: random.choice(pools[mark[0]]), random.choice(formats))
 
     given, family = word().title(), word().title()
     return {

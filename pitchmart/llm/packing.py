@@ -47,7 +47,8 @@ def pack_documents(
         raise ValueError("max_length must be a power of two, and batch_tokens a multiple of it")
     tokenizer = broadcast_tokenizer(documents.sparkSession, tokenizer_path)
     cut = partial(_cut_documents, tokenizer=tokenizer, max_length=max_length, end_id=end_id)
-    pieces = pin(map_texts(ids_and_texts(documents), cut, PIECES, BATCH_BYTES).withColumn("task", F.spark_partition_id()))
+    pieces = map_texts(ids_and_texts(documents), cut, PIECES, BATCH_BYTES)
+    pieces = pin(pieces.withColumn("task", F.spark_partition_id()))
 
     earlier = F.sum("count").over(Window.partitionBy("bucket").orderBy("task")) - F.col("count")
     shares, seen = pin_measured(

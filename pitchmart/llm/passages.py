@@ -16,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.llm.arrays import binary_segments, covered, owners_of, ranges, run_offsets, salted
+from pitchmart.llm.arrays import binary_segments, owners_of, ranges, run_offsets, salted
 from pitchmart.llm.chaining import Match, Passage, align_chain, collinear_chains
 from pitchmart.llm.corpus import broadcast_if_few, one_text_per_id, with_text
+from pitchmart.llm.expressions import let, running
 from pitchmart.llm.tasks import Columns, map_batches, map_texts
 from pitchmart.llm.texts import Texts
 from pitchmart.sources.scratch import pin, pin_measured
@@ -75,27 +76,23 @@ def remove_repeated_passages(documents: DataFrame, search: Search = Search()) ->
 
     Rows that it does not search, or finds nothing in, do not change.
     """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            texts = Texts(batch["text"].to_pylist())
-            words, cuts = texts.words(), batch["cuts"]
-            rows = owners_of(cuts.offsets.to_numpy())
-            first, after = (words.offsets[rows] + side.to_numpy() for side in cuts.flatten().flatten())
-            ends = np.minimum(np.append(words.starts, len(texts.buffer))[after], texts.offsets[rows + 1] - 1)
-            data, gone = np.frombuffer(texts.buffer, np.uint8), covered(len(texts.buffer), words.starts[first], ends)
-            parts = [slice(start, end - 1) for start, end in zip(texts.offsets, texts.offsets[1:])]
-            shorter = [data[part][~gone[part]].tobytes() for part in parts]
-            yield {"cut_id": batch["doc_id"], "cut_hash": batch["cut_hash"], "cut_text": shorter}
-
-    found = find_repeated_passages(documents, search)
-    cuts, seen = pin_measured(found.groupBy("doc_id").agg(F.expr("collect_set(struct(start, end)) AS cuts")), n="count(1)")
-    affected = one_text_per_id(documents).join(broadcast_if_few(cuts.select("doc_id"), seen["n"]), "doc_id", "left_semi")
-    marked = affected.join(cuts, "doc_id").withColumn("cut_hash", F.xxhash64("text"))
-    shortened = map_texts(marked, cut, "cut_id long, cut_hash long, cut_text string")
+    searched = one_text_per_id(documents).selectExpr("doc_id", "xxhash64(text) AS text_hash")
+    found = find_repeated_passages(documents, search).groupBy("doc_id")
+    cuts = pin(found.agg(F.expr("sort_array(collect_set(struct(start, end))) AS ranges")).join(searched, "doc_id"))
     text = documents["text"].cast("string")
-    joined = documents.join(shortened, (documents["doc_id"] == shortened.cut_id) & (F.xxhash64(text) == shortened.cut_hash), "left")
-    return with_text(joined, F.coalesce(shortened.cut_text, text)).drop(*[shortened[name] for name in shortened.columns])
+
+    def outside_ranges(words: Column) -> Column:
+        def before(gone: Column, done: Column) -> Column:
+            return F.slice(words, done + 2, F.greatest(gone.start - done, F.lit(0)))
+
+        parts = F.zip_with(cuts.ranges, running(cuts.ranges.end, lambda a, b: F.greatest(a, b)), before)
+        rest = F.slice(words, F.array_max(cuts.ranges.end) + 2, F.size(words))
+        return F.concat_ws("", F.substr(words[0], F.lit(2)), F.flatten(parts), rest)
+
+    # Each word keeps the white space after it. The added space makes sure that some comes first, as an element.
+    shorter = let(F.split(F.concat(F.lit(" "), text), r"(?<=\s)(?=\S)"), outside_ranges)
+    joined = documents.join(cuts, (documents["doc_id"] == cuts.doc_id) & (F.xxhash64(text) == cuts.text_hash), "left")
+    return with_text(joined, F.when(cuts.ranges.isNull(), text).otherwise(shorter), documents["*"])
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Columns]:

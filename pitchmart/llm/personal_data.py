@@ -30,6 +30,7 @@ NUMBER_PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 PATTERN_KINDS = ("email", *NUMBER_PATTERNS)
+MAYBE_PERSONAL = "@|[0-9]{3}|[0-9][.][0-9]+[.][0-9]"
 CONFIDENCE = 0.9
 BATCH_BYTES = 1 << 17
 
@@ -41,7 +42,7 @@ def train_tagger(documents: DataFrame, max_examples: int = 1500, max_chars: int
     have labelled texts, pass them to :meth:`SkipChainTagger.fit` instead.
     """
     texts = documents.select(text_bytes().cast("string").alias("text"))
-    plain = texts.where(F.length("text").between(1, max_chars) & ~F.col("text").rlike("@|[0-9]{3}|[0-9][.][0-9]+[.][0-9]"))
+    plain = texts.where(F.length("text").between(1, max_chars) & ~F.col("text").rlike(MAYBE_PERSONAL))
     backgrounds = [row.text for row in plain.orderBy(F.xxhash64("text"), "text").limit(max_examples).collect()]
     return SkipChainTagger.fit(made_up_people.made_up_examples(backgrounds, max_examples), made_up_people.KINDS)
 

@@ -81,7 +81,9 @@ def judge_quality(documents: DataFrame, model: TextClassifier, thresholds: Thres
     return verdicts.select("doc_id", "verdict.*")
 
 
-def keep_good_documents(documents: DataFrame, model: TextClassifier, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def keep_good_documents(
+    documents: DataFrame, model: TextClassifier, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
     return documents.where(_verdict(documents, model, thresholds).kept)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
 from pathlib import Path
 from threading import Lock
 from typing import Any
@@ -13,7 +12,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +29,7 @@ BATCH_BYTES = 1 << 20
 ROW_BYTES = 128
 
 _shipping = Lock()
+_shipped_to: set[str] = set()
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -97,14 +96,15 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, returns: str) -> tuple[StructType, pa.Schema]:
     with _shipping:
-        _ship_library(spark.sparkContext)
+        if spark.sparkContext.applicationId not in _shipped_to:
+            _ship_library(spark)
+            _shipped_to.add(spark.sparkContext.applicationId)
     fields = StructType.fromDDL(returns)
     return fields, to_arrow_schema(fields)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
-    """Hand the library's code to the executors, once per application, so that they need not have it installed."""
+def _ship_library(spark: SparkSession) -> None:
+    """Hand the library's code to the executors, so that they need not have it installed."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return  # It was loaded from an archive, which spark-submit has shipped already.
@@ -112,7 +112,6 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    spark = SparkSession.active()
     path = files.absolute(spark, f"{scratch_folder(spark, 'code')}/{package.name}-code.zip")
     system, location = files.locate(spark, path)
     stream = system.create(location)
@@ -120,4 +119,4 @@ def _ship_library(context: SparkContext) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(path)
+    spark.sparkContext.addPyFile(path)

@@ -67,7 +67,7 @@ class BatchTokenizer:
         bounds = offsets_of([len(text) for text in texts])
         buffer = b"".join([*texts, b"\0\0\0"])
         data, kinds = np.frombuffer(buffer, np.uint8), self._byte_kinds(buffer)
-        added = [(at + it.start(), at + it.end()) for text, at in zip(texts, bounds) for it in self.added.finditer(text)]
+        added = [at + it.span() for text, at in zip(texts, bounds) for it in self.added.finditer(text)]
         edges = np.zeros(len(data), bool)
         edges[bounds] = edges[np.array(added, np.int64)] = True
 

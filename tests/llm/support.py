@@ -40,7 +40,7 @@ ODD_ROWS = [
     (901, None),
     (902, ""),
     (903, " \t\r\n\x0b\x0c"),
-    (904, "Éa İß   😀 x\x00y\x1c z"),
+    (904, "Éa İß \u00a0 😀\u2003x\x00y\x1c z"),
     (905, prose(905, 60)),
     (905, prose(905, 60)),
     (906, prose(906, 60)),

@@ -27,10 +27,10 @@ NOTICES = {
 
 def test_notices_are_recognised_in_any_wrapping_and_place(spark):
     headers = {indent(fill(text, 60), " * "): spdx for spdx, text in WORDINGS.items()}
-    cases = list({**NOTICES, **headers}.items())
-    rows = [(at, "r", f"{at}.c", f"{prose(at, 3000 * (at % 2))}\n{text}\n{prose(at, 99)}") for at, (text, _) in enumerate(cases)]
-    result = scan_licenses(frame(spark, FILES, rows))
-    assert rows_of(result, "doc_id", "license") == [(at, spdx) for at, (_, spdx) in enumerate(cases)]
+    cases = NOTICES | headers
+    texts = [f"{prose(at, 3000 * (at % 2))}\n{notice}\n{prose(at, 99)}" for at, notice in enumerate(cases)]
+    result = scan_licenses(frame(spark, FILES, [(at, "r", f"{at}.c", text) for at, text in enumerate(texts)]))
+    assert rows_of(result, "doc_id", "license") == list(enumerate(cases.values()))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(result))
 
 

@@ -12,6 +12,7 @@ from tests.llm.support import ODD_ROWS, corpus, edited, kept_rows, prose, read_r
 from tests.support import assert_same_rows, rows_of
 
 PASSAGE = prose(100, 120)
+any_match = st.builds(Match, st.integers(0, 150), st.integers(0, 150), st.integers(1, 20))
 
 
 def around(number, passage):
@@ -35,7 +36,7 @@ def edit_distance(a, b):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.builds(Match, st.integers(0, 150), st.integers(0, 150), st.integers(1, 20)), min_size=1, max_size=25))
+@given(st.lists(any_match, min_size=1, max_size=25))
 def test_the_first_chain_is_the_best_and_every_match_is_used(matches):
     best = []
     for match in sorted(matches):
@@ -73,8 +74,9 @@ def test_planted_passages_are_found_with_their_places_and_edits(spark):
 
 
 def test_only_later_copies_are_cut_however_many_there_are(spark):
-    rows = [(at, around(at, PASSAGE)) for at in range(200)] + [(200, PASSAGE), (200, PASSAGE), (201, f"é {PASSAGE}\n")]
-    expected = [rows[0], *[(at, around(at, "")) for at in range(1, 200)], (200, ""), (200, ""), (201, "é ")]
+    rows = [(at, around(at, PASSAGE)) for at in range(200)]
+    rows += [(200, PASSAGE), (200, PASSAGE), (201, f" é {PASSAGE}\n")]
+    expected = [rows[0], *[(at, around(at, "")) for at in range(1, 200)], (200, ""), (200, ""), (201, " é ")]
     assert_same_rows(kept_rows(remove_repeated_passages(corpus(spark, rows + ODD_ROWS))), expected + ODD_ROWS)
 
 
@@ -82,7 +84,8 @@ def test_report_finds_the_exact_repeats_of_the_sample_and_nothing_unlike(spark,
     words = {doc_id: words_of(text) for doc_id, text in read_rows(medium_archive)}
     covered = defaultdict(set)
     for row in repeated_passage_report(spark, medium_archive).collect():
-        own, source = words[row.doc_id][row.start : row.end], words[row.source_doc_id][row.source_start : row.source_end]
+        own = words[row.doc_id][row.start : row.end]
+        source = words[row.source_doc_id][row.source_start : row.source_end]
         assert min(len(own), len(source)) >= 50 and 10 * row.edits <= len(own) + len(source)
         assert len(own) > 300 or edit_distance(own, source) <= row.edits
         covered[row.doc_id] |= set(range(row.start, row.end))

@@ -1,4 +1,4 @@
-"""Patterns against plain matching, and the tagger on held-out texts. All people and numbers are made up for the test."""
+"""Patterns against plain matching, and the tagger on held-out texts. All personal data is made up for the test."""
 
 import re
 from dataclasses import replace
@@ -55,7 +55,8 @@ def test_marginals_equal_those_from_all_labellings(text, error):
     tagger = SkipChainTagger(("a", "b"), pd.Index(features), *tables)
     scores, exact = tagger.weights[rows].sum(axis=0), np.zeros((3, 5))
     for labels in map(np.array, product(range(3), repeat=5)):
-        edges = tagger.chain[labels[:-1], labels[1:]].sum() + tagger.skip[labels[graph.earlier], labels[graph.later]].sum()
+        edges = tagger.chain[labels[:-1], labels[1:]].sum()
+        edges += tagger.skip[labels[graph.earlier], labels[graph.later]].sum()
         exact[labels, range(5)] += np.exp(scores[range(5), labels].sum() + edges)
     among_others = tagger.marginals(TokenGraph([b"Okafor", b"", text.encode(), b"more"]))[:, 1:6]
     assert among_others == pytest.approx(exact / exact.sum(axis=0), abs=error)
@@ -67,7 +68,7 @@ def test_held_out_spans_are_found(spark, tagger, small_archive):
     truth = {(at, start, end) for at, (_, spans) in enumerate(examples) for _, start, end in spans}
     result = find_personal_data(corpus(spark, [(at, text) for at, (text, _) in enumerate(examples)]), tagger)
     found = {(row.doc_id, span.start, span.end) for row in result.collect() for span in row.spans}
-    truth, found = ({(at, place) for at, start, end in spans for place in range(start, end)} for spans in (truth, found))
+    truth, found = ({(at, place) for at, *ends in spans for place in range(*ends)} for spans in (truth, found))
     assert len(truth & found) > 0.9 * len(truth) and len(truth & found) > 0.97 * len(found)
 
 

@@ -49,9 +49,8 @@ def test_classifier_is_accurate_and_calibrated_on_held_out_rows(spark, medium_ar
     verdicts = judge_quality(documents, model)
     assert "Exchange" not in plan_of(verdicts)
     unseen = verdicts.where("NOT breaks_rules").join(labels.where("doc_id % 2 = 1"), "doc_id")
-    [(accuracy, brier, junk_kept)] = rows_of(
-        unseen, "avg(int(kept = (quality = 1)))", "avg(pow(probability - quality, 2))", "avg(int(kept)) FILTER (WHERE quality = 0)"
-    )
+    [(accuracy, brier)] = rows_of(unseen, "avg(int(kept = (quality = 1)))", "avg(pow(probability - quality, 2))")
+    [(junk_kept,)] = rows_of(unseen.where("quality = 0"), "avg(int(kept))")
     assert accuracy > 0.97 and brier < 0.03 and junk_kept < 0.2
 
     alone = judge_quality(documents.where("doc_id = 7"), model)

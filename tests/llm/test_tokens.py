@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from pitchmart.llm import tokenization
 from pitchmart.llm.packing import pack_documents
@@ -16,8 +17,9 @@ from pitchmart.llm.token_counts import count_tokens
 from tests.llm.support import ODD_ROWS, corpus, library_ids, library_tokenizer, prose, read_rows
 from tests.support import assert_same_rows
 
-PARTS = [*" \n\t'stdml1é.² 　\x1c\x85\x00😀\U00011f04", "  ", "re", "ve", "'ll", "'S", "<|endoftext|>", "<|end"]
+PARTS = [*" \n\t'stdml1é.²\u00a0\u3000\x1c\x85\x00😀\U00011f04", "  ", "re", "ve", "'ll", "'S", "<|endoftext|>", "<|end"]
 ROWS = [(1, "It's <|endoftext|> we'll  go\n\n 'round 12.5%  "), (2, prose(2, 700)), *ODD_ROWS]
+tricky_text = st.lists(st.sampled_from(PARTS), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,7 @@ def tokenizer():
 
 
 @settings(deadline=None, max_examples=1500)
-@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join) | st.text(max_size=8), min_size=1, max_size=4))
+@given(st.lists(tricky_text | st.text(max_size=8), min_size=1, max_size=4))
 def test_batches_get_the_ids_of_the_library(tokenizer, texts):
     ids, offsets = tokenizer.encode([text.encode() for text in texts])
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [library_ids(text) for text in texts]
@@ -61,6 +63,18 @@ def test_packing_round_trip(spark):
     assert batches == [place // 4 for place in range(len(batches))]
 
 
+def test_sequences_and_counts_survive_tasks_that_die_halfway(spark):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    documents = corpus(spark, [(at, prose(at, 100)) for at in range(9)])
+    unreliable = documents.mapInArrow(die_at_first_attempt, documents.schema)
+    for operator in (pack_documents, count_tokens):
+        assert sorted(operator(unreliable).collect()) == sorted(operator(documents).collect())
+
+
 def test_reports_on_the_sample_corpus(spark, small_archive):
     ids = {doc_id: library_ids(text) for doc_id, text in read_rows(small_archive)}
     counts = token_count_report(spark, small_archive).drop("n_bytes").collect()
