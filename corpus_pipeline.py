@@ -2,10 +2,14 @@
 
 A corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes the session, the
 documents that the stage before it kept, and that folder. All but the last return the columns they were given.
+
+As a script: ``spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchmart.llm.corpus import read_table
@@ -15,6 +19,7 @@ from pitchmart.llm.packing import pack_documents
 from pitchmart.llm.quality import keep_good_documents, train_quality_model
 from pitchmart.llm.queries import with_checksums
 from pitchmart.llm.secret_scan import redact_secrets
+from pitchmart.session import get_session
 from pitchmart.sources.scratch import pin
 
 
@@ -59,3 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    corpus_folder, output_folder = sys.argv[1:]
+    run(get_session(), corpus_folder).write.partitionBy("bucket").parquet(output_folder)
