@@ -119,8 +119,13 @@ def sliced_player_leaderboard(
     """
     slices = _with_kinds(dashboard_slices)
     grounds = _chosen(slices, team_dim.join(stadium_dim, "stadium_id"), "stadium", "team_id")
-    selections = _chosen(slices, team_dim, "team").union(grounds).groupBy("slice_id", "team_id", "by_team", "by_stadium")
-    selected = selections.count().where("count = int(by_team) + int(by_stadium)").select("slice_id", "team_id")
+    selected = (
+        _chosen(slices, team_dim, "team")
+        .union(grounds)
+        .groupBy("slice_id", "team_id", "by_team", "by_stadium")
+        .count()
+        .where("count = int(by_team) + int(by_stadium)")
+    )
 
     columns = ["pos_name", "player_name", "team_name", "goals", "goals_per_appearance", "penalties", "penalties_ratio"]
     leaders = pin(top_per_key(players.select(*columns), ["team_name", "pos_name"], scoring_order(), k, "place"))

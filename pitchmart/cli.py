@@ -203,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     stored.add_argument("--notify", help="a command that gets each job's outcome as input; {subject} is filled in")
     dated.add_argument("--date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD, by default today")
-    archived.add_argument("--archive", help="a folder of archived Parquet tables, in place of the warehouse's own lines")
+    archived.add_argument("--archive", help="archived Parquet tables to use in place of the warehouse's own lines")
     shown.add_argument("--out", help="write the whole result to this new Parquet folder instead of showing it")
     shown.add_argument("--rows", type=int, default=40, help="how many rows to show")
 
@@ -217,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_load = add("csv-load", _csv_load, stored, dated)
     csv_load.add_argument("--inbox", help="a folder laid out as load_date=DAY/feed=FEED/sender=SENDER/FILE")
-    csv_load.add_argument("--mode", choices=list(LoadMode), default=LoadMode.UPSERT, help="whether known keys are updated")
+    csv_load.add_argument("--mode", choices=list(LoadMode), default=LoadMode.UPSERT, help="for keys that are known")
     for feed in FEEDS:
         csv_load.add_argument(f"--{feed.name.replace('_', '-')}", metavar="FILE", help=f"a {feed.name} file")
 

@@ -91,7 +91,8 @@ class VersionedDimension:
         has one version at most, so a second change on it amends that version, or withdraws it if it is a change back.
         """
         incoming = snapshot.selectExpr(self.key, f"struct({', '.join(self.tracked + self.overwritten)}) AS _new")
-        same, as_before = (" AND ".join(f"{side}_{it} <=> _new.{it}" for it in self.tracked) for side in ("curr", "prev"))
+        same = " AND ".join(f"curr_{name} <=> _new.{name}" for name in self.tracked)
+        as_before = " AND ".join(f"prev_{name} <=> _new.{name}" for name in self.tracked)
         actions = F.expr(
             f"""explode(CASE
                 WHEN _new IS NULL THEN array('keep')

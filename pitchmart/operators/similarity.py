@@ -44,16 +44,17 @@ def possible_pairs(probes: DataFrame, candidates: DataFrame, crowd: int = CROWD)
     cuts, pairs = _first_cuts(_spread(texts, seen["cuts"])), []
     while True:
         signatures = _signatures(cuts)
+        counted = signatures.groupBy("signature").agg(
+            F.expr("count(1) AS texts"), F.expr("count_if(is_probe) AS probes"), F.expr("any(segments < size) AS wide")
+        )
+        crowded = f"wide AND double(probes) * (texts - probes) > {crowd} * texts AS crowded"
         shared, seen = pin_measured(
-            signatures.groupBy("signature")
-            .agg(F.expr("count(1) AS texts"), F.expr("count_if(is_probe) AS probes"), F.expr("any(segments < size) wide"))
-            .where("probes BETWEEN 1 AND texts - 1")
-            .selectExpr("signature", "texts", f"wide AND double(probes) * (texts - probes) > {crowd} * texts AS crowded"),
+            counted.where("probes BETWEEN 1 AND texts - 1").selectExpr("signature", "texts", crowded),
             cuts="sum(if(crowded, texts, 0))",
         )
         met = pin(signatures.join(shared.drop("texts"), "signature"))
-        sides = (("is_probe", "probe"), ("NOT is_probe", "candidate"))
-        asked, offered = (met.where(f"NOT crowded AND {side}").selectExpr("signature", f"text {name}") for side, name in sides)
+        asked = met.where("NOT crowded AND is_probe").selectExpr("signature", "text AS probe")
+        offered = met.where("NOT crowded AND NOT is_probe").selectExpr("signature", "text AS candidate")
         pairs.append(asked.join(offered.hint("merge"), "signature").drop("signature"))
         if not seen["cuts"]:
             return union_all(pairs)

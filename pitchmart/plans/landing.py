@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from pitchmart.operators.merge import in_partitions, narrow_to_batch, on_dates, rows_per_day, unseen
 from pitchmart.operators.picks import first_per_key, last_per_key
+from pitchmart.session import together
 from pitchmart.sources.feeds import ORIGIN_COLUMNS, Feed
 from pitchmart.sources.tables import Slots, Table, slots_sql
 from pitchmart.warehouse.model import ARCHIVE, LANDING
@@ -70,6 +71,11 @@ def keep_lines(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> int:
     return table.append(batch, last_day=max([last_day, *days]))
 
 
+def keep_and_land(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> None:
+    """Do :func:`keep_lines` and :func:`land` side by side."""
+    together(warehouse.spark, lambda: keep_lines(warehouse, feed, batch), lambda: land(warehouse, feed, batch))
+
+
 def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> int:
     version, partition_by = table.version(), table.spec.partition_by
     stored = table.read(version)
@@ -95,4 +101,5 @@ def _upsert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequen
 
 
 def _measure(table: Table, batch: DataFrame) -> tuple[int, Slots]:
-    return tuple(batch.selectExpr("count(1)", slots_sql(table.spec.bucket_by) if table.spec.bucket_by else "NULL").first())
+    bucket_by = table.spec.bucket_by
+    return tuple(batch.selectExpr("count(1)", slots_sql(bucket_by) if bucket_by else "NULL").first())

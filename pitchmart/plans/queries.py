@@ -17,7 +17,7 @@ from pitchmart.operators.merge import union_all
 from pitchmart.plans import backfill, csv_load, migration, restatement, steps, teams
 from pitchmart.plans.chain import build_and_report
 from pitchmart.plans.initial_load import initial_load, land_history, load_teams
-from pitchmart.plans.landing import LoadMode, keep_lines, land
+from pitchmart.plans.landing import LoadMode, keep_and_land, land
 from pitchmart.plans.refresh import RunStopped, daily_refresh, refresh_matches
 from pitchmart.plans.run_log import logged_run, run_counts
 from pitchmart.session import together
@@ -168,15 +168,16 @@ def team_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     teams.store_aliases(warehouse, archive.team_aliases)
     results = dict(replay.by_run_date(archive.match_results, ADMISSION_DATES))
     for run_no, (run_date, standings) in enumerate(replay.by_run_date(archive.standings, ADMISSION_DATES), 1):
-        stores = [partial(store, warehouse, STANDINGS, standings) for store in (land, keep_lines)]
-        together(spark, *stores, partial(land, warehouse, MATCH_RESULTS, results[run_date]))
+        land_results = partial(land, warehouse, MATCH_RESULTS, results[run_date])
+        together(spark, land_results, partial(keep_and_land, warehouse, STANDINGS, standings))
         before = team_dim.version().number
         if run_no == 1:
             initial_load(warehouse, archive.stadiums, run_date)
         else:
             teams.admit_teams(warehouse, run_date)
         refresh_matches(warehouse, run_date)
-        admitted.append(team_dim.read(since=before).selectExpr("*", f"{run_no} AS run_no", f"date({seen_through}) seen"))
+        added = team_dim.read(since=before)
+        admitted.append(added.selectExpr("*", f"{run_no} AS run_no", f"date({seen_through}) AS seen"))
         seen_through = f"'{run_date}'"
 
     reports = matches.loadable_results(warehouse.read(model.LANDING[MATCH_RESULTS.name]), team_dim.read())

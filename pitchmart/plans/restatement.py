@@ -17,8 +17,8 @@ from pitchmart.warehouse.store import Warehouse
 def restate_scores(warehouse: Warehouse, results: DataFrame | None = None) -> Run:
     """Give each loaded match the score of its latest report. Ids stay, and only years with a change are rewritten.
 
-    ``results`` are staged rows, by default those in the warehouse's archive. Landing would not do: it keeps a score only
-    once, so it cannot show a correction taken back.
+    ``results`` are staged rows, by default those in the warehouse's archive. Landing would not do: it keeps a score
+    only once, so it cannot show a correction taken back.
     """
     results = warehouse.read(ARCHIVE["match_results"]) if results is None else results
     fact, trail = warehouse.table(MATCH_FACT), warehouse.table(SCORE_RESTATEMENTS)

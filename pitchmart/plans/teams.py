@@ -8,7 +8,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchmart.plans import steps
 from pitchmart.plans.refresh import daily_refresh
@@ -27,9 +26,8 @@ def admit_teams(warehouse: Warehouse, run_date: date | None = None) -> Run:
     table = warehouse.table(TEAM_DIM)
     with logged_run(warehouse, "admit_teams", run_date) as run:
         by_position = steps.extend_team_dim(warehouse, steps.first_standings(warehouse))
-        others = dimensions.further_teams(
-            warehouse.read(ARCHIVE["standings"]), table.read(), warehouse.read(STADIUM_DIM), warehouse.read(TEAM_ALIASES)
-        )
+        standings, stadiums, aliases = map(warehouse.read, (ARCHIVE["standings"], STADIUM_DIM, TEAM_ALIASES))
+        others = dimensions.further_teams(standings, table.read(), stadiums, aliases)
         run.count("team_dim", rows_added=by_position + table.append(others))
     return run
 

@@ -6,6 +6,8 @@ empty field is null. All functions take rows with the columns of :data:`pitchmar
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +43,13 @@ def diagnose(lines: DataFrame) -> DataFrame:
 
     def leftmost_misfit(feed: Feed) -> str:
         typed = [(place, name, kind) for place, (name, kind) in enumerate(feed.fields.items()) if kind != "string"]
-        return " ".join(f"WHEN {misfit_sql(_field(place), kind)} THEN '{name}'" for place, name, kind in typed)
+        cases = [f"WHEN {misfit_sql(_field(place), kind)} THEN '{name}'" for place, name, kind in typed]
+        return f"CASE {' '.join(cases)} END"
+
+    def by_feed(sql_for: Callable[[Feed], str]) -> str:
+        return "CASE feed " + " ".join(f"WHEN '{feed.name}' THEN {sql_for(feed)}" for feed in FEEDS) + " END"
 
-    complete = "size(fields) = CASE feed " + " ".join(f"WHEN '{it.name}' THEN {len(it.fields)}" for it in FEEDS) + " END"
-    misfit = "CASE feed " + " ".join(f"WHEN '{it.name}' THEN CASE {leftmost_misfit(it)} END" for it in FEEDS) + " END"
+    complete, misfit = by_feed(lambda feed: f"size(fields) = {len(feed.fields)}"), by_feed(leftmost_misfit)
     checked = _with_fields(lines).selectExpr("*", f"{IS_BLANK} AS blank", f"if({complete}, {misfit}, NULL) column_name")
     reason = f"CASE WHEN NOT (blank OR {complete}) THEN 'field_count' WHEN column_name IS NOT NULL THEN 'bad_value' END"
     return checked.selectExpr(*lines.columns, "blank", "size(fields) AS field_count", "column_name", f"{reason} reason")

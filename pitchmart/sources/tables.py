@@ -173,8 +173,10 @@ class Table:
         rows = rows.selectExpr(*[f"CAST({name} AS {data_type}) AS {name}" for name, data_type in spec.columns.items()])
         buckets = _buckets_for(before.rows) if spec.bucket_by and not (dropped and before.rows) else before.buckets
         if buckets:
-            rows = rows.selectExpr("*", f"pmod(xxhash64({spec.bucket_by}), {buckets}) bucket").hint("rebalance", "bucket")
-        folder, divided_by = f"write=v{before.number + 1}-{uuid4().hex[:12]}", "bucket" if buckets else spec.partition_by
+            rows = rows.selectExpr("*", f"pmod(xxhash64({spec.bucket_by}), {buckets}) AS bucket")
+            rows = rows.hint("rebalance", "bucket")
+        folder = f"write=v{before.number + 1}-{uuid4().hex[:12]}"
+        divided_by = "bucket" if buckets else spec.partition_by
         extremes = {"lowest": f"min({spec.sequence or 0})", "highest": f"max({spec.sequence or 0})"}
         written = write_measured(rows, f"{self.path}/{folder}", divided_by, row_count="count(1)", **extremes)
 

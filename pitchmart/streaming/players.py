@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchmart.operators.merge import union_all, upsert
-from pitchmart.plans.landing import keep_lines, land
+from pitchmart.plans.landing import keep_and_land
 from pitchmart.session import together
 from pitchmart.sources.feeds import PLAYER_STATS
 from pitchmart.sources.scratch import pin_measured
@@ -28,7 +28,9 @@ def follow_player_totals(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 def update_player_totals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Land a batch and replace its players' totals with the sums of their landed rows."""
-    (named, seen), _ = together(warehouse.spark, lambda: _named(batch), lambda: _store(warehouse, batch))
+    (named, seen), _ = together(
+        warehouse.spark, lambda: _named(batch), lambda: keep_and_land(warehouse, PLAYER_STATS, batch)
+    )
     landed = _rows_of(named, warehouse.table(LANDING[PLAYER_STATS.name]).read(slots=seen["slots"]))
     totals = players.player_totals(landed)
     warehouse.table(PLAYER_TOTALS).rewrite(seen["slots"], lambda stored: upsert(stored, totals, ["player_name"]))
@@ -54,8 +56,9 @@ def report_player_changes(warehouse: Warehouse, batch: DataFrame) -> None:
         if first_day < judged_through:
             # Landing has only the newest rows, so it cannot show a player as they stood on a past day.
             earlier.append(warehouse.read(ARCHIVE[PLAYER_STATS.name]))
-        known = union_all(rows.select(*PLAYER_STATS.columns) for rows in [batch, *[_rows_of(named, it) for it in earlier]])
-        changes = _changes_from(first_day, known, table.read(version).join(named, "player_name", "left_semi"), warehouse)
+        known = union_all([batch, *[_rows_of(named, rows).select(*batch.columns) for rows in earlier]])
+        reported = table.read(version).join(named, "player_name", "left_semi")
+        changes = _changes_from(first_day, known, reported, warehouse)
         last_day = max(seen["last_day"], judged_through)
         if first_day > judged_through:
             table.append(changes, last_day=last_day)
@@ -63,7 +66,7 @@ def report_player_changes(warehouse: Warehouse, batch: DataFrame) -> None:
             others = table.read(version).where(f"changed_on >= '{first_day}'").join(named, "player_name", "left_anti")
             days = [day for day in version.partitions if day >= first_day]
             table.replace_partitions(others.unionByName(changes), emptied=days, last_day=last_day)
-    _store(warehouse, batch)
+    keep_and_land(warehouse, PLAYER_STATS, batch)
 
 
 def _changes_from(first_day: str, rows: DataFrame, reported: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -90,9 +93,3 @@ def _named(batch: DataFrame) -> tuple[DataFrame, dict]:
 
 def _rows_of(named: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(named, F.expr("player = player_name"), "left_semi")
-
-
-def _store(warehouse: Warehouse, batch: DataFrame) -> None:
-    together(
-        warehouse.spark, lambda: keep_lines(warehouse, PLAYER_STATS, batch), lambda: land(warehouse, PLAYER_STATS, batch)
-    )

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchmart.operators.merge import union_all
 from pitchmart.plans.backfill import rebuild_warehouse
 from pitchmart.plans.initial_load import load_teams
-from pitchmart.plans.landing import keep_lines, land
+from pitchmart.plans.landing import keep_and_land
 from pitchmart.plans.refresh import daily_refresh
 from pitchmart.plans.restatement import restate_scores
-from pitchmart.session import together
 from pitchmart.sources import csv_files, replay
 from pitchmart.sources.archive import Archive
 from pitchmart.sources.feeds import MATCH_RESULTS, STANDINGS
@@ -96,7 +94,7 @@ def live_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     load_teams(warehouse, archive)
     try:
         for run_date, rows in replay.by_run_date(archive.match_results, RUN_DATES):
-            together(spark, *[partial(store, warehouse, MATCH_RESULTS, rows) for store in (land, keep_lines)])
+            keep_and_land(warehouse, MATCH_RESULTS, rows)
             daily_refresh(warehouse, run_date)
             if not stages:
                 publish_views(warehouse, prefix)

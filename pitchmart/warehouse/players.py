@@ -54,7 +54,8 @@ def daily_profiles(spans: DataFrame) -> DataFrame:
     those that outlast it. A day thus meets one span per start, and there is never more than a row per pair of days.
     """
     same_start = "PARTITION BY player_name, valid_from ORDER BY valid_to DESC NULLS FIRST"
-    consecutive = _pool(_candidates(spans), "player_name", "valid_from", "valid_to").repartition("player_name").selectExpr(
+    pooled = _pool(_candidates(spans), "player_name", "valid_from", "valid_to")
+    consecutive = pooled.repartition("player_name").selectExpr(
         "player_name",
         "collect_set(valid_from) OVER (PARTITION BY player_name) AS change_days",
         f"coalesce(lead(valid_to) OVER ({same_start}), valid_from) AS valid_from",

@@ -109,7 +109,8 @@ class StoredStar:
             loaded = loaded.join(self._read(model.SCORE_RESTATEMENTS), matches.MATCH_KEY, "left_semi")
         else:
             return matches.named_matches(results)
-        scores = matches.with_team_names(loaded, self.team_dim).select(*matches.NAMED_MATCH_KEY, "home_goals", "away_goals")
+        named = matches.with_team_names(loaded, self.team_dim)
+        scores = named.select(*matches.NAMED_MATCH_KEY, "home_goals", "away_goals")
         return update_matched(matches.named_matches(results), scores, matches.NAMED_MATCH_KEY)
 
     @cached_property

@@ -32,7 +32,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
 @pytest.mark.parametrize("gap", [3, 2**59])
 def test_bundles_read_back_with_their_senders_texts_and_order(spark, tmp_path, gap):
     senders = ["North League", "", "é,%2C/\n" + "x" * 300]
-    lines = [(DAYS[no % 2], "standings", who, no, f' "{who}" %0A\n{no}\r,') for no in range(8, 0, -1) for who in senders]
+    lines = [(DAYS[no % 2], "standings", who, no, f' "{who}" %0A\n{no}\r,') for no in range(8) for who in senders]
     archived = frame(spark, LINE_COLUMNS, [(place * gap, *line) for place, line in enumerate(lines, -12)])
     csv_files.write_bundles(archived.repartition(3), str(tmp_path))
 
@@ -41,8 +41,13 @@ def test_bundles_read_back_with_their_senders_texts_and_order(spark, tmp_path, g
 
 
 def test_of_two_interleaved_files_the_earlier_line_counts(spark, tmp_path):
-    lines = [("amy", 1, "header"), ("zed", 1, "header"), ("zed", 2, "14-Aug-2030,A,1:0,B"), ("amy", 2, "14-Aug-2030,A,5:5,B")]
-    lines.append(("amy", 3, "15-Aug-2030,A,called\noff,B"))
+    lines = [
+        ("amy", 1, "header"),
+        ("zed", 1, "header"),
+        ("zed", 2, "14-Aug-2030,A,1:0,B"),
+        ("amy", 2, "14-Aug-2030,A,5:5,B"),
+        ("amy", 3, "15-Aug-2030,A,called\noff,B"),
+    ]
     archive = write_archive(
         tmp_path,
         stadiums=STADIUMS,

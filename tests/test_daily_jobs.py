@@ -185,7 +185,8 @@ def test_team_ids_come_from_the_first_league_table_on_every_path(spark, warehous
 
 
 def test_aliases_recover_waiting_rows_once_and_apply_to_later_loads(loaded, tmp_path):
-    deliver(loaded, MATCH_RESULTS, (LATER, "Nortgate", "1:0", "Southwick"), (date(2030, 8, 14), "Nortgate", "9:9", "Eastmoor"))
+    repeat = (date(2030, 8, 14), "Nortgate", "9:9", "Eastmoor")
+    deliver(loaded, MATCH_RESULTS, (LATER, "Nortgate", "1:0", "Southwick"), repeat)
     daily_refresh(loaded, LATER)
     (tmp_path / "aliases.csv").write_text("header,of,four,fields\n1,2031-02-01,Nortgate,Northgate\n")
     for _ in range(2):
@@ -216,7 +217,8 @@ def test_one_changed_player_is_the_only_one_recomputed_and_other_buckets_stay(lo
 
 @pytest.mark.parametrize("last_team", ["Westfell", "Eastmoor"])
 def test_a_day_refreshed_twice_ends_like_one_refreshed_once(spark, loaded, tmp_path, last_team):
-    rows = [(team, 30, "Bo Lind", "Defender", 40 + more, 0, 1, 0, 0.0, 0.0) for more, team in enumerate(["Southwick", last_team])]
+    moves = [("Southwick", 40), (last_team, 41)]
+    rows = [(team, 30, "Bo Lind", "Defender", played, 0, 1, 0, 0.0, 0.0) for team, played in moves]
     once = Warehouse(spark, shutil.copytree(loaded.root, tmp_path / "once"))
     for target, batches in ((once, [rows]), (loaded, zip(rows))):
         for batch in batches:
@@ -330,7 +332,8 @@ def test_a_correction_sent_by_csv_reaches_every_report_and_the_published_views(s
 
     frame(spark, SLICE_COLUMNS, [(1, ["Eastmoor"], ["North Park"])]).write.parquet(str(tmp_path / "slices"))
     run("dashboard", "--slices", tmp_path / "slices")
-    send(tmp_path / "inbox", LATER, "match_results", ["31-Jan-2031,Westfell,1:0,Southwick", "14-Aug-2030,Northgate,0:3,Eastmoor"])
+    results = ["31-Jan-2031,Westfell,1:0,Southwick", "14-Aug-2030,Northgate,0:3,Eastmoor"]
+    send(tmp_path / "inbox", LATER, "match_results", results)
     run("follow", "--inbox", tmp_path / "inbox")
     assert rows_of(spark.table("warehouse.match_fact"), "match_id", "score") == list(enumerate([*SCORES, "1:0"], 1))
     run("restate")

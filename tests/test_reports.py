@@ -38,7 +38,7 @@ def league(spark):
 
 @pytest.fixture(scope="module")
 def squads(spark):
-    columns = "player_name string, team_name string, pos_name string, appearances bigint, goals bigint, penalties bigint"
+    columns = "player_name string, team_name string, pos_name string, appearances int, goals int, penalties int"
     return with_ratios(frame(spark, columns, PLAYERS))
 
 
