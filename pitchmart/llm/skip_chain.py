@@ -25,11 +25,11 @@ TWO_BYTE_CAPITALS = np.array([chr(code).isupper() for code in range(0x800)])
 # Words are similar if they agree, but for case, in so many bytes.
 STEM_BYTES = 6
 ITERATIONS = 8
-EPOCHS = 4
+EPOCHS = 6
 STEP_EXAMPLES = 12
-LEARNING_RATE = 0.5
+LEARNING_RATE = 1.0
 # In training every wrong label gets this head start, so that the right one must win clearly (Gimpel and Smith, 2010).
-MARGIN = 4.0
+MARGIN = 3.0
 # A feature is learned if it occurs so often inside spans or in all. Rarer ones would only memorise the examples.
 SEEN_IN_SPANS, SEEN_IN_ALL = 15, 1000
 # Bounds on log potentials, which keep products of messages within the range of a float.
