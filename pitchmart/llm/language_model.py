@@ -4,8 +4,8 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and one
 the context of the first words. Nothing is pruned: the model holds every n-gram of the training documents.
 
 Counting takes one shuffle per order, from the highest down. A task merges a shard of n-grams, stores it, and passes on
-what the next order needs: each n-gram adds a continuation to its suffix and its count to its context. Shards are
-chosen by whole n-grams and all figures are sums, so a frequent word or context weighs on no task.
+what the next order needs to know about their suffixes and their contexts. Shards are chosen by whole n-grams and all
+figures are sums, so a frequent word or context weighs on no task.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ from pitchmart.sources.scratch import pin_measured, scratch_folder
 START, END = np.uint64(1 << 32), np.uint64(2 << 32)
 # The discounts of counts 1, 2 and more, where the corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-# Below the highest order an n-gram has its continuations and, as a context, the sum of its followers' counts and how
-# many of those are 1, 2 and more.
+# Below the highest order an n-gram has its continuations, and four figures as a context: the sum of its followers'
+# counts, the sum of those over 1, and how many of them are 2 and more than 2.
 CONTEXT_WIDTH = 5
 MANIFEST = "model.json"
 BATCH_BYTES = 6 << 20
@@ -117,7 +117,7 @@ def train_language_model(
 
     total, once, twice, *more = figures[1]
     discounts = [estimate_discounts(*figures[size][1:5]) for size in range(1, order + 1)]
-    model = replace(model, discounts=discounts, unigrams=[total, once, twice, sum(more)])
+    model = replace(model, discounts=discounts, unigrams=[total, total - once, twice, sum(more)])
     files.create_text(spark, folder, MANIFEST, json.dumps(asdict(model)))
     return model
 
@@ -200,13 +200,23 @@ def _store_shard(group: pa.Table, folder: str, order: int, width: int, shards: i
 
 
 def _next_order(ngrams: NGrams) -> NGrams:
-    """The suffix and the context of each n-gram that occurs, with what it adds to their figures."""
-    occurs = ngrams.counts[0] > 0
-    words, counts = [column[occurs] for column in ngrams.words], ngrams.counts[0][occurs]
-    nothing = np.zeros(len(counts), np.uint8)
-    as_context = [np.concatenate([nothing, column]) for column in (counts, counts == 1, counts == 2, counts > 2)]
+    """What the n-grams add to the figures of their suffixes and their contexts.
+
+    Whatever ends one n-gram is the context of the next. So a context's sum can travel with the suffixes, and only the
+    few n-grams that repeat, or that open a text, need a second record.
+    """
+    words, (counts, *as_context) = ngrams.words, ngrams.counts
+    if as_context:
+        total, repeated, twice, more = as_context
+        passed_on, opening = total - repeated + twice + more, np.zeros(len(counts), bool)
+    else:
+        passed_on, opening = counts, words[-2] == 0
+    told = np.flatnonzero((counts > 1) | opening)
+    for_suffix = [counts > 0, passed_on, *[np.zeros(len(counts), np.uint8)] * 3]
+    for_context = [0 * counts, counts * opening, counts * (counts > 1), counts == 2, counts > 2]
     return NGrams(
-        [np.concatenate(pair) for pair in zip(words[1:], words)], [np.concatenate([nothing + 1, nothing]), *as_context]
+        [np.concatenate([suffix, context[told]]) for suffix, context in zip(words[1:], words)],
+        [np.concatenate([suffix, context[told]]) for suffix, context in zip(for_suffix, for_context)],
     )
 
 
@@ -241,7 +251,8 @@ def _score(texts: list[bytes], model: KneserNeyModel, pseudo_count: float) -> Co
 
 def _reserve(figures: np.ndarray, discounts: list[float]) -> np.ndarray:
     """For each context, the sum of its followers' counts, and the part of it that the discounts set aside."""
-    return np.stack([figures[0], sum(discount * row for discount, row in zip(discounts, figures[1:]))])
+    total, repeated, twice, more = figures
+    return np.stack([total, discounts[0] * (total - repeated) + discounts[1] * twice + discounts[2] * more])
 
 
 def _interpolate(counts: np.ndarray, contexts: np.ndarray, discounts: list[float], lower) -> np.ndarray:
