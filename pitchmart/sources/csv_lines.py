@@ -6,12 +6,12 @@ empty field is null. All functions take rows with the columns of :data:`pitchmar
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.functions.conversion import converted, misfit_sql
+from pitchmart.functions.conversion import SHAPES, converted, misfit_sql
 from pitchmart.sources.feeds import FEEDS, FILE_KEY, Feed
 
 IS_BLANK = "line_text IN ('', chr(13))"
@@ -23,7 +23,7 @@ ERROR_PREFIX = "Error occurred: "
 def text_rows(lines: DataFrame, feed: Feed, *kept: str) -> DataFrame:
     """The data lines that have their feed's number of fields, as staged rows whose fields are still text."""
     split = _with_fields(lines.where(f"feed = '{feed.name}' AND line_no != 1 AND NOT {IS_BLANK}"))
-    texts = [f"{_field(place)} AS {name}" for place, name in enumerate(feed.fields)]
+    texts = [f"nullif(get(fields, {place}), '') AS {name}" for place, name in enumerate(feed.fields)]
     return split.where(f"size(fields) = {len(feed.fields)}").selectExpr("line_id", "load_date", *texts, *kept)
 
 
@@ -41,15 +41,14 @@ def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
 def diagnose(lines: DataFrame) -> DataFrame:
     """Add the ``FINDINGS`` to lines of any feeds in one pass: ``reason`` says why one could not be a data line."""
 
-    def leftmost_misfit(feed: Feed) -> str:
-        typed = [(place, name, kind) for place, (name, kind) in enumerate(feed.fields.items()) if kind != "string"]
-        cases = [f"WHEN {misfit_sql(_field(place), kind)} THEN '{name}'" for place, name, kind in typed]
-        return f"CASE {' '.join(cases)} END"
+    def by_feed(listed: Callable[[Feed], Iterable[str]]) -> str:
+        return "CASE feed " + " ".join(f"WHEN '{it.name}' THEN array{tuple(listed(it))}" for it in FEEDS) + " END"
 
-    def by_feed(sql_for: Callable[[Feed], str]) -> str:
-        return "CASE feed " + " ".join(f"WHEN '{feed.name}' THEN {sql_for(feed)}" for feed in FEEDS) + " END"
-
-    complete, misfit = by_feed(lambda feed: f"size(fields) = {len(feed.fields)}"), by_feed(leftmost_misfit)
+    # A test for each type is looped over the fields. One for each field would be too much code for the JVM to optimise.
+    names, kinds = by_feed(lambda feed: feed.fields), by_feed(lambda feed: feed.fields.values())
+    tests = " ".join(f"WHEN '{kind}' THEN {misfit_sql('field', kind)}" for kind in SHAPES)
+    misfits = f"zip_with(fields, {kinds}, (field, kind) -> field != '' AND CASE kind {tests} END)"
+    complete, misfit = f"size(fields) = size({kinds})", f"get({names}, int(array_position({misfits}, true)) - 1)"
     checked = _with_fields(lines).selectExpr("*", f"{IS_BLANK} AS blank", f"if({complete}, {misfit}, NULL) column_name")
     reason = f"CASE WHEN NOT (blank OR {complete}) THEN 'field_count' WHEN column_name IS NOT NULL THEN 'bad_value' END"
     return checked.selectExpr(*lines.columns, "blank", "size(fields) AS field_count", "column_name", f"{reason} reason")
@@ -93,7 +92,3 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     text = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
     # A generator keeps the optimizer from copying the split into every filter on a field.
     return lines.selectExpr("*", f"explode(array(split({text}, ',', -1))) AS fields")
-
-
-def _field(place: int) -> str:
-    return f"nullif(get(fields, {place}), '')"
