@@ -159,6 +159,18 @@ class Table:
             return self.replace(change(self.read(version)), **notes)
         return self._write(change(self.read(version, slots=slots)), notes, lambda new: version.folders_of(slots))
 
+    def recent_writes(self) -> set[str]:
+        """The writes that hold rows and were made since the last :meth:`merge_recent_writes`."""
+        version = self.version()
+        return version.writes - self.version(version.notes.get("merged_in", 0)).writes
+
+    def merge_recent_writes(self) -> None:
+        """Rewrite the recent writes as one, in evenly sized files. No row changes, and none is merged twice."""
+        version, recent = self.version(), self.recent_writes()
+        folders = [folder for folder in version.folders if folder.split("/")[0] in recent]
+        rows = self._read(folders).hint("rebalance", *filter(None, [self.spec.partition_by]))
+        self._write(rows, {"merged_in": version.number + 1}, dropped=lambda new: folders)
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest version does not need, for a retention policy to reclaim."""
         used = self.version().writes
