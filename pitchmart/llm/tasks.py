@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -45,6 +47,7 @@ def text_function(
 
     def apply(texts: pa.Array) -> pa.Array:
         results = [_record_batch(compute(texts[part].to_pylist()), schema) for part in _parts(texts, batch_bytes)]
+        _release_memory()
         return pa.Table.from_batches(results, schema).to_struct_array().combine_chunks()
 
     return F.arrow_udf(apply, fields)(text_bytes())
@@ -69,13 +72,31 @@ def map_batches(
 ) -> DataFrame:
     """The rows that ``compute`` yields, as named columns, for the batches of each partition."""
     fields, schema = _prepare(rows.sparkSession, returns)
-    return rows.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in compute(batches)), fields)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_record_batch(columns, schema) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, fields)
 
 
 def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Columns], returns: str) -> DataFrame:
     """The rows that ``compute`` returns for each group, whose size the caller must have bounded."""
     fields, schema = _prepare(rows.sparkSession, returns)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(_record_batch(compute(group), schema)), fields)
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = pa.table(_record_batch(compute(group), schema))
+        _release_memory()
+        return result
+
+    return rows.groupBy(key).applyInArrow(apply, fields)
+
+
+def _release_memory() -> None:
+    """Return freed memory to the system. Spark keeps idle workers alive, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _parts(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
