@@ -4,6 +4,8 @@
 2. A seed that several documents share is joined to the first of them, its source. A passage in a million documents
    thus gives a million pairs, and no pair among its copies.
 3. The seeds of each pair are chained, and only the words around a chain are fetched and aligned.
+4. The seeds of a passage may all lead to still earlier documents that have only parts of it. So wherever shared seeds
+   lie densely and no passage explains them, the search is repeated with seeds as long as a passage.
 
 Words lie between ASCII white space, with A to Z lower-cased.
 """
@@ -11,7 +13,7 @@ Words lie between ASCII white space, with A to Z lower-cased.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.llm.arrays import binary_segments, owners_of, ranges, run_offsets, salted
+from pitchmart.llm.arrays import binary_segments, covered, owners_of, ranges, run_offsets, salted, window_hashes
 from pitchmart.llm.chaining import Match, Passage, align_chain, collinear_chains
 from pitchmart.llm.corpus import broadcast_if_few, one_text_per_id, with_text
 from pitchmart.llm.expressions import let, running
@@ -27,6 +29,7 @@ from pitchmart.llm.tasks import Columns, map_batches, map_texts
 from pitchmart.llm.texts import Texts
 from pitchmart.sources.scratch import pin, pin_measured
 
+SEEDS = "doc_id long, place int, seed long"
 PASSAGES = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, edits int"
 
 
@@ -44,31 +47,16 @@ def find_repeated_passages(documents: DataFrame, search: Search = Search()) -> D
 
     ``start`` and ``end`` are its words in ``doc_id``, and ``source_start`` and ``source_end`` in ``source_doc_id``,
     from 0 and with the ends excluded. ``edits`` are the words inserted, deleted or replaced. As with any search by
-    seeds, a passage is missed if it has no seed, or if each of its seeds is first seen in a document without it.
+    seeds, a passage is missed if its edits leave it without one.
 
     Repeats within a document are not reported. Null and empty texts have no passages, rows with a null id are left
     out, and of the rows that share an id only the greatest text is searched.
     """
     texts = one_text_per_id(documents)
-    seeds = pin(map_texts(texts, partial(_seeds, search=search), "doc_id long, place int, seed long"))
-    sources = pin(
-        seeds.groupBy("seed")
-        .agg(F.expr("min(doc_id) AS source_doc_id"), F.expr("max(doc_id) AS last"))
-        .where("source_doc_id < last")
-        .drop("last")
-    )
-    shared = pin(seeds.join(sources, "seed"))
-    origins = shared.where("doc_id = source_doc_id").groupBy("seed").agg(F.min("place").alias("source_place"))
-    anchors = (
-        shared.where("doc_id != source_doc_id")
-        .join(pin(origins), "seed")
-        .groupBy("doc_id", "source_doc_id")
-        .agg(F.expr("sort_array(collect_list(shiftleft(bigint(source_place - place), 32) + place)) AS anchors"))
-    )
-    chained = map_batches(anchors, partial(_chains, search=search), "doc_id long, source_doc_id long, chain array<int>")
-    chains, seen = pin_measured(chained.withColumn("number", F.monotonically_increasing_id()), size="count(1)")
-    excerpts = _excerpts(chains, 2 * seen["size"], texts, margin=2 * search.min_words)
-    return map_batches(chains.join(excerpts, "number"), partial(_align, search=search), PASSAGES).distinct()
+    shared = _shared_seeds(map_texts(texts, partial(_seeds, search=search), SEEDS))
+    found = pin(_passages(shared, texts, search))
+    long_seeds = _shared_seeds(_unexplained_windows(shared, found, texts, search))
+    return found.union(_passages(long_seeds, texts, replace(search, seed_words=search.min_words))).distinct()
 
 
 def remove_repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -95,6 +83,68 @@ def remove_repeated_passages(documents: DataFrame, search: Search = Search()) ->
     return with_text(joined, F.when(cuts.ranges.isNull(), text).otherwise(shorter), documents["*"])
 
 
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """The occurrences of the seeds that several documents have, each with the first of those as ``source_doc_id``."""
+    seeds = pin(seeds)
+    holders = seeds.groupBy("seed").agg(F.expr("min(doc_id) AS source_doc_id"), F.expr("max(doc_id) AS last"))
+    return pin(seeds.join(pin(holders.where("source_doc_id < last").drop("last")), "seed"))
+
+
+def _passages(shared: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    origins = shared.where("doc_id = source_doc_id").groupBy("seed").agg(F.min("place").alias("source_place"))
+    anchors = (
+        shared.where("doc_id != source_doc_id")
+        .join(pin(origins), "seed")
+        .groupBy("doc_id", "source_doc_id")
+        .agg(F.expr("sort_array(collect_list(shiftleft(bigint(source_place - place), 32) + place)) AS anchors"))
+    )
+    chained = map_batches(anchors, partial(_chains, search=search), "doc_id long, source_doc_id long, chain array<int>")
+    chains, seen = pin_measured(chained.withColumn("number", F.monotonically_increasing_id()), size="count(1)")
+    excerpts = _excerpts(chains, 2 * seen["size"], texts, margin=2 * search.min_words)
+    return map_batches(chains.join(excerpts, "number"), partial(_align, search=search), PASSAGES)
+
+
+def _unexplained_windows(shared: DataFrame, found: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """As seeds, the runs of ``min_words`` outside found passages whose seeds are all shared and not all their own."""
+    size, span = search.min_words, search.min_words - search.seed_words
+
+    def choose(places: np.ndarray, borrowed: np.ndarray, found_starts: np.ndarray, found_ends: np.ndarray):
+        limit, bounds = places[-1] + 1, np.concatenate([[-1], places, [places[-1] + size]])
+        gaps = np.flatnonzero(np.diff(bounds) > search.seed_window)
+        # A run that reaches a whole window of the winnowing into a gap has a seed that is not shared.
+        starts = np.concatenate([bounds[gaps] + search.seed_window - span, found_starts])
+        ends = np.concatenate([bounds[gaps + 1] - search.seed_window, found_ends - size]) + 1
+        ruled_out = covered(limit, starts.clip(0, limit), ends.clip(0, limit))
+        return np.flatnonzero(covered(limit, (borrowed - span).clip(0), borrowed + 1) & ~ruled_out)
+
+    def choose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            starts = [choose(*[cell.values.to_numpy() for cell in row]) for row in zip(*batch.columns[1:])]
+            yield {"doc_id": batch["doc_id"], "starts": [each.astype(np.int32) for each in starts]}
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = Texts(batch["text"].to_pylist(), lower=True).words()
+            starts, rows = batch["starts"].flatten().to_numpy(), owners_of(batch["starts"].offsets.to_numpy())
+            fits = starts + size <= words.counts[rows]
+            hashes = window_hashes(words.hashes, size)[(words.offsets[rows] + starts)[fits]]
+            yield {"doc_id": batch["doc_id"].take(rows[fits]), "place": starts[fits], "seed": hashes.view(np.int64)}
+
+    seeded = shared.groupBy("doc_id").agg(
+        F.expr("sort_array(collect_list(place)) AS places"),
+        F.expr("collect_list(place) FILTER (WHERE doc_id != source_doc_id) AS borrowed"),
+    )
+    dense = seeded.where(f"size(borrowed) > 0 AND size(places) >= {(span + 1) // search.seed_window}")
+    explained = found.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS found"))
+    rows = dense.join(explained, "doc_id", "left").selectExpr(
+        "doc_id", "places", "borrowed", "nvl(found.start, array()) AS starts", "nvl(found.end, array()) AS ends"
+    )
+    chosen = map_batches(rows, choose_all, "doc_id long, starts array<int>").where("size(starts) > 0")
+    chosen, seen = pin_measured(chosen, size="count(1)")
+    involved = texts.join(broadcast_if_few(chosen.select("doc_id"), seen["size"]), "doc_id", "left_semi")
+    return map_texts(involved.join(chosen, "doc_id"), hash_windows, SEEDS)
+
+
 def _seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Columns]:
     """Winnowing (Schleimer, Wilkerson and Aiken): of every few consecutive hashes, the least is a seed."""
     for batch in batches:

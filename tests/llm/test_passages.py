@@ -73,6 +73,13 @@ def test_planted_passages_are_found_with_their_places_and_edits(spark):
     ]
 
 
+def test_a_passage_is_found_although_earlier_documents_hold_all_its_seeds(spark):
+    words = PASSAGE.split()[:55]
+    parts = [words[:45], words[10:], words, words]
+    rows = [(at, around(at, " ".join(part))) for at, part in enumerate(parts)]
+    assert rows_of(find_repeated_passages(corpus(spark, rows))) == [(3, 2, 30, 85, 30, 85, 0)]
+
+
 def test_only_later_copies_are_cut_however_many_there_are(spark):
     rows = [(at, around(at, PASSAGE)) for at in range(200)]
     rows += [(200, PASSAGE), (200, PASSAGE), (201, f" é {PASSAGE}\n")]
