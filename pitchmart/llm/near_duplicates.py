@@ -64,7 +64,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
 def keep_one_per_group(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`group_near_duplicates` keeps, with all their columns. Of repeated rows, any one stays."""
-    keys = _components(documents, similarity).groupBy("doc_id", "digest", "kept").count()
+    # Without the pin the count would share the partitions of the join by digest, and a hot text could not be split.
+    keys = pin(_components(documents, similarity)).groupBy("doc_id", "digest", "kept").count()
     special, seen = pin_measured(keys.where("NOT kept OR count > 1"), size="count(1)", repeated="count_if(kept)")
     special = broadcast_if_few(special.selectExpr("doc_id AS its_id", "digest AS its_digest", "kept"), seen["size"])
     rows = documents.select(F.struct("*").alias("document"), "doc_id", _digest().alias("digest"))
