@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pitchmart.llm.arrays import owners_of, segment_sums, struct_lists
 from pitchmart.llm.tasks import Columns, map_batches, map_texts, text_function
 from pitchmart.llm.tokenization import broadcast_tokenizer, load_tokenizer
-from pitchmart.sources.scratch import pin
+from pitchmart.sources.scratch import pin, pin_measured
 
 # Together they bound the broadcast side of the join to 8 MiB of text.
 COMMON_PRE_TOKENS = 1 << 18
@@ -32,13 +32,16 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None, common
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, with nothing added, cut off or padded.
 
     The string of a special token counts as one token. Null and empty texts have none, and rows with null or repeated
-    ids are counted one by one. ``common`` is how many pre-tokens are broadcast; it does not change the result.
+    ids are counted one by one. At most ``common`` pre-tokens are broadcast, which does not change the result.
     """
     spark = documents.sparkSession
     tokenizer = broadcast_tokenizer(spark, tokenizer_path)
-    vocabulary = pin(pre_token_vocabulary(documents, tokenizer))
-    short = vocabulary.where(F.length("pre_token") <= COMMON_BYTES)
-    head = short.orderBy(F.desc("occurrences"), "pre_token").limit(common).select("pre_token", "pieces")
+    floors = {f"from_{bit}": f"occurrences >= {1 << bit} AND length(pre_token) <= {COMMON_BYTES}" for bit in range(63)}
+    vocabulary, sizes = pin_measured(
+        pre_token_vocabulary(documents, tokenizer), **{name: f"count_if({floor})" for name, floor in floors.items()}
+    )
+    lowest_floor = next(floor for name, floor in floors.items() if sizes[name] <= common)
+    head = vocabulary.where(lowest_floor).select("pre_token", "pieces")
 
     frequencies = text_function(
         spark,
