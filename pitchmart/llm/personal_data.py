@@ -31,6 +31,7 @@ NUMBER_PATTERNS = {
 }
 PATTERN_KINDS = ("email", *NUMBER_PATTERNS)
 MAYBE_PERSONAL = "@|[0-9]{3}|[0-9][.][0-9]+[.][0-9]"
+DRAWS_PER_EXAMPLE = 8
 CONFIDENCE = 0.9
 BATCH_BYTES = 1 << 17
 
@@ -43,7 +44,10 @@ def train_tagger(documents: DataFrame, max_examples: int = 1500, max_chars: int
     """
     texts = documents.select(text_bytes().cast("string").alias("text"))
     plain = texts.where(F.length("text").between(1, max_chars) & ~F.col("text").rlike(MAYBE_PERSONAL))
-    backgrounds = [row.text for row in plain.orderBy(F.xxhash64("text"), "text").limit(max_examples).collect()]
+    # A plain top-k would have every task send its own best, so a lottery first leaves a bounded number in all.
+    drawn = plain.where(F.pmod(F.hash("text"), F.lit(documents.count() // (DRAWS_PER_EXAMPLE * max_examples) + 1)) == 0)
+    picked = drawn.distinct().orderBy(F.xxhash64("text"), "text").limit(max_examples)
+    backgrounds = [row.text for row in picked.collect()]
     return SkipChainTagger.fit(made_up_people.made_up_examples(backgrounds, max_examples), made_up_people.KINDS)
 
 
