@@ -234,13 +234,6 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     )
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """The pairs between different groups of a bucket. Its largest group is never joined with itself."""
-    outsiders = members.where("label != largest").selectExpr("bucket", "node AS outsider", "label AS own")
-    pairs = outsiders.join(members, "bucket").where("label = largest OR label < own")
-    return pairs.select("outsider", "own", "node", "label")
-
-
 def _sketch(texts: list[bytes], similarity: Similarity) -> Columns:
     sets = shingle_sets(texts, similarity.shingle_words)
     buckets = band_hashes(fast_sketches(sets, similarity.bands * similarity.band_rows), similarity.bands)
