@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
 import numpy as np
 import pandas as pd
 
 from pitchmart.llm.arrays import lower_bounds, owners_of, ranges, run_offsets
 from pitchmart.llm.texts import Words
 
+OCCURRENCES_PER_STEP = 1 << 18
+
 
 class SuffixArray:
     """Every text ends in a symbol of its own, so no match runs from one text into the next."""
@@ -23,35 +28,46 @@ class SuffixArray:
     def maximal_matches(self, hashes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
         """Rows of (text, word in the text, item, word in the item, length), in order, for items given as word hashes.
 
-        A match cannot be extended either way, and has ``window`` words or else is a whole item. Every suffix of every
-        item narrows its range of the array by binary search, a word at a time. The entries that drop out of the range
-        at some depth agree with it for exactly that many words.
+        A match cannot be extended either way, and has ``window`` words or else is a whole item. It is a run of
+        occurrences of windows on one diagonal, so pairing its first with its last gives its length, however great.
         """
         wanted = self.vocabulary.get_indexer(hashes)
         items = owners_of(offsets)
-        needed = np.minimum(np.diff(offsets), window)[items]
-        remaining = offsets[1:][items] - np.arange(len(wanted))
-
-        active = np.flatnonzero(wanted >= 0)
-        low, high = np.zeros_like(active), np.full_like(active, len(self.suffixes))
-        found, depth = [np.empty((0, 5), np.int64)], 0
-        while len(active):
-            symbol = np.where(depth < remaining[active], wanted.take(active + depth, mode="clip"), -1)
-            new_low, new_high = self._narrow(low, high, depth, symbol)
-            ripe = np.flatnonzero(depth >= needed[active])
-            for first, last in ((low[ripe], new_low[ripe]), (new_high[ripe], high[ripe])):
-                places = self.suffixes[ranges(first, last - first)]
-                origins = np.repeat(active[ripe], last - first)
-                in_item = origins - offsets[items[origins]]
-                opens = (in_item == 0) | (self.symbols[places - 1] != wanted[origins - 1])
-                texts = np.searchsorted(self.text_starts, places[opens], "right") - 1
-                in_text, lengths = places[opens] - self.text_starts[texts], np.full_like(texts, depth)
-                found.append(np.column_stack([texts, in_text, items[origins[opens]], in_item[opens], lengths]))
-            alive = new_low < new_high
-            active, low, high, depth = active[alive], new_low[alive], new_high[alive], depth + 1
-        matches = np.concatenate(found)
+        widths = np.minimum(np.diff(offsets), window)[items]
+        before = np.arange(len(wanted)) - offsets[items]
+        after = np.diff(offsets)[items] - before - widths
+
+        firsts, lasts = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
+        for origins, places in self._occurrences(wanted, np.flatnonzero((wanted >= 0) & (after >= 0)), widths):
+            width, on_diagonals = widths[origins], np.stack([origins, places - origins])
+            opens = (before[origins] == 0) | (self.symbols[places - 1] != wanted[origins - 1])
+            closes = (after[origins] == 0) | (self.symbols[places + width] != wanted.take(origins + width, mode="clip"))
+            firsts.append(on_diagonals[:, opens])
+            lasts.append(on_diagonals[:, closes])
+
+        (first, diagonal), (last, _) = (ends[:, np.lexsort(ends)] for ends in map(np.hstack, (firsts, lasts)))
+        texts = np.searchsorted(self.text_starts, first + diagonal, "right") - 1
+        in_text, lengths = first + diagonal - self.text_starts[texts], last - first + widths[first]
+        matches = np.column_stack([texts, in_text, items[first], before[first], lengths])
         return matches[np.lexsort(matches.T[::-1])]
 
+    def _occurrences(
+        self, wanted: np.ndarray, origins: np.ndarray, widths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of an origin in ``wanted`` and a place in the shard that agree in its width, in bounded portions.
+
+        The suffix at each origin narrows its range of the array by binary search, a word at a time.
+        """
+        low, high = np.zeros_like(origins), np.full_like(origins, len(self.suffixes))
+        for depth in range(widths.max(initial=0)):
+            going = np.flatnonzero(depth < widths[origins])
+            low[going], high[going] = self._narrow(low[going], high[going], depth, wanted[origins[going] + depth])
+            alive = low < high
+            origins, low, high = origins[alive], low[alive], high[alive]
+        counts = high - low
+        for part in starmap(slice, pairwise(run_offsets(np.cumsum(counts) // OCCURRENCES_PER_STEP))):
+            yield np.repeat(origins[part], counts[part]), self.suffixes[ranges(low[part], counts[part])]
+
     def _narrow(self, low: np.ndarray, high: np.ndarray, depth: int, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
         def symbol_at(entries: np.ndarray) -> np.ndarray:
             return self.symbols[self.suffixes[entries] + depth]

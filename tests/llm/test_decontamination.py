@@ -7,6 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pitchmart.llm import suffix_array
 from pitchmart.llm.decontamination import find_overlaps, longest_matches, remove_contaminated
 from pitchmart.llm.queries import contamination_report
 from pitchmart.llm.suffix_array import SuffixArray, sort_suffixes
@@ -52,6 +53,15 @@ def test_all_maximal_matches_are_found(texts, items):
     assert SuffixArray(shard).maximal_matches(tests.hashes, tests.offsets, 3).tolist() == expected
 
 
+def test_a_leaked_book_is_one_match_and_takes_no_more_searches_than_a_window(monkeypatch):
+    book = prose(7, 200_000)
+    shard, tests = Texts([f"x {book} y".encode(), book.encode()]).words(), Texts([book.encode()]).words()
+    searches, search = [], suffix_array.lower_bounds
+    monkeypatch.setattr(suffix_array, "lower_bounds", lambda *arguments: searches.append(1) or search(*arguments))
+    matches = SuffixArray(shard).maximal_matches(tests.hashes, tests.offsets, 13)
+    assert matches.tolist() == [[0, 1, 0, 0, 200_000], [1, 0, 0, 0, 200_000]] and len(searches) == 2 * 13
+
+
 def test_report_equals_brute_force(spark, tmp_path, small_archive):
     documents, items = DOCUMENTS + ODD_ROWS + read_rows(small_archive), ITEMS + read_rows(small_archive, "benchmark")
     windows = defaultdict(set)
