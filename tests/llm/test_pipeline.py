@@ -9,8 +9,8 @@ import corpus_pipeline
 from pitchmart.llm import queries
 from pitchmart.llm.licenses import scan_licenses
 from pitchmart.llm.token_counts import count_tokens
-from tests.llm.support import edited, library_tokenizer, prose, write_folder
-from tests.support import frame, rows_of
+from tests.llm.support import ODD_ROWS, corpus, edited, kept_rows, library_ids, library_tokenizer, prose, write_folder
+from tests.support import assert_same_rows, frame, rows_of
 
 REPORTS = [function for name, function in vars(queries).items() if name.endswith("_report") and name[0] != "_"]
 
@@ -39,6 +39,28 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     assert texts == {**dict(clean), 203: f"{prose(203, 100)} [REDACTED] {prose(204, 50)}", None: prose(206, 150)}
 
 
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [
+        ("quality_rules", [(doc_id, text) for doc_id, text in ODD_ROWS if text and text.count(" ") >= 20]),
+        ("near_dedup", list(dict.fromkeys(ODD_ROWS))),
+        ("decontamination", [row for row in ODD_ROWS if row[0] != 909]),
+        ("secret_scan", ODD_ROWS),
+    ],
+)
+def test_each_filter_alone_copes_with_odd_rows_and_clashing_columns(spark, tmp_path, stage, staying):
+    labels = [(905, 1), (905, 1), (906, 1), (901, None), (None, 0)]
+    folder = write_folder(tmp_path, ODD_ROWS, labels, [(1, None), (2, ""), (None, dict(ODD_ROWS)[909])])
+    assert_same_rows(kept_rows(dict(corpus_pipeline.STAGES)[stage](spark, corpus(spark, ODD_ROWS), folder)), staying)
+
+
+def test_packing_alone_copes_with_odd_rows_and_clashing_columns(spark, tmp_path):
+    pieces = corpus_pipeline.pack(spark, corpus(spark, ODD_ROWS), write_folder(tmp_path, [])).collect()
+    sizes = [(doc_id, len(library_ids(text)) + 1) for doc_id, text in ODD_ROWS]
+    assert_same_rows([(piece.doc_id, piece.doc_tokens) for piece in pieces if piece.start == 0], sizes)
+    assert sum(piece.length for piece in pieces) == sum(size for _, size in sizes)
+
+
 @pytest.mark.parametrize("report", [*REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, report):
     assert report(spark, write_folder(tmp_path, [])).collect() == []
