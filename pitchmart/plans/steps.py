@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pitchmart.operators.merge import narrow_to_batch, on_dates, rows_per_day, upsert
 from pitchmart.session import together
 from pitchmart.sources.scratch import pin, pin_measured
-from pitchmart.sources.tables import SLOTS, Slots, TableSpec, slots_sql
+from pitchmart.sources.tables import SLOTS, Slots, Table, TableSpec, slots_sql
 from pitchmart.warehouse import dimensions, matches, players
 from pitchmart.warehouse.model import (
     DATE_DIM,
@@ -82,11 +83,15 @@ def extend_pos_dim(warehouse: Warehouse, landed_players: DataFrame) -> int:
 
 @dataclass
 class PlayerSnapshot:
-    """Qualifying players with team and position ids, the slots of their names, and the bookmark to store with them."""
+    """Qualifying players with team and position ids, the slots of their names, and the bookmark to store with them.
+
+    ``lapsed`` has the names that got new rows but do not qualify. A snapshot of all of landing goes without.
+    """
 
     rows: DataFrame
     slots: Slots
     bookmark: dict[str, int]
+    lapsed: DataFrame | None
 
 
 def take_player_snapshot(warehouse: Warehouse, reader: TableSpec = PLAYER_FACT) -> tuple[PlayerSnapshot, int]:
@@ -107,7 +112,9 @@ def take_player_snapshot(warehouse: Warehouse, reader: TableSpec = PLAYER_FACT)
         lambda: extend_pos_dim(warehouse, changed),
     )
     slots = seen["slots"] if len(seen["slots"]) < SLOTS // 2 else None
-    return PlayerSnapshot(snapshot.join(warehouse.read(POS_DIM), "pos_name"), slots, bookmark), positions_added
+    names = changed.selectExpr("player AS player_name").distinct()
+    lapsed = names.join(snapshot, "player_name", "left_anti") if since else None
+    return PlayerSnapshot(snapshot.join(warehouse.read(POS_DIM), "pos_name"), slots, bookmark, lapsed), positions_added
 
 
 def history_reaches(warehouse: Warehouse) -> date:
@@ -122,15 +129,35 @@ def check_run_date(warehouse: Warehouse, run_date: date) -> None:
         raise ValueError(f"The player history already reaches {reached}, which is after {run_date}")
 
 
+def withdraw_lapsed_players(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date: date) -> dict[str, int]:
+    """Undo what earlier refreshes of the day wrote for players who no longer qualify; return the rows gone per table.
+
+    The fact goes first, so that it never refers to a withdrawn newcomer.
+    """
+    dimension, gone = warehouse.table(PLAYER_DIM), {}
+    if snapshot.lapsed is None or _morning(dimension, run_date) == dimension.version().number:
+        return gone
+    names, seen = pin_measured(snapshot.lapsed, slots=slots_sql("player_name"))
+    members, slots = pin_measured(
+        dimension.read(slots=seen["slots"]).where("is_current").join(names, "player_name", "left_semi"),
+        **{spec.name: slots_sql(spec.bucket_by) for spec in (PLAYER_FACT, PLAYER_DIM)},
+    )
+    for table in (warehouse.table(PLAYER_FACT), dimension):
+        if touched := slots[table.spec.name]:
+            gone[table.spec.name] = -table.rewrite(touched, partial(_rewound, table, touched, members, run_date))
+    return gone
+
+
 def refresh_player_dim(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date: date) -> int:
     """Add newcomers, version team and position changes, and overwrite jersey numbers."""
     check_run_date(warehouse, run_date)
     table = warehouse.table(PLAYER_DIM)
+    morning = _morning(table, run_date)
 
     def apply(stored: DataFrame) -> DataFrame:
         return players.PLAYER_HISTORY.apply(stored, snapshot.rows, run_date, table.version().highest)
 
-    return table.rewrite(snapshot.slots, apply, as_of=run_date.isoformat(), **snapshot.bookmark)
+    return table.rewrite(snapshot.slots, apply, as_of=run_date.isoformat(), morning=morning, **snapshot.bookmark)
 
 
 def merge_player_fact(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date: date) -> int:
@@ -139,22 +166,34 @@ def merge_player_fact(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date:
     A second merge on one day starts from its players' rows of that morning, so half a delivery leaves no trace.
     """
     table, slots = warehouse.table(PLAYER_FACT), None
-    version = table.version()
-    morning = version.notes["morning"] if version.notes.get("as_of") == run_date.isoformat() else version.number
+    morning = _morning(table, run_date)
     fresh = players.player_fact_rows(snapshot.rows, warehouse.table(PLAYER_DIM).read(slots=snapshot.slots))
     if snapshot.slots is not None:
         fresh, seen = pin_measured(fresh, slots=slots_sql("player_id"))
         slots = seen["slots"]
 
     def merge(stored: DataFrame) -> DataFrame:
-        if morning != version.number:
-            earlier = table.read(table.version(morning), slots=slots).join(fresh, "player_id", "left_semi")
-            stored = stored.join(fresh, "player_id", "left_anti").unionByName(earlier)
-        return upsert(stored, fresh, PLAYER_FACT.key)
+        return upsert(_rewound(table, slots, fresh, run_date, stored), fresh, PLAYER_FACT.key)
 
     return table.rewrite(slots, merge, as_of=run_date.isoformat(), morning=morning, **snapshot.bookmark)
 
 
+def _morning(table: Table, run_date: date) -> int:
+    """The number of a player table's version before the first refresh of a day."""
+    version = table.version()
+    noted = version.notes.get("morning") if version.notes.get("as_of") == run_date.isoformat() else None
+    return version.number if noted is None else noted
+
+
+def _rewound(table: Table, slots: Slots, members: DataFrame, run_date: date, stored: DataFrame) -> DataFrame:
+    """Stored rows of a player table, with those of some members as they were that morning."""
+    morning, key = _morning(table, run_date), table.spec.bucket_by
+    if morning == table.version().number:
+        return stored
+    earlier = table.read(table.version(morning), slots=slots).join(members, key, "left_semi")
+    return stored.join(members, key, "left_anti").unionByName(earlier)
+
+
 @dataclass
 class MatchDelta:
     """Numbered matches that wait to be appended, the rows left out by reason, and the bookmark to store with them."""

@@ -365,3 +365,27 @@ def test_command_line_sends_failures_to_the_notify_command(loaded, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         main(["csv-load", *options, "--notify", f"tee {tmp_path}/{{subject}}"])
     assert (tmp_path / "csv_load failed").read_text().startswith("Error occurred: [PATH_NOT_FOUND]")
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_players_who_qualify_only_halfway_through_a_day_leave_no_trace(loaded, tmp_path, monkeypatch, stops):
+    def load(name, *lines):
+        send(tmp_path / "inbox", LATER, "player_stats", lines, name=name)
+        load_csv_files(loaded, str(tmp_path / "inbox"), LATER)
+
+    def fail(*arguments, **notes):
+        raise OSError("the disk is full")
+
+    morning = contents(loaded)
+    load("a.csv", "Westfell,8,Ada Roe,Forward,20,0,9,0,0.0,0.0", "Westfell,5,Eli Voss,Defender,1,0,0,0,0.0,0.0")
+    daily_refresh(loaded, LATER)
+    assert len(contents(loaded)["player_dim"]) == len(morning["player_dim"]) + 2
+
+    load("b.csv", "Nowhere,8,Ada Roe,Forward,21,0,0,0,0.0,0.0", "Nowhere,5,Eli Voss,Defender,2,0,0,0,0.0,0.0")
+    if stops:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(loaded.table(model.PLAYER_DIM), "rewrite", fail)
+            daily_refresh(loaded, LATER)
+        assert loaded.read(model.PLAYER_FACT).join(loaded.read(model.PLAYER_DIM), "player_id", "left_anti").isEmpty()
+    assert daily_refresh(loaded, LATER).counts["player_dim"] == {"rows_withdrawn": 2, "rows_added": 0}
+    assert contents(loaded) == morning
