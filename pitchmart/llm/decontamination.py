@@ -43,7 +43,8 @@ def find_overlaps(
     Rows are judged whole and on their own, so null and repeated ids pass through, and a text longer than
     ``shard_bytes`` is a shard to itself. Null and empty texts have no words and match nothing, on either side. A
     repeated item counts once, and one with a null id matches like any other. The benchmark is measured and broadcast
-    in blocks of about ``block_bytes``, with one pass over the documents for each.
+    in blocks of about ``block_bytes``, with one pass over the documents for each. Other columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
     searched = _search(documents.select("doc_id", "text"), benchmark, window, shard_bytes, block_bytes)
     counted = searched.select("document.doc_id", "n_words", "matches", _words_hit().alias("n_hit"))

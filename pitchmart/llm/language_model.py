@@ -127,7 +127,8 @@ def score_documents(documents: DataFrame, model: KneserNeyModel, pseudo_count: f
 
     ``score`` is the model's log10 probability of the whole text, and all unknown words share one slot of its
     vocabulary. ``unigram_score`` is that of word counts plus ``pseudo_count``, as a baseline. A null or empty text has
-    one token. Rows are scored on their own, so null and repeated ids pass through.
+    one token. Rows are scored on their own, so null and repeated ids pass through. Other columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     for order in range(len(model.discounts) + 1):

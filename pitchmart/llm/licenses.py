@@ -40,7 +40,8 @@ def scan_licenses(
     hides those above it. A licence beats a bare "all rights reserved"; then the higher cosine and the lesser name win.
 
     A null or empty text has no notice but can inherit. A null path lies at the top, and null repositories count as
-    one. Every row is reported, also with a null or repeated id.
+    one. Every row is reported, also with a null or repeated id. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     parts = "filter(split(coalesce(string(path), ''), '/'), part -> part NOT IN ('', '.'))"

@@ -57,7 +57,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     ``component_id`` is the least id that can be reached over links, and ``kept`` says whether it is the row's own.
     A text without words, null included, is linked with nothing. Rows that share an id are judged each by its own text,
     so repeated rows get equal results. A row with a null id takes part in links, but names a group only if no other
-    member has an id.
+    member has an id. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     return _components(documents, similarity).drop("digest")
 

@@ -41,7 +41,8 @@ def pack_documents(
     - ``sequence_id`` counts from 0 without gaps, bucket by bucket, and within a bucket in the order of the input.
 
     A null or empty text gives one sequence with only the end id. Rows with null or repeated ids are packed one by one.
-    The ids are written once and never shuffled: only the number of sequences per bucket and task is exchanged.
+    The ids are written once and never shuffled: only the number of sequences per bucket and task is exchanged. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two, and batch_tokens a multiple of it")

@@ -50,7 +50,8 @@ def find_repeated_passages(documents: DataFrame, search: Search = Search()) -> D
     seeds, a passage is missed if its edits leave it without one.
 
     Repeats within a document are not reported. Null and empty texts have no passages, rows with a null id are left
-    out, and of the rows that share an id only the greatest text is searched.
+    out, and of the rows that share an id only the greatest text is searched. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     texts = one_text_per_id(documents)
     shared = _shared_seeds(map_texts(texts, partial(_seeds, search=search), SEEDS))

@@ -57,6 +57,7 @@ def find_personal_data(documents: DataFrame, tagger: SkipChainTagger, confidence
     The kinds of the patterns come first; their matches are leftmost and do not overlap within a kind. A span of the
     tagger is a run of tokens with one label that are personal with at least ``confidence``, unless matches cover it.
     Rows are scanned whole and on their own, so null and repeated ids pass through. A null or empty text has no spans.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     return documents.select("doc_id", _spans(documents, tagger, confidence).alias("spans"))
 

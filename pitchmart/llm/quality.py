@@ -76,6 +76,7 @@ def judge_quality(documents: DataFrame, model: TextClassifier, thresholds: Thres
 
     Too few or too many repeated words break the rules. A row is kept if it breaks none and reaches the probability.
     Rows are judged whole and on their own, so null and repeated ids pass through. Null and empty texts are too short.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     verdicts = documents.select("doc_id", _verdict(documents, model, thresholds).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")

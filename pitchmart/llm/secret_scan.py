@@ -48,6 +48,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
     """``doc_id`` and the :func:`secret_spans` of each row.
 
     Rows are scanned whole and on their own, so null and repeated ids pass through. A null or empty text has no spans.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     return documents.select("doc_id", secret_spans(F.col("text"), false_discovery_rate).alias("spans"))
 

@@ -32,7 +32,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None, common
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, with nothing added, cut off or padded.
 
     The string of a special token counts as one token. Null and empty texts have none, and rows with null or repeated
-    ids are counted one by one. At most ``common`` pre-tokens are broadcast, which does not change the result.
+    ids are counted one by one. At most ``common`` pre-tokens are broadcast, which does not change the result. Other
+    columns are ignored, whatever their names, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     tokenizer = broadcast_tokenizer(spark, tokenizer_path)
