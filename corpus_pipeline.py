@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 A corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes the session, the
-documents that the stage before it kept, and that folder. All but the last return the columns they were given.
+documents that the stage before it kept, and that folder. All but the last return the columns they were given,
+whatever their names. Every stage reads whole texts of any length, and gives no rows for an empty table.
 
 As a script: ``spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER``.
 """
