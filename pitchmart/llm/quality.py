@@ -17,6 +17,7 @@ from pitchmart.llm.arrays import covered, run_offsets, salted, segment_sums
 from pitchmart.llm.classifier import TextClassifier
 from pitchmart.llm.tasks import Columns, text_bytes, text_function
 from pitchmart.llm.texts import Texts, Words, byte_class
+from pitchmart.sources.scratch import pin
 
 WORD_CHARACTERS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 SYMBOLS = byte_class(rb"[#*$%&|<>]")
@@ -41,9 +42,10 @@ def train_quality_model(
 ) -> TextClassifier:
     """Fit the classifier on whole documents whose ``quality`` in ``labels`` is 0 or 1.
 
-    The sample is picked by a hash of the id and holds at most ``max_rows`` documents and ``max_bytes`` of text. Null
-    ids and labels, labels of unknown documents and documents with contradicting labels are left out. Of the rows that
-    share an id, the greatest text is used.
+    The sample is picked by a hash of the id and holds at most ``max_rows`` documents. If they have more than
+    ``max_bytes`` of text, the longest go, so that a few cannot crowd out the rest. Null ids and labels, labels of
+    unknown documents and documents with contradicting labels are left out. Of the rows that share an id, the greatest
+    text is used.
     """
     agreed = (
         labels.where("quality IN (0, 1)")
@@ -53,17 +55,16 @@ def train_quality_model(
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     picked = agreed.selectExpr("xxhash64(doc_id) AS lot", "doc_id", "good").orderBy("lot", "doc_id").limit(max_rows)
-    sample = (
+    texts = pin(
         documents.select("doc_id", "text")
         .join(F.broadcast(picked), "doc_id")
         .groupBy("lot", "doc_id", "good")
         .agg(F.max(text_bytes()).alias("text"))
-        .where(F.length("text") <= max_bytes)
-        .withColumn("bytes_so_far", F.sum(F.length("text")).over(Window.orderBy("lot", "doc_id")))
-        .where(F.col("bytes_so_far") <= max_bytes)
-        .toArrow()
-        .sort_by("lot")
+        .withColumn("bytes", F.length("text"))
     )
+    totals = texts.select("doc_id", F.sum("bytes").over(Window.orderBy("bytes", "lot", "doc_id")).alias("total"))
+    fitting = totals.where(F.col("total") <= max_bytes)
+    sample = texts.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("lot")
     return TextClassifier.fit(sample["text"].to_pylist(), np.array(sample["good"].to_pylist(), bool))
 
 

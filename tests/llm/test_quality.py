@@ -68,3 +68,12 @@ def test_platt_scaling_recovers_true_log_odds():
     margins = random.normal(size=20_000)
     labels = random.random(len(margins)) < 1 / (1 + np.exp(1 - 3 * margins))
     assert platt_scaling(margins, labels) == pytest.approx((3, -1), abs=0.15)
+
+
+def test_long_documents_do_not_crowd_the_others_out_of_the_sample(spark, monkeypatch):
+    short = [(at, prose(at, 20)) for at in range(30)]
+    long = [(100 + at, "w" * 12_000) for at in range(10)]
+    labels = frame(spark, "doc_id bigint, quality int", [(doc_id, doc_id % 2) for doc_id, _ in short + long])
+    monkeypatch.setattr("pitchmart.llm.classifier.TextClassifier.fit", lambda texts, good: texts)
+    sample = train_quality_model(corpus(spark, short + long), labels, max_bytes=20_000)
+    assert sorted(sample) == sorted(text.encode() for _, text in short + long[:1])
