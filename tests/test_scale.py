@@ -2,17 +2,20 @@
 
 from random import Random
 from string import ascii_letters
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
 from pitchmart.analytics import queries as analytics
+from pitchmart.models.outcomes import OutcomeModel
 from pitchmart.operators.merge import narrow_to_batch, on_dates
 from pitchmart.operators.ordering import number_rows, number_within
 from pitchmart.operators.similarity import possible_pairs
 from pitchmart.warehouse import players
 from pitchmart.warehouse.matches import loadable_results, screen_results
-from pitchmart.warehouse.model import COUNTED_MATCHES, POS_DIM, TEAM_DIM
+from pitchmart.warehouse.model import COUNTED_MATCHES, PLAYER_DIM, POS_DIM, TEAM_DIM
+from pitchmart.warehouse.star import StoredStar
 from tests.support import frame, rows_of, settings
 
 # Sizes at which a few thousand rows count as too many to broadcast or to leave in one task.
@@ -51,6 +54,38 @@ def test_both_team_lookups_split_a_hot_team(spark, results_with_a_hot_team, look
     assert plan.count("skew=true") == 2 and "Broadcast" not in plan
 
 
+def test_forecasts_split_a_hot_team_in_both_roles(spark, results_with_a_hot_team):
+    strengths = spark.range(2000).selectExpr("string(id) AS team_name", "1 + id / 2000 AS attack", "1d AS defence")
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(OutcomeModel(1.5, 1.1, strengths).predict(results_with_a_hot_team))
+    assert plan.count("skew=true") == 2 and "Broadcast" not in plan
+
+
+def test_qualifying_splits_a_club_with_a_third_of_the_players(spark, results_with_a_hot_team):
+    columns = ["line_id AS player_name", "home_team AS team_name", "'Forward' AS pos_name"]
+    profiles = results_with_a_hot_team.selectExpr(*columns)
+    teams = spark.range(2000).selectExpr("id AS team_id", "string(id) AS team_name")
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(players.qualifying(profiles, teams))
+    assert plan.count("skew=true") == 1 and "Broadcast" not in plan
+
+
+def test_naming_player_versions_splits_null_and_hot_ids(spark):
+    tables = {
+        PLAYER_DIM.name: spark.range(30_000, numPartitions=6).selectExpr(
+            "md5(string(id)) AS player_name",
+            *[f"if(id % 4 = 0, id % 1999, NULL) AS prev_{kind}_id" for kind in ("team", "pos")],
+            *[f"if(id % 3 = 0, 0, id % 1997) AS curr_{kind}_id" for kind in ("team", "pos")],
+        ),
+        TEAM_DIM.name: spark.range(2000).selectExpr("id AS team_id", "string(id) AS team_name"),
+        POS_DIM.name: spark.range(2000).selectExpr("id AS pos_id", "string(id) AS pos_name"),
+    }
+    star = StoredStar(SimpleNamespace(read=lambda spec: tables[spec.name], table=None))
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(star.player_versions)
+    assert plan.count("skew=true") == 4 and "Broadcast" not in plan
+
+
 def test_a_hot_group_is_ordered_in_many_even_slices(spark, results_with_a_hot_team):
     with settings(spark, AS_IF_HUGE):
         numbered = number_within(results_with_a_hot_team, ["home_team"], ["line_id"], "place")
