@@ -91,7 +91,9 @@ def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
     return chains
 
 
-def align_chain(words: Sequence[int], source: Sequence[int], chain: Sequence[Match]) -> list[Passage]:
+def align_chain(
+    words: Sequence[int], source: Sequence[int], chain: Sequence[Match], drop: int = X_DROP
+) -> list[Passage]:
     """Align the gaps of a chain and extend its ends. A gap that is too unlike starts a new passage."""
     cores: list[Passage] = []
     for start, source_start, length in chain:
@@ -106,8 +108,8 @@ def align_chain(words: Sequence[int], source: Sequence[int], chain: Sequence[Mat
     passages: list[Passage] = []
     for core in cores:
         if not passages or core.end > passages[-1].end:
-            before = _extend(words[: core.start][::-1], source[: core.source_start][::-1])
-            after = _extend(words[core.end :], source[core.source_end :])
+            before = _extend(words[: core.start][::-1], source[: core.source_start][::-1], drop)
+            after = _extend(words[core.end :], source[core.source_end :], drop)
             own = core.start - before[0], core.end + after[0]
             other = core.source_start - before[1], core.source_end + after[1]
             passages.append(Passage(*own, *other, before[2] + core.edits + after[2]))
@@ -123,7 +125,7 @@ def _bridge(words: Sequence[int], source: Sequence[int], left: Passage, right: P
     return None
 
 
-def _extend(words: Sequence[int], source: Sequence[int]) -> tuple[int, int, int]:
+def _extend(words: Sequence[int], source: Sequence[int], drop: int) -> tuple[int, int, int]:
     """The words of each side and the edits in the best alignment of their beginnings."""
     best, best_score = (0, 0, 0), 0.0
     for edits, front in enumerate(_wavefronts(words, source)):
@@ -131,7 +133,7 @@ def _extend(words: Sequence[int], source: Sequence[int]) -> tuple[int, int, int]
             score = reach + shift / 2 - EDIT_COST * edits
             if score > best_score:
                 best, best_score = (reach, reach + shift, edits), score
-            elif score <= best_score - X_DROP:
+            elif score <= best_score - drop:
                 del front[shift]
     return best
 

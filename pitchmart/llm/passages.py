@@ -6,6 +6,8 @@
 3. The seeds of each pair are chained, and only the words around a chain are fetched and aligned.
 4. The seeds of a passage may all lead to still earlier documents that have only parts of it. So wherever shared seeds
    lie densely and no passage explains them, the search is repeated with seeds as long as a passage.
+5. That settles copies cheaply, but can miss edited ones. For the words still left, :mod:`pitchmart.llm.openings` tries
+   every earlier document and place at which a passage could begin.
 
 Words lie between ASCII white space, with A to Z lower-cased.
 """
@@ -21,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchmart.llm.arrays import binary_segments, covered, owners_of, ranges, run_offsets, salted, window_hashes
-from pitchmart.llm.chaining import Match, Passage, align_chain, collinear_chains
+from pitchmart.llm.arrays import covered, owners_of, ranges, run_offsets, salted, window_hashes
+from pitchmart.llm.chaining import EDIT_COST, X_DROP, Match, Passage, align_chain, collinear_chains
 from pitchmart.llm.corpus import broadcast_if_few, one_text_per_id, with_text
 from pitchmart.llm.expressions import let, running
+from pitchmart.llm.openings import SEED_WORDS, hashed_words, remaining_anchors
 from pitchmart.llm.tasks import Columns, map_batches, map_texts
 from pitchmart.llm.texts import Texts
-from pitchmart.sources.scratch import pin, pin_measured
+from pitchmart.sources.scratch import pin, pin_measured, scratch_folder, short_lived_pins
 
 SEEDS = "doc_id long, place int, seed long"
 PASSAGES = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, edits int"
@@ -35,29 +38,40 @@ PASSAGES = "doc_id long, source_doc_id long, start int, end int, source_start in
 
 @dataclass(frozen=True)
 class Search:
-    """Passages need ``min_words``. Any ``seed_words + seed_window - 1`` unchanged words in one hold a seed."""
+    """Passages need ``min_words``. The quick first search finds any with ``seed_words + seed_window - 1`` intact."""
 
     min_words: int = 50
     seed_words: int = 6
     seed_window: int = 12
 
+    @property
+    def margin(self) -> int:
+        """The words that are fetched on either side of a chain."""
+        return 2 * self.min_words
+
 
 def find_repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     """One row for each passage of a document that an earlier one, by id, has too, with at most one edit in five words.
 
     ``start`` and ``end`` are its words in ``doc_id``, and ``source_start`` and ``source_end`` in ``source_doc_id``,
-    from 0 and with the ends excluded. ``edits`` are the words inserted, deleted or replaced. As with any search by
-    seeds, a passage is missed if its edits leave it without one.
+    from 0 and with the ends excluded. ``edits`` are the words inserted, deleted or replaced. A passage is measured
+    without ends that have more than one edit in five words. Words with several sources are reported with at least one.
 
     Repeats within a document are not reported. Null and empty texts have no passages, rows with a null id are left
     out, and of the rows that share an id only the greatest text is searched. Other columns are ignored, whatever their
     names, and an empty table gives no rows.
     """
     texts = one_text_per_id(documents)
-    shared = _shared_seeds(map_texts(texts, partial(_seeds, search=search), SEEDS))
-    found = pin(_passages(shared, texts, search))
-    long_seeds = _shared_seeds(_unexplained_windows(shared, found, texts, search))
-    return found.union(_passages(long_seeds, texts, replace(search, seed_words=search.min_words))).distinct()
+    found, n_words = _quick_passages(texts, search)
+    anchors = remaining_anchors(texts, found, n_words, search.min_words, search.margin)
+    # Until it is long enough, a passage cannot lose more than its words have earned.
+    drop = search.min_words + EDIT_COST
+    rest = _passages(anchors, texts, replace(search, seed_words=SEED_WORDS, seed_window=SEED_WORDS), drop)
+    # In text that repeats itself, every place opens a passage that lies within the one before.
+    order = "start, end DESC, source_doc_id, source_start, source_end, edits"
+    reached = f"max(end) OVER (PARTITION BY doc_id ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    outermost = rest.withColumn("reached", F.expr(reached)).where("end > nvl(reached, 0)").drop("reached")
+    return found.union(outermost).distinct()
 
 
 def remove_repeated_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -84,25 +98,39 @@ def remove_repeated_passages(documents: DataFrame, search: Search = Search()) ->
     return with_text(joined, F.when(cuts.ranges.isNull(), text).otherwise(shorter), documents["*"])
 
 
+def _quick_passages(texts: DataFrame, search: Search) -> tuple[DataFrame, int]:
+    """The passages that the first holders of the seeds explain, and about how many words the texts have."""
+    spark = texts.sparkSession
+    path = f"{scratch_folder(spark, 'passages')}/found"
+    with short_lived_pins(spark):
+        seeds, seen = pin_measured(map_texts(texts, partial(_seeds, search=search), SEEDS), size="count(1)")
+        shared = _shared_seeds(seeds)
+        found = pin(_passages(_first_anchors(shared), texts, search))
+        long_seeds = _shared_seeds(pin(_unexplained_windows(shared, found, texts, search)))
+        verbatim = _passages(_first_anchors(long_seeds), texts, replace(search, seed_words=search.min_words))
+        found.union(verbatim).write.parquet(path)
+    return spark.read.schema(PASSAGES).parquet(path), seen["size"] * (search.seed_window + 1) // 2
+
+
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
     """The occurrences of the seeds that several documents have, each with the first of those as ``source_doc_id``."""
-    seeds = pin(seeds)
     holders = seeds.groupBy("seed").agg(F.expr("min(doc_id) AS source_doc_id"), F.expr("max(doc_id) AS last"))
     return pin(seeds.join(pin(holders.where("source_doc_id < last").drop("last")), "seed"))
 
 
-def _passages(shared: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+def _first_anchors(shared: DataFrame) -> DataFrame:
     origins = shared.where("doc_id = source_doc_id").groupBy("seed").agg(F.min("place").alias("source_place"))
-    anchors = (
-        shared.where("doc_id != source_doc_id")
-        .join(pin(origins), "seed")
-        .groupBy("doc_id", "source_doc_id")
-        .agg(F.expr("sort_array(collect_list(shiftleft(bigint(source_place - place), 32) + place)) AS anchors"))
+    return shared.where("doc_id != source_doc_id").join(pin(origins), "seed")
+
+
+def _passages(anchors: DataFrame, texts: DataFrame, search: Search, drop: int = X_DROP) -> DataFrame:
+    anchors = anchors.groupBy("doc_id", "source_doc_id").agg(
+        F.expr("sort_array(collect_list(shiftleft(bigint(source_place - place), 32) + place)) AS anchors")
     )
     chained = map_batches(anchors, partial(_chains, search=search), "doc_id long, source_doc_id long, chain array<int>")
     chains, seen = pin_measured(chained.withColumn("number", F.monotonically_increasing_id()), size="count(1)")
-    excerpts = _excerpts(chains, 2 * seen["size"], texts, margin=2 * search.min_words)
-    return map_batches(chains.join(excerpts, "number"), partial(_align, search=search), PASSAGES)
+    excerpts = _excerpts(chains, 2 * seen["size"], texts, search.margin)
+    return map_batches(chains.join(excerpts, "number"), partial(_align, search=search, drop=drop), PASSAGES)
 
 
 def _unexplained_windows(shared: DataFrame, found: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
@@ -192,11 +220,6 @@ def _chains(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Colum
 def _excerpts(chains: DataFrame, n_ends: int, texts: DataFrame, margin: int) -> DataFrame:
     """For each chain's ``number``, the words of both sides within ``margin`` of it, as 32-bit hashes."""
 
-    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            words = Texts(batch["text"].to_pylist(), lower=True).words()
-            yield {"doc_id": batch["doc_id"], "words": binary_segments(words.hashes.astype(np.uint32), words.offsets)}
-
     def side(number: int, document: str) -> str:
         end = f"element_at(chain, {number - 3}) + element_at(chain, -1) + {margin}"
         start = f"greatest(chain[{number}] - {margin}, 0)"
@@ -204,20 +227,20 @@ def _excerpts(chains: DataFrame, n_ends: int, texts: DataFrame, margin: int) ->
 
     wanted = chains.selectExpr("number", f"inline(array({side(0, 'doc_id')}, {side(1, 'source_doc_id')}))")
     involved = texts.join(broadcast_if_few(wanted.select("doc_id").distinct(), n_ends), "doc_id", "left_semi")
-    parts = wanted.join(map_texts(involved, hash_words, "doc_id long, words binary"), "doc_id").selectExpr(
+    parts = wanted.join(hashed_words(involved), "doc_id").selectExpr(
         "number", "struct(side, start, substring(words, 4 * start + 1, 4 * (end - start)) AS words) AS excerpt"
     )
     return parts.repartition("number").groupBy("number").agg(F.expr("sort_array(collect_list(excerpt)) AS excerpts"))
 
 
-def _align(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Columns]:
+def _align(batches: Iterator[pa.RecordBatch], search: Search, drop: int) -> Iterator[Columns]:
     for batch in batches:
         rows, found = [], []
         for row, (chain, excerpts) in enumerate(zip(batch["chain"], batch["excerpts"])):
             own, source = excerpts.as_py()
             origin = np.array([own["start"], source["start"], 0])
             matches = [Match(*match) for match in (chain.values.to_numpy().reshape(-1, 3) - origin).tolist()]
-            for it in align_chain(memoryview(own["words"]).cast("I"), memoryview(source["words"]).cast("I"), matches):
+            for it in align_chain(*[memoryview(side["words"]).cast("I") for side in (own, source)], matches, drop):
                 if min(it.end - it.start, it.source_end - it.source_start) >= search.min_words:
                     rows.append(row)
                     found.append(it + origin[[0, 0, 1, 1, 2]])

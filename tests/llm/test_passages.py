@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pitchmart.llm import openings
 from pitchmart.llm.chaining import GAP_COST, Match, collinear_chains
 from pitchmart.llm.passages import find_repeated_passages, remove_repeated_passages
 from pitchmart.llm.queries import repeated_passage_report
@@ -80,6 +82,19 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_seeds(spark)
     assert rows_of(find_repeated_passages(corpus(spark, rows))) == [(3, 2, 30, 85, 30, 85, 0)]
 
 
+@pytest.mark.parametrize("tile", [openings.TILE_OPENINGS, 2])
+def test_an_edited_copy_is_found_behind_documents_and_places_that_hold_parts_of_it(spark, monkeypatch, tile):
+    monkeypatch.setattr(openings, "TILE_OPENINGS", tile)
+    words = PASSAGE.split()[:60]
+    head, tail, whole = (" ".join(part) for part in (words[:45], words[15:], words))
+    rows = [(at, around(at, part)) for at, part in enumerate([head, tail] * 3)]
+    rows.append((6, f"{around(60, head)} {around(61, tail)} {around(6, whole)}"))
+    # The edits are made up for the test.
+    rows += [(at, around(at, edited(whole, 60, 30, f"x{at}-"))) for at in range(7, 11)]
+    expected = [(at, 6, 30, 90, 240, 300, 1) for at in range(7, 11)]
+    assert rows_of(find_repeated_passages(corpus(spark, rows))) == expected
+
+
 def test_only_later_copies_are_cut_however_many_there_are(spark):
     rows = [(at, around(at, PASSAGE)) for at in range(200)]
     rows += [(200, PASSAGE), (200, PASSAGE), (201, f" é {PASSAGE}\n")]
