@@ -126,12 +126,12 @@ def _bridge(words: Sequence[int], source: Sequence[int], left: Passage, right: P
 
 
 def _extend(words: Sequence[int], source: Sequence[int], drop: int) -> tuple[int, int, int]:
-    """The words of each side and the edits in the best alignment of their beginnings."""
+    """The words of each side and the edits in the best alignment of their beginnings; of equals, the longest."""
     best, best_score = (0, 0, 0), 0.0
     for edits, front in enumerate(_wavefronts(words, source)):
         for shift, reach in list(front.items()):
             score = reach + shift / 2 - EDIT_COST * edits
-            if score > best_score:
+            if score >= best_score:
                 best, best_score = (reach, reach + shift, edits), score
             elif score <= best_score - drop:
                 del front[shift]

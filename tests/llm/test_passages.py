@@ -95,6 +95,18 @@ def test_an_edited_copy_is_found_behind_documents_and_places_that_hold_parts_of_
     assert rows_of(find_repeated_passages(corpus(spark, rows))) == expected
 
 
+def test_passages_are_found_up_to_one_edit_in_five_words(spark):
+    rows, expected = [], []
+    # The edits are made up for the test.
+    for at, every in enumerate([5, 6, 7, 8, 10] * 8):
+        edits = 50 // every
+        size = every * edits + 4
+        source = prose(at, size)
+        rows += [(at, around(at, source)), (100 + at, around(100 + at, edited(source, every, every - 1)))]
+        expected.append((100 + at, at, 30, 30 + size, 30, 30 + size, edits))
+    assert rows_of(find_repeated_passages(corpus(spark, rows))) == expected
+
+
 def test_only_later_copies_are_cut_however_many_there_are(spark):
     rows = [(at, around(at, PASSAGE)) for at in range(200)]
     rows += [(200, PASSAGE), (200, PASSAGE), (201, f" é {PASSAGE}\n")]
