@@ -1,20 +1,22 @@
 """A skip-chain conditional random field over the tokens of whole documents, after Sutton and McCallum (2004).
 
-Besides its neighbours, each name-like token is tied to the previous and next mention of a similar token in the same
-document, however far away. What "Dr. Okafor" shows about a word thus reaches a bare "Okafor" pages later. These edges
-close loops, so marginals come from loopy belief propagation, both in training and in tagging.
+Besides its neighbours, each name-like token is tied to the surest other mention of a similar token in the same
+document, however far away. What "Dr. Okafor" shows about a word thus reaches every bare "Okafor" in one step, and many
+mentions without a cue cannot outvote it. These edges close loops, so marginals come from loopy belief propagation, both
+in training and in tagging.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, count
+from math import prod
 
 import numpy as np
 import pandas as pd
 
-from pitchmart.llm.arrays import GOLDEN, mix, salted
+from pitchmart.llm.arrays import GOLDEN, mix, owners_of, run_offsets, salted
 from pitchmart.llm.texts import ALPHANUMERIC, Texts, byte_class
 
 Span = tuple[str, int, int]
@@ -24,7 +26,10 @@ UPPER, LOWER, DIGIT = byte_class(rb"[A-Z]"), byte_class(rb"[a-z\x80-\xFF]"), byt
 TWO_BYTE_CAPITALS = np.array([chr(code).isupper() for code in range(0x800)])
 # Words are similar if they agree, but for case, in so many bytes.
 STEM_BYTES = 6
-ITERATIONS = 8
+# Messages have settled when none changes by more than this share of itself.
+TOLERANCE = 1e-4
+# After so many sweeps the steps shrink, so that messages which swing around a loop settle too.
+UNDAMPED_SWEEPS = 16
 EPOCHS = 6
 STEP_EXAMPLES = 12
 LEARNING_RATE = 1.0
@@ -37,7 +42,10 @@ EDGE_LIMITS, NODE_LIMIT = (-12.0, 3.0), 25.0
 
 
 class TokenGraph:
-    """The tokens of a batch of texts, their hashed ``features``, and the skip edges from ``earlier`` to ``later``."""
+    """The tokens of a batch of texts, their hashed ``features``, and the ``mentions`` of repeated ``stems``.
+
+    ``earlier`` and ``later`` pair consecutive mentions, from which the potentials of skip edges are learned.
+    """
 
     def __init__(self, batch: Sequence[bytes]):
         texts, lowered = Texts(batch), Texts(batch, lower=True)
@@ -83,6 +91,17 @@ class TokenGraph:
         # Neighbours are tied by the chain already, and a second edge would make them echo each other.
         same = (stems[order[1:]] == stems[order[:-1]]) & (np.diff(mentions[order]) > 1)
         self.earlier, self.later = mentions[order[:-1][same]], mentions[order[1:][same]]
+        cuts = run_offsets(stems[order])
+        repeated = order[np.diff(cuts)[owners_of(cuts)] > 1]
+        self.mentions, self.stems = mentions[repeated], stems[repeated]
+
+    def skip_edges(self, doubts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mentions, and for each the other one of its stem with the least of ``doubts``, unless that is a neighbour."""
+        ranked, cuts = self.mentions[np.lexsort((doubts, self.stems))], run_offsets(self.stems)
+        surest = cuts[owners_of(cuts)]
+        surest[cuts[:-1]] += 1
+        apart = abs(ranked - ranked[surest]) > 1
+        return ranked[apart], ranked[surest[apart]]
 
     def places(self) -> np.ndarray:
         """The start and the end of each token in its text, in code points."""
@@ -139,31 +158,45 @@ class SkipChainTagger:
         return _normalised(nodes * forward * backward)
 
     def _propagate(self, graph: TokenGraph, handicaps: np.ndarray | int = 0) -> tuple[np.ndarray, ...]:
-        """Pass messages along all edges at once, again and again.
+        """Pass messages along the chain, which shows the surest mentions, and then along all edges.
 
         Returns the node potentials times their skip messages, the chain messages from the left and from the right, and
-        for both ends of each skip edge the belief without that edge.
+        for both of each two consecutive mentions the belief without skip messages.
         """
         scores = sum(self.weights.take(rows, axis=0) for rows in self._rows(graph)).T.copy() - handicaps
         own = np.exp(np.maximum(scores - scores.max(axis=0), -NODE_LIMIT))
         chain, skip = _potentials(self.chain), _potentials(self.skip)
         nodes, forward, backward = own.copy(), np.ones_like(own), np.ones_like(own)
-        ends = graph.earlier, graph.later
-        incoming = [np.ones((len(own), len(graph.earlier)), np.float32)] * 2
-        for _ in range(ITERATIONS):
-            forward[:, 1:] = _normalised(np.einsum("ab,an->bn", chain, nodes * forward))[:, :-1]
-            backward[:, :-1] = _normalised(np.einsum("ab,bn->an", chain, nodes * backward))[:, 1:]
-            forward[:, graph.firsts] = backward[:, graph.lasts] = 1
-            earlier, later = (
-                _normalised(nodes[:, end] * forward[:, end] * backward[:, end] / message)
-                for end, message in zip(ends, incoming)
-            )
-            incoming = [_normalised(np.einsum("ab,bn->an", *pair)) for pair in ((skip, later), (skip.T, earlier))]
-            for end in ends:
-                nodes[:, end] = own[:, end]
-            for end, message in zip(ends, incoming):
-                nodes[:, end] *= message
-        return nodes, forward, backward, earlier, later
+        tokens = np.arange(own.shape[1])
+        has_left, has_right = ~np.isin(tokens, graph.firsts), ~np.isin(tokens, graph.lasts)
+
+        def beliefs(at: np.ndarray) -> np.ndarray:
+            return _normalised(_product(at, own, forward, backward))
+
+        def settle(stirred: np.ndarray, receivers: np.ndarray, senders: np.ndarray) -> None:
+            """Sweep until no message changes. Only the tokens whose messages did change send new ones."""
+            for sweep in count(1):
+                if not stirred.any():
+                    return
+                lefts, rights = np.flatnonzero(stirred & has_right), np.flatnonzero(stirred & has_left)
+                to, at = receivers[stirred[senders]], senders[stirred[senders]]
+                skipped = np.where(at < to, _message(skip, beliefs(at)), _message(skip.T, beliefs(at)))
+                updates = [
+                    (forward, lefts + 1, _message(chain, _product(lefts, nodes, forward))),
+                    (backward, rights - 1, _message(chain.T, _product(rights, nodes, backward))),
+                    (nodes, to, own[:, to] * skipped),
+                ]
+                stirred = np.zeros_like(stirred)
+                for table, places, new in updates:
+                    old = table.take(places, axis=1)
+                    change = (new / old) ** min(1, UNDAMPED_SWEEPS / sweep)
+                    table[:, places] = old * change
+                    stirred[places[abs(change - 1).max(axis=0) > TOLERANCE]] = True
+
+        settle(np.ones(len(tokens), bool), tokens[:0], tokens[:0])
+        receivers, senders = graph.skip_edges(beliefs(graph.mentions)[0])
+        settle(np.isin(tokens, senders), receivers, senders)
+        return nodes, forward, backward, beliefs(graph.earlier), beliefs(graph.later)
 
     def _gradients(self, graph: TokenGraph, truth: np.ndarray) -> list[np.ndarray]:
         """For each entry of the three tables, how much more often it was seen than the model expects."""
@@ -214,5 +247,13 @@ def _potentials(table: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(table, *EDGE_LIMITS))
 
 
+def _product(tokens: np.ndarray, *tables: np.ndarray) -> np.ndarray:
+    return prod(table.take(tokens, axis=1) for table in tables)
+
+
+def _message(potentials: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+    return _normalised(np.einsum("ab,an->bn", potentials, beliefs))
+
+
 def _normalised(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=0)

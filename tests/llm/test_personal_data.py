@@ -82,6 +82,19 @@ def test_skip_edges_carry_a_name_to_distant_mentions(tagger):
     assert chance_of_name(replace(tagger, skip=np.zeros_like(tagger.skip)), "We asked Dr. Okafor about") < 0.8
 
 
+@pytest.mark.parametrize("cued", [0, 20, 40])
+def test_one_cue_reaches_dozens_of_mentions(tagger, cued):
+    def chances_of_name(cue):
+        sentences = [f"{prose(at, 40)}. Nobody had heard of Okafor." for at in range(40)]
+        sentences.insert(cued, cue)
+        graph = TokenGraph([" ".join(sentences).encode()])
+        mentions = graph.words.hashes == TokenGraph([b"Okafor"]).words.hashes[0]
+        return tagger.marginals(graph)[1 + tagger.kinds.index("name"), mentions]
+
+    assert (chances_of_name("We asked Dr. Okafor about") > 0.9).sum() == 41
+    assert (chances_of_name("We flew to Okafor in") < 0.5).sum() == 41
+
+
 def test_redaction_leaves_clean_and_odd_rows_alone(spark, tagger):
     rows = [(1, "é😀 My name is Ilse Brandauer. Write to ilse@example.org or call (415) 555-0134 today.")]
     expected = [(1, "é😀 My name is [NAME]. Write to [EMAIL] or call ([CONTACT] today.")]
