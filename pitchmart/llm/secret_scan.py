@@ -30,6 +30,9 @@ RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 SHORTEST_TOKEN = 20
 TOKEN = rf"[{ascii_letters}{digits}+/_-]{{{SHORTEST_TOKEN},}}={{0,2}}"
+# No encoding has both pairs of separators. In a token that does, such as a URL's path, a key has either pair or none.
+MIXED_START = rf"(?<![\w+/-])(?={TOKEN})(?=[\w-]*+[+/])(?=[A-Za-z0-9+/]*+[_-])"
+SEPARATORS = ("+/", "_-", "+/_-")
 # The alphabets of common encodings, smallest first, each as its classes of characters.
 ENCODINGS = {
     "hex": (digits, "abcdef"),
@@ -72,7 +75,7 @@ def secret_spans(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RAT
     found = {kind: _matches(text, pattern) for kind, pattern in PATTERNS.items()}
     long_value = f"^{ASSIGNED_NAME}{ASSIGNED_VALUE}{{{SHORTEST_VALUE}}}"
     found["assign"] = F.filter(found["assign"], lambda match: match.token.rlike(long_value))
-    found[RANDOM] = _not_cleared(_matches(text, TOKEN), false_discovery_rate)
+    found[RANDOM] = _not_cleared(_tokens(text), false_discovery_rate)
 
     def spans_of(kind: str) -> Column:
         rank, name = F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind")
@@ -140,6 +143,21 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def _tokens(text: Column) -> Column:
+    """The matches of ``TOKEN``, with its long parts in place of each that fits no alphabet."""
+
+    def split_at(separators: str) -> Column:
+        # A space for each separator of a mixed token leaves all places as they are.
+        up_to_separator = rf"(?:\G(?!\A)|{MIXED_START})([\w+/-]*?)[{separators}]"
+        return _matches(F.regexp_replace(text, up_to_separator, "$1 "), TOKEN)
+
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda match, at: ~match.eqNullSafe(F.get(ordered, at - 1)))
+
+    parts = let(F.sort_array(F.concat(*map(split_at, SEPARATORS))), distinct)
+    return F.when(text.rlike(MIXED_START), parts).otherwise(_matches(text, TOKEN))
+
+
 def _not_cleared(matches: Column, false_discovery_rate: float) -> Column:
     """The suspects that a weighted Benjamini-Hochberg procedure over one document does not clear.
 
