@@ -1,7 +1,7 @@
 """Team ratings that allow for the strength of the opponents.
 
-Both are iterative. Matches are summed per pair of teams once, and each step joins those sums to the ratings of the
-step before.
+Both are iterative. Teams are numbered once, since numbers are much cheaper to move than names, and each step brings the
+ratings of the step before to the matches.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ INITIAL_RATING = 1500
 RATING_SCALE = 400
 MONTHLY_STEP = 60
 
-# What a rating takes in a broadcast, apart from any name.
+# What a rating takes in a broadcast.
 ROW_BYTES = 48
 
 
@@ -65,30 +65,34 @@ def monthly_team_ratings(matches: DataFrame) -> DataFrame:
     All of a month's matches are judged by the ratings from before it, so their order within the month is irrelevant.
     """
     # The month is text because Spark inlines date constants in generated code and would compile every step anew.
-    meetings, seen = pin_measured(
-        sides(matches)
-        .groupBy(F.expr("string(trunc(match_date, 'month')) AS month"), "team_name", "opponent")
-        .agg(F.expr("count(1) AS matches"), F.expr("sum(sign(scored - conceded) + 1) / 2 AS earned"))
-        .sortWithinPartitions("month"),
+    month_of = "string(trunc(match_date, 'month')) AS month"
+    results, seen = pin_measured(
+        matches.selectExpr(month_of, "home_team", "away_team", "int(sign(home_goals - away_goals)) AS result"),
         months="CAST(sort_array(CAST(collect_set(month) AS array<date>)) AS array<string>)",
     )
-    ratings, size = pin_measured(
-        meetings.selectExpr("team_name", "0L AS matches", f"double({INITIAL_RATING}) AS rating").distinct(),
-        bytes=f"coalesce(sum(octet_length(team_name) + {ROW_BYTES}), 0)",
-    )
-    # Each team also meets itself, without a match, in every month. That carries the ratings of idle teams along.
-    idling = ratings.selectExpr("NULL AS month", "team_name", "team_name AS opponent", "matches", "0d AS earned")
+    names = results.selectExpr("explode(array(home_team, away_team)) AS team_name").distinct()
+    teams, size = pin_measured(names.withColumn("node", F.monotonically_increasing_id()), teams="count(1)")
+    edges = _with_nodes(results, teams).select("month", "home", "away", "result")
+    ratings = teams.selectExpr("node", "0L AS matches", f"double({INITIAL_RATING}) AS rating")
 
     def report(month: str, after: DataFrame) -> DataFrame:
         played = after.where("matches > 0")
-        return played.selectExpr("team_name", f"DATE '{month}' AS month_start", "matches", "rating")
+        return played.selectExpr("node", f"DATE '{month}' AS month_start", "matches", "rating")
 
     history = []
-    with iterate_over(meetings.union(idling), "team_name", size["bytes"], filtered_by="month") as iteration:
+    with iterate_over(edges, "home", size["teams"] * ROW_BYTES * len(seen["months"]), filtered_by="month") as iteration:
         for month in seen["months"]:
             ratings = _rate_month(iteration, month, ratings)
             history.append(report(month, ratings))
-    return union_all(history or [report("epoch", ratings)])
+    rated = union_all(history or [report("epoch", ratings)]).join(teams, "node")
+    return rated.select("team_name", "month_start", "matches", "rating")
+
+
+def _with_nodes(matches: DataFrame, teams: DataFrame, *scope: str) -> DataFrame:
+    for role in ("home", "away"):
+        numbers = teams.selectExpr(*scope, f"team_name AS {role}_team", f"node AS {role}")
+        matches = matches.join(numbers, [*scope, f"{role}_team"])
+    return matches
 
 
 def _fit_strength(iteration: Iteration, goals: str, opponents: DataFrame) -> DataFrame:
@@ -101,14 +105,20 @@ def _fit_strength(iteration: Iteration, goals: str, opponents: DataFrame) -> Dat
 
 def _rate_month(iteration: Iteration, month: str, ratings: DataFrame) -> DataFrame:
     before = iteration.lookup(ratings.drop("matches"))
-    surprise = f"earned - matches / (1 + pow(10, (opponent_rating - rating) / {RATING_SCALE}))"
+    surprise = f"(result + 1) / 2 - 1 / (1 + pow(10, (away_rating - home_rating) / {RATING_SCALE}))"
+    # The visitor falls short of its expectation by as much as the host exceeds its own.
+    surprises = (
+        iteration.edges.where(f"month = '{month}'")
+        .join(before.toDF("home", "home_rating"), "home")
+        .join(before.toDF("away", "away_rating"), "away")
+        .selectExpr("home", "away", f"{surprise} AS gain")
+        .selectExpr("inline(array(struct(home AS node, gain AS surprise), struct(away AS node, -gain AS surprise)))")
+    )
     return iteration.settle(
-        iteration.edges.where(f"month = '{month}' OR month IS NULL")
-        .join(before, "team_name")
-        .join(before.toDF("opponent", "opponent_rating"), "opponent")
-        .groupBy("team_name")
+        surprises.unionByName(ratings.drop("matches"), allowMissingColumns=True)
+        .groupBy("node")
         .agg(
-            F.expr("sum(matches) AS matches"),
-            F.expr(f"max(rating) + {MONTHLY_STEP} * sum({surprise}) / greatest(sum(matches), 1) AS rating"),
+            F.expr("count(surprise) AS matches"),
+            F.expr(f"max(rating) + {MONTHLY_STEP} * coalesce(try_divide(sum(surprise), count(surprise)), 0) AS rating"),
         )
     )

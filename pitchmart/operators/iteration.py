@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchmart.sources.scratch import checkpoint, pin
 
+# What all steps together may broadcast, since every broadcast passes through the application's own process.
 BROADCAST_BYTES = 32 << 20
 # Spark carries size estimates through checkpoints and multiplies them at every join. A pin starts them afresh.
 STEPS_PER_PIN = 8
@@ -25,8 +26,8 @@ class Iteration:
     steps: int = 0
 
     def lookup(self, values: DataFrame) -> DataFrame:
-        """Node values, ready to be joined to the edges."""
-        return F.broadcast(values) if self.broadcasts else values
+        """Node values, ready to be joined to the edges. Left to itself, Spark would judge each step's size alone."""
+        return F.broadcast(values) if self.broadcasts else values.hint("merge")
 
     def settle(self, values: DataFrame) -> DataFrame:
         """Compute a step's node values and cut their lineage."""
@@ -36,11 +37,11 @@ class Iteration:
 
 @contextmanager
 def iterate_over(edges: DataFrame, node: str, node_bytes: int, filtered_by: str | None = None) -> Iterator[Iteration]:
-    """Prepare edges whose steps each end in a sum per ``node``; ``node_bytes`` is the measured size of all nodes.
+    """Prepare edges that are joined by ``node``; ``node_bytes`` is the size of the node values over all steps.
 
-    While the nodes are small enough to broadcast, none can have more edges than one task holds. The edges are then
-    cached by node and the steps need no shuffle. Beyond that size every step is a shuffle join, in which Spark splits
-    the partitions of hub nodes. If each step takes only some edges, ``filtered_by`` names the column it picks them by.
+    While the values are small enough to broadcast, no node can have more edges than one task holds, and the edges are
+    cached by node. Beyond that size every step is a shuffle join, in which Spark splits the partitions of hub nodes.
+    If each step takes only some edges, ``filtered_by`` names the column it picks them by.
     """
     if node_bytes > BROADCAST_BYTES:
         stored = pin(edges.hint("rebalance", filtered_by), partition_by=filtered_by) if filtered_by else pin(edges)
