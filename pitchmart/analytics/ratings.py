@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.football import season_of
-from pitchmart.operators.iteration import Iteration, iterate_over
+from pitchmart.operators.iteration import BlockIteration, Iteration, iterate_in_blocks, iterate_over
 from pitchmart.operators.merge import union_all
+from pitchmart.operators.ordering import number_rows
 from pitchmart.sources.scratch import pin, pin_measured
 from pitchmart.warehouse.matches import sides
 
@@ -30,32 +31,27 @@ def opponent_adjusted_strength(matches: DataFrame, passes: int = 10) -> DataFram
     A team's attack is the goals it scored over those that its opponents' defences would let an average team score, and
     its defence likewise; the two are fitted in turn. One average match is added to each, to temper short records.
     """
+    # One row per pair of teams, with the lesser name as the host.
     meetings = pin(
         sides(matches)
-        .groupBy(season_of("match_date").alias("season"), "team_name", "opponent")
-        .agg(F.expr("count(1) AS matches"), F.expr("sum(scored) AS scored"), F.expr("sum(conceded) AS conceded"))
+        .where("at_home = (home_team <= away_team)")
+        .groupBy(season_of("match_date"), "team_name", "opponent")
+        .agg(F.expr("count(1)"), F.sum("scored"), F.sum("conceded"))
+        .toDF("season", "home_team", "away_team", "matches", "home_goals", "away_goals")
     )
-    # The steps join on one number per team and season, which is much cheaper than joining on names.
-    teams, seen = pin_measured(
-        meetings.groupBy("season", "team_name")
-        .agg(F.expr("sum(matches) AS matches"), F.expr("sum(scored) AS scored"))
-        .withColumn("team", F.monotonically_increasing_id()),
-        bytes=f"count(1) * {ROW_BYTES}",
-    )
-    seasons = teams.groupBy("season").agg(F.expr("sum(scored) / sum(matches) AS mean")).where("mean > 0")
-    edges = (
-        meetings.join(F.broadcast(seasons), "season")
-        .join(teams.selectExpr("season", "team_name", "team"), ["season", "team_name"])
-        .join(teams.selectExpr("season", "team_name AS opponent", "team AS other"), ["season", "opponent"])
-        .selectExpr("team", "other", "matches", "scored / mean AS scored", "conceded / mean AS conceded")
-    )
-
-    attack = defence = teams.selectExpr("team", "1d AS strength")
-    with iterate_over(edges, "team", seen["bytes"]) as iteration:
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("matches", "scored", "conceded")]
+    records = pin(sides(meetings).groupBy("season", "team_name").agg(*sums))
+    seasons = records.groupBy("season").agg(F.expr("sum(scored) / sum(matches) AS mean")).where("mean > 0")
+    teams = number_rows(records.join(F.broadcast(seasons), "season"), ["season", "team_name"], "node", after=-1)
+    nodes = teams.selectExpr("node", "scored / mean AS scored", "conceded / mean AS conceded")
+    edges = sides(_with_nodes(meetings, teams, "season"), "home", "away", "node")
+
+    with iterate_in_blocks(nodes, edges.selectExpr("node", "opponent AS other", "matches AS weight")) as iteration:
+        attack = defence = iteration.start(1)
         for _ in range(passes):
             attack = _fit_strength(iteration, "scored", defence)
             defence = _fit_strength(iteration, "conceded", attack)
-    rated = teams.join(attack.toDF("team", "attack"), "team").join(defence.toDF("team", "defence"), "team")
+    rated = teams.join(iteration.by_node(attack, "attack"), "node").join(iteration.by_node(defence, "defence"), "node")
     return rated.selectExpr("season", "team_name", "matches", "attack", "defence")
 
 
@@ -95,12 +91,8 @@ def _with_nodes(matches: DataFrame, teams: DataFrame, *scope: str) -> DataFrame:
     return matches
 
 
-def _fit_strength(iteration: Iteration, goals: str, opponents: DataFrame) -> DataFrame:
-    return iteration.settle(
-        iteration.edges.join(iteration.lookup(opponents.toDF("other", "strength")), "other")
-        .groupBy("team")
-        .agg(F.expr(f"(sum({goals}) + 1) / (sum(matches * strength) + 1) AS strength"))
-    )
+def _fit_strength(iteration: BlockIteration, goals: str, opponents: DataFrame) -> DataFrame:
+    return iteration.step(opponents, lambda faced: f"(node.{goals} + 1) / ({faced} + 1)")
 
 
 def _rate_month(iteration: Iteration, month: str, ratings: DataFrame) -> DataFrame:

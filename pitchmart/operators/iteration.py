@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,6 +15,7 @@ from pitchmart.sources.scratch import checkpoint, pin
 BROADCAST_BYTES = 32 << 20
 # Spark carries size estimates through checkpoints and multiplies them at every join. A pin starts them afresh.
 STEPS_PER_PIN = 8
+NODES_PER_BLOCK = 1 << 16
 
 
 @dataclass
@@ -53,3 +54,91 @@ def iterate_over(edges: DataFrame, node: str, node_bytes: int, filtered_by: str
         yield Iteration(cached, broadcasts=True)
     finally:
         cached.unpersist()
+
+
+@dataclass
+class BlockIteration:
+    """Edges that stay with their block of nodes. The values of a step are one array per block."""
+
+    blocks: DataFrame
+    routes: DataFrame
+    partitions: int
+
+    def start(self, value: float) -> DataFrame:
+        """The same value for every node."""
+        return self.blocks.selectExpr("block", f"array_repeat(double({value}), size(nodes)) AS held")
+
+    def step(self, values: DataFrame, formula: Callable[[str], str]) -> DataFrame:
+        """The next values. ``formula`` gets SQL for the weighted sum over a node's neighbours and may use ``node``."""
+        parcels = "transform(routes, way -> struct(way.target AS block, transform(way.places, i -> held[i]) AS sent))"
+        received = (
+            self._beside(self.routes, values.repartition(self.partitions, "block"))
+            .selectExpr("block AS source", f"inline({parcels})")
+            .repartition(self.partitions, "block")
+            .groupBy("block")
+            .agg(F.expr("flatten(sort_array(collect_list(struct(source, sent))).sent) AS received"))
+        )
+        terms = "zip_with(own.positions, own.weights, (i, weight) -> weight * received[i])"
+        value = formula(f"aggregate({terms}, 0d, (total, term) -> total + term)")
+        joined = self._beside(self.blocks, received)
+        return pin(joined.selectExpr("block", f"zip_with(nodes, edges, (node, own) -> {value}) AS held"))
+
+    def by_node(self, values: DataFrame, name: str) -> DataFrame:
+        """One row per ``node``, with its value in the column ``name``."""
+        spread = values.selectExpr("block", f"posexplode(held) AS (place, {name})")
+        return spread.selectExpr(f"block * {NODES_PER_BLOCK} + place AS node", name)
+
+    @staticmethod
+    def _beside(cached: DataFrame, rows: DataFrame) -> DataFrame:
+        return cached.join(rows.hint("merge"), "block")
+
+
+@contextmanager
+def iterate_in_blocks(nodes: DataFrame, edges: DataFrame) -> Iterator[BlockIteration]:
+    """Prepare ``node``, ``other``, ``weight`` edges for steps that each use all of them.
+
+    A join would shuffle every edge in every step. Here they are shuffled once, to blocks of consecutive nodes, and a
+    step sends each block just the values of its neighbours, each once and without ids. ``node`` must number the nodes
+    from 0 without gaps, and each must have an edge.
+    """
+    block = f"node div {NODES_PER_BLOCK} AS block"
+    partitions = nodes.count() // NODES_PER_BLOCK + 1
+    members = (
+        nodes.selectExpr(block, "node", "struct(*) AS member")
+        .repartition(partitions, "block")
+        .groupBy("block")
+        .agg(F.expr("sort_array(collect_list(struct(node, member))).member AS nodes"))
+    )
+    blocks = (
+        edges.selectExpr("node", "other", "weight", block)
+        .repartition(partitions, "block")
+        .selectExpr("*", "dense_rank() OVER (PARTITION BY block ORDER BY other) - 1 AS position")
+        .groupBy("block", "node")
+        .agg(F.expr("sort_array(collect_list(struct(position, weight, other))) AS own"))
+        .groupBy("block")
+        .agg(
+            F.expr("sort_array(collect_list(struct(node, own.position AS positions, own.weight AS weights))) AS edges"),
+            F.expr("array_distinct(flatten(collect_list(own.other))) AS neighbours"),
+        )
+        .join(members.hint("merge"), "block")
+        .persist()
+    )
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        blocks.count()
+        routes = (
+            blocks.selectExpr("block AS target", "explode(neighbours) AS node")
+            .groupBy("target", F.expr(block))
+            .agg(F.expr(f"sort_array(collect_list(int(node % {NODES_PER_BLOCK}))) AS places"))
+            .repartition(partitions, "block")
+            .groupBy("block")
+            .agg(F.expr("collect_list(struct(target, places)) AS routes"))
+            .persist()
+        )
+        try:
+            routes.count()
+            yield BlockIteration(blocks, routes, partitions)
+        finally:
+            routes.unpersist()
+    finally:
+        blocks.unpersist()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pitchmart.analytics import ratings
 from pitchmart.operators import iteration
 from pitchmart.warehouse import matches, model
+from tests.support import assert_same_rows
 
 DAY = date(2030, 1, 1)
 SHUFFLE = "Exchange hashpartitioning("
@@ -76,3 +77,12 @@ def test_the_broadcast_budget_covers_all_months_together(results, written, monke
     ratings.monthly_team_ratings(matches.named_matches(results))
     months = [plan for plan in written.values() if "max(rating" in plan]
     assert len(months) == 10 and not any("Broadcast" in plan for plan in months)
+
+
+def test_strength_steps_move_only_values_however_the_teams_are_divided(results, written, monkeypatch):
+    played = matches.named_matches(results)
+    in_one_block = ratings.opponent_adjusted_strength(played, passes=2).collect()
+    monkeypatch.setattr(iteration, "NODES_PER_BLOCK", 7)
+    assert_same_rows(ratings.opponent_adjusted_strength(played, passes=2).collect(), in_one_block)
+    last_step = [*written.values()][-1]
+    assert "InMemoryTableScan" in last_step and SHUFFLE not in last_step.partition("InMemoryTableScan")[0]
