@@ -7,8 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from pitchmart.analytics import ratings
 from pitchmart.operators import iteration
+from pitchmart.plans.landing import land
+from pitchmart.sources import tables
+from pitchmart.sources.feeds import PLAYER_STATS
 from pitchmart.warehouse import matches, model
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 DAY = date(2030, 1, 1)
 SHUFFLE = "Exchange hashpartitioning("
@@ -86,3 +89,22 @@ def test_strength_steps_move_only_values_however_the_teams_are_divided(results,
     assert_same_rows(ratings.opponent_adjusted_strength(played, passes=2).collect(), in_one_block)
     last_step = [*written.values()][-1]
     assert "InMemoryTableScan" in last_step and SHUFFLE not in last_step.partition("InMemoryTableScan")[0]
+
+
+def test_an_upsert_into_buckets_shuffles_once_but_spreads_a_hot_name(warehouse, stats, written, monkeypatch):
+    spec = model.LANDING["player_stats"]
+    land(warehouse, PLAYER_STATS, stats.where("line_id < 200"))
+    assert last_write(written, spec).count(SHUFFLE) == 1
+    monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
+    land(warehouse, PLAYER_STATS, stats.where("line_id >= 200"))
+    assert f"{SHUFFLE}player" in last_write(written, spec)
+    assert rows_of(warehouse.read(spec), "goals", "first_load_date") == [(goals, DAY) for goals in range(200, 300)]
+
+
+def test_small_upserts_do_not_pile_up_files(warehouse, stats, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FILES_PER_BUCKET", 1)
+    land(warehouse, PLAYER_STATS, stats.where("line_id < 100"))
+    for line_id in (100, 102):
+        land(warehouse, PLAYER_STATS, stats.where(f"line_id = {line_id}"))
+    table = warehouse.table(model.LANDING["player_stats"])
+    assert len(table.read().inputFiles()) == len(table.version().folders) and table.read().count() == 100
