@@ -181,7 +181,9 @@ def team_admission(spark: SparkSession, data_dir: str) -> DataFrame:
         seen_through = f"'{run_date}'"
 
     reports = matches.loadable_results(warehouse.read(model.LANDING[MATCH_RESULTS.name]), team_dim.read())
-    first_seen = reports.groupBy(*matches.MATCH_KEY).agg(F.expr("min(load_date) AS first_seen"))
+    # Dating a report by the first run that saw it leaves one sum per team and run, not per team and day.
+    runs = " ".join(f"WHEN load_date <= DATE '{day}' THEN DATE '{day}'" for day in ADMISSION_DATES[:-1])
+    first_seen = reports.groupBy(*matches.MATCH_KEY).agg(F.expr(f"min(CASE {runs} END) AS first_seen"))
     played = (
         matches.fact_sides(warehouse.read(model.MATCH_FACT).join(first_seen, matches.MATCH_KEY))
         .groupBy("team_id", "first_seen")

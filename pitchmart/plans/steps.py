@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -228,16 +228,27 @@ def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelt
 def prepare_landed_matches(warehouse: Warehouse) -> tuple[MatchDelta, int]:
     """:func:`prepare_matches` for the rows landed since the fact's bookmark, so a run costs what the day brought.
 
-    All of landing is read again only after names were added, since their matches were rejected until then.
+    After names were added, the earlier rows that the teams of that time did not let in are tried again as well.
     """
-    landing = warehouse.table(LANDING["match_results"])
-    bookmark = bookmark_for(warehouse, "match_results")
-    since = landing_seen(warehouse, MATCH_FACT, bookmark)
-    delta, dates_added = prepare_matches(warehouse, landing.read(landing.version(bookmark["landing_version"]), since))
+    landing, done = warehouse.table(LANDING["match_results"]), warehouse.table(MATCH_FACT).version().notes
+    bookmark, since = bookmark_for(warehouse, "match_results"), done.get("landing_version", 0)
+    version = landing.version(bookmark["landing_version"])
+    results = landing.read(version, since)
+    if since and not landing_seen(warehouse, MATCH_FACT, bookmark):
+        earlier = landing.read(replace(version, folders=sorted({*version.folders} & {*landing.version(since).folders})))
+        results = results.union(pin(matches.waiting_results(earlier, _first_teams(warehouse, done.get("teams", 0)))))
+    delta, dates_added = prepare_matches(warehouse, results)
     delta.bookmark = bookmark
     return delta, dates_added
 
 
+def _first_teams(warehouse: Warehouse, count: int) -> DataFrame:
+    """The team dimension, which only ever grows, as it was when it had ``count`` rows."""
+    table = warehouse.table(TEAM_DIM)
+    versions = map(table.version, range(table.version().number, -1, -1))
+    return table.read(next(version for version in versions if version.rows <= count))
+
+
 def append_matches(warehouse: Warehouse, delta: MatchDelta) -> int:
     """Publish prepared matches and their bookmark in one step."""
     return warehouse.table(MATCH_FACT).append(delta.rows, **delta.bookmark)

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.football import is_score, score_goals
+from pitchmart.operators.merge import narrow_to_batch, union_all
 from pitchmart.operators.ordering import number_rows
 from pitchmart.operators.picks import first_per_key, last_per_key
+from pitchmart.sources.scratch import pin_measured
 
 MATCH_KEY = ["date_id", "home_team_id", "away_team_id"]
 NAMED_MATCH_KEY = ["match_date", "home_team", "away_team"]
@@ -43,6 +45,17 @@ def count_rejects(results: DataFrame, team_dim: DataFrame) -> dict[str, int]:
     return screen_results(results, team_dim).selectExpr(*counts).first().asDict()
 
 
+def waiting_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
+    """At least the result rows that cannot load with the given teams. Only their names are shuffled to find them."""
+    names = results.selectExpr("explode(array(home_team, away_team)) AS team_name").distinct()
+    unknown, seen = pin_measured(names.join(team_dim, "team_name", "left_anti"), names="count(1)")
+    rest, row_count, waiting = results, results.count(), []
+    for role in ("home_team", "away_team"):
+        named, rest = narrow_to_batch(rest, unknown.toDF(role), [role], row_count, seen["names"])
+        waiting.append(named)
+    return union_all([*waiting, rest.where(F.expr("match_date IS NULL OR score IS NULL") | ~is_score("score"))])
+
+
 def loadable_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
     """The rows that :func:`screen_results` passes, with the filters applied at the scan."""
     return _with_keys(results.where("match_date IS NOT NULL").where(is_score("score")), team_dim, "inner")

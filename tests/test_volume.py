@@ -7,11 +7,13 @@ from pyspark.sql import DataFrameWriter
 
 from pitchmart.analytics import ratings
 from pitchmart.operators import iteration
+from pitchmart.plans import steps
 from pitchmart.plans.landing import land
+from pitchmart.plans.refresh import refresh_matches
 from pitchmart.sources import tables
-from pitchmart.sources.feeds import PLAYER_STATS
+from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS
 from pitchmart.warehouse import matches, model
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 DAY = date(2030, 1, 1)
 SHUFFLE = "Exchange hashpartitioning("
@@ -108,3 +110,18 @@ def test_small_upserts_do_not_pile_up_files(warehouse, stats, monkeypatch):
         land(warehouse, PLAYER_STATS, stats.where(f"line_id = {line_id}"))
     table = warehouse.table(model.LANDING["player_stats"])
     assert len(table.read().inputFiles()) == len(table.version().folders) and table.read().count() == 100
+
+
+def test_a_new_team_brings_back_only_the_rows_that_waited(spark, warehouse, results, clubs, monkeypatch):
+    odd = [(DAY, "late", "1:0", "1"), (DAY, "2", "1:0", "late"), (DAY, "late", "1:0", "late"), (None, "1", "1:0", "2")]
+    odd += [(DAY, None, "1:0", "1"), (DAY, "1", "1:0", "never"), (DAY, "1", None, "2"), (DAY, "1", "P-P", "2")]
+    waiting = frame(spark, MATCH_RESULTS.columns, [(number, DAY, *row) for number, row in enumerate(odd, 300)])
+    land(warehouse, MATCH_RESULTS, results.union(waiting))
+    refresh_matches(warehouse, DAY)
+    warehouse.table(model.TEAM_DIM).append(frame(spark, model.TEAM_DIM.columns, [(20, "late", 1)]))
+
+    tried, prepare = [], steps.prepare_matches
+    monkeypatch.setattr(steps, "prepare_matches", lambda into, rows: tried.append(rows.count()) or prepare(into, rows))
+    counts = refresh_matches(warehouse, DAY).counts["match_fact"]
+    assert counts == {"rows_added": 3, "no_date": 1, "unknown_home_team": 1, "unknown_away_team": 1, "bad_score": 2}
+    assert tried == [len(odd)]
