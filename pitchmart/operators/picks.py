@@ -26,14 +26,14 @@ def first_per_key(
 
     Null keys are equal. The ordering columns must not be null, and rows that tie in them must be copies.
     """
-    return _pick("min_by", rows, keys, order_by, aggregates)
+    return _pick("min", rows, keys, order_by, aggregates)
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("line_id",), **aggregates: str
 ) -> DataFrame:
     """Like :func:`first_per_key`, for the greatest row."""
-    return _pick("max_by", rows, keys, order_by, aggregates)
+    return _pick("max", rows, keys, order_by, aggregates)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int, name: str) -> DataFrame:
@@ -51,12 +51,18 @@ def _pick(
 ) -> DataFrame:
     types = {name: data_type for name, data_type in rows.dtypes if name not in aggregates}
     values = [name for name in types if name not in keys]
-    order = order_by[0] if len(order_by) == 1 else f"struct({', '.join(order_by)})"
-    # One aggregate per column lets Spark prune unused ones, and use a hash table if the rest have a fixed width.
-    picks = {name: f"{function}({name}, {order})" for name in values} | aggregates
-    sorts = any(types[name] not in FIXED_WIDTH_TYPES for name in values)
-    return (
-        rows.groupBy(*map(F.expr, hash_first(keys) if sorts else keys))
-        .agg(*[F.expr(f"{sql} AS {name}") for name, sql in picks.items()])
-        .selectExpr(*types, *aggregates)
-    )
+    # Spark sorts on the first key and compares whole rows on ties, which a date has many of.
+    keys = sorted(keys, key=lambda name: types[name] == "date")
+    if len(order_by) == 1 and all(types[name] in FIXED_WIDTH_TYPES for name in values):
+        # One aggregate per column lets Spark prune unused ones and use a hash table.
+        (order,) = order_by
+        picks = {name: f"{function}({name})" if name == order else f"{function}_by({name}, {order})" for name in values}
+    elif aggregates:
+        # Spark computes the repeated aggregate once, so each value is shuffled once.
+        whole = ", ".join(dict.fromkeys([*order_by, *values]))
+        picks = {name: f"{function}(struct({whole})).{name}" for name in values}
+    else:
+        direction = F.asc if function == "min" else F.desc
+        return top_per_key(rows, keys, [*map(direction, order_by)], 1, "_place").drop("_place")
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in (picks | aggregates).items()]
+    return rows.groupBy(*keys).agg(*columns).selectExpr(*types, *aggregates)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from pitchmart.analytics import ratings
 from pitchmart.operators import iteration
+from pitchmart.operators.picks import last_per_key
 from pitchmart.plans import steps
 from pitchmart.plans.landing import land
 from pitchmart.plans.refresh import refresh_matches
@@ -125,3 +126,10 @@ def test_a_new_team_brings_back_only_the_rows_that_waited(spark, warehouse, resu
     counts = refresh_matches(warehouse, DAY).counts["match_fact"]
     assert counts == {"rows_added": 3, "no_date": 1, "unknown_home_team": 1, "unknown_away_team": 1, "bad_score": 2}
     assert tried == [len(odd)]
+
+
+@pytest.mark.parametrize("aggregates", [{}, {"reports": "count(1)"}])
+def test_a_pick_shuffles_neither_a_hash_nor_an_order_for_each_column(stats, aggregates):
+    newest = last_per_key(stats, PLAYER_STATS.key, **aggregates)
+    assert "max_by" not in plan_of(newest) and "xxhash64" not in plan_of(newest)
+    assert rows_of(newest, *stats.columns) == rows_of(stats.where("line_id >= 200"))
