@@ -208,21 +208,16 @@ def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelt
     table, teams = warehouse.table(MATCH_FACT), known_names(warehouse)
     version = table.version()
 
-    def find_new() -> DataFrame:
-        loadable, loaded = matches.loadable_results(results, teams), table.read(version)
+    def find_new() -> MatchDelta:
+        (loadable, rejected), loaded = matches.sort_out_results(results, teams), table.read(version)
         if version.rows:
-            days = rows_per_day(results, "match_date")
+            days = rows_per_day(loadable, "date_id")
             loaded = on_dates(loaded, "date_id", "match_year", days)
             loaded, _ = narrow_to_batch(loaded, loadable, matches.MATCH_KEY, version.rows, sum(days.values()))
-        return matches.new_matches(loadable, loaded, version.highest)
+        return MatchDelta(matches.new_matches(loadable, loaded, version.highest), rejected)
 
-    rows, rejected, dates_added = together(
-        warehouse.spark,
-        find_new,
-        lambda: matches.count_rejects(results, teams),
-        lambda: extend_date_dim(warehouse, results),
-    )
-    return MatchDelta(rows, rejected), dates_added
+    delta, dates_added = together(warehouse.spark, find_new, lambda: extend_date_dim(warehouse, results))
+    return delta, dates_added
 
 
 def prepare_landed_matches(warehouse: Warehouse) -> tuple[MatchDelta, int]:

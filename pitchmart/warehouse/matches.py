@@ -39,10 +39,11 @@ def screen_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
     return _with_keys(results, team_dim, "left").withColumn("reason", reason)
 
 
-def count_rejects(results: DataFrame, team_dim: DataFrame) -> dict[str, int]:
-    """How many result rows cannot load, for each reason."""
-    counts = [f"count_if(reason = '{reason}') AS {reason}" for reason in REJECT_REASONS]
-    return screen_results(results, team_dim).selectExpr(*counts).first().asDict()
+def sort_out_results(results: DataFrame, team_dim: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The result rows that can load, and for each reason how many cannot, from one lookup of their teams."""
+    counts = {reason: f"count_if(reason = '{reason}')" for reason in REJECT_REASONS}
+    screened, rejected = pin_measured(screen_results(results, team_dim).select(*REPORT_COLUMNS, "reason"), **counts)
+    return screened.where("reason IS NULL").drop("reason"), rejected
 
 
 def waiting_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:

@@ -133,3 +133,10 @@ def test_a_pick_shuffles_neither_a_hash_nor_an_order_for_each_column(stats, aggr
     newest = last_per_key(stats, PLAYER_STATS.key, **aggregates)
     assert "max_by" not in plan_of(newest) and "xxhash64" not in plan_of(newest)
     assert rows_of(newest, *stats.columns) == rows_of(stats.where("line_id >= 200"))
+
+
+def test_loading_and_counting_rejects_share_one_team_lookup(warehouse, results, clubs, monkeypatch):
+    lookups, look_up = [], matches._with_keys
+    monkeypatch.setattr(matches, "_with_keys", lambda *arguments: lookups.append(arguments) or look_up(*arguments))
+    delta, _ = steps.prepare_matches(warehouse, results.replace("0:0", "P-P"))
+    assert (len(lookups), delta.rows.count(), delta.rejected["bad_score"]) == (1, 275, 25)
