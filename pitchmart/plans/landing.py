@@ -47,11 +47,12 @@ def land(
     }
     further = [name for name in table.spec.columns if name in carried]
     batch = batch.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in feed.columns.items()])
-    batch = batch.selectExpr("*", *[f"{carried[name][0]} AS {name}" for name in further])
+    derived = [f"{carried[name][0]} AS {name}" for name in further]
     if not feed.values:
-        return _insert(table, batch, feed.key, ["line_id"])
+        return _insert(table, batch, feed.key, ["line_id"], derived)
     if LoadMode(mode) is LoadMode.INSERT_ONLY:
-        return _insert(table, batch, feed.key, order_by)
+        return _insert(table, batch, feed.key, order_by, derived)
+    batch = batch.selectExpr("*", *derived)
     return _upsert(table, batch, feed.key, order_by, {name: carried[name][1] for name in further})
 
 
@@ -77,7 +78,7 @@ def keep_and_land(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> None:
     together(warehouse.spark, lambda: keep_lines(warehouse, feed, batch), lambda: land(warehouse, feed, batch))
 
 
-def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> int:
+def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str], derived: Sequence[str]) -> int:
     version, partition_by = table.version(), table.spec.partition_by
     stored = table.read(version)
     if version.rows and partition_by:
@@ -87,7 +88,10 @@ def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequen
     elif version.rows:
         batch_rows, slots = _measure(table, batch)
         stored, _ = narrow_to_batch(table.read(version, slots=slots), batch, key, version.rows, batch_rows)
-    return table.append(unseen(first_per_key(batch, key, order_by), stored, key))
+    # One grouping finds both the first row of each key and whether the key is stored.
+    marked = batch.unionByName(stored.selectExpr(*key, "true AS is_stored"), allowMissingColumns=True)
+    firsts = first_per_key(marked, key, order_by, is_stored="max(is_stored)")
+    return table.append(firsts.where("is_stored IS NULL").selectExpr("*", *derived))
 
 
 def _upsert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str], carry: dict[str, str]) -> int:

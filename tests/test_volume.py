@@ -14,7 +14,7 @@ from pitchmart.plans.refresh import refresh_matches
 from pitchmart.sources import tables
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS
 from pitchmart.warehouse import matches, model
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 DAY = date(2030, 1, 1)
 SHUFFLE = "Exchange hashpartitioning("
@@ -140,3 +140,10 @@ def test_loading_and_counting_rejects_share_one_team_lookup(warehouse, results,
     monkeypatch.setattr(matches, "_with_keys", lambda *arguments: lookups.append(arguments) or look_up(*arguments))
     delta, _ = steps.prepare_matches(warehouse, results.replace("0:0", "P-P"))
     assert (len(lookups), delta.rows.count(), delta.rejected["bad_score"]) == (1, 275, 25)
+
+
+def test_unseen_keys_are_found_in_the_shuffle_that_drops_repeats(spark, warehouse, results, written):
+    land(warehouse, MATCH_RESULTS, results.where("line_id < 100"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert land(warehouse, MATCH_RESULTS, results.union(results)) == 200
+    assert last_write(written, model.LANDING["match_results"]).count(SHUFFLE) == 1
