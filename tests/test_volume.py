@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pitchmart.analytics import ratings
 from pitchmart.operators import iteration
 from pitchmart.operators.picks import last_per_key
-from pitchmart.plans import steps
+from pitchmart.plans import backfill, steps
 from pitchmart.plans.landing import land
 from pitchmart.plans.refresh import refresh_matches
 from pitchmart.sources import tables
@@ -147,3 +147,8 @@ def test_unseen_keys_are_found_in_the_shuffle_that_drops_repeats(spark, warehous
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert land(warehouse, MATCH_RESULTS, results.union(results)) == 200
     assert last_write(written, model.LANDING["match_results"]).count(SHUFFLE) == 1
+
+
+def test_a_rebuild_shuffles_once_for_spans_and_once_for_profiles(warehouse, stats, clubs, written):
+    backfill.rebuild_player_dim(warehouse, stats)
+    assert [plan.count(SHUFFLE) for plan in written.values() if "appearances" in plan] == [1, 1]
