@@ -70,7 +70,7 @@ def report_player_changes(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def _changes_from(first_day: str, rows: DataFrame, reported: DataFrame, warehouse: Warehouse) -> DataFrame:
-    daily = players.daily_profiles(players.player_spans(rows))
+    daily = players.profile_history(rows)
     states = players.qualifying(daily.where(f"run_date >= '{first_day}'"), warehouse.read(TEAM_DIM))
     settled = reported.where(f"changed_on < '{first_day}'")
     earlier = settled.selectExpr("player_name", "changed_on AS run_date", "team_name", "pos_name")

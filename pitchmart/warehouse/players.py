@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.ratios import safe_ratio
+from pitchmart.operators.gathering import gathered
 from pitchmart.operators.picks import last_per_key, hash_first
 from pitchmart.operators.scd import VersionedDimension, compare_snapshots, versions_from_states
 from pitchmart.operators.timeline import on_days, validity_spans
@@ -68,6 +69,11 @@ def daily_profiles(spans: DataFrame) -> DataFrame:
     return _unpack(daily.groupBy("player_name", "run_date").agg(*_pooling()))
 
 
+def profile_history(player_stats: DataFrame) -> DataFrame:
+    """The :func:`daily_profiles` of feed rows, in one shuffle for all but placeholder names."""
+    return gathered(player_stats.where("player IS NOT NULL"), "player", lambda rows: daily_profiles(player_spans(rows)))
+
+
 def qualifying(player_profiles: DataFrame, team_dim: DataFrame) -> DataFrame:
     """The profiles with a known team and a position, plus ``team_id``."""
     return player_profiles.where("pos_name IS NOT NULL").join(team_dim.selectExpr("team_name", "team_id"), "team_name")

@@ -13,7 +13,8 @@ from pitchmart.plans.landing import land
 from pitchmart.plans.refresh import refresh_matches
 from pitchmart.sources import tables
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS
-from pitchmart.warehouse import matches, model
+from pitchmart.streaming.players import report_player_changes
+from pitchmart.warehouse import matches, model, players
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 DAY = date(2030, 1, 1)
@@ -152,3 +153,13 @@ def test_unseen_keys_are_found_in_the_shuffle_that_drops_repeats(spark, warehous
 def test_a_rebuild_shuffles_once_for_spans_and_once_for_profiles(warehouse, stats, clubs, written):
     backfill.rebuild_player_dim(warehouse, stats)
     assert [plan.count(SHUFFLE) for plan in written.values() if "appearances" in plan] == [1, 1]
+
+
+def test_player_changes_gather_ordinary_names_and_spread_hot_ones(warehouse, stats, clubs, written, monkeypatch):
+    report_player_changes(warehouse, stats)
+    shuffles = [line for line in last_write(written, model.PLAYER_CHANGES).splitlines() if SHUFFLE in line]
+    assert shuffles and not any("jersey_no" in line for line in shuffles)
+    monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
+    history = players.profile_history(stats)
+    assert any(SHUFFLE in line and "jersey_no" in line for line in plan_of(history).splitlines())
+    assert rows_of(history) == rows_of(players.daily_profiles(players.player_spans(stats)))
