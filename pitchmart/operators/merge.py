@@ -31,9 +31,23 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     return join_null_safe(batch, stored.selectExpr(*keys), keys, "left_anti")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the stored rows whose key is in the batch, add its other rows, and delete nothing."""
-    return unseen(stored, batch, keys).unionByName(batch.selectExpr(*stored.columns))
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], part: str | None = None) -> DataFrame:
+    """Replace the stored rows whose key is in the batch, add its other rows, and delete nothing.
+
+    For ``part``, see :func:`shared_within_key`.
+    """
+    marked = stored.selectExpr("*", "false AS _fresh").unionByName(batch.selectExpr(*stored.columns, "true AS _fresh"))
+    return shared_within_key(marked, keys, "_fresh", "_sent", part).where("_fresh = _sent").select(*stored.columns)
+
+
+def shared_within_key(rows: DataFrame, keys: Sequence[str], value: str, name: str, part: str | None) -> DataFrame:
+    """Give the few rows of each key their greatest ``value`` in the column ``name``.
+
+    ``part`` is SQL over the keys. Unlike a join, this can leave the rows partitioned by it, ready to be written.
+    """
+    if part:
+        rows, keys = rows.withColumn("_part", F.expr(part)).repartition("_part"), [*keys, "_part"]
+    return rows.withColumn(name, F.expr(f"max({value}) OVER (PARTITION BY {', '.join(keys)})")).drop("_part")
 
 
 def update_matched(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -171,11 +171,12 @@ def merge_player_fact(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date:
     if snapshot.slots is not None:
         fresh, seen = pin_measured(fresh, slots=slots_sql("player_id"))
         slots = seen["slots"]
+    part = table.part_sql(snapshot.rows.count())
 
     def merge(stored: DataFrame) -> DataFrame:
-        return upsert(_rewound(table, slots, fresh, run_date, stored), fresh, PLAYER_FACT.key)
+        return upsert(_rewound(table, slots, fresh, run_date, stored), fresh, PLAYER_FACT.key, part)
 
-    return table.rewrite(slots, merge, as_of=run_date.isoformat(), morning=morning, **snapshot.bookmark)
+    return table.rewrite(slots, merge, in_parts=True, as_of=run_date.isoformat(), morning=morning, **snapshot.bookmark)
 
 
 def _morning(table: Table, run_date: date) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from pitchmart.analytics import ratings
 from pitchmart.operators import iteration
+from pitchmart.operators.merge import upsert
 from pitchmart.operators.picks import last_per_key
 from pitchmart.plans import backfill, steps
 from pitchmart.plans.landing import land
@@ -163,3 +164,9 @@ def test_player_changes_gather_ordinary_names_and_spread_hot_ones(warehouse, sta
     history = players.profile_history(stats)
     assert any(SHUFFLE in line and "jersey_no" in line for line in plan_of(history).splitlines())
     assert rows_of(history) == rows_of(players.daily_profiles(players.player_spans(stats)))
+
+
+def test_an_upsert_computes_its_batch_once_and_hides_no_repeated_key(spark):
+    stored, batch = frame(spark, "k bigint, v bigint", [(0, 7), (5, 7)]), spark.range(3).selectExpr("id % 2 k", "id v")
+    assert plan_of(upsert(stored, batch, ["k"])).count("Range (") == 1
+    assert rows_of(upsert(stored, batch, ["k"], "k % 2")) == [(0, 0), (0, 2), (1, 1), (5, 7)]
