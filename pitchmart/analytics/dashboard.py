@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.analytics.players import scoring_order
+from pitchmart.operators.gathering import gathered
 from pitchmart.operators.picks import top_per_key
 from pitchmart.sources.scratch import pin
 from pitchmart.warehouse.matches import fact_sides
@@ -30,23 +31,38 @@ def dashboard_cube(match_fact: DataFrame, team_dim: DataFrame, stadium_dim: Data
 
     ``rolled_up`` adds 4 if the team is left out, 2 for the stadium and 1 for the month.
     """
-    finest = (
-        fact_sides(match_fact)
-        .groupBy("team_id", "stadium_id", F.expr("trunc(date_id, 'month') AS month_start"))
-        .agg(
-            F.expr("count(1) AS sides"),
-            F.expr("sum(if(at_home, scored, 0)) AS home_goals"),
-            F.expr("sum(if(at_home, 0, scored)) AS away_goals"),
+    places, measures = ["stadium_name", "month_start"], ["sides", "home_goals", "away_goals"]
+    scores = ["home_team_id", "away_team_id", "home_goals", "away_goals"]
+    dated = match_fact.selectExpr(*scores, "stadium_id", "trunc(date_id, 'month') AS month_start")
+    played = fact_sides(pin(dated.join(stadium_dim, "stadium_id").select(*scores, *places)))
+    figures = {
+        "sides": "count(1)",
+        "home_goals": "sum(if(at_home, scored, 0))",
+        "away_goals": "sum(if(at_home, 0, scored))",
+        "hosted": "count_if(at_home)",
+        "visitors_goals": "sum(if(at_home, conceded, 0))",
+    }
+
+    def team_cells(rows: DataFrame) -> DataFrame:
+        # Unlike cube(), exploding the levels keeps the rows partitioned by team.
+        levels = rows.join(team_dim, "team_id").selectExpr("*", "explode(array(0, 1, 2, 3)) AS rolled_up")
+        kept = ["if(rolled_up < 2, stadium_name, NULL)", "if(rolled_up % 2 = 0, month_start, NULL)"]
+        return (
+            levels.withColumns(dict(zip(places, map(F.expr, kept))))
+            .groupBy("team_id", "team_name", "rolled_up", *places)
+            .agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()])
+            .drop("team_id")
         )
+
+    by_team = pin(gathered(played, "team_id", team_cells))
+    # Every match has one host, so the hosts' cells suffice for the totals over all teams.
+    all_teams = (
+        by_team.where("hosted > 0")
+        .groupBy(F.expr("rolled_up + 4 AS rolled_up"), *places)
+        .agg(F.expr("2 * sum(hosted) AS sides"), *_sums(["home_goals"]), F.expr("sum(visitors_goals) AS away_goals"))
     )
-    attributes, measures = ["team_name", "stadium_name", "month_start"], ["sides", "home_goals", "away_goals"]
-    return (
-        finest.join(team_dim.drop("stadium_id"), "team_id")
-        .join(stadium_dim, "stadium_id")
-        .cube(*map(F.col, attributes))
-        .agg(F.expr("int(grouping_id()) AS rolled_up"), *_sums(measures))
-        .selectExpr("rolled_up", *attributes, *measures)
-    )
+    cells = by_team.unionByName(all_teams, allowMissingColumns=True)
+    return cells.selectExpr("rolled_up", "team_name", *places, *measures)
 
 
 def refresh_dashboard(warehouse: Warehouse, match_fact: DataFrame, team_dim: DataFrame, stadium_dim: DataFrame) -> None:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pitchmart.analytics import ratings
+from pitchmart.analytics import dashboard, ratings
 from pitchmart.operators import iteration
 from pitchmart.operators.merge import upsert
 from pitchmart.operators.picks import last_per_key
@@ -170,3 +170,12 @@ def test_an_upsert_computes_its_batch_once_and_hides_no_repeated_key(spark):
     stored, batch = frame(spark, "k bigint, v bigint", [(0, 7), (5, 7)]), spark.range(3).selectExpr("id % 2 k", "id v")
     assert plan_of(upsert(stored, batch, ["k"])).count("Range (") == 1
     assert rows_of(upsert(stored, batch, ["k"], "k % 2")) == [(0, 0), (0, 2), (1, 1), (5, 7)]
+
+
+def test_the_cube_shuffles_no_cells_of_ordinary_teams(warehouse, results, clubs, written, monkeypatch):
+    inputs = matches.loadable_results(results, clubs), clubs, warehouse.read(model.STADIUM_DIM)
+    cube = dashboard.dashboard_cube(*inputs)
+    lines = "\n".join([plan_of(cube), *written.values()]).splitlines()
+    assert not any(SHUFFLE in line and "team_name" in line for line in lines)
+    monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
+    assert rows_of(dashboard.dashboard_cube(*inputs)) == rows_of(cube)
