@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchmart.functions.football import is_score, score_goals
+from pitchmart.operators.gathering import gathered
 from pitchmart.operators.ordering import previous_values
-from pitchmart.operators.picks import first_per_key, hash_first, last_per_key
+from pitchmart.operators.picks import hash_first, last_per_key
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS, Feed
 from pitchmart.sources.scratch import pin
-from pitchmart.warehouse.matches import MATCH_KEY, loadable_results, screen_results
+from pitchmart.warehouse.matches import NAMED_MATCH_KEY, screen_results
 
 RUNNING_TOTALS = ("appearances", "substitutions", "goals", "penalties")
 
@@ -38,19 +40,25 @@ def rejected_matches(match_results: DataFrame, team_dim: DataFrame) -> DataFrame
 
     A line either cannot load at all, or its match was reported before: as a ``repeat`` or as a ``correction``.
     """
-    reports = loadable_results(match_results, team_dim).selectExpr(*MATCH_KEY, "line_id", "home_goals", "away_goals")
-    # Pinned so that Spark can split the join if one match is reported over and over.
-    loaded = pin(
-        first_per_key(reports, MATCH_KEY).selectExpr(*MATCH_KEY, "struct(line_id, home_goals, away_goals) AS loaded")
-    )
-    same_goals = "home_goals = loaded.home_goals AND away_goals = loaded.away_goals"
-    return (
-        screen_results(match_results, team_dim)
-        .join(loaded.hint("merge"), MATCH_KEY, "left")
-        .where("NOT line_id <=> loaded.line_id")
-        .selectExpr(*MATCH_RESULTS.columns, f"coalesce(reason, if({same_goals}, 'repeat', 'correction')) AS reason")
-        .distinct()
-    )
+    # A known team has one name, so the reports of a match are compared before their teams are looked up.
+    goals = F.struct(*[value.alias(name) for name, value in score_goals("score").items()])
+    first_report = F.min(F.when(is_score("score"), F.struct("line_id", goals.alias("goals"))))
+
+    def rejected(compared: DataFrame) -> DataFrame:
+        kind = F.when(goals == F.col("loaded.goals"), "repeat").otherwise("correction")
+        judged = compared.withColumn("again", F.when(F.expr("line_id != loaded.line_id"), kind))
+        explained = screen_results(judged, team_dim).withColumn("reason", F.coalesce("reason", "again"))
+        return explained.where("reason IS NOT NULL").select(*MATCH_RESULTS.columns, "reason")
+
+    def of_ordinary_hosts(rows: DataFrame) -> DataFrame:
+        return rejected(rows.distinct().withColumn("loaded", first_report.over(Window.partitionBy(*NAMED_MATCH_KEY))))
+
+    def of_hot_hosts(rows: DataFrame) -> DataFrame:
+        # Pinned so that Spark can split the join if one match is reported over and over.
+        loaded = pin(rows.groupBy(*NAMED_MATCH_KEY).agg(first_report.alias("loaded")))
+        return rejected(rows.join(loaded.hint("merge"), NAMED_MATCH_KEY, "left")).distinct()
+
+    return gathered(match_results.select(*MATCH_RESULTS.columns), "home_team", of_ordinary_hosts, of_hot_hosts)
 
 
 def late_arrival_report(matches: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pitchmart.operators.picks import last_per_key
 from pitchmart.plans import backfill, steps
 from pitchmart.plans.landing import land
 from pitchmart.plans.refresh import refresh_matches
+from pitchmart.quality.deliveries import rejected_matches
 from pitchmart.sources import tables
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS
 from pitchmart.streaming.players import report_player_changes
@@ -179,3 +180,13 @@ def test_the_cube_shuffles_no_cells_of_ordinary_teams(warehouse, results, clubs,
     assert not any(SHUFFLE in line and "team_name" in line for line in lines)
     monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
     assert rows_of(dashboard.dashboard_cube(*inputs)) == rows_of(cube)
+
+
+def test_rejects_need_one_lookup_per_role_and_are_the_same_for_hot_hosts(spark, results, clubs, monkeypatch):
+    reports = [(-1, "P-P"), (300, "00:0"), (301, "1:0"), (301, "1:0")]
+    lines = results.union(frame(spark, MATCH_RESULTS.columns, [(at, DAY, DAY, "0", it, "0") for at, it in reports]))
+    expected = [(-1, "bad_score"), (300, "repeat"), (301, "correction")]
+    assert plan_of(rejected_matches(lines, clubs)).count("Join ") == 2
+    assert rows_of(rejected_matches(lines, clubs), "line_id", "reason") == expected
+    monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
+    assert rows_of(rejected_matches(lines, clubs), "line_id", "reason") == expected
