@@ -12,6 +12,7 @@ from pitchmart.operators.merge import in_partitions, narrow_to_batch, on_dates,
 from pitchmart.operators.picks import first_per_key, last_per_key
 from pitchmart.session import together
 from pitchmart.sources.feeds import ORIGIN_COLUMNS, Feed
+from pitchmart.sources.scratch import pin_measured
 from pitchmart.sources.tables import Slots, Table, slots_sql
 from pitchmart.warehouse.model import ARCHIVE, LANDING
 from pitchmart.warehouse.store import Warehouse
@@ -64,10 +65,10 @@ def keep_lines(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> int:
     """
     table = warehouse.table(ARCHIVE[feed.name])
     identity = [name for name in table.spec.columns if name != "line_id"]
-    if "sender" not in batch.columns:
-        batch = batch.select(*feed.columns).distinct().selectExpr("*", *[f"NULL AS {name}" for name in ORIGIN_COLUMNS])
-        identity = ["line_id"]
     days, last_day = rows_per_day(batch, "load_date"), table.version().notes.get("last_day", "")
+    if "sender" not in batch.columns:
+        lines = _without_copies(batch.select(*feed.columns), sum(days.values()))
+        batch, identity = lines.selectExpr("*", *[f"NULL AS {name}" for name in ORIGIN_COLUMNS]), ["line_id"]
     if known_days := [day for day in days if day <= last_day]:
         batch = unseen(batch, in_partitions(table.read(), "load_date", known_days), identity)
     return table.append(batch, last_day=max([last_day, *days]))
@@ -78,6 +79,15 @@ def keep_and_land(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> None:
     together(warehouse.spark, lambda: keep_lines(warehouse, feed, batch), lambda: land(warehouse, feed, batch))
 
 
+def _without_copies(lines: DataFrame, line_count: int) -> DataFrame:
+    """The distinct lines. Copies share their id, so while they are few, the other lines need no shuffle."""
+    repeated, seen = pin_measured(lines.groupBy("line_id").count().where("count > 1").drop("count"), ids="count(1)")
+    if not seen["ids"]:
+        return lines
+    copies, single = narrow_to_batch(lines, repeated, ["line_id"], line_count, seen["ids"])
+    return single.union(copies.distinct())
+
+
 def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str], derived: Sequence[str]) -> int:
     version, partition_by = table.version(), table.spec.partition_by
     stored = table.read(version)

@@ -10,7 +10,7 @@ from pitchmart.operators import iteration
 from pitchmart.operators.merge import upsert
 from pitchmart.operators.picks import last_per_key
 from pitchmart.plans import backfill, steps
-from pitchmart.plans.landing import land
+from pitchmart.plans.landing import keep_lines, land
 from pitchmart.plans.refresh import refresh_matches
 from pitchmart.quality.deliveries import rejected_matches
 from pitchmart.sources import tables
@@ -190,3 +190,11 @@ def test_rejects_need_one_lookup_per_role_and_are_the_same_for_hot_hosts(spark,
     assert rows_of(rejected_matches(lines, clubs), "line_id", "reason") == expected
     monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
     assert rows_of(rejected_matches(lines, clubs), "line_id", "reason") == expected
+
+
+def test_the_archive_shuffles_only_lines_that_have_copies(warehouse, results, written):
+    spec = model.ARCHIVE["match_results"]
+    assert keep_lines(warehouse, MATCH_RESULTS, results.where("line_id < 100")) == 100
+    assert SHUFFLE not in last_write(written, spec)
+    assert keep_lines(warehouse, MATCH_RESULTS, results.union(results.where("line_id > 295"))) == 200
+    assert rows_of(warehouse.read(spec), *results.columns) == rows_of(results)
