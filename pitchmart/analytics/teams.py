@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchmart.functions.football import SEASON_START_MONTH, season_of
 from pitchmart.functions.ratios import cross_difference
+from pitchmart.operators.gathering import gathered
 from pitchmart.operators.ordering import number_rows, number_within
 from pitchmart.sources.scratch import pin
 from pitchmart.warehouse.matches import fact_sides
@@ -117,14 +118,19 @@ def team_peak_month(match_fact: DataFrame, team_dim: DataFrame) -> DataFrame:
 def goal_trend(match_fact: DataFrame, team_dim: DataFrame, grains: Sequence[str] = tuple(GRAINS)) -> DataFrame:
     """Momentum: a team's goals per year, month and day in time order, with the change from the period played before."""
     periods = ", ".join(f"'{grain}', {GRAINS[grain]}" for grain in grains)
-    trend = (
-        fact_sides(match_fact)
-        .selectExpr("team_id", "scored", f"stack({len(grains)}, {periods}) AS (grain, period_start)")
-        .groupBy("team_id", "grain", "period_start")
-        .agg(F.expr("sum(scored) AS goals"))
-        .selectExpr("*", "goals - lag(goals) OVER (PARTITION BY team_id, grain ORDER BY period_start) AS goals_change")
-    )
-    return _named(trend, team_dim).selectExpr("grain", "team_name", "period_start", "goals", "goals_change")
+    change = "goals - lag(goals) OVER (PARTITION BY team_id, grain ORDER BY period_start) AS goals_change"
+
+    def trend_of(played: DataFrame) -> DataFrame:
+        trend = (
+            played.selectExpr("team_id", "scored", f"stack({len(grains)}, {periods}) AS (grain, period_start)")
+            .groupBy("team_id", "grain", "period_start")
+            .agg(F.expr("sum(scored) AS goals"))
+            .selectExpr("*", change)
+        )
+        return _named(trend, team_dim).selectExpr("grain", "team_name", "period_start", "goals", "goals_change")
+
+    scores = pin(match_fact.select("date_id", "home_team_id", "away_team_id", "home_goals", "away_goals"))
+    return gathered(fact_sides(scores), "team_id", trend_of)
 
 
 def season_phase_form(match_fact: DataFrame, team_dim: DataFrame, start_month: int = SEASON_START_MONTH) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pitchmart.analytics import dashboard, ratings
+from pitchmart.analytics import dashboard, ratings, teams
 from pitchmart.operators import iteration
 from pitchmart.operators.merge import upsert
 from pitchmart.operators.picks import last_per_key
@@ -198,3 +198,12 @@ def test_the_archive_shuffles_only_lines_that_have_copies(warehouse, results, wr
     assert SHUFFLE not in last_write(written, spec)
     assert keep_lines(warehouse, MATCH_RESULTS, results.union(results.where("line_id > 295"))) == 200
     assert rows_of(warehouse.read(spec), *results.columns) == rows_of(results)
+
+
+def test_the_goal_trend_gets_more_tasks_for_more_matches(spark, results, clubs, monkeypatch):
+    fact, tasks = matches.loadable_results(results, clubs), spark.sparkContext.defaultParallelism + 10
+    expected = rows_of(teams.goal_trend(fact, clubs))
+    monkeypatch.setattr("pitchmart.operators.gathering.ROWS_PER_TASK", 600 // tasks)
+    monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
+    trend = teams.goal_trend(fact, clubs)
+    assert rows_of(trend) == expected and trend.rdd.getNumPartitions() >= tasks
