@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.operators.merge import shared_within_key
 from pitchmart.operators.ordering import number_rows
 from pitchmart.sources.scratch import pin
 
@@ -63,11 +64,17 @@ class VersionedDimension:
     tracked: tuple[str, ...]
     overwritten: tuple[str, ...] = ()
 
-    def apply(self, dimension: DataFrame, snapshot: DataFrame, as_of: date, highest_id: int) -> DataFrame:
-        """The dimension after a snapshot with one row per member. Members that the snapshot lacks stay as they are."""
-        return self.revise(dimension, snapshot, as_of).unionByName(
-            self.newcomers(dimension, snapshot, as_of, highest_id)
-        )
+    def apply(
+        self, dimension: DataFrame, snapshot: DataFrame, as_of: date, highest_id: int, part: str | None = None
+    ) -> DataFrame:
+        """The dimension after a snapshot with one row per member. Members that the snapshot lacks stay as they are.
+
+        With ``part``, SQL over the key, the result is partitioned by it.
+        """
+        newcomers = self.newcomers(dimension, snapshot, as_of, highest_id)
+        if part:
+            newcomers = newcomers.withColumn("_part", F.expr(part)).hint("rebalance", "_part").drop("_part")
+        return self.revise(dimension, snapshot, as_of, part).unionByName(newcomers)
 
     def newcomers(self, dimension: DataFrame, snapshot: DataFrame, as_of: date, highest_id: int) -> DataFrame:
         """Version 1 of each unknown member, with ids that continue in key order."""
@@ -84,10 +91,10 @@ class VersionedDimension:
             "true AS is_current",
         )
 
-    def revise(self, dimension: DataFrame, snapshot: DataFrame, as_of: date) -> DataFrame:
+    def revise(self, dimension: DataFrame, snapshot: DataFrame, as_of: date, part: str | None = None) -> DataFrame:
         """The known members' versions after a snapshot.
 
-        One join does it all: a changed current row comes out twice, once closed and once as the next version. A day
+        One pass does it all: a changed current row comes out twice, once closed and once as the next version. A day
         has one version at most, so a second change on it amends that version, or withdraws it if it is a change back.
         """
         incoming = snapshot.selectExpr(self.key, f"struct({', '.join(self.tracked + self.overwritten)}) AS _new")
@@ -102,8 +109,10 @@ class VersionedDimension:
                 WHEN version = 1 OR NOT ({as_before}) THEN array('amend')
             END)"""
         )
+        both = dimension.selectExpr("*", "true AS _stored").unionByName(incoming, allowMissingColumns=True)
         return (
-            dimension.join(incoming, self.key, "left")
+            shared_within_key(both, [self.key], "_new", "_new", part)
+            .where("_stored")
             .withColumn("_action", actions)
             .selectExpr(
                 self.id,

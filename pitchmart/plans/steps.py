@@ -152,12 +152,13 @@ def refresh_player_dim(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date:
     """Add newcomers, version team and position changes, and overwrite jersey numbers."""
     check_run_date(warehouse, run_date)
     table = warehouse.table(PLAYER_DIM)
-    morning = _morning(table, run_date)
+    morning, part = _morning(table, run_date), table.part_sql(snapshot.rows.count())
 
     def apply(stored: DataFrame) -> DataFrame:
-        return players.PLAYER_HISTORY.apply(stored, snapshot.rows, run_date, table.version().highest)
+        return players.PLAYER_HISTORY.apply(stored, snapshot.rows, run_date, table.version().highest, part)
 
-    return table.rewrite(snapshot.slots, apply, as_of=run_date.isoformat(), morning=morning, **snapshot.bookmark)
+    notes = {"as_of": run_date.isoformat(), "morning": morning, **snapshot.bookmark}
+    return table.rewrite(snapshot.slots, apply, in_parts=True, **notes)
 
 
 def merge_player_fact(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date: date) -> int:

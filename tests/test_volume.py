@@ -207,3 +207,11 @@ def test_the_goal_trend_gets_more_tasks_for_more_matches(spark, results, clubs,
     monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
     trend = teams.goal_trend(fact, clubs)
     assert rows_of(trend) == expected and trend.rdd.getNumPartitions() >= tasks
+
+
+def test_player_versions_are_written_from_the_shuffle_that_revised_them(warehouse, stats, clubs, written):
+    for run_date, shirt in ((DAY, 9), (date(2030, 2, 1), 4)):
+        land(warehouse, PLAYER_STATS, stats.where("line_id = 1").replace(1, shirt, "jersey_no"))
+        steps.refresh_player_dim(warehouse, steps.take_player_snapshot(warehouse, model.PLAYER_DIM)[0], run_date)
+    assert f"{SHUFFLE}bucket" not in last_write(written, model.PLAYER_DIM)
+    assert rows_of(warehouse.read(model.PLAYER_DIM), "version", "jersey_no") == [(1, 4)]
