@@ -15,6 +15,7 @@ from pitchmart.plans.refresh import refresh_matches
 from pitchmart.quality.deliveries import rejected_matches
 from pitchmart.sources import tables
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS
+from pitchmart.streaming.matches import ingest_matches
 from pitchmart.streaming.players import report_player_changes
 from pitchmart.warehouse import matches, model, players
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -215,3 +216,9 @@ def test_player_versions_are_written_from_the_shuffle_that_revised_them(warehous
         steps.refresh_player_dim(warehouse, steps.take_player_snapshot(warehouse, model.PLAYER_DIM)[0], run_date)
     assert f"{SHUFFLE}bucket" not in last_write(written, model.PLAYER_DIM)
     assert rows_of(warehouse.read(model.PLAYER_DIM), "version", "jersey_no") == [(1, 4)]
+
+
+def test_a_streamed_batch_is_shuffled_once_for_archive_and_landing(warehouse, results, clubs, written):
+    ingest_matches(warehouse, results)
+    kept = [last_write(written, layer["match_results"]) for layer in (model.ARCHIVE, model.LANDING)]
+    assert "".join(kept).count(SHUFFLE) == 1 and warehouse.read(model.MATCH_FACT).count() == 300
