@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchmart.functions.ratios import safe_ratio
 from pitchmart.operators.gathering import gathered
-from pitchmart.operators.picks import last_per_key, hash_first
+from pitchmart.operators.picks import last_per_key
 from pitchmart.operators.scd import VersionedDimension, compare_snapshots, versions_from_states
 from pitchmart.operators.timeline import on_days, validity_spans
 from pitchmart.sources.feeds import PLAYER_STATS
@@ -133,7 +133,7 @@ def _candidates(landed: DataFrame) -> DataFrame:
 
 
 def _pool(candidates: DataFrame, *keys: str) -> DataFrame:
-    return candidates.groupBy(*map(F.expr, hash_first(keys))).agg(*_pooling()).selectExpr(*keys, "top", *TOTALS)
+    return candidates.groupBy(*keys).agg(*_pooling())
 
 
 def _pooling() -> list[Column]:

@@ -222,3 +222,7 @@ def test_a_streamed_batch_is_shuffled_once_for_archive_and_landing(warehouse, re
     ingest_matches(warehouse, results)
     kept = [last_write(written, layer["match_results"]) for layer in (model.ARCHIVE, model.LANDING)]
     assert "".join(kept).count(SHUFFLE) == 1 and warehouse.read(model.MATCH_FACT).count() == 300
+
+
+def test_profiles_are_shuffled_by_name_alone(stats):
+    assert "xxhash64" not in plan_of(players.profiles(stats))
