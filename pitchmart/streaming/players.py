@@ -32,8 +32,9 @@ def update_player_totals(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.spark, lambda: _named(batch), lambda: keep_and_land(warehouse, PLAYER_STATS, batch)
     )
     landed = _rows_of(named, warehouse.table(LANDING[PLAYER_STATS.name]).read(slots=seen["slots"]))
-    totals = players.player_totals(landed)
-    warehouse.table(PLAYER_TOTALS).rewrite(seen["slots"], lambda stored: upsert(stored, totals, ["player_name"]))
+    table, totals = warehouse.table(PLAYER_TOTALS), players.player_totals(landed)
+    part = table.part_sql(named.count())
+    table.rewrite(seen["slots"], lambda stored: upsert(stored, totals, ["player_name"], part), in_parts=True)
 
 
 def follow_player_changes(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:

@@ -16,7 +16,7 @@ from pitchmart.quality.deliveries import rejected_matches
 from pitchmart.sources import tables
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS
 from pitchmart.streaming.matches import ingest_matches
-from pitchmart.streaming.players import report_player_changes
+from pitchmart.streaming.players import report_player_changes, update_player_totals
 from pitchmart.warehouse import matches, model, players
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -226,3 +226,9 @@ def test_a_streamed_batch_is_shuffled_once_for_archive_and_landing(warehouse, re
 
 def test_profiles_are_shuffled_by_name_alone(stats):
     assert "xxhash64" not in plan_of(players.profiles(stats))
+
+
+def test_player_totals_are_written_from_the_shuffle_that_merged_them(warehouse, stats, written):
+    update_player_totals(warehouse, stats)
+    assert f"{SHUFFLE}bucket" not in last_write(written, model.PLAYER_TOTALS)
+    assert rows_of(warehouse.read(model.PLAYER_TOTALS), "count(1)", "sum(goals)") == [(51, sum(range(200, 300)))]
