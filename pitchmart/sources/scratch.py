@@ -51,11 +51,13 @@ def short_lived_pins(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def write_measured(rows: DataFrame, path: str, partition_by: str | None = None, **measures: str) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None, **measures: str
+) -> dict[str, Any]:
     """Write rows to a new Parquet folder and evaluate SQL aggregates over them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
-    observed.write.parquet(path, partitionBy=partition_by)
+    observed.write.parquet(path, partitionBy=partition_by, compression=compression)
     return observation.get
 
 

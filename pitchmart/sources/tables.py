@@ -205,7 +205,7 @@ class Table:
         folder = f"write=v{before.number + 1}-{uuid4().hex[:12]}"
         divided_by = "bucket" if buckets else spec.partition_by
         extremes = {"lowest": f"min({spec.sequence or 0})", "highest": f"max({spec.sequence or 0})"}
-        written = write_measured(rows, f"{self.path}/{folder}", divided_by, row_count="count(1)", **extremes)
+        written = write_measured(rows, f"{self.path}/{folder}", divided_by, "zstd", row_count="count(1)", **extremes)
 
         new = (self._leaves(folder) if divided_by else [folder]) if written["row_count"] else []
         gone = set(dropped(new) if dropped else before.folders)

@@ -232,3 +232,7 @@ def test_player_totals_are_written_from_the_shuffle_that_merged_them(warehouse,
     update_player_totals(warehouse, stats)
     assert f"{SHUFFLE}bucket" not in last_write(written, model.PLAYER_TOTALS)
     assert rows_of(warehouse.read(model.PLAYER_TOTALS), "count(1)", "sum(goals)") == [(51, sum(range(200, 300)))]
+
+
+def test_stored_tables_are_compressed_with_zstandard(clubs):
+    assert {path.split(".")[-2] for path in clubs.inputFiles()} == {"zstd"}
