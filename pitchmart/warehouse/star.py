@@ -53,7 +53,7 @@ class ArchiveStar(Archive):
     @cached_property
     def player_versions(self) -> DataFrame:
         """The player history with team and position names, as if it had been refreshed after every delivery."""
-        daily = players.daily_profiles(players.player_spans(self.player_stats))
+        daily = players.profile_history(self.player_stats)
         return players.named_versions(players.qualifying(daily, self.team_dim))
 
 

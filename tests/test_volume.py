@@ -18,6 +18,7 @@ from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS
 from pitchmart.streaming.matches import ingest_matches
 from pitchmart.streaming.players import report_player_changes, update_player_totals
 from pitchmart.warehouse import matches, model, players
+from pitchmart.warehouse.star import ArchiveStar
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 DAY = date(2030, 1, 1)
@@ -236,3 +237,9 @@ def test_player_totals_are_written_from_the_shuffle_that_merged_them(warehouse,
 
 def test_stored_tables_are_compressed_with_zstandard(clubs):
     assert {path.split(".")[-2] for path in clubs.inputFiles()} == {"zstd"}
+
+
+def test_player_versions_of_an_archive_take_one_shuffle(spark, stats, clubs):
+    star = ArchiveStar(spark, "unused")
+    star.player_stats, star.team_dim = stats, clubs
+    assert plan_of(star.player_versions).count(SHUFFLE) == 1
