@@ -72,9 +72,8 @@ class VersionedDimension:
         With ``part``, SQL over the key, the result is partitioned by it.
         """
         newcomers = self.newcomers(dimension, snapshot, as_of, highest_id)
-        if part:
-            newcomers = newcomers.withColumn("_part", F.expr(part)).hint("rebalance", "_part").drop("_part")
-        return self.revise(dimension, snapshot, as_of, part).unionByName(newcomers)
+        # Newcomers pass through unchanged, which puts them in the same partitions as the known members.
+        return self.revise(dimension.unionByName(newcomers, allowMissingColumns=True), snapshot, as_of, part)
 
     def newcomers(self, dimension: DataFrame, snapshot: DataFrame, as_of: date, highest_id: int) -> DataFrame:
         """Version 1 of each unknown member, with ids that continue in key order."""
