@@ -5,7 +5,7 @@ No beginning or ending of a best alignment scores below 0, so it opens and close
 1. Every run of so many words is a seed, and one shuffle of compact blocks tells which of them are shared.
 2. An *opening* is a shared seed that enough others follow for a passage to begin there.
 3. Each unexplained opening is aligned with those of the same seed in earlier documents, until one holds a passage or
-   none is left. The openings of a common seed meet in tiles of bounded size.
+   none is left. The openings of a common seed meet in tiles of bounded size, and get their words only for that.
 """
 
 from __future__ import annotations
@@ -30,12 +30,12 @@ from pitchmart.llm.arrays import (
 )
 from pitchmart.llm.chaining import EDIT_COST
 from pitchmart.llm.corpus import broadcast_if_few
+from pitchmart.llm.seed_blocks import BLOCKS, Seeds, from_blocks, piled, to_blocks
 from pitchmart.llm.tasks import Columns, map_batches, map_groups, map_texts
 from pitchmart.llm.texts import Texts
 from pitchmart.sources.scratch import pin, pin_measured
 
 SEED_WORDS = EDIT_COST - 1
-BUCKET_SEEDS = 1 << 20
 TILE_OPENINGS = 8192
 # So many neighbouring lenders are first ruled out together.
 BUNCH = 16
@@ -47,32 +47,38 @@ SKETCH_BITS = 512
 BORROWED, LENT, OPEN, FLAG_BITS = 1, 2, 4, 3
 
 
-def remaining_anchors(texts: DataFrame, found: DataFrame, n_words: int, min_words: int, margin: int) -> DataFrame:
+def remaining_anchors(texts: DataFrame, found: DataFrame, buckets: int, min_words: int, margin: int) -> DataFrame:
     """``doc_id`` and ``place`` of each opening outside the passages ``found``, with its earliest source and place.
 
-    An opening is aligned over its seed and ``margin`` more words. ``n_words`` is about the size of the texts.
+    An opening is aligned over its seed and ``margin`` more words. The seeds are shared out among ``buckets``.
     """
     explained = found.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS found"))
     rows = texts.join(broadcast_if_few(explained, found.count()), "doc_id", "left").selectExpr(
         "doc_id", "text", "nvl(found.start, array()) AS starts", "nvl(found.end, array()) AS ends"
     )
     sizes = {"min_words": min_words, "reach": SEED_WORDS + margin}
-    deal = partial(_seed_blocks, buckets=n_words // BUCKET_SEEDS + 1, **sizes)
-    blocks = map_texts(rows, deal, "bucket int, seeds binary, places binary")
+    deal = partial(_seed_blocks, buckets=buckets, **sizes)
+    blocks = map_texts(rows, deal, BLOCKS)
     shared = map_groups(blocks, "bucket", _shared_marks, "doc_id long, mark long")
     marked = shared.groupBy("doc_id").agg(F.expr("sort_array(collect_list(mark)) AS marks"))
     chosen = map_batches(marked, partial(_openings, min_words=min_words), "doc_id long, marks array<long>")
     chosen, seen = pin_measured(chosen, documents="count(1)", openings="nvl(sum(size(marks)), 0)")
 
     involved = texts.join(broadcast_if_few(chosen.select("doc_id"), seen["documents"]), "doc_id", "left_semi")
+    worded = pin(hashed_words(involved).join(chosen, "doc_id"))
+    excerpt = f"substring(words, 4 * place + 1, {4 * sizes['reach']})"
     openings = (
-        pin(hashed_words(involved).join(chosen, "doc_id"))
-        .selectExpr("doc_id", "words", "explode(marks) AS mark")
+        worded.selectExpr("doc_id", "words", "explode(marks) AS mark")
         .withColumn("place", F.shiftright("mark", FLAG_BITS).cast("int"))
-        .withColumn("words", F.expr(f"substring(words, 4 * place + 1, {4 * sizes['reach']})"))
-        .withColumn("seed", F.xxhash64(F.substring("words", 1, 4 * SEED_WORDS)))
+        .withColumn("words", F.expr(excerpt))
+        .withColumns({"seed": F.xxhash64(F.substring("words", 1, 4 * SEED_WORDS)), "wording": F.xxhash64("words")})
+    )
+    dealt = _tiles(openings).repartition("doc_id").groupBy("doc_id")
+    tiles = (
+        worded.join(dealt.agg(F.expr("collect_list(struct(tile, place, lends)) AS dealt")), "doc_id")
+        .selectExpr("doc_id", "words", "inline(dealt)")
+        .withColumns({"words": F.expr(excerpt), "share": F.pmod("tile", F.lit(seen["openings"] // TILE_OPENINGS + 1))})
     )
-    tiles = _tiles(openings).withColumn("share", F.pmod("tile", F.lit(seen["openings"] // TILE_OPENINGS + 1)))
     returns = "doc_id long, place int, source_doc_id long, source_place int"
     sources = map_groups(tiles, "share", partial(_first_sources, **sizes), returns).groupBy("doc_id", "place")
     first = sources.agg(F.expr("min(struct(source_doc_id, source_place)) AS first"))
@@ -91,7 +97,13 @@ def hashed_words(texts: DataFrame) -> DataFrame:
 
 
 def _seed_blocks(batches: Iterator[pa.RecordBatch], buckets: int, min_words: int, reach: int) -> Iterator[Columns]:
-    """A row per batch and bucket. Here ``BORROWED`` marks the seeds that an open place may need, shared or not."""
+    """One half of a seed's hash chooses its bucket, and only the other is sent."""
+    for hashes, ids, places in piled(_flagged_seeds(batches, min_words, reach)):
+        yield to_blocks((hashes >> 32) % buckets, (hashes.astype(np.uint32), ids, places))
+
+
+def _flagged_seeds(batches: Iterator[pa.RecordBatch], min_words: int, reach: int) -> Iterator[Seeds]:
+    """Flags lie above the places. Here ``BORROWED`` marks the seeds that an open place may need, shared or not."""
     for batch in batches:
         words = Texts(batch["text"].to_pylist(), lower=True).words()
         firsts, hashes = words.windows(SEED_WORDS)
@@ -104,37 +116,14 @@ def _seed_blocks(batches: Iterator[pa.RecordBatch], buckets: int, min_words: int
         ahead = unexplained[np.minimum(firsts + min_words, words.offsets[owners + 1])]
         needed = ahead > unexplained[np.maximum(firsts - reach, words.offsets[owners])]
         flags = BORROWED * needed + OPEN * (ahead > unexplained[firsts])
-        places = np.column_stack([batch["doc_id"].to_numpy()[owners], (flags << 32) + firsts - words.offsets[owners]])
-
-        bucket = ((hashes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        cuts = run_offsets(bucket[order])
-        yield {
-            "bucket": bucket[order[cuts[:-1]]],
-            "seeds": binary_segments(hashes[order].astype(np.uint32), cuts),
-            "places": [_packed(part) for part in np.split(places.take(order, axis=0), cuts[1:-1])],
-        }
-
-
-def _packed(places: np.ndarray) -> bytes:
-    """Ids become steps, and bytes of equal rank go together, which leaves long runs of zeros to compress."""
-    steps = np.column_stack([np.diff(places[:, 0], prepend=0), places[:, 1]])
-    return pa.compress(steps.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(block: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(block, 16 * count, "zstd"), np.uint8).reshape(16, count)
-    steps, places = planes.T.copy().view(np.int64).T
-    return np.stack([steps.cumsum(), places])
+        yield hashes, batch["doc_id"].to_numpy()[owners], (flags << 32) + firsts - words.offsets[owners]
 
 
 def _shared_marks(group: pa.Table) -> Columns:
     """The seeds of a bucket that are borrowed or lent. A clash of hashes only adds an opening that leads nowhere."""
-    seeds = [np.frombuffer(block, np.uint32) for block in group["seeds"].to_pylist()]
-    places = np.hstack([_unpacked(block, len(each)) for block, each in zip(group["places"].to_pylist(), seeds)])
-    seeds = np.concatenate(seeds)
+    seeds, ids, places = from_blocks(zip(*group.columns), np.uint32)
     order = np.argsort(seeds)
-    cuts, (ids, places) = run_offsets(seeds[order]), places.take(order, axis=1)
+    cuts, ids, places = run_offsets(seeds[order]), ids[order], places[order]
     owners, flags = owners_of(cuts), places >> 32
     least = np.minimum.reduceat(ids, cuts[:-1])[owners]
     borrowed = (flags & BORROWED > 0) & (ids > least)
@@ -179,11 +168,10 @@ def _may_open(owners: np.ndarray, places: np.ndarray, min_words: int) -> np.ndar
 
 def _tiles(openings: DataFrame) -> DataFrame:
     """Each opening that borrows meets each that ``lends`` its seed in one ``tile``. Of equal ones, the first lends."""
-    borrowers = openings.where(f"mark & {BORROWED} > 0")
-    borrowers = borrowers.selectExpr("seed", "words", "doc_id", "place", "false AS lends")
-    lenders = openings.where(f"mark & {LENT} > 0").join(pin(borrowers.select("seed").distinct()), "seed", "left_semi")
-    lenders = lenders.groupBy("seed", "words").agg(F.expr("min(struct(doc_id, place)) AS first"))
-    both = borrowers.union(pin(lenders.selectExpr("seed", "words", "first.*", "true AS lends")))
+    borrowers = pin(openings.where(f"mark & {BORROWED} > 0").selectExpr("seed", "doc_id", "place", "false AS lends"))
+    lenders = openings.where(f"mark & {LENT} > 0").join(pin(borrowers.select("seed").distinct()), "seed")
+    lenders = lenders.groupBy("seed", "wording").agg(F.expr("min(struct(doc_id, place)) AS first"))
+    both = borrowers.union(pin(lenders.selectExpr("seed", "first.*", "true AS lends")))
     grids = both.groupBy("seed").agg(
         F.expr(f"ceil(count_if(lends) / {TILE_OPENINGS}) AS height"),
         F.expr(f"ceil(count_if(NOT lends) / {TILE_OPENINGS}) AS width"),
@@ -194,7 +182,7 @@ def _tiles(openings: DataFrame) -> DataFrame:
         "explode(sequence(0, if(lends, width, height) - 1)) AS other",
     )
     tile = "xxhash64(seed, if(lends, own, other), if(lends, other, own)) AS tile"
-    return dealt.selectExpr(tile, "doc_id", "place", "lends", "words")
+    return dealt.selectExpr(tile, "doc_id", "place", "lends")
 
 
 def _first_sources(group: pa.Table, min_words: int, reach: int) -> Columns:
@@ -204,7 +192,10 @@ def _first_sources(group: pa.Table, min_words: int, reach: int) -> Columns:
     # The two sides are padded differently, so that nothing matches beyond the end of a text.
     padded = [row.ljust(4 * reach, bytes([side])) for row, side in zip(group["words"].to_pylist(), lends.tolist())]
     words = np.frombuffer(b"".join(padded), np.uint32).reshape(-1, reach)
-    lenders, borrowers, cuts = np.flatnonzero(lends), np.flatnonzero(~lends), run_offsets(tiles)
+    # Of a document's borrowers with equal words in a tile, the first asks for all.
+    firsts = {}
+    askers = np.array([firsts.setdefault(key, row) for row, key in enumerate(zip(tiles, ids, lends, padded))])
+    lenders, borrowers, cuts = np.flatnonzero(lends), np.unique(askers[~lends]), run_offsets(tiles)
     asked = _sketches(words, min_words, min_words)
     offered = _sketches(words[lenders], min_words + _most_shift(min_words), min_words)
     bunched = np.bitwise_or.reduceat(offered, np.arange(0, len(lenders), BUNCH), axis=-1)
@@ -224,8 +215,8 @@ def _first_sources(group: pa.Table, min_words: int, reach: int) -> Columns:
         going = (BUNCH * (at + counts) < ends[borrowers]) & (sources[borrowers] == len(ids))
         borrowers, at = borrowers[going], (at + counts)[going]
         step = min(4 * step, STEP_BUNCHES // (len(borrowers) + 1) + 1)
-    own = np.flatnonzero(sources < len(ids))
-    other = sources[own]
+    own = np.flatnonzero(sources[askers] < len(ids))
+    other = sources[askers[own]]
     return {"doc_id": ids[own], "place": places[own], "source_doc_id": ids[other], "source_place": places[other]}
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,13 @@ from pitchmart.llm.chaining import EDIT_COST, X_DROP, Match, Passage, align_chai
 from pitchmart.llm.corpus import broadcast_if_few, one_text_per_id, with_text
 from pitchmart.llm.expressions import let, running
 from pitchmart.llm.openings import SEED_WORDS, hashed_words, remaining_anchors
-from pitchmart.llm.tasks import Columns, map_batches, map_texts
+from pitchmart.llm.seed_blocks import Seeds, shared_seeds
+from pitchmart.llm.tasks import Columns, map_batches
 from pitchmart.llm.texts import Texts
 from pitchmart.sources.scratch import pin, pin_measured, scratch_folder, short_lived_pins
 
-SEEDS = "doc_id long, place int, seed long"
+# So much text, about a million words, gives the seeds of one bucket.
+BUCKET_BYTES = 6_000_000
 PASSAGES = "doc_id long, source_doc_id long, start int, end int, source_start int, source_end int, edits int"
 
 
@@ -62,8 +64,9 @@ def find_repeated_passages(documents: DataFrame, search: Search = Search()) -> D
     names, and an empty table gives no rows.
     """
     texts = one_text_per_id(documents)
-    found, n_words = _quick_passages(texts, search)
-    anchors = remaining_anchors(texts, found, n_words, search.min_words, search.margin)
+    buckets = texts.selectExpr(f"nvl(sum(octet_length(text)), 0) div {BUCKET_BYTES} + 1").first()[0]
+    found = _quick_passages(texts, search, buckets)
+    anchors = remaining_anchors(texts, found, buckets, search.min_words, search.margin)
     # Until it is long enough, a passage cannot lose more than its words have earned.
     drop = search.min_words + EDIT_COST
     rest = _passages(anchors, texts, replace(search, seed_words=SEED_WORDS, seed_window=SEED_WORDS), drop)
@@ -98,29 +101,18 @@ def remove_repeated_passages(documents: DataFrame, search: Search = Search()) ->
     return with_text(joined, F.when(cuts.ranges.isNull(), text).otherwise(shorter), documents["*"])
 
 
-def _quick_passages(texts: DataFrame, search: Search) -> tuple[DataFrame, int]:
-    """The passages that the first holders of the seeds explain, and about how many words the texts have."""
-    spark = texts.sparkSession
+def _quick_passages(texts: DataFrame, search: Search, buckets: int) -> DataFrame:
+    """The passages that the first holders of the seeds explain."""
+    spark, borrowed = texts.sparkSession, "doc_id != source_doc_id"
     path = f"{scratch_folder(spark, 'passages')}/found"
     with short_lived_pins(spark):
-        seeds, seen = pin_measured(map_texts(texts, partial(_seeds, search=search), SEEDS), size="count(1)")
-        shared = _shared_seeds(seeds)
-        found = pin(_passages(_first_anchors(shared), texts, search))
-        long_seeds = _shared_seeds(pin(_unexplained_windows(shared, found, texts, search)))
-        verbatim = _passages(_first_anchors(long_seeds), texts, replace(search, seed_words=search.min_words))
+        shared = pin(shared_seeds(texts, partial(_seeds, search=search), buckets))
+        found = pin(_passages(shared.where(borrowed), texts, search))
+        windows = _unexplained_windows(shared, found, texts, search)
+        long_seeds = shared_seeds(windows, partial(_window_seeds, size=search.min_words), buckets)
+        verbatim = _passages(long_seeds.where(borrowed), texts, replace(search, seed_words=search.min_words))
         found.union(verbatim).write.parquet(path)
-    return spark.read.schema(PASSAGES).parquet(path), seen["size"] * (search.seed_window + 1) // 2
-
-
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """The occurrences of the seeds that several documents have, each with the first of those as ``source_doc_id``."""
-    holders = seeds.groupBy("seed").agg(F.expr("min(doc_id) AS source_doc_id"), F.expr("max(doc_id) AS last"))
-    return pin(seeds.join(pin(holders.where("source_doc_id < last").drop("last")), "seed"))
-
-
-def _first_anchors(shared: DataFrame) -> DataFrame:
-    origins = shared.where("doc_id = source_doc_id").groupBy("seed").agg(F.min("place").alias("source_place"))
-    return shared.where("doc_id != source_doc_id").join(pin(origins), "seed")
+    return spark.read.schema(PASSAGES).parquet(path)
 
 
 def _passages(anchors: DataFrame, texts: DataFrame, search: Search, drop: int = X_DROP) -> DataFrame:
@@ -128,13 +120,13 @@ def _passages(anchors: DataFrame, texts: DataFrame, search: Search, drop: int =
         F.expr("sort_array(collect_list(shiftleft(bigint(source_place - place), 32) + place)) AS anchors")
     )
     chained = map_batches(anchors, partial(_chains, search=search), "doc_id long, source_doc_id long, chain array<int>")
-    chains, seen = pin_measured(chained.withColumn("number", F.monotonically_increasing_id()), size="count(1)")
+    chains, seen = pin_measured(chained, size="count(1)")
     excerpts = _excerpts(chains, 2 * seen["size"], texts, search.margin)
-    return map_batches(chains.join(excerpts, "number"), partial(_align, search=search, drop=drop), PASSAGES)
+    return map_batches(excerpts, partial(_align, search=search, drop=drop), PASSAGES)
 
 
 def _unexplained_windows(shared: DataFrame, found: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """As seeds, the runs of ``min_words`` outside found passages whose seeds are all shared and not all their own."""
+    """Texts with the ``starts`` of unexplained runs of ``min_words`` whose seeds are all shared, and some borrowed."""
     size, span = search.min_words, search.min_words - search.seed_words
 
     def choose(places: np.ndarray, borrowed: np.ndarray, found_starts: np.ndarray, found_ends: np.ndarray):
@@ -151,14 +143,6 @@ def _unexplained_windows(shared: DataFrame, found: DataFrame, texts: DataFrame,
             starts = [choose(*[cell.values.to_numpy() for cell in row]) for row in zip(*batch.columns[1:])]
             yield {"doc_id": batch["doc_id"], "starts": [each.astype(np.int32) for each in starts]}
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            words = Texts(batch["text"].to_pylist(), lower=True).words()
-            starts, rows = batch["starts"].flatten().to_numpy(), owners_of(batch["starts"].offsets.to_numpy())
-            fits = starts + size <= words.counts[rows]
-            hashes = window_hashes(words.hashes, size)[(words.offsets[rows] + starts)[fits]]
-            yield {"doc_id": batch["doc_id"].take(rows[fits]), "place": starts[fits], "seed": hashes.view(np.int64)}
-
     seeded = shared.groupBy("doc_id").agg(
         F.expr("sort_array(collect_list(place)) AS places"),
         F.expr("collect_list(place) FILTER (WHERE doc_id != source_doc_id) AS borrowed"),
@@ -171,10 +155,19 @@ def _unexplained_windows(shared: DataFrame, found: DataFrame, texts: DataFrame,
     chosen = map_batches(rows, choose_all, "doc_id long, starts array<int>").where("size(starts) > 0")
     chosen, seen = pin_measured(chosen, size="count(1)")
     involved = texts.join(broadcast_if_few(chosen.select("doc_id"), seen["size"]), "doc_id", "left_semi")
-    return map_texts(involved.join(chosen, "doc_id"), hash_windows, SEEDS)
+    return involved.join(chosen, "doc_id")
+
 
+def _window_seeds(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Seeds]:
+    for batch in batches:
+        words = Texts(batch["text"].to_pylist(), lower=True).words()
+        starts, rows = batch["starts"].flatten().to_numpy(), owners_of(batch["starts"].offsets.to_numpy())
+        fits = starts + size <= words.counts[rows]
+        hashes = window_hashes(words.hashes, size)[(words.offsets[rows] + starts)[fits]]
+        yield hashes, batch["doc_id"].to_numpy()[rows[fits]], starts[fits]
 
-def _seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Columns]:
+
+def _seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Seeds]:
     """Winnowing (Schleimer, Wilkerson and Aiken): of every few consecutive hashes, the least is a seed."""
     for batch in batches:
         words = Texts(batch["text"].to_pylist(), lower=True).words()
@@ -191,11 +184,10 @@ def _seeds(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Column
         # In text that repeats itself back to back, a seed's n-th occurrence should meet the source's n-th.
         again = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]) & (np.diff(firsts) < search.min_words)
         streaks = np.diff(np.flatnonzero(np.concatenate([[len(picked) > 0], ~again, [True]])))
-        yield {
-            "doc_id": batch["doc_id"].take(owners),
-            "place": firsts - words.offsets[owners],
-            "seed": salted(hashes, ranges(np.zeros_like(streaks), streaks)).view(np.int64),
-        }
+        numbered = salted(hashes, ranges(np.zeros_like(streaks), streaks))
+        # In the order of the texts, ids and places compress best.
+        order = np.argsort(firsts)
+        yield numbered[order], batch["doc_id"].to_numpy()[owners[order]], (firsts - words.offsets[owners])[order]
 
 
 def _chains(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Columns]:
@@ -218,32 +210,41 @@ def _chains(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[Colum
 
 
 def _excerpts(chains: DataFrame, n_ends: int, texts: DataFrame, margin: int) -> DataFrame:
-    """For each chain's ``number``, the words of both sides within ``margin`` of it, as 32-bit hashes."""
+    """Each chain with the words of both sides within ``margin`` of it, as 32-bit hashes, and where those start.
 
-    def side(number: int, document: str) -> str:
+    Only the source's words travel with a chain. Its own are cut from the document in the task that aligns them.
+    """
+    wanted = chains.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct()
+    involved = texts.join(broadcast_if_few(wanted, n_ends), "doc_id", "left_semi")
+    worded = hashed_words(involved).withColumnRenamed("doc_id", "holder")
+
+    def with_side(rows: DataFrame, number: int, side: str, document: str) -> DataFrame:
         end = f"element_at(chain, {number - 3}) + element_at(chain, -1) + {margin}"
         start = f"greatest(chain[{number}] - {margin}, 0)"
-        return f"struct({number} AS side, {document} AS doc_id, {start} AS start, {end} AS end)"
+        cut = f"{start} AS {side}_start", f"substring(words, 4 * {start} + 1, 4 * ({end} - {start})) AS {side}_words"
+        return rows.join(worded, F.expr(f"{document} = holder")).selectExpr(*rows.columns, *cut)
 
-    wanted = chains.selectExpr("number", f"inline(array({side(0, 'doc_id')}, {side(1, 'source_doc_id')}))")
-    involved = texts.join(broadcast_if_few(wanted.select("doc_id").distinct(), n_ends), "doc_id", "left_semi")
-    parts = wanted.join(hashed_words(involved), "doc_id").selectExpr(
-        "number", "struct(side, start, substring(words, 4 * start + 1, 4 * (end - start)) AS words) AS excerpt"
-    )
-    return parts.repartition("number").groupBy("number").agg(F.expr("sort_array(collect_list(excerpt)) AS excerpts"))
+    # Excerpts that compress well are no quicker to align, so Spark must not merge these tasks by their bytes.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_side(with_side(chains, 1, "source", "source_doc_id").repartition(tasks, "doc_id"), 0, "own", "doc_id")
 
 
 def _align(batches: Iterator[pa.RecordBatch], search: Search, drop: int) -> Iterator[Columns]:
+    # Text that repeats itself brings the same excerpts again and again.
+    @cache
+    def align(matches: tuple[Match, ...], *sides: bytes) -> list[Passage]:
+        return list(align_chain(*[memoryview(side).cast("I") for side in sides], list(matches), drop))
+
     for batch in batches:
+        align.cache_clear()
         rows, found = [], []
-        for row, (chain, excerpts) in enumerate(zip(batch["chain"], batch["excerpts"])):
-            own, source = excerpts.as_py()
-            origin = np.array([own["start"], source["start"], 0])
-            matches = [Match(*match) for match in (chain.values.to_numpy().reshape(-1, 3) - origin).tolist()]
-            for it in align_chain(*[memoryview(side["words"]).cast("I") for side in (own, source)], matches, drop):
+        origins = np.column_stack([batch["own_start"], batch["source_start"], np.zeros(len(batch), np.int64)])
+        for row, (chain, *sides) in enumerate(zip(batch["chain"], batch["own_words"], batch["source_words"])):
+            matches = tuple(Match(*match) for match in (chain.values.to_numpy().reshape(-1, 3) - origins[row]).tolist())
+            for it in align(matches, *[side.as_py() for side in sides]):
                 if min(it.end - it.start, it.source_end - it.source_start) >= search.min_words:
                     rows.append(row)
-                    found.append(it + origin[[0, 0, 1, 1, 2]])
+                    found.append(it + origins[row, [0, 0, 1, 1, 2]])
         if rows:
             ids = {name: batch[name].take(rows) for name in ("doc_id", "source_doc_id")}
             yield ids | dict(zip(Passage._fields, np.array(found).T))

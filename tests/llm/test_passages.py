@@ -5,11 +5,13 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from pitchmart.llm import openings
 from pitchmart.llm.chaining import GAP_COST, Match, collinear_chains
 from pitchmart.llm.passages import find_repeated_passages, remove_repeated_passages
 from pitchmart.llm.queries import repeated_passage_report
+from tests import support
 from tests.llm.support import ODD_ROWS, corpus, edited, kept_rows, prose, read_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -37,6 +39,16 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def shuffled_columns(plan):
+    """The names of the columns in each shuffle of a plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    if plan.nodeName() == "Exchange":
+        yield set(plan.schema().fieldNames())
+    for at in range(plan.children().size()):
+        yield from shuffled_columns(plan.children().apply(at))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(any_match, min_size=1, max_size=25))
 def test_the_first_chain_is_the_best_and_every_match_is_used(matches):
@@ -107,6 +119,22 @@ def test_passages_are_found_up_to_one_edit_in_five_words(spark):
     assert rows_of(find_repeated_passages(corpus(spark, rows))) == expected
 
 
+def test_openings_are_sorted_out_by_their_seeds_before_they_get_their_words(spark, monkeypatch):
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        shuffles.extend(shuffled_columns(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    # The edits are made up for the test.
+    rows = [(1, around(1, prose(1, 54))), (2, around(2, edited(prose(1, 54), 5, 4)))]
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(find_repeated_passages(corpus(spark, rows))) == [(2, 1, 30, 84, 30, 84, 10)]
+    assert sum({"place", "words"} <= columns for columns in shuffles) == 1
+    assert not any({"seed", "words"} <= columns for columns in shuffles)
+
+
 def test_only_later_copies_are_cut_however_many_there_are(spark):
     rows = [(at, around(at, PASSAGE)) for at in range(200)]
     rows += [(200, PASSAGE), (200, PASSAGE), (201, f" é {PASSAGE}\n")]
