@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Work = Callable[[DataFrame], DataFrame]
@@ -23,14 +23,24 @@ def gathered(rows: DataFrame, column: str, work: Work, crowded_work: Work | None
     where they are, so that each grouping spreads them by its own keys; ``crowded_work`` replaces ``work`` for them.
     The column is read twice, so the rows should be stored or cheap to compute.
     """
-    spark, bin_of = rows.sparkSession, F.expr(f"pmod(xxhash64({column}), {BINS})")
+    ordinary, crowded, total = split_crowded(rows, column)
+    done = work(ordinary.repartition(*task_count(rows.sparkSession, total), column))
+    return done if crowded is None else done.unionByName((crowded_work or work)(crowded))
+
+
+def split_crowded(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame | None, int]:
+    """The ordinary rows, those that may have a hot value in ``columns`` or None, and the number of all."""
+    bin_of = F.expr(f"pmod(xxhash64({', '.join(columns)}), {BINS})")
     sizes = dict(rows.groupBy(bin_of).count().collect())
     total = sum(sizes.values())
-    crowded = [number for number, size in sizes.items() if size > total // BINS + CROWD_ROWS]
-
-    ordinary, tasks = rows.where(~bin_of.isin(crowded)) if crowded else rows, total // ROWS_PER_TASK
-    if tasks > spark.sparkContext.defaultParallelism:
-        done = work(ordinary.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), column))
-    else:
-        done = work(ordinary.repartition(column))
-    return done.unionByName((crowded_work or work)(rows.where(bin_of.isin(crowded)))) if crowded else done
+    if crowded := [number for number, size in sizes.items() if size > total // BINS + CROWD_ROWS]:
+        return rows.where(~bin_of.isin(crowded)), rows.where(bin_of.isin(crowded)), total
+    return rows, None, total
+
+
+def task_count(spark: SparkSession, row_count: int) -> list[int]:
+    """The number of partitions to ask for so that tasks sort in memory, or nothing for rows that are few anyway."""
+    tasks = row_count // ROWS_PER_TASK
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return []
+    return [max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))]

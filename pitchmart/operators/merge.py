@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,8 +73,7 @@ def rows_per_day(batch: DataFrame, day: str) -> dict[str | None, int]:
 def on_dates(stored: DataFrame, day: str, year: str, dates: Collection[str | None]) -> DataFrame:
     """The stored rows on the given dates, from a table that is partitioned by the year of its ``day`` column."""
     years = {each and int(each.rsplit("-", 2)[0]) for each in dates}
-    listed = ", ".join(f"DATE '{each}'" for each in dates if each) or "NULL"
-    return in_partitions(stored, year, years).where(f"{day} IN ({listed}) OR {day} IS NULL")
+    return in_partitions(stored, year, years).where(f"{day} IN ({_listed(dates)}) OR {day} IS NULL")
 
 
 def narrow_to_batch(
@@ -90,3 +90,27 @@ def narrow_to_batch(
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes, same = F.broadcast(batch.selectExpr(f"{key_hash} AS _hash")), F.expr(f"{key_hash} = _hash")
     return stored.join(hashes, same, "left_semi"), stored.join(hashes, same, "left_anti")
+
+
+def rivals_by_day(stored: DataFrame, batch: DataFrame, keys: Sequence[str], day: str, year: str) -> DataFrame:
+    """The stored rows that may share a key with a batch, where ``day`` is one of the keys; see :func:`on_dates`.
+
+    A few late rows can touch most days of the history. However large the batch, it is small on those days, so they are
+    narrowed by :func:`narrow_to_batch`, those that gain most first. The other days are kept whole.
+    """
+    sent = rows_per_day(batch, day)
+    held = rows_per_day(on_dates(stored, day, year, sent), day)
+    shares = {each: sent[each] / held[each] for each in held if each in sent}
+    quiet = sorted((each for each in shares if shares[each] <= SMALL_BATCH_SHARE), key=shares.get)
+    quiet = [each for each, total in zip(quiet, accumulate(map(sent.get, quiet))) if total <= SMALL_BATCH_ROWS]
+    stored = on_dates(stored, day, year, shares)
+    if not quiet:
+        return stored
+    is_quiet = F.expr(f"if({day} IS NULL, {None in quiet}, nvl({day} IN ({_listed(quiet)}), false))")
+    sizes = sum(map(held.get, quiet)), sum(map(sent.get, quiet))
+    narrowed, _ = narrow_to_batch(stored.where(is_quiet), batch.where(is_quiet), keys, *sizes)
+    return narrowed.union(stored.where(~is_quiet))
+
+
+def _listed(dates: Iterable[str | None]) -> str:
+    return ", ".join(f"DATE '{each}'" for each in dates if each) or "NULL"

@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchmart.operators.gathering import Work, split_crowded, task_count
 from pitchmart.operators.merge import join_null_safe
 from pitchmart.operators.picks import hash_first
 from pitchmart.sources.scratch import pin, pin_measured
@@ -27,13 +28,29 @@ BLOCK_ROWS = 63
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
     """Number all rows in order, without gaps, from ``after + 1``: surrogate keys and overall places."""
-    sliced, seen = pin_measured(_sorted_slices(rows, order_by), last_slice="max(_slice)")
+    return _numbered(_sorted_slices(rows, order_by), name, after)
+
+
+def number_picked(rows: DataFrame, keys: Sequence[str], pick: Work, keep: Work, name: str, after: int = 0) -> DataFrame:
+    """Like :func:`number_rows` for ``keep(pick(rows))`` in the order of ``keys``, in one shuffle for all three.
+
+    ``pick`` chooses one row per key, and ``keep`` drops rows or columns. The rows of hot keys are also picked from
+    beforehand, so that no slice gets them all. The rows are read several times and should be stored.
+    """
+    ordinary, crowded, total = split_crowded(rows, *keys)
+    rows = ordinary if crowded is None else ordinary.unionByName(pick(crowded))
+    sliced = rows.repartitionByRange(*task_count(rows.sparkSession, total), *keys)
+    return _numbered(_with_offsets(keep(pick(sliced)).sortWithinPartitions(*keys)), name, after, "zstd")
+
+
+def _numbered(sliced: DataFrame, name: str, after: int, compression: str | None = None) -> DataFrame:
+    sliced, seen = pin_measured(sliced, compression=compression, last_slice="max(_slice)")
     sizes = [0] * (seen["last_slice"] or 0)
     if sizes:
         for number, size in sliced.where(f"_slice < {len(sizes)}").groupBy("_slice").count().collect():
             sizes[number] = size
     starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=after + 1))
-    return sliced.selectExpr(*rows.columns, f"array({starts})[_slice] + _offset AS {name}")
+    return sliced.selectExpr("*", f"array({starts})[_slice] + _offset AS {name}").drop("_slice", "_offset")
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order_by: Order, name: str) -> DataFrame:
@@ -146,5 +163,8 @@ def _sorted_slices(rows: DataFrame, order_by: Order, group: Sequence[str] = ())
     """
     if group:
         order_by = [*map(F.expr, hash_first(group)), *order_by]
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return _with_offsets(rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by))
+
+
+def _with_offsets(ordered: DataFrame) -> DataFrame:
     return ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{ROW_IN_PARTITION} AS _offset")

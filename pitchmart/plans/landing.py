@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchmart.operators.gathering import gathered
-from pitchmart.operators.merge import in_partitions, narrow_to_batch, on_dates, rows_per_day, unseen
+from pitchmart.operators.merge import in_partitions, narrow_to_batch, rivals_by_day, rows_per_day, unseen
 from pitchmart.operators.picks import first_per_key, last_per_key
 from pitchmart.session import together
 from pitchmart.sources.feeds import ORIGIN_COLUMNS, Feed
@@ -81,26 +83,39 @@ def keep_and_land(warehouse: Warehouse, feed: Feed, batch: DataFrame) -> None:
 
 def _without_copies(lines: DataFrame, line_count: int) -> DataFrame:
     """The distinct lines. Copies share their id, so while they are few, the other lines need no shuffle."""
-    repeated, seen = pin_measured(lines.groupBy("line_id").count().where("count > 1").drop("count"), ids="count(1)")
+    repeated, seen = pin_measured(_suspect_ids(lines), ids="count(1)")
     if not seen["ids"]:
         return lines
     copies, single = narrow_to_batch(lines, repeated, ["line_id"], line_count, seen["ids"])
     return single.union(copies.distinct())
 
 
+def _suspect_ids(lines: DataFrame) -> DataFrame:
+    """At least every ``line_id`` that occurs more than once. Up to 64 neighbouring ids share a row, as its bits.
+
+    The ids that occur an even number of times have copies. If one copy of each is too few, all the ids are suspects.
+    """
+    bit = "shiftleft(1L, int(line_id & 63))"
+    present, even = f"bit_or({bit})", f"bit_or({bit}) ^ bit_xor({bit})"
+    suspects = f"if(count(1) = bit_count({present}) + bit_count({even}), {even}, nvl({present}, 1L)) AS suspects"
+    blocks = lines.groupBy(F.expr("line_id & -64 AS first_id")).agg(F.expr(suspects)).where("suspects != 0")
+    marked = blocks.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(suspects, bit) = 1")
+    return marked.selectExpr("first_id + bit AS line_id")
+
+
 def _insert(table: Table, batch: DataFrame, key: Sequence[str], order_by: Sequence[str], derived: Sequence[str]) -> int:
     version, partition_by = table.version(), table.spec.partition_by
     stored = table.read(version)
     if version.rows and partition_by:
-        days = rows_per_day(batch, "match_date")
-        stored = on_dates(stored, "match_date", partition_by, days)
-        stored, _ = narrow_to_batch(stored, batch, key, version.rows, sum(days.values()))
+        stored = rivals_by_day(stored, batch, key, "match_date", partition_by)
     elif version.rows:
         batch_rows, slots = _measure(table, batch)
         stored, _ = narrow_to_batch(table.read(version, slots=slots), batch, key, version.rows, batch_rows)
     # One grouping finds both the first row of each key and whether the key is stored.
     marked = batch.unionByName(stored.selectExpr(*key, "true AS is_stored"), allowMissingColumns=True)
-    firsts = first_per_key(marked, key, order_by, is_stored="max(is_stored)")
+    pick = partial(first_per_key, keys=key, order_by=order_by, is_stored="max(is_stored)")
+    # A host's results are stored side by side, so their names compress in the files and in every later shuffle by host.
+    firsts = gathered(marked, "home_team", pick) if "home_team" in key else pick(marked)
     return table.append(firsts.where("is_stored IS NULL").selectExpr("*", *derived))
 
 

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pitchmart.operators.merge import narrow_to_batch, on_dates, rows_per_day, upsert
+from pitchmart.operators.merge import rivals_by_day, upsert
 from pitchmart.session import together
 from pitchmart.sources.scratch import pin, pin_measured
 from pitchmart.sources.tables import SLOTS, Slots, Table, TableSpec, slots_sql
@@ -213,9 +213,7 @@ def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelt
     def find_new() -> MatchDelta:
         (loadable, rejected), loaded = matches.sort_out_results(results, teams), table.read(version)
         if version.rows:
-            days = rows_per_day(loadable, "date_id")
-            loaded = on_dates(loaded, "date_id", "match_year", days)
-            loaded, _ = narrow_to_batch(loaded, loadable, matches.MATCH_KEY, version.rows, sum(days.values()))
+            loaded = rivals_by_day(loaded, loadable, matches.MATCH_KEY, "date_id", "match_year")
         return MatchDelta(matches.new_matches(loadable, loaded, version.highest), rejected)
 
     delta, dates_added = together(warehouse.spark, find_new, lambda: extend_date_dim(warehouse, results))

@@ -72,10 +72,12 @@ def pin(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def pin_measured(rows: DataFrame, partition_by: str | None = None, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def pin_measured(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`pin`, and also return the values of SQL aggregates over the rows."""
     path = _new_pin_path(rows.sparkSession)
-    values = write_measured(rows, path, partition_by, **measures)
+    values = write_measured(rows, path, partition_by, compression, **measures)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), values
 
 

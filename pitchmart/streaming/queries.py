@@ -111,7 +111,7 @@ def live_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression="zstd")
 
 
 def _replay(

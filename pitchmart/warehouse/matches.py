@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pitchmart.functions.football import is_score, score_goals
 from pitchmart.operators.merge import narrow_to_batch, union_all
-from pitchmart.operators.ordering import number_rows
-from pitchmart.operators.picks import first_per_key, last_per_key
+from pitchmart.operators.ordering import number_picked, number_rows
+from pitchmart.operators.picks import first_per_key, last_per_key, top_per_key
 from pitchmart.sources.scratch import pin_measured
 
 MATCH_KEY = ["date_id", "home_team_id", "away_team_id"]
@@ -42,8 +42,9 @@ def screen_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
 def sort_out_results(results: DataFrame, team_dim: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """The result rows that can load, and for each reason how many cannot, from one lookup of their teams."""
     counts = {reason: f"count_if(reason = '{reason}')" for reason in REJECT_REASONS}
-    screened, rejected = pin_measured(screen_results(results, team_dim).select(*REPORT_COLUMNS, "reason"), **counts)
-    return screened.where("reason IS NULL").drop("reason"), rejected
+    screened = screen_results(results, team_dim).select(*REPORT_COLUMNS, "reason").drop(*score_goals("score"))
+    screened, rejected = pin_measured(screened, compression="zstd", **counts)
+    return screened.where("reason IS NULL").withColumns(score_goals("score")).select(*REPORT_COLUMNS), rejected
 
 
 def waiting_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
@@ -63,9 +64,20 @@ def loadable_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
 
 
 def new_matches(loadable: DataFrame, match_fact: DataFrame, highest_id: int) -> DataFrame:
-    """Fact rows for the matches that the fact lacks, with ids that continue in order of date and teams."""
-    fresh = first_per_key(loadable.selectExpr(*REPORT_COLUMNS), MATCH_KEY).join(match_fact, MATCH_KEY, "left_anti")
-    return _as_fact_rows(number_rows(fresh.drop("line_id"), MATCH_KEY, "match_id", after=highest_id))
+    """Fact rows for the matches that the fact lacks, with ids that continue in order of date and teams.
+
+    One shuffle drops repeats and loaded matches and orders the rest. The goals are read from the score after it.
+    """
+
+    def pick(rows: DataFrame) -> DataFrame:
+        return top_per_key(rows, MATCH_KEY, [F.desc("is_loaded"), "line_id"], 1, "_place").drop("_place")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.where("is_loaded IS NULL").drop("is_loaded", "line_id")
+
+    goals, loaded = score_goals("score"), match_fact.selectExpr(*MATCH_KEY, "true AS is_loaded")
+    marked = loadable.selectExpr(*REPORT_COLUMNS).drop(*goals).unionByName(loaded, allowMissingColumns=True)
+    return _as_fact_rows(number_picked(marked, MATCH_KEY, pick, keep, "match_id", after=highest_id).withColumns(goals))
 
 
 def match_history(loadable: DataFrame) -> DataFrame:

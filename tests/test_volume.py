@@ -225,6 +225,51 @@ def test_a_streamed_batch_is_shuffled_once_for_archive_and_landing(warehouse, re
     assert "".join(kept).count(SHUFFLE) == 1 and warehouse.read(model.MATCH_FACT).count() == 300
 
 
+def test_new_matches_are_picked_and_numbered_in_one_shuffle(spark, results, clubs, written, monkeypatch):
+    again = results.selectExpr("line_id + 300 AS line_id", "load_date", *matches.NAMED_MATCH_KEY, "'9:9' AS score")
+    loadable, _ = matches.sort_out_results(again.unionByName(results), clubs)
+    loaded = loadable.where("line_id < 100")
+    expected = [(at + 1, at % 3, at % 4) for at in range(100, 300)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(matches.new_matches(loadable, loaded, 100), "match_id", "home_goals", "away_goals") == expected
+    assert [*written.values()][-1].count("Exchange ") == 1
+
+    monkeypatch.setattr("pitchmart.operators.gathering.CROWD_ROWS", 99)
+    monkeypatch.setattr("pitchmart.operators.gathering.ROWS_PER_TASK", 50)
+    hot = loadable.where("line_id IN (350, 450)").selectExpr("*", "explode(sequence(1, 200)) AS copy").drop("copy")
+    fresh = matches.new_matches(loadable.union(hot), loaded, 100)
+    assert rows_of(fresh, "match_id", "home_goals", "away_goals") == expected
+    assert SHUFFLE in [*written.values()][-1]
+
+
+def test_late_results_in_a_large_batch_do_not_shuffle_the_history(spark, warehouse, clubs, monkeypatch):
+    lines = spark.range(1200, numPartitions=2).selectExpr(
+        "id AS line_id",
+        f"DATE '{DAY}' AS load_date",
+        f"date_add(DATE '{DAY}', nullif(int(id div 200), 0)) AS match_date",
+        "string(id % 20) AS home_team",
+        "'1:0' AS score",
+        "string(id div 20 % 10) AS away_team",
+    )
+    ingest_matches(warehouse, lines.where("line_id < 700 AND line_id % 200 != 1"))
+    rivals, find = [], matches.new_matches
+    monkeypatch.setattr(matches, "new_matches", lambda *given: rivals.append(given[1].count()) or find(*given))
+    ingest_matches(warehouse, lines.where("line_id >= 650 OR line_id % 200 < 2"))
+    assert warehouse.read(model.LANDING["match_results"]).count() == 1200
+    assert rows_of(warehouse.read(model.MATCH_FACT), "match_id") == [(at + 1,) for at in range(1000)]
+    # Only the stored matches of the one day that both batches share largely.
+    assert rivals == [99]
+
+
+def test_the_archive_finds_any_number_of_copies_among_neighbouring_ids(spark, warehouse):
+    copied = [0, 63, 63, 64, 64, 64, 200, 200, 201, -1, -64, None, None, None, 2**63 - 1, 2**63 - 1]
+    ids = spark.range(-64, 4000, numPartitions=2).union(frame(spark, "id bigint", zip(copied)))
+    values = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in MATCH_RESULTS.fields.items()]
+    lines = ids.selectExpr("id AS line_id", f"DATE '{DAY}' AS load_date", *values)
+    assert keep_lines(warehouse, MATCH_RESULTS, lines) == 4066
+    assert rows_of(warehouse.read(model.ARCHIVE["match_results"]), "line_id") == rows_of(ids.distinct())
+
+
 def test_profiles_are_shuffled_by_name_alone(stats):
     assert "xxhash64" not in plan_of(players.profiles(stats))
 
