refresh_restart_after_stop: do not repeat finished work on a restart

Symptom: A restart rewrote the player dimension twice and the player fact once without changing a row, and the stopped run numbered matches that it then threw away.
Evidence: On the large input these 15 jobs read 34.5 million of the query's 208.6 million rows, in 57 of its 372 stages.
Fix: The player steps return early when the dimension's only write of the day carries the same bookmark, and new matches are numbered when the fact is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3636 -> 2915 s, shuffle 17.52 -> 15.13 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 9.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 17054 -> 14113 s, shuffle 139.73 -> 121.56 GB, spill 6.78 -> 6.77 GB, read 81.83 -> 56.91 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1510 -> 1275 MB; with hot keys, at 1 GB of input CPU 2774 -> 2506 s, shuffle 16.53 -> 13.97 GB, spill 0.00 -> 0.00 GB, read 12.41 -> 9.10 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 504 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -137,6 +138,8 @@ def withdraw_lapsed_players(warehouse: Warehouse, snapshot: PlayerSnapshot, run_
     dimension, gone = warehouse.table(PLAYER_DIM), {}
     if snapshot.lapsed is None or _morning(dimension, run_date) == dimension.version().number:
         return gone
+    if _only_refresh_of_day(dimension, snapshot, run_date):
+        return gone
     names, seen = pin_measured(snapshot.lapsed, slots=slots_sql("player_name"))
     members, slots = pin_measured(
         dimension.read(slots=seen["slots"]).where("is_current").join(names, "player_name", "left_semi"),
@@ -152,6 +155,8 @@ def refresh_player_dim(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date:
     """Add newcomers, version team and position changes, and overwrite jersey numbers."""
     check_run_date(warehouse, run_date)
     table = warehouse.table(PLAYER_DIM)
+    if _only_refresh_of_day(table, snapshot, run_date):
+        return 0
     morning, part = _morning(table, run_date), table.part_sql(snapshot.rows.count())
 
     def apply(stored: DataFrame) -> DataFrame:
@@ -187,6 +192,15 @@ def _morning(table: Table, run_date: date) -> int:
     return version.number if noted is None else noted
 
 
+def _only_refresh_of_day(dimension: Table, snapshot: PlayerSnapshot, run_date: date) -> bool:
+    """Whether the dimension was written once on that day, from the same landed rows and team names as the snapshot.
+
+    A restart finds it so. It then holds every player of the snapshot, and nothing was written for a lapsed one.
+    """
+    version = dimension.version()
+    return _morning(dimension, run_date) == version.number - 1 and snapshot.bookmark.items() <= version.notes.items()
+
+
 def _rewound(table: Table, slots: Slots, members: DataFrame, run_date: date, stored: DataFrame) -> DataFrame:
     """Stored rows of a player table, with those of some members as they were that morning."""
     morning, key = _morning(table, run_date), table.spec.bucket_by
@@ -198,26 +212,33 @@ def _rewound(table: Table, slots: Slots, members: DataFrame, run_date: date, sto
 
 @dataclass
 class MatchDelta:
-    """Numbered matches that wait to be appended, the rows left out by reason, and the bookmark to store with them."""
+    """Matches that wait to be appended, the rows left out by reason, and the bookmark to store with them."""
 
-    rows: DataFrame
+    find_new: Callable[[], DataFrame]
     rejected: dict[str, int]
     bookmark: dict[str, int] = field(default_factory=dict)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The numbered matches. They are found on first use, so a run that stops before its facts is spared that."""
+        return self.find_new()
+
 
 def prepare_matches(warehouse: Warehouse, results: DataFrame) -> tuple[MatchDelta, int]:
     """The matches among some result rows that the fact lacks, and the number of dates added for them."""
     table, teams = warehouse.table(MATCH_FACT), known_names(warehouse)
     version = table.version()
+    (loadable, rejected), dates_added = together(
+        warehouse.spark, lambda: matches.sort_out_results(results, teams), lambda: extend_date_dim(warehouse, results)
+    )
 
-    def find_new() -> MatchDelta:
-        (loadable, rejected), loaded = matches.sort_out_results(results, teams), table.read(version)
+    def find_new() -> DataFrame:
+        loaded = table.read(version)
         if version.rows:
             loaded = rivals_by_day(loaded, loadable, matches.MATCH_KEY, "date_id", "match_year")
-        return MatchDelta(matches.new_matches(loadable, loaded, version.highest), rejected)
+        return matches.new_matches(loadable, loaded, version.highest)
 
-    delta, dates_added = together(warehouse.spark, find_new, lambda: extend_date_dim(warehouse, results))
-    return delta, dates_added
+    return MatchDelta(find_new, rejected), dates_added
 
 
 def prepare_landed_matches(warehouse: Warehouse) -> tuple[MatchDelta, int]:

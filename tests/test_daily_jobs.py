@@ -264,6 +264,36 @@ def test_a_requested_stop_is_announced_and_leaves_the_facts_alone(loaded):
     assert (loaded.read(model.PLAYER_DIM).count(), loaded.read(model.PLAYER_FACT).count()) == (7, 6)
 
 
+def test_a_restart_repeats_no_write_and_numbers_the_matches_once(spark, loaded, tmp_path, monkeypatch):
+    # Made-up rows with copies and nulls: a newcomer, a transfer, a player who no longer qualifies and a nameless one.
+    sent = [("Westfell", "Al Eze"), ("Westfell", "Cy Núñez"), (None, "Di Wu"), ("Westfell", None)]
+    deliver(loaded, PLAYER_STATS, *[(team, None, name, "Forward", 9, 0, 1, 0, None, None) for team, name in sent * 2])
+    deliver(loaded, MATCH_RESULTS, *[(LATER, "Westfell", "1:0", "Southwick"), (None, None, None, None)] * 2)
+    unbroken = Warehouse(spark, shutil.copytree(loaded.root, tmp_path / "unbroken"))
+    expected = daily_refresh(unbroken, LATER).counts
+
+    numbered, number = [], steps.matches.new_matches
+    monkeypatch.setattr(steps.matches, "new_matches", lambda *given: numbered.append(given) or number(*given))
+    with pytest.raises(RunStopped):
+        daily_refresh(loaded, LATER, should_stop=lambda: True)
+    counts = daily_refresh(Warehouse(spark, loaded.root), LATER).counts
+
+    assert contents(loaded) == contents(unbroken) and counts["match_fact"] == expected["match_fact"]
+    for spec in model.STAR_SCHEMA:
+        assert loaded.table(spec).version().number == unbroken.table(spec).version().number
+    assert len(numbered) == 1
+
+
+def test_a_lapsed_player_is_withdrawn_although_another_job_updated_the_dimension(spark, loaded):
+    morning = contents(loaded)
+    deliver(loaded, PLAYER_STATS, ("Westfell", 3, "Al Eze", "Forward", 1, 0, 1, 1, None, None))
+    daily_refresh(loaded, LATER)
+    deliver(loaded, PLAYER_STATS, (None, 3, "Al Eze", "Forward", 2, 0, 1, 1, None, None))
+    initial_load(loaded, frame(spark, STADIUM_COLUMNS, STADIUMS), LATER)
+    daily_refresh(loaded, LATER)
+    assert contents(loaded) == morning
+
+
 def test_players_are_not_rewritten_when_nothing_has_landed(loaded):
     before = [loaded.table(spec).version() for spec in (model.PLAYER_DIM, model.PLAYER_FACT)]
     daily_refresh(loaded, LATER)
