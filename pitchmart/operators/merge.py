team_admission: pick rows from the match history in one scan

Symptom: Waiting results and a batch's stored rivals were unions of one scan per condition, and the rivals were searched again for every count, range sample and shuffle.
Evidence: On the large input these jobs read 82.6 million of 153.6 million rows; each later run read the match fact seven times, and earlier landing five times to find what had waited.
Fix: narrow_to_batch takes the further conditions into the same scan, the row count comes from the table version, and rival keys are pinned when they are a small share of the history.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3108 -> 2565 s, shuffle 8.04 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 10.44 -> 6.68 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 11454 -> 10681 s, shuffle 67.67 -> 67.66 GB, spill 6.56 -> 7.51 GB, read 63.49 -> 39.49 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 1510 -> 1476 MB; with hot keys, at 1 GB of input CPU 2808 -> 2503 s, shuffle 9.12 -> 9.12 GB, spill 0.00 -> 0.18 GB, read 11.31 -> 7.96 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchmart.sources.scratch import pin
+
 # A batch counts as small if its keys, at 8 bytes each, can be broadcast and the table is several times larger.
 SMALL_BATCH_ROWS = 2_000_000
 SMALL_BATCH_SHARE = 1 / 8
@@ -76,40 +78,56 @@ def on_dates(stored: DataFrame, day: str, year: str, dates: Collection[str | Non
     return in_partitions(stored, year, years).where(f"{day} IN ({_listed(dates)}) OR {day} IS NULL")
 
 
+def may_be_in(batch: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds at least for the rows that share a key with a batch, whose key hashes are broadcast."""
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    return key_hash.isin(F.broadcast(batch.select(key_hash)))
+
+
 def narrow_to_batch(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], stored_rows: int, batch_rows: int
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    stored_rows: int,
+    batch_rows: int,
+    also: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Divide stored rows into those that may share a key with a batch and those that certainly do not.
 
     Merging shuffles the stored rows. For a small batch that is wasteful, so the hashes of its keys are broadcast and
     most stored rows are set aside during the scan. For any other batch, none are. Key types must be the same on both
-    sides.
+    sides. Rows that meet the never null condition ``also`` go to the first part in any case, in the same scan.
     """
     if batch_rows > min(SMALL_BATCH_ROWS, stored_rows * SMALL_BATCH_SHARE):
         return stored, stored.limit(0)
+    if also is not None:
+        contested = also | may_be_in(batch, keys)
+        return stored.where(contested), stored.where(~contested)
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes, same = F.broadcast(batch.selectExpr(f"{key_hash} AS _hash")), F.expr(f"{key_hash} = _hash")
     return stored.join(hashes, same, "left_semi"), stored.join(hashes, same, "left_anti")
 
 
 def rivals_by_day(stored: DataFrame, batch: DataFrame, keys: Sequence[str], day: str, year: str) -> DataFrame:
-    """The stored rows that may share a key with a batch, where ``day`` is one of the keys; see :func:`on_dates`.
+    """The stored keys that may occur in a batch, where ``day`` is one of the keys; see :func:`on_dates`.
 
     A few late rows can touch most days of the history. However large the batch, it is small on those days, so they are
-    narrowed by :func:`narrow_to_batch`, those that gain most first. The other days are kept whole.
+    narrowed by :func:`narrow_to_batch`, those that gain most first. The other days are kept whole. If little remains,
+    it is pinned, so that those who count, sample and shuffle it do not each search the history again.
     """
     sent = rows_per_day(batch, day)
     held = rows_per_day(on_dates(stored, day, year, sent), day)
     shares = {each: sent[each] / held[each] for each in held if each in sent}
     quiet = sorted((each for each in shares if shares[each] <= SMALL_BATCH_SHARE), key=shares.get)
     quiet = [each for each, total in zip(quiet, accumulate(map(sent.get, quiet))) if total <= SMALL_BATCH_ROWS]
-    stored = on_dates(stored, day, year, shares)
+    stored = on_dates(stored, day, year, shares).select(*keys)
     if not quiet:
         return stored
     is_quiet = F.expr(f"if({day} IS NULL, {None in quiet}, nvl({day} IN ({_listed(quiet)}), false))")
-    sizes = sum(map(held.get, quiet)), sum(map(sent.get, quiet))
-    narrowed, _ = narrow_to_batch(stored.where(is_quiet), batch.where(is_quiet), keys, *sizes)
-    return narrowed.union(stored.where(~is_quiet))
+    quiet_held, quiet_sent = sum(map(held.get, quiet)), sum(map(sent.get, quiet))
+    rivals, _ = narrow_to_batch(stored, batch.where(is_quiet), keys, quiet_held, quiet_sent, also=~is_quiet)
+    kept_whole = sum(map(held.get, shares)) - quiet_held
+    return pin(rivals) if kept_whole <= quiet_held * SMALL_BATCH_SHARE else rivals
 
 
 def _listed(dates: Iterable[str | None]) -> str:

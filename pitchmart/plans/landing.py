@@ -14,7 +14,7 @@ from pitchmart.operators.merge import in_partitions, narrow_to_batch, rivals_by_
 from pitchmart.operators.picks import first_per_key, last_per_key
 from pitchmart.session import together
 from pitchmart.sources.feeds import ORIGIN_COLUMNS, Feed
-from pitchmart.sources.scratch import pin_measured
+from pitchmart.sources.scratch import pin_measured, short_lived_pins
 from pitchmart.sources.tables import Slots, Table, slots_sql
 from pitchmart.warehouse.model import ARCHIVE, LANDING
 from pitchmart.warehouse.store import Warehouse
@@ -52,7 +52,8 @@ def land(
     batch = batch.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in feed.columns.items()])
     derived = [f"{carried[name][0]} AS {name}" for name in further]
     if not feed.values:
-        return _insert(table, batch, feed.key, ["line_id"], derived)
+        with short_lived_pins(warehouse.spark):
+            return _insert(table, batch, feed.key, ["line_id"], derived)
     if LoadMode(mode) is LoadMode.INSERT_ONLY:
         return _insert(table, batch, feed.key, order_by, derived)
     batch = batch.selectExpr("*", *derived)

@@ -251,8 +251,9 @@ def prepare_landed_matches(warehouse: Warehouse) -> tuple[MatchDelta, int]:
     version = landing.version(bookmark["landing_version"])
     results = landing.read(version, since)
     if since and not landing_seen(warehouse, MATCH_FACT, bookmark):
-        earlier = landing.read(replace(version, folders=sorted({*version.folders} & {*landing.version(since).folders})))
-        results = results.union(pin(matches.waiting_results(earlier, _first_teams(warehouse, done.get("teams", 0)))))
+        tried, teams = landing.version(since), _first_teams(warehouse, done.get("teams", 0))
+        earlier = landing.read(replace(version, folders=sorted({*version.folders} & {*tried.folders})))
+        results = results.union(pin(matches.waiting_results(earlier, teams, tried.rows)))
     delta, dates_added = prepare_matches(warehouse, results)
     delta.bookmark = bookmark
     return delta, dates_added

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchmart.functions.football import is_score, score_goals
-from pitchmart.operators.merge import narrow_to_batch, union_all
+from pitchmart.operators.merge import may_be_in, narrow_to_batch
 from pitchmart.operators.ordering import number_picked, number_rows
 from pitchmart.operators.picks import first_per_key, last_per_key, top_per_key
 from pitchmart.sources.scratch import pin_measured
@@ -47,15 +47,17 @@ def sort_out_results(results: DataFrame, team_dim: DataFrame) -> tuple[DataFrame
     return screened.where("reason IS NULL").withColumns(score_goals("score")).select(*REPORT_COLUMNS), rejected
 
 
-def waiting_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:
-    """At least the result rows that cannot load with the given teams. Only their names are shuffled to find them."""
+def waiting_results(results: DataFrame, team_dim: DataFrame, row_count: int) -> DataFrame:
+    """At least the result rows that cannot load with the given teams, out of up to ``row_count``.
+
+    One scan finds the unknown names, which alone are shuffled, and a second picks the rows.
+    """
     names = results.selectExpr("explode(array(home_team, away_team)) AS team_name").distinct()
     unknown, seen = pin_measured(names.join(team_dim, "team_name", "left_anti"), names="count(1)")
-    rest, row_count, waiting = results, results.count(), []
-    for role in ("home_team", "away_team"):
-        named, rest = narrow_to_batch(rest, unknown.toDF(role), [role], row_count, seen["names"])
-        waiting.append(named)
-    return union_all([*waiting, rest.where(F.expr("match_date IS NULL OR score IS NULL") | ~is_score("score"))])
+    incomplete = F.expr("match_date IS NULL OR score IS NULL") | ~is_score("score")
+    also = may_be_in(unknown.toDF("away_team"), ["away_team"]) | incomplete
+    waiting, _ = narrow_to_batch(results, unknown.toDF("home_team"), ["home_team"], row_count, seen["names"], also)
+    return waiting
 
 
 def loadable_results(results: DataFrame, team_dim: DataFrame) -> DataFrame:

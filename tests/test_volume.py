@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from pitchmart.analytics import dashboard, ratings, teams
 from pitchmart.operators import iteration
-from pitchmart.operators.merge import upsert
+from pitchmart.operators.merge import rivals_by_day, upsert
 from pitchmart.operators.picks import last_per_key
 from pitchmart.plans import backfill, steps
 from pitchmart.plans.landing import keep_lines, land
@@ -15,6 +15,7 @@ from pitchmart.plans.refresh import refresh_matches
 from pitchmart.quality.deliveries import rejected_matches
 from pitchmart.sources import tables
 from pitchmart.sources.feeds import MATCH_RESULTS, PLAYER_STATS
+from pitchmart.sources.scratch import pin
 from pitchmart.streaming.matches import ingest_matches
 from pitchmart.streaming.players import report_player_changes, update_player_totals
 from pitchmart.warehouse import matches, model, players
@@ -288,3 +289,32 @@ def test_player_versions_of_an_archive_take_one_shuffle(spark, stats, clubs):
     star = ArchiveStar(spark, "unused")
     star.player_stats, star.team_dim = stats, clubs
     assert plan_of(star.player_versions).count(SHUFFLE) == 1
+
+
+def test_waiting_results_are_picked_in_one_scan_with_their_copies(spark, results, clubs):
+    odd = [(DAY, "late", "1:0", "1"), (DAY, "2", "1:0", "late"), (None, "late", "P-P", "late"), (None, "1", "1:0", "2")]
+    odd += [(DAY, None, "1:0", "1"), (DAY, "1", "1:0", None), (DAY, "1", None, "2"), (DAY, "1", "", "2"), (None,) * 4]
+    expected = frame(spark, MATCH_RESULTS.columns, [(number, DAY, *row) for number, row in enumerate(odd, 300)] * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        waiting = matches.waiting_results(pin(results.union(expected)), clubs, 318)
+        lines = plan_of(waiting).splitlines()
+        assert sum("FileScan" in line and "line_id" in line for line in lines) == 1
+        assert sum("BroadcastHashJoin" in line for line in lines) == 2 and not any(SHUFFLE in line for line in lines)
+        assert rows_of(waiting) == rows_of(expected)
+
+
+@pytest.mark.parametrize("busy_rows", [10, 200])
+def test_stored_matches_are_searched_once_and_pinned_only_if_few_remain(spark, written, busy_rows):
+    stored = spark.range(400 + busy_rows, numPartitions=2).selectExpr(
+        "id",
+        f"date_add(DATE '{DAY}', nullif(int(id div 200), 0)) AS day",
+        "nullif(id % 200, 0) AS team",
+        "year(day) AS year",
+    )
+    batch = pin(stored.where("id IN (0, 1, 200, 201) OR id % 2 = 0 AND id >= 400"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rivals = rivals_by_day(stored, batch.union(batch), ["day", "team"], "day", "year")
+        search = [*written.values()][-1] if busy_rows == 10 else plan_of(rivals)
+        assert search.count("Range (") == 1 and "BroadcastHashJoin" in search and SHUFFLE not in search
+        assert ("Range (" not in plan_of(rivals)) == (busy_rows == 10)
+        assert rows_of(rivals) == rows_of(stored.where("id IN (0, 1, 200, 201) OR id >= 400"), "day", "team")
