@@ -90,6 +90,7 @@ class PlayerSnapshot:
     """
 
     rows: DataFrame
+    row_count: int
     slots: Slots
     bookmark: dict[str, int]
     lapsed: DataFrame | None
@@ -108,14 +109,17 @@ def take_player_snapshot(warehouse: Warehouse, reader: TableSpec = PLAYER_FACT)
     (snapshot, seen), positions_added = together(
         warehouse.spark,
         lambda: pin_measured(
-            players.qualifying(players.profiles(landed), known_names(warehouse)), slots=slots_sql("player_name")
+            players.qualifying(players.profiles(landed), known_names(warehouse)),
+            slots=slots_sql("player_name"),
+            row_count="count(1)",
         ),
         lambda: extend_pos_dim(warehouse, changed),
     )
     slots = seen["slots"] if len(seen["slots"]) < SLOTS // 2 else None
     names = changed.selectExpr("player AS player_name").distinct()
     lapsed = names.join(snapshot, "player_name", "left_anti") if since else None
-    return PlayerSnapshot(snapshot.join(warehouse.read(POS_DIM), "pos_name"), slots, bookmark, lapsed), positions_added
+    rows = snapshot.join(warehouse.read(POS_DIM), "pos_name")
+    return PlayerSnapshot(rows, seen["row_count"], slots, bookmark, lapsed), positions_added
 
 
 def history_reaches(warehouse: Warehouse) -> date:
@@ -157,7 +161,7 @@ def refresh_player_dim(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date:
     table = warehouse.table(PLAYER_DIM)
     if _only_refresh_of_day(table, snapshot, run_date):
         return 0
-    morning, part = _morning(table, run_date), table.part_sql(snapshot.rows.count())
+    morning, part = _morning(table, run_date), table.part_sql(snapshot.row_count)
 
     def apply(stored: DataFrame) -> DataFrame:
         return players.PLAYER_HISTORY.apply(stored, snapshot.rows, run_date, table.version().highest, part)
@@ -177,7 +181,7 @@ def merge_player_fact(warehouse: Warehouse, snapshot: PlayerSnapshot, run_date:
     if snapshot.slots is not None:
         fresh, seen = pin_measured(fresh, slots=slots_sql("player_id"))
         slots = seen["slots"]
-    part = table.part_sql(snapshot.rows.count())
+    part = table.part_sql(snapshot.row_count)
 
     def merge(stored: DataFrame) -> DataFrame:
         return upsert(_rewound(table, slots, fresh, run_date, stored), fresh, PLAYER_FACT.key, part)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchmart.operators.constraints import key_violations, without_parent
 from pitchmart.operators.merge import union_all
+from pitchmart.session import fits_broadcast
 from pitchmart.sources.scratch import scratch_folder
 from pitchmart.sources.tables import Table, TableSpec
 
@@ -56,12 +59,37 @@ class Warehouse:
         for column, parent in spec.references.items():
             judged = rows if column in spec.not_null else rows.where(f"{column} IS NOT NULL")
             missing = without_parent(judged.groupBy(column).count(), column, self.read(parent), parent.key[0])
-            found[f"{column} references {parent.name}"] = missing.selectExpr("count AS row_count")
+            found[_reference_rule(spec, column)] = missing.selectExpr("count AS row_count")
         return found
 
     def _enforce(self, spec: TableSpec, rows: DataFrame, rivals: DataFrame) -> None:
-        offenders = self.offenders(spec, rows, rivals)
-        labelled = union_all(found.selectExpr(f"'{rule}' AS rule", "row_count") for rule, found in offenders.items())
-        broken = sorted(labelled.groupBy("rule").sum("row_count").collect())
+        small = self._small_parents(spec)
+        others = {column: parent for column, parent in spec.references.items() if column not in small}
+        offenders = self.offenders(replace(spec, references=others), rows, rivals)
+        labelled = [found.selectExpr(f"'{rule}' AS rule", "row_count") for rule, found in offenders.items()]
+        if small:
+            labelled.append(_broken_references(spec, rows, small))
+        broken = sorted(union_all(labelled).groupBy("rule").sum("row_count").collect())
         if broken:
             raise IntegrityError(f"{spec}: " + "; ".join(f"{count} rows break {rule}" for rule, count in broken))
+
+    def _small_parents(self, spec: TableSpec) -> dict[str, DataFrame]:
+        """The parent keys that Spark broadcasts anyway, by referring column, if there are several to share a scan."""
+        keys = {column: self.read(parent).select(parent.key[0]) for column, parent in spec.references.items()}
+        small = {column: known for column, known in keys.items() if fits_broadcast(known)}
+        return small if len(small) > 1 else {}
+
+
+def _broken_references(spec: TableSpec, rows: DataFrame, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each broken ``rule`` among several foreign keys, all looked up during one scan."""
+    found = {f"{column}_found": F.col(column).isin(keys) for column, keys in parent_keys.items()}
+    missing = {
+        _reference_rule(spec, column): f"count({1 if column in spec.not_null else column}) - count_if({column}_found)"
+        for column in parent_keys
+    }
+    counted = rows.withColumns(found).agg(*[F.expr(sql).alias(rule) for rule, sql in missing.items()])
+    return counted.unpivot([], list(missing), "rule", "row_count").where("row_count > 0")
+
+
+def _reference_rule(spec: TableSpec, column: str) -> str:
+    return f"{column} references {spec.references[column].name}"

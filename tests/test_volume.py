@@ -20,6 +20,7 @@ from pitchmart.streaming.matches import ingest_matches
 from pitchmart.streaming.players import report_player_changes, update_player_totals
 from pitchmart.warehouse import matches, model, players
 from pitchmart.warehouse.star import ArchiveStar
+from pitchmart.warehouse.store import IntegrityError
 from tests.support import assert_same_rows, frame, rows_of, settings
 
 DAY = date(2030, 1, 1)
@@ -291,6 +292,56 @@ def test_player_versions_of_an_archive_take_one_shuffle(spark, stats, clubs):
     assert plan_of(star.player_versions).count(SHUFFLE) == 1
 
 
+def test_foreign_keys_with_small_parents_are_checked_in_one_scan(spark, warehouse, results, clubs, monkeypatch):
+    rows = steps.prepare_matches(warehouse, results)[0].rows
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda asked: plans.append(plan_of(asked)) or collect(asked))
+    assert warehouse.table(model.MATCH_FACT).append(rows) == 300
+    # The new rows once for the primary key and once for the foreign keys, and each key's parent.
+    assert plans[-1].count("FileScan") == 2 + 4 and plans[-1].count("BroadcastHashJoin") == 4
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        warehouse.table(model.MATCH_FACT).replace(rows)
+    assert "Broadcast" not in plans[-1] and "HashAggregate(keys=[home_team_id" in plans[-1]
+
+
+@pytest.mark.parametrize("threshold", ["10m", -1])
+def test_foreign_keys_are_each_judged_by_their_own_rule_whatever_the_parents_size(spark, warehouse, clubs, threshold):
+    def complaints(spec, columns, rows):
+        given = frame(spark, {name: spec.columns[name] for name in columns}, rows)
+        filled = given.selectExpr("*", *[f"NULL AS {name}" for name in spec.columns if name not in columns])
+        assert warehouse.table(spec).append(filled.limit(0)) == 0
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            with pytest.raises(IntegrityError) as refusal:
+                warehouse.table(spec).append(filled)
+        return str(refusal.value).partition(": ")[2].split("; ")
+
+    day, other_day = date(1970, 2, 1), date(1970, 1, 2)
+    warehouse.table(model.DATE_DIM).append(frame(spark, model.DATE_DIM.columns, [(day, 1970, 2, 1, day)]))
+    # Team 31 has the number of the known day, and the unknown day has the number of a known team.
+    played = [(1, 1, 2, day, 1), (2, 31, 31, day, 1), (2, 31, None, other_day, 1), (None, 31, 2, None, None)]
+    assert complaints(model.MATCH_FACT, ["match_id", *model.MATCH_FACT.references], played) == [
+        "2 rows break away_team_id references team_dim",
+        "2 rows break date_id references date_dim",
+        "3 rows break home_team_id references team_dim",
+        "3 rows break primary key (match_id)",
+        "1 rows break stadium_id references stadium_dim",
+    ]
+    # These keys may be null, and the position dimension is still empty.
+    versions = [(1, 1, None, None), (2, 1, 1, 1), (3, 1, 1, None)]
+    assert complaints(model.PLAYER_DIM, [*model.PLAYER_DIM.key, *model.PLAYER_DIM.references], versions) == [
+        "1 rows break curr_pos_id references pos_dim"
+    ]
+
+
+def test_a_player_snapshot_is_not_read_again_to_count_it(warehouse, stats, clubs, monkeypatch):
+    land(warehouse, PLAYER_STATS, stats)
+    monkeypatch.setattr(type(stats), "count", lambda _: pytest.fail("rows were read only to count them"))
+    snapshot, _ = steps.take_player_snapshot(warehouse)
+    assert steps.refresh_player_dim(warehouse, snapshot, DAY) == steps.merge_player_fact(warehouse, snapshot, DAY) == 51
+    assert snapshot.row_count == 51
+
+
 def test_waiting_results_are_picked_in_one_scan_with_their_copies(spark, results, clubs):
     odd = [(DAY, "late", "1:0", "1"), (DAY, "2", "1:0", "late"), (None, "late", "P-P", "late"), (None, "1", "1:0", "2")]
     odd += [(DAY, None, "1:0", "1"), (DAY, "1", "1:0", None), (DAY, "1", None, "2"), (DAY, "1", "", "2"), (None,) * 4]
